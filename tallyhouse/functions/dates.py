@@ -50,7 +50,7 @@ def stamp(names: Sequence[str], day: date) -> dict[str, Column]:
 
 def stamped_day(names: Sequence[str]) -> Column:
     """The date that three stamp columns spell."""
-    return F.make_date(*names)
+    return F.expr(f"make_date({', '.join(names)})")
 
 
 def stamped_since(names: Sequence[str], first: date) -> Column:
@@ -58,6 +58,6 @@ def stamped_since(names: Sequence[str], first: date) -> Column:
 
     The columns are compared bare, so the condition prunes Parquet row groups as well as partition folders.
     """
-    year, month, day = (F.col(name) for name in names)
-    in_first_year = (month > first.month) | ((month == first.month) & (day >= first.day))
-    return (year > first.year) | ((year == first.year) & in_first_year)
+    year, month, day = names
+    in_first_year = f"{month} > {first.month} OR ({month} = {first.month} AND {day} >= {first.day})"
+    return F.expr(f"{year} > {first.year} OR ({year} = {first.year} AND ({in_first_year}))")

@@ -1,8 +1,9 @@
-"""Strict reading of free-form JSON objects.
+"""Strict reading of free-form JSON objects. Anything but one whole, well-formed object reads as null.
 
-Read as ``map<string,string>``, an object of any shape parses, but ``"7"`` and ``7`` come out alike. Every
-string literal therefore gets a marker character first, which makes the first character of each parsed value
-tell its type. The variant type would do the same, but rejects any object that repeats a key.
+With all values read as text, an object of any shape parses, but ``"7"`` and ``7`` come out alike. Every string
+literal therefore gets a marker character first, so that the first character of a parsed value tells its type.
+Decode values with :func:`json_type`, :func:`json_string` and :func:`json_strings`. The variant type would also
+keep the types, but rejects any object that repeats a key.
 """
 
 from pyspark.sql import Column
@@ -13,22 +14,16 @@ _MARKER = "s"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_members(text: Column | str) -> Column:
-    """The top-level members of a JSON object as an array of ``(key, value)``, in order of appearance.
-
-    Anything but one whole, well-formed object gives null. Read the values with :func:`json_type`,
-    :func:`json_string` and :func:`json_strings`.
-    """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARKER}$1"')
-    # The parser stops at the end of the first value. Making it go on to a second exposes any trailing text.
-    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(",{}]")), "array<map<string,string>>", _STRICT)
-    members = F.when(F.array_size(parsed) == 2, F.map_entries(F.get(parsed, 0)))
-    return F.transform(members, lambda member: member.withField("key", json_string(member["key"])))
+def json_values(text: Column | str, *keys: str) -> Column:
+    """A struct of the values of some top-level keys. Case matters, and a repeated key gives its last value."""
+    marked, plain = (", ".join(f"`{prefix}{key}`: string" for key in keys) for prefix in (_MARKER, ""))
+    return _parse_object(text, f"struct<{marked}>").cast(f"struct<{plain}>")
 
 
-def json_member(members: Column, key: str) -> Column:
-    """The value of a case-sensitive key; the last one if the object repeats it."""
-    return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
+def json_members(text: Column | str) -> Column:
+    """All top-level members as an array of ``(key, value)``, in order of appearance."""
+    members = F.map_entries(_parse_object(text, "map<string,string>"))
+    return F.transform(members, lambda member: member.withField("key", json_string(member["key"])))
 
 
 def json_type(value: Column) -> Column:
@@ -52,3 +47,11 @@ def json_strings(value: Column) -> Column:
     """The string elements of an array value, in order; null for any other type."""
     elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
     return F.array_compact(F.transform(elements, json_string))
+
+
+def _parse_object(text: Column | str, object_type: str) -> Column:
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARKER}$1"')
+    # The parser stops at the end of the first value. Making it go on to a second exposes any trailing text.
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(",{}]")), f"array<{object_type}>", _STRICT)
+    # Passing the result to a lambda lets it be used twice while the text is parsed once.
+    return F.get(F.transform(F.array(parsed), lambda both: F.when(F.array_size(both) == 2, F.get(both, 0))), 0)

@@ -26,6 +26,7 @@ LEAST_SPREAD = {"product": 0.5, "quantity": 0.25, "price": 0.05}
 # Lines of one order go together, so more unfamiliar products than this add no further evidence.
 INDEPENDENT_LINES = 9
 
+_INVOICE = ("invoice_id", "customer_id", "invoice_date")
 _MOMENTS = ("count", "sum", "squares")
 
 
@@ -35,7 +36,8 @@ def line_signals(lines: DataFrame) -> DataFrame:
     items = lines.groupBy("stock_item_id").agg(
         (F.count("*") / max(lines.count(), 1)).alias("item_share"), F.avg(F.ln("quantity")).alias("usual_log_quantity")
     )
-    habits = lines.groupBy("customer_id", "stock_item_id").agg((F.count_distinct("invoice_id") - 1).alias("other_orders"))
+    other_orders = F.count_distinct("invoice_id") - 1
+    habits = lines.groupBy("customer_id", "stock_item_id").agg(other_orders.alias("other_orders"))
     price, list_price = F.col("unit_price").cast("double"), F.col("list_price").cast("double")
     return lookup(lookup(lines, items, "stock_item_id"), habits, ["customer_id", "stock_item_id"]).withColumns(
         {
@@ -54,7 +56,7 @@ def score_invoices(lines: DataFrame) -> DataFrame:
     """
     summaries = [column for name in LEAST_SPREAD for column in _summaries(name)]
     invoices = materialize(
-        lines.groupBy("invoice_id", "customer_id", "invoice_date").agg(
+        lines.groupBy(*_INVOICE).agg(
             F.count("*").alias("line_count"), money_total("net_revenue").alias("net_revenue"), *summaries
         )
     )
@@ -83,9 +85,7 @@ def score_invoices(lines: DataFrame) -> DataFrame:
         "price": most_deviant_line("price"),
     }
     return lookup(invoices, customers, "customer_id").select(
-        "invoice_id",
-        "customer_id",
-        "invoice_date",
+        *_INVOICE,
         "line_count",
         "net_revenue",
         *(F.round(F.greatest(score, F.lit(0.0)), 2).alias(f"{name}_score") for name, score in scores.items()),
@@ -101,7 +101,7 @@ def unusual_invoices(spark: SparkSession, lake_dir: str, threshold: float = 4.5)
     ordered = dated_lines(lake, is_purchase(), dated_invoices(lake, F.isnotnull("customer_id")))
     prices = edit_periods(lake, STOCK_ITEMS, "unit_price").withColumnRenamed("unit_price", "list_price")
     lines = lookup_as_of(ordered, prices, "stock_item_id", "invoice_date").select(
-        "invoice_id", "customer_id", "invoice_date", "stock_item_id", "quantity", "unit_price", "list_price", "net_revenue"
+        *_INVOICE, "stock_item_id", "quantity", "unit_price", "list_price", "net_revenue"
     )
     reasons = F.concat_ws(",", *(F.when(F.col(f"{name}_score") >= threshold, name) for name in LEAST_SPREAD))
     flagged = score_invoices(line_signals(lines)).withColumn("reasons", reasons).where("reasons != ''")

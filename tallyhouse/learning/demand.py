@@ -48,7 +48,8 @@ def forecast_weeks(weekly: DataFrame, weeks: int) -> DataFrame:
         return _weighted_mean(origin, half_life) * season_factor(market, origin, weeks, half_life)
 
     trials = history.groupBy("product_key").agg(
-        _units_from(-weeks, weeks).alias("actual"), *(forecast(-weeks, life).alias(f"trial_{life}") for life in HALF_LIVES)
+        _units_from(-weeks, weeks).alias("actual"),
+        *(forecast(-weeks, life).alias(f"trial_{life}") for life in HALF_LIVES),
     )
     errors = (
         trials.withColumn("actual", F.explode("actual"))
@@ -65,7 +66,9 @@ def forecast_weeks(weekly: DataFrame, weeks: int) -> DataFrame:
     )
 
 
-def demand_forecast(spark: SparkSession, lake_dir: str, first_week: date = date(2024, 6, 3), weeks: int = 4) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, lake_dir: str, first_week: date = date(2024, 6, 3), weeks: int = 4
+) -> DataFrame:
     """Each product's forecast units for the weeks from ``first_week`` on, beside the units actually ordered."""
     week = F.floor(F.datediff("invoice_date", F.lit(first_week)) / 7)
     weekly = (
@@ -73,8 +76,8 @@ def demand_forecast(spark: SparkSession, lake_dir: str, first_week: date = date(
         .groupBy(F.col("stock_item_id").alias("product_key"), week.alias("week"))
         .agg(F.sum("quantity").alias("units"))
     )
-    week_start = F.date_add(F.lit(first_week), F.col("week") * 7)
-    return forecast_weeks(weekly, weeks).select("product_key", week_start.alias("week_start"), "actual_units", "forecast_units")
+    week_start = F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start")
+    return forecast_weeks(weekly, weeks).select("product_key", week_start, "actual_units", "forecast_units")
 
 
 def price_elasticity(spark: SparkSession, lake_dir: str, min_lines: int = 30) -> DataFrame:

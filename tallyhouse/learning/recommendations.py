@@ -16,8 +16,8 @@ from tallyhouse.reports.customers import purchases
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
 
-FAVOURITES_PER_CUSTOMER = 8
-PRODUCTS_PER_FAVOURITE = 50
+FAVOURITES_PER_CUSTOMER = 5
+PRODUCTS_PER_FAVOURITE = 40
 
 _PAIR = ["customer_key", "product_key"]
 _PAGE_SIZE = 32
@@ -57,7 +57,8 @@ def _learned_scores(orders: DataFrame) -> DataFrame:
     """Per customer and product, its share in the purchases of each favourite's fans, summed over favourites."""
     buyers = orders.groupBy("product_key").agg(F.count("*").alias("buyers"))
     preference = [F.desc("days"), F.desc("buyers"), "product_key"]
-    ranked = top_per_group(lookup(orders, buyers, "product_key"), ["customer_key"], preference, FAVOURITES_PER_CUSTOMER, "n")
+    known = lookup(orders, buyers, "product_key")
+    ranked = top_per_group(known, ["customer_key"], preference, FAVOURITES_PER_CUSTOMER, "n")
     fans = materialize(ranked.select("customer_key", F.col("product_key").alias("favourite")))
 
     bought = lookup(orders, fans, "customer_key", "inner").groupBy("favourite", "product_key").count()

@@ -16,7 +16,7 @@ class WarehouseTable:
     name: str
     comment: str
     columns: Mapping[str, str]
-    key: str | None = None
+    keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     append_only: bool = False
@@ -26,7 +26,7 @@ def _dimension(name: str, comment: str, columns: dict[str, str], required: tuple
     """A table keyed by its first column and partitioned by the date of the run that last wrote each row."""
     key = next(iter(columns))
     stamped = {**columns, **dict.fromkeys(EXECUTION_STAMP, "int")}
-    return WarehouseTable(name, comment, stamped, key, EXECUTION_STAMP, (key, *required))
+    return WarehouseTable(name, comment, stamped, (key,), EXECUTION_STAMP, (key, *required))
 
 
 _CALENDAR_COLUMNS = {
@@ -42,7 +42,7 @@ _CALENDAR_COLUMNS = {
 }
 
 DIM_DATE = WarehouseTable(
-    "dim_date", "One row per calendar day", _CALENDAR_COLUMNS, key="date_key", required=tuple(_CALENDAR_COLUMNS)
+    "dim_date", "One row per calendar day", _CALENDAR_COLUMNS, keys=("date_key",), required=tuple(_CALENDAR_COLUMNS)
 )
 
 DIM_CUSTOMER = _dimension(
@@ -162,7 +162,7 @@ FACT_SALES = WarehouseTable(
     "fact_sales",
     "One row per invoice line, with its revenue, cost and profit",
     {**SALES_COLUMNS, **LINEAGE_COLUMNS},
-    key="invoice_line_id",
+    keys=("invoice_line_id",),
     partition_by=("date_key",),
     required=tuple(name for name in SALES_COLUMNS if name != "promotion_key"),
     append_only=True,

@@ -22,8 +22,8 @@ def tiled_pairs(members: DataFrame, tile_side: int = _TILE_SIDE) -> DataFrame:
     A basket's items are hashed into blocks of about ``tile_side``, and each pair of blocks is a group of its
     own. No task holds more than two blocks at a time, and a large basket spreads over the whole cluster.
     """
-    blocks = members.groupBy("basket").count().where("count > 1")
-    placed = lookup(members, blocks.select("basket", F.ceil(F.col("count") / tile_side).alias("blocks")), "basket", "inner")
+    sizes = members.groupBy("basket").count().where("count > 1")
+    placed = lookup(members, sizes, "basket", "inner").withColumn("blocks", F.ceil(F.col("count") / tile_side))
     own, other = F.col("own"), F.col("other")
     tiles = (
         placed.withColumn("own", F.pmod(F.xxhash64("item"), "blocks"))
@@ -60,7 +60,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     expanded = lookup(members.where(~is_set_aside), items, "item", "left_semi")
     pairs = tiled_pairs(expanded).groupBy("item_a", "item_b").count()
     for side in "ab":
-        pairs = lookup(pairs, items.toDF(f"item_{side}", f"baskets_{side}", f"set_aside_{side}"), f"item_{side}", "inner")
+        described = items.toDF(*(f"{name}_{side}" for name in items.columns))
+        pairs = lookup(pairs, described, f"item_{side}", "inner")
     shared = F.col("count") + F.array_size(F.array_intersect("set_aside_a", "set_aside_b"))
     counted = pairs.select("item_a", "item_b", shared.alias("pair_baskets"), "baskets_a", "baskets_b")
     return counted.where(F.col("pair_baskets") >= min_baskets)

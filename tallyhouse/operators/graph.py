@@ -34,9 +34,8 @@ def follow_to_root(links: DataFrame) -> DataFrame:
         previously_open = still_open
         ancestors = union_all([*finished, unsettled]).toDF("root", "next_root", "next_depth", "next_settled")
         jumped = lookup(unsettled, ancestors, "root", "inner")
-        reached = materialize(
-            jumped.select("node", "next_root", F.col("depth") + F.col("next_depth"), "next_settled").toDF(*reached.columns)
-        )
+        onward = jumped.selectExpr("node", "next_root", "depth + next_depth", "next_settled")
+        reached = materialize(onward.toDF(*reached.columns))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

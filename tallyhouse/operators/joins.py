@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.schema import quoted
+
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
 
@@ -29,15 +31,14 @@ def lookup(
     copies of the keys rules that sharing out.
     """
     pairs = _key_pairs(on)
-    own = {f"_row_key_{n}": _detached(name) for n, name in enumerate(pairs)}
-    other = {f"_parent_key_{n}": _detached(name) for n, name in enumerate(pairs.values())}
-    conditions = [F.col(left) == F.col(right) for left, right in zip(own, other)]
-    if where is not None:
-        conditions.append(where)
-    joined = rows.withColumns(own).join(parents.withColumns(other).drop(*pairs.values()), conditions, how)
+    copies = {f"_row_key_{n}": f"_parent_key_{n}" for n in range(len(pairs))}
+    for (own, other), (own_copy, other_copy) in zip(pairs.items(), copies.items()):
+        rows, parents = rows.withColumn(own_copy, _detached(own)), parents.withColumn(other_copy, _detached(other))
+    same_keys = F.expr(" AND ".join(f"{own} = {other}" for own, other in copies.items()))
+    joined = rows.join(parents.drop(*pairs.values()), same_keys if where is None else same_keys & where, how)
     if found:
-        joined = joined.withColumn(found, F.col("_parent_key_0").isNotNull())
-    return joined.drop(*own, *other)
+        joined = joined.withColumn(found, F.isnotnull("_parent_key_0"))
+    return joined.drop(*copies, *copies.values())
 
 
 def lookup_as_of(rows: DataFrame, periods: DataFrame, on: JoinKeys, day: str, how: str = "left") -> DataFrame:
@@ -78,4 +79,4 @@ def _key_pairs(on: JoinKeys) -> dict[str, str]:
 
 def _detached(name: str) -> Column:
     """The same value, as an expression that the planner does not trace back to the column."""
-    return F.greatest(name, name)
+    return F.expr(f"greatest({quoted(name)}, {quoted(name)})")

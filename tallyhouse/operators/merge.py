@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.schema import project, quoted
 from tallyhouse.operators.versions import latest_per_key, validity_periods
 
 
@@ -26,10 +27,10 @@ def classify_changes(current: DataFrame, incoming: DataFrame, keys: Sequence[str
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass rows through, but fail the job that computes them if a key occurs twice."""
-    values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
+    values = [F.expr(f"first({quoted(name)}) AS {quoted(name)}") for name in rows.columns if name not in keys]
     counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *values)
     complaint = F.concat(F.lit("Several incoming rows have the key "), F.to_json(F.struct(*keys)))
-    return counted.where(F.assert_true(F.col("_rows") == 1, complaint).isNull()).select(*rows.columns)
+    return project(counted.where(F.assert_true(F.col("_rows") == 1, complaint).isNull()), rows.columns)
 
 
 def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,14 +39,15 @@ def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Data
     Duplicate incoming keys fail the job; :func:`upsert_newest` picks among them instead.
     """
     untouched = current.join(incoming, list(keys), "left_anti")
-    return untouched.unionByName(require_unique(incoming, keys)).select(*current.columns)
+    return project(untouched.unionByName(require_unique(incoming, keys)), current.columns)
 
 
 def upsert_newest(current: DataFrame, incoming: DataFrame, keys: Sequence[str], newest_by: str) -> DataFrame:
     """Like :func:`upsert`, but a key keeps its newest row from either side, so arrival order is irrelevant."""
-    contested = current.join(incoming, list(keys), "left_semi").unionByName(incoming)
-    untouched = current.join(incoming, list(keys), "left_anti")
-    return untouched.unionByName(latest_per_key(contested, keys, newest_by)).select(*current.columns)
+    incoming_keys = incoming.select(*keys).distinct()
+    contested = current.join(incoming_keys, list(keys), "left_semi").unionByName(incoming)
+    untouched = current.join(incoming_keys, list(keys), "left_anti")
+    return project(untouched.unionByName(latest_per_key(contested, keys, newest_by)), current.columns)
 
 
 def merge_history(

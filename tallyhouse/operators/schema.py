@@ -4,7 +4,7 @@ A declared schema maps column names to Spark type names, in order, as ``dict(fra
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +52,10 @@ def label_frame(spark: SparkSession, names: Sequence[str], labels: Sequence[Sequ
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
 
 
-def project(rows: DataFrame, columns: Columns, sources: Mapping[str, str] | None = None) -> DataFrame:
-    """Keep exactly the declared columns, in order. ``sources`` gives the present name of any to be renamed."""
-    sources = sources or {}
-    return rows.selectExpr(*(f"{quoted(sources.get(name, name))} AS {quoted(name)}" for name in columns))
+def project(rows: DataFrame, columns: Iterable[str], sources: Mapping[str, str] | None = None) -> DataFrame:
+    """Keep exactly the named columns, in order. ``sources`` gives the present name of any to be renamed."""
+    renamed = {name: f"{quoted(source)} AS {quoted(name)}" for name, source in (sources or {}).items()}
+    return rows.selectExpr(*(renamed.get(name, quoted(name)) for name in columns))
 
 
 def cast_columns(rows: DataFrame, types: Columns, *, strict: bool = True) -> DataFrame:

@@ -38,7 +38,10 @@ def similar_pairs(rows: DataFrame, max_edits: int, comparisons_per_entry: int =
 
     alike = lookup(tiled_pairs(members.toDF("basket", "item")), spellings, {"basket": "spelling"}, "inner")
     return union_all([close, alike.withColumn("edit_distance", F.lit(0))]).select(
-        F.least("item_a", "item_b").alias("id_a"), F.greatest("item_a", "item_b").alias("id_b"), "block", "edit_distance"
+        F.least("item_a", "item_b").alias("id_a"),
+        F.greatest("item_a", "item_b").alias("id_b"),
+        "block",
+        "edit_distance",
     )
 
 
@@ -57,11 +60,13 @@ def _candidate_spellings(spellings: DataFrame, max_edits: int, comparisons_per_e
         .withColumn("bucket", F.xxhash64("block", shorter_length))
     )
 
+    shorter, longer = F.count_if(~F.col("is_longer")).cast("double"), F.count_if("is_longer")
+    can_be_cut = F.min(shorter_length) > max_edits
+    is_crowded = can_be_cut & (shorter * longer > comparisons_per_entry * (shorter + longer))
+
     found = []
     while True:
         entries = materialize(_split(entries, max_edits))
-        shorter, longer = F.count_if(~F.col("is_longer")).cast("double"), F.count_if("is_longer")
-        is_crowded = (shorter * longer > comparisons_per_entry * (shorter + longer)) & (F.min(shorter_length) > max_edits)
         crowded = materialize(entries.groupBy("bucket").agg(is_crowded.alias("is_crowded")).where("is_crowded"))
         found.append(_compare(lookup(entries, crowded, "bucket", "left_anti"), max_edits))
         if crowded.isEmpty():

@@ -6,17 +6,20 @@ however many copies of a row were delivered.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.schema import project, quoted
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Column | str) -> DataFrame:
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: str) -> DataFrame:
     """Keep each key's row with the greatest ``newest_by``, whole: its nulls are not filled from older rows.
 
     This is an aggregate, so copies collapse before the shuffle and unused columns are never read.
     """
-    values = [F.max_by(name, newest_by).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    values = (quoted(name) for name in rows.columns if name not in keys)
+    newest = [F.expr(f"max_by({name}, {quoted(newest_by)}) AS {name}") for name in values]
+    return project(rows.groupBy(*keys).agg(*newest), rows.columns)
 
 
 def validity_periods(versions: DataFrame, keys: Sequence[str], day: str, tracked: Sequence[str]) -> DataFrame:

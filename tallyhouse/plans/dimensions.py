@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_parts, date_key, stamp
-from tallyhouse.functions.json_fields import json_member, json_members, json_string, json_strings
+from tallyhouse.functions.json_fields import json_string, json_strings, json_values
 from tallyhouse.model.lake_tables import (
     CITIES,
     CODE_LISTS,
@@ -73,8 +73,8 @@ def with_code_names(rows: DataFrame, lake: Lake, **id_columns: str) -> DataFrame
     """For each ``list_name=id_column`` given, add ``<list_name>_name`` from that code list."""
     codes = lake.latest(CODE_LISTS)
     for list_name, id_column in id_columns.items():
-        names = codes.where(F.col("list_name") == list_name)
-        rows = lookup(rows, names.select("code_id", F.col("code_name").alias(f"{list_name}_name")), {id_column: "code_id"})
+        names = codes.where(F.col("list_name") == list_name).select("code_id", "code_name")
+        rows = lookup(rows, names.toDF(id_column, f"{list_name}_name"), id_column)
     return rows
 
 
@@ -83,12 +83,12 @@ def with_json_attributes(items: DataFrame) -> DataFrame:
 
     The source's own ``tags`` column is a copy that goes stale, and is replaced.
     """
-    members = F.col("_members")
+    parsed = items.withColumn("_json", json_values("custom_fields", "CountryOfManufacture", "Tags"))
     attributes = {
-        "manufacturer": json_string(json_member(members, "CountryOfManufacture")),
-        "tags": json_strings(json_member(members, "Tags")),
+        "manufacturer": json_string(F.col("_json.CountryOfManufacture")),
+        "tags": json_strings(F.col("_json.Tags")),
     }
-    return items.withColumn("_members", json_members("custom_fields")).withColumns(attributes).drop("_members")
+    return parsed.withColumns(attributes).drop("_json")
 
 
 def with_product_lookups(items: DataFrame, lake: Lake) -> DataFrame:

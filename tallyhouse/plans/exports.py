@@ -39,16 +39,18 @@ def invoice_totals(spark: SparkSession, lake_dir: str, warehouse_dir: str | None
     lines = lookup(lake.latest(INVOICE_LINES), lake.latest(STOCK_ITEMS, "typical_weight_per_unit"), "stock_item_id")
     sums = lines.groupBy("invoice_id").agg(
         F.count("*").alias("line_count"),
-        F.count_distinct("stock_item_id").alias("product_count"),
         F.sum("quantity").alias("units"),
         F.sum(line_revenue()).alias("net_revenue"),
         F.sum("tax_amount").alias("tax_amount"),
         F.sum("extended_price").alias("gross_revenue"),
         F.sum(F.col("quantity") * F.col("typical_weight_per_unit")).alias("shipped_weight"),
     )
+    # Counted apart, since a distinct count beside the sums would drag them all through one more shuffle.
+    products = lake.raw(INVOICE_LINES).groupBy("invoice_id")
     totals = (
         lake.latest(INVOICES)
         .join(sums, "invoice_id", "left")
+        .join(products.agg(F.count_distinct("stock_item_id").alias("product_count")), "invoice_id", "left")
         .select(
             F.col("invoice_id").alias("invoice_key"),
             F.col("customer_id").alias("customer_key"),

@@ -12,8 +12,9 @@ from tallyhouse.model.star import WarehouseTable
 from tallyhouse.operators.joins import lookup_as_of, union_all
 from tallyhouse.operators.merge import classify_changes, merge_history
 from tallyhouse.operators.versions import change_log, latest_per_key, snapshot_diff, validity_periods
+from tallyhouse.plans.increments import advance
 from tallyhouse.plans.sales_fact import completed_lines
-from tallyhouse.plans.schedules import FIRST_FULL_LOAD, NEW_YEAR, SECOND_FULL_LOAD, YEAR_END_RUNS, Run
+from tallyhouse.plans.schedules import FIRST_FULL_LOAD, NEW_YEAR, SECOND_FULL_LOAD, YEAR_END
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -32,20 +33,26 @@ CUSTOMER_HISTORY = WarehouseTable(
 )
 
 
-def merge_customer_history(lake: Lake, warehouse: Warehouse) -> None:
-    """Merge the customer batches in view into the stored type 2 history."""
-    versions = lake.versions(CUSTOMERS).withColumnRenamed("customer_id", "customer_key")
-    merged = merge_history(warehouse.read(CUSTOMER_HISTORY), versions, ["customer_key"], "batch_day", TRACKED_COLUMNS)
-    warehouse.replace(CUSTOMER_HISTORY, merged)
+def update_customer_history(lake: Lake, warehouse: Warehouse) -> None:
+    """Merge the customer batches that the stored type 2 history has not seen, up to the last one in view."""
+
+    def merge(history: DataFrame, batches: Lake) -> DataFrame:
+        versions = batches.versions(CUSTOMERS).withColumnRenamed("customer_id", "customer_key")
+        return merge_history(history, versions, ["customer_key"], "batch_day", TRACKED_COLUMNS)
+
+    advance(lake, warehouse, CUSTOMER_HISTORY, [CUSTOMERS], merge)
 
 
 def customer_history(
-    spark: SparkSession, lake_dir: str, runs: Sequence[Run] = YEAR_END_RUNS, warehouse_dir: str | None = None
+    spark: SparkSession,
+    lake_dir: str,
+    increments: Sequence[date | None] = (YEAR_END, None),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """The type 2 customer dimension after a schedule of merges. ``valid_to`` is exclusive."""
+    """The type 2 customer dimension after increments that end on the given days. ``valid_to`` is exclusive."""
     warehouse = Warehouse(spark, warehouse_dir)
-    for run in runs:
-        merge_customer_history(run.view(Lake(spark, lake_dir)), warehouse)
+    for last_batch in increments:
+        update_customer_history(Lake(spark, lake_dir).until(last_batch), warehouse)
     return warehouse.read(CUSTOMER_HISTORY)
 
 
@@ -97,9 +104,12 @@ def edit_periods(lake: Lake, table: LakeTable, *tracked: str) -> DataFrame:
     Of several edits on one day the last counts, and of equal edit times the one that landed last.
     """
     edits = lake.raw(table).select(
-        *table.keys, F.to_date("last_edited_when").alias("edit_day"), "last_edited_when", "batch_day", *tracked
+        *table.keys,
+        F.to_date("last_edited_when").alias("edit_day"),
+        F.struct("last_edited_when", "batch_day").alias("precedence"),
+        *tracked,
     )
-    daily = latest_per_key(edits, [*table.keys, "edit_day"], F.struct("last_edited_when", "batch_day"))
+    daily = latest_per_key(edits, [*table.keys, "edit_day"], "precedence")
     return validity_periods(daily, table.keys, "edit_day", tracked)
 
 

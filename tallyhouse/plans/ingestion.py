@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import stamped_since
 from tallyhouse.model.lake_tables import INGESTION_STAMP, LakeTable
 from tallyhouse.operators.joins import lookup, union_all, within_range_of
 from tallyhouse.session import materialize, run_together
@@ -24,6 +25,7 @@ from tallyhouse.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 LOADING_TYPES = ("all", "by_id", "by_date")
+_RECENT = timedelta(days=7)
 
 
 @dataclass(frozen=True)
@@ -80,9 +82,14 @@ def high_water_date(rows: DataFrame, column: str) -> DataFrame:
     return rows.agg(F.max(F.to_date(column)).alias("high_water_date"))
 
 
-def new_rows(source: Source, feed: Feed, earlier: DataFrame) -> DataFrame:
-    """The source rows that an incremental feed takes on top of the ``earlier`` rows of the lake."""
-    increment = _next_increment(earlier, feed)
+def new_rows(source: Source, feed: Feed, stored: DataFrame, ingestion_date: date) -> DataFrame:
+    """The source rows that an incremental feed takes on top of the ``stored`` batches before a day."""
+    earlier = stored.where(~stamped_since(INGESTION_STAMP, ingestion_date))
+    # The mark nearly always lies in a recent batch. Looking only for values beyond that one lets Parquet
+    # statistics answer for the rest of the history.
+    recent = _next_increment(earlier.where(stamped_since(INGESTION_STAMP, ingestion_date - _RECENT)), feed)
+    increment = _next_increment(earlier.where(recent.condition()) if recent else earlier, feed) or recent
+
     rows = source.extract(feed.table, increment)
     if increment is None or not feed.lookback_days:
         return rows
@@ -147,7 +154,7 @@ def _land(source: Source, lake: Lake, feed: Feed, ingestion_date: date) -> None:
     if table is None or feed.loading_type == "all":
         rows = source.extract(feed.table)
     else:
-        rows = new_rows(source, feed, lake.before(ingestion_date).raw(table))
+        rows = new_rows(source, feed, lake.raw(table), ingestion_date)
     lake.write_batch(table or LakeTable(feed.table, dict(rows.dtypes)), rows, ingestion_date)
     log.info("Landed batch %s of %s", ingestion_date, feed.table)
 

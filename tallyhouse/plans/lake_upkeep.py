@@ -62,7 +62,7 @@ def expire_versions(lake: Lake, table: LakeTable, cut_off: date) -> int:
     stored, day = lake.raw(table), F.col("batch_day")
     # All days before the cut-off are one era, and each later day is an era of its own.
     eras = stored.withColumn("era", F.when(day >= cut_off, day))
-    survivors = materialize(latest_per_key(eras, [*table.keys, "era"], day))
+    survivors = materialize(latest_per_key(eras, [*table.keys, "era"], "batch_day"))
     before, after = (dict(rows.groupBy(day).count().collect()) for rows in (stored, survivors))
 
     thinned = [batch for batch, count in after.items() if count < before[batch]]

@@ -1,6 +1,6 @@
 """Tables that are kept current from increments although rows arrive late or before their parents."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, month_start
 from tallyhouse.functions.money import MONEY, is_sale, line_revenue, money_total, total
-from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES, LakeTable
+from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES
 from tallyhouse.model.star import LINEAGE_COLUMNS, WarehouseTable
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.merge import add_to_totals
 from tallyhouse.operators.schema import project
+from tallyhouse.plans.increments import advance
 from tallyhouse.plans.sales_fact import KEY_SOURCES, completed_lines
 from tallyhouse.plans.schedules import MID_YEAR, NEW_YEAR, YEAR_END
 from tallyhouse.sources.lake import Lake
@@ -44,38 +45,19 @@ INVOICED_CUSTOMERS = WarehouseTable(
         "inferred_on": "date",
         "landed_on": "date",
     },
-    key="customer_key",
+    keys=("customer_key",),
 )
 
 DATED_REVENUE = WarehouseTable(
     "fact_dated_revenue",
     "The revenue of each line that has a dated invoice",
     {"invoice_key": "bigint", "date_key": "int", "net_revenue": MONEY, **LINEAGE_COLUMNS},
-    key="invoice_line_id",
+    keys=("invoice_line_id",),
     partition_by=("date_key",),
     append_only=True,
 )
 
 
-def advance(
-    lake: Lake,
-    warehouse: Warehouse,
-    table: WarehouseTable,
-    inputs: Sequence[LakeTable],
-    merge: Callable[[DataFrame, Lake], DataFrame],
-) -> None:
-    """Fold the batches that a table has not counted yet into it, up to the last one in view.
-
-    ``merge`` takes the stored rows and the new batches. The last batch day counted is published together with
-    its result, so no batch is skipped or counted twice, whatever is replayed.
-    """
-    counted = warehouse.progress(table)
-    first = date.fromordinal(counted + 1) if counted else None
-    last = lake.so_far().last_batch_day(*inputs)
-    if last and (first is None or first <= last):
-        warehouse.replace(table, merge(warehouse.read(table), lake.between(first, last)), last.toordinal())
-
-
 def update_monthly_summary(lake: Lake, warehouse: Warehouse) -> None:
     """Add the sales completed by new batches to the month of their invoice date, however long ago that is."""
     advance(lake, warehouse, MONTHLY_SUMMARY, [INVOICE_LINES, INVOICES], _add_sales)

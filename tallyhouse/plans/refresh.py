@@ -64,7 +64,7 @@ def refresh_warehouse(
 
 def upsert_into(warehouse: Warehouse, table: WarehouseTable, rows: DataFrame) -> None:
     """Upsert rows into a stored table, which may be absent or empty."""
-    warehouse.replace(table, upsert(warehouse.read(table), rows, [table.key]))
+    warehouse.replace(table, upsert(warehouse.read(table), rows, table.keys))
 
 
 def initialise_calendar(warehouse: Warehouse, last: date, first: date = CALENDAR_START) -> None:

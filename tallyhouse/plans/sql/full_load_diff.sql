@@ -6,7 +6,9 @@ WITH documents_of_rows AS (
 ),
 compared AS (
     SELECT table_name, entity_id,
-           CASE WHEN o.fields IS NULL THEN 'added' WHEN n.fields IS NULL THEN 'deleted' ELSE 'changed' END AS change_type,
+           CASE WHEN o.fields IS NULL THEN 'added'
+                WHEN n.fields IS NULL THEN 'deleted'
+                ELSE 'changed' END AS change_type,
            [
                field FOR field IN list_sort(json_keys(o.fields))
                IF field NOT LIKE 'ingestion_%' AND field NOT IN ('last_edited_when', 'batch_day')

@@ -113,7 +113,7 @@ def partition_summary(warehouse: Warehouse) -> DataFrame:
         warehouse.read(table).select(
             F.lit(table.name).alias("table_name"),
             date_key(stamped_day(EXECUTION_STAMP)).alias("partition_key"),
-            F.col(table.key).alias("key"),
+            F.col(table.keys[0]).alias("key"),
         )
         for table in DIMENSIONS
     ]
@@ -165,7 +165,11 @@ def export_text_tables(
 
 
 def delimited_tables(
-    spark: SparkSession, lake_dir: str, run: Run = SINGLE_RUN, export_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    lake_dir: str,
+    run: Run = SINGLE_RUN,
+    export_dir: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Export all seven tables as text and read back the product columns that are hardest to keep intact."""
     text = export_text_tables(Lake(spark, lake_dir), run, STAR_TABLES, export_dir, database)

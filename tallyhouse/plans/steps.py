@@ -53,13 +53,13 @@ def invoice_date_mark(spark: SparkSession, lake_dir: str) -> DataFrame:
 def lines_past_id_mark(spark: SparkSession, lake_dir: str, day: date = NEW_YEAR) -> DataFrame:
     """Of all lines, those that loading by id takes on top of the batches before ``day``."""
     lake, feed = Lake(spark, lake_dir), Feed(INVOICE_LINES.name, "by_id", "invoice_line_id")
-    return new_rows(FrameSource(lambda _: lake.latest(INVOICE_LINES)), feed, lake.before(day).raw(INVOICE_LINES))
+    return new_rows(FrameSource(lambda _: lake.latest(INVOICE_LINES)), feed, lake.raw(INVOICE_LINES), day)
 
 
 def invoices_past_date_mark(spark: SparkSession, lake_dir: str, day: date = NEW_YEAR) -> DataFrame:
     """Of all invoices, those that loading by date takes on top of the batches before ``day``."""
     lake, feed = Lake(spark, lake_dir), Feed(INVOICES.name, "by_date", "last_edited_when")
-    return new_rows(FrameSource(lambda _: lake.latest(INVOICES)), feed, lake.before(day).raw(INVOICES))
+    return new_rows(FrameSource(lambda _: lake.latest(INVOICES)), feed, lake.raw(INVOICES), day)
 
 
 def people_with_ingestion_stamp(spark: SparkSession, lake_dir: str, day: date = REPORT_DATE) -> DataFrame:
@@ -181,7 +181,8 @@ def merged_people(spark: SparkSession, lake_dir: str, since: date = NEW_YEAR) ->
 def upserted_items(spark: SparkSession, lake_dir: str, since: date = NEW_YEAR) -> DataFrame:
     """The items after an upsert of the batches from ``since`` on into those before."""
     lake = Lake(spark, lake_dir)
-    return upsert(lake.before(since).latest(STOCK_ITEMS), lake.between(since, None).latest(STOCK_ITEMS), STOCK_ITEMS.keys)
+    current, incoming = lake.before(since).latest(STOCK_ITEMS), lake.between(since, None).latest(STOCK_ITEMS)
+    return upsert(current, incoming, STOCK_ITEMS.keys)
 
 
 def first_customer_upsert(spark: SparkSession, lake_dir: str) -> DataFrame:

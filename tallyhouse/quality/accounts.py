@@ -19,7 +19,8 @@ def bill_to_hierarchy(spark: SparkSession, lake_dir: str) -> DataFrame:
     """
     customers = materialize(Lake(spark, lake_dir).latest(CUSTOMERS, "customer_name", "bill_to_customer_id"))
     payer = F.col("bill_to_customer_id")
-    billed = lookup(customers, customers.select("customer_id"), {"bill_to_customer_id": "customer_id"}, found="is_known")
+    accounts = customers.select("customer_id")
+    billed = lookup(customers, accounts, {"bill_to_customer_id": "customer_id"}, found="is_known")
     parent = F.when(F.col("is_known") & (payer != F.col("customer_id")), payer)
     roots = follow_to_root(billed.select(F.col("customer_id").alias("node"), parent.alias("parent")))
 

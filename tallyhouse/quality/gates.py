@@ -20,7 +20,7 @@ CHECKED_SALES = WarehouseTable(
     "fact_sales_checked",
     "The required columns of the sales fact, for the lines that fill them all with known keys",
     {name: kind for name, kind in FACT_SALES.columns.items() if name != "promotion_key"},
-    key=FACT_SALES.key,
+    keys=FACT_SALES.keys,
     partition_by=FACT_SALES.partition_by,
     required=FACT_SALES.required,
 )
@@ -48,7 +48,7 @@ def load_delivery(target: ParquetFolder, rows: DataFrame) -> None:
 
 def load_deliveries(target: ParquetFolder, deliveries: Mapping[object, DataFrame]) -> dict[object, Verdict]:
     """Load each delivery that has the target's declared schema. A refusal does not hold up the others."""
-    verdicts, stored = {}, target.read().count()
+    verdicts, stored = {}, target.read_or_empty().count()
     for name, rows in deliveries.items():
         try:
             load_delivery(target, rows)

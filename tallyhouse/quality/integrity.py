@@ -9,7 +9,6 @@ from tallyhouse.functions.money import MONEY, line_revenue, percentage_in_cents,
 from tallyhouse.model.lake_tables import CODE_LISTS, INVOICE_LINES, LAKE_TABLES
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.profiling import null_counts
-from tallyhouse.operators.schema import label_frame
 from tallyhouse.plans.refresh import REFRESHED_TABLES, build_tables
 from tallyhouse.plans.schedules import SINGLE_RUN, Run
 from tallyhouse.sources.lake import Lake
@@ -49,18 +48,22 @@ def orphan_references(spark: SparkSession, lake_dir: str) -> DataFrame:
     """
     lake = Lake(spark, lake_dir)
     children = dict.fromkeys(key.table_name for key in FOREIGN_KEYS)
-    uses = union_all([_key_values(lake, name) for name in children]).groupBy(*ForeignKey._fields, "id").count()
-    checked = uses.join(_parent_ids(lake).withColumn("is_known", F.lit(True)), ["parent", "id"], "left")
+    uses = union_all([_key_values(lake, name) for name in children]).groupBy("key_number", "id").count()
+    checked = uses.join(_parent_ids(lake).withColumn("is_known", F.lit(True)), ["key_number", "id"], "left")
     is_orphan = F.isnotnull("id") & F.isnull("is_known")
+    tables, columns, _ = (F.lit(list(labels))[F.col("key_number")] for labels in zip(*FOREIGN_KEYS))
     return (
-        union_all([checked, label_frame(spark, ForeignKey._fields, FOREIGN_KEYS)])
-        .groupBy("table_name", "column_name")
+        union_all([checked, spark.range(0, len(FOREIGN_KEYS), 1, 1).toDF("key_number")])
+        .groupBy("key_number")
         .agg(
+            tables.alias("table_name"),
+            columns.alias("column_name"),
             total("count").alias("row_count"),
             total(F.when(F.isnull("id"), F.col("count"))).alias("null_rows"),
             total(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
             F.count_if(is_orphan).alias("orphan_ids"),
         )
+        .drop("key_number")
     )
 
 
@@ -87,19 +90,22 @@ def line_amount_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def _key_values(lake: Lake, table_name: str) -> DataFrame:
-    """One row per latest row of a table and foreign key of it, with the key's value as ``id``."""
+    """The ``id`` that each latest row of a table has in each of its foreign keys, by ``key_number``."""
     values = [
-        F.struct(*(F.lit(label).alias(name) for name, label in key._asdict().items()), F.col(key.column_name).alias("id"))
-        for key in FOREIGN_KEYS
+        F.struct(F.lit(number).alias("key_number"), F.col(key.column_name).alias("id"))
+        for number, key in enumerate(FOREIGN_KEYS)
         if key.table_name == table_name
     ]
     return lake.latest(LAKE_TABLES[table_name]).select(F.inline(F.array(*values)))
 
 
 def _parent_ids(lake: Lake) -> DataFrame:
-    parents = dict.fromkeys(key.parent for key in FOREIGN_KEYS)
-    tables = [LAKE_TABLES[name] for name in parents if name in LAKE_TABLES]
-    lists = [name for name in parents if name not in LAKE_TABLES]
-    ids = [lake.raw(table).select(F.lit(table.name), table.id_column) for table in tables]
-    codes = lake.raw(CODE_LISTS).where(F.col("list_name").isin(lists)).select("list_name", "code_id")
-    return union_all([frame.toDF("parent", "id") for frame in (*ids, codes)]).distinct()
+    """Each ``id`` that the foreign key with a ``key_number`` may have."""
+
+    def ids_of(parent: str) -> DataFrame:
+        if table := LAKE_TABLES.get(parent):
+            return lake.raw(table).select(table.id_column)
+        return lake.raw(CODE_LISTS).where(F.col("list_name") == parent).select("code_id")
+
+    allowed = [ids_of(key.parent).select(F.lit(number), "*") for number, key in enumerate(FOREIGN_KEYS)]
+    return union_all([ids.toDF("key_number", "id") for ids in allowed]).distinct()

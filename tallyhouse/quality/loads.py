@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import money_total, total
-from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES, LAKE_TABLES
+from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.money import line_revenue, money_total, total
+from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES, LAKE_TABLES, LakeTable
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.schema import label_frame
+from tallyhouse.plans.sales_fact import completed_lines
+from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
 
 
@@ -50,15 +52,7 @@ def lake_batch_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def increment_missed_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The late invoices and lines that strict daily loading by id, or by date, would never have picked up."""
-    landings = _landings(Lake(spark, lake_dir))
-    earlier_days = Window.partitionBy("table_name").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        landings.groupBy("table_name", "batch_day")
-        .agg(F.max("row_id").alias("id_mark"), F.max("edit_day").alias("date_mark"))
-        .withColumns({name: F.max(name).over(earlier_days) for name in ("id_mark", "date_mark")})
-    )
-    # The marks are two rows per calendar day, however large the tables.
-    judged = landings.join(F.broadcast(marks), ["table_name", "batch_day"]).select(
+    judged = _landings_with_marks(Lake(spark, lake_dir)).select(
         "table_name",
         "row_id",
         "batch_day",
@@ -68,6 +62,39 @@ def increment_missed_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     return judged.where("missed_by_id OR missed_by_date").distinct()
 
 
+def lookback_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How long a look-back daily loading by date needs, for invoices and for lines.
+
+    For each length that some late row calls for: the rows that it is the shortest to recover, and those that it
+    still misses.
+    """
+    needed = F.datediff("date_mark", "edit_day") + 1
+    longer = Window.partitionBy("table_name").orderBy("lookback_days").rowsBetween(1, Window.unboundedFollowing)
+    return (
+        _landings_with_marks(Lake(spark, lake_dir))
+        .where(needed > 0)
+        .groupBy("table_name", needed.alias("lookback_days"))
+        .agg(F.count_distinct("row_id").alias("recovered_rows"))
+        .withColumn("missed_rows", F.zeroifnull(F.sum("recovered_rows").over(longer)))
+    )
+
+
+def revenue_maturity(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How long to wait before closing a month: its dated lines by the days after its end on which they loaded.
+
+    Day 0 holds all that had loaded by the month's last day. ``loaded_share`` is the share of its lines so far.
+    """
+    delay = F.greatest(F.datediff("load_date", F.last_day("invoice_date")), F.lit(0))
+    month, lines = Window.partitionBy("month_start"), F.sum("line_count")
+    return (
+        completed_lines(Lake(spark, lake_dir))
+        .dropna(subset="invoice_date")
+        .groupBy(month_start("invoice_date").alias("month_start"), delay.alias("days_after_close"))
+        .agg(F.count("*").alias("line_count"), money_total(line_revenue()).alias("net_revenue"))
+        .withColumn("loaded_share", lines.over(month.orderBy("days_after_close")) / lines.over(month))
+    )
+
+
 def revenue_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Account for every raw line of each ingestion month: ``reported`` in dated sales, or why it is not.
 
@@ -77,7 +104,9 @@ def revenue_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake, month = Lake(spark, lake_dir), ["ingestion_year", "ingestion_month"]
     lines = lake.raw(INVOICE_LINES).groupBy("invoice_line_id", "invoice_id", "extended_price", *month).count()
     matched = lookup(lines, lake.latest(INVOICES, "invoice_date"), "invoice_id", found="has_invoice")
-    outcome = F.when(~F.col("has_invoice"), "no_invoice").when(F.isnull("invoice_date"), "undated").otherwise("reported")
+    outcome = (
+        F.when(~F.col("has_invoice"), "no_invoice").when(F.isnull("invoice_date"), "undated").otherwise("reported")
+    )
     first_copy = F.struct(outcome.alias("outcome"), F.lit(1).cast("bigint").alias("rows"))
     further_copies = F.struct(F.lit("repeat").alias("outcome"), (F.col("count") - 1).alias("rows"))
     return (
@@ -95,30 +124,22 @@ def revenue_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per lake table, the repeated and superseded rows that would multiply a join or a merge on its id."""
     lake = Lake(spark, lake_dir)
-    landings = [
-        lake.raw(table).select(
-            F.lit(name).alias("table_name"), F.col(table.id_column).alias("id"), *table.scope, "batch_day"
-        )
-        for name, table in LAKE_TABLES.items()
-    ]
-    rows = union_all(landings)
-    # Rows with one id in one batch are copies, so the other columns need not be read to count distinct rows.
-    ids = rows.groupBy(*(name for name in rows.columns if name != "batch_day")).agg(
-        F.count("*").alias("rows"), F.count_distinct("batch_day").alias("versions")
-    )
-    every_table = label_frame(spark, ["table_name"], [[name] for name in LAKE_TABLES])
-    return (
-        union_all([ids, every_table])
-        .groupBy("table_name")
-        .agg(
-            total("rows").alias("row_count"),
-            F.count("rows").alias("id_count"),
-            total(F.col("rows") - F.col("versions")).alias("repeated_rows"),
-            total(F.col("versions") - 1).alias("superseded_rows"),
-            F.count_if(F.col("rows") > 1).alias("multi_row_ids"),
-            F.zeroifnull(F.max("rows")).alias("max_rows_per_id"),
+
+    def report(table: LakeTable) -> DataFrame:
+        # Rows with one id in one batch are copies, so no other column is needed to count the distinct ones.
+        versions = F.lit(1) if table.immutable else F.count_distinct("batch_day")
+        ids = lake.raw(table).groupBy(*table.keys).agg(F.count("*").alias("copies"), versions.alias("versions"))
+        return ids.selectExpr(
+            f"'{table.name}' AS table_name",
+            "zeroifnull(sum(copies)) AS row_count",
+            "count(*) AS id_count",
+            "zeroifnull(sum(copies - versions)) AS repeated_rows",
+            "zeroifnull(sum(versions - 1)) AS superseded_rows",
+            "count_if(copies > 1) AS multi_row_ids",
+            "zeroifnull(max(copies)) AS max_rows_per_id",
         )
-    )
+
+    return union_all([report(table) for table in LAKE_TABLES.values()])
 
 
 def _landings(lake: Lake) -> DataFrame:
@@ -134,3 +155,15 @@ def _landings(lake: Lake) -> DataFrame:
             for table in (INVOICES, INVOICE_LINES)
         ]
     )
+
+
+def _landings_with_marks(lake: Lake) -> DataFrame:
+    """:func:`_landings` with the ``id_mark`` and ``date_mark`` that the table's earlier batches had reached."""
+    landings = _landings(lake)
+    earlier_days = Window.partitionBy("table_name").orderBy("batch_day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        landings.groupBy("table_name", "batch_day")
+        .agg(F.max("row_id").alias("id_mark"), F.max("edit_day").alias("date_mark"))
+        .withColumns({name: F.max(name).over(earlier_days) for name in ("id_mark", "date_mark")})
+    )
+    return lookup(landings, materialize(marks), ["table_name", "batch_day"], "inner")

@@ -13,7 +13,7 @@ from tallyhouse.sources.lake import Lake
 def basket_members(lake: Lake) -> DataFrame:
     """The distinct ``(basket, item)`` rows, whether or not the invoice's header has landed."""
     lines = lake.raw(INVOICE_LINES).where(is_purchase() & F.isnotnull("invoice_id"))
-    return materialize(lines.select(F.col("invoice_id").alias("basket"), F.col("stock_item_id").alias("item")).distinct())
+    return materialize(lines.selectExpr("invoice_id AS basket", "stock_item_id AS item").distinct())
 
 
 def basket_rules(spark: SparkSession, lake_dir: str, min_baskets: int = 3) -> DataFrame:
@@ -34,7 +34,9 @@ def basket_rules(spark: SparkSession, lake_dir: str, min_baskets: int = 3) -> Da
     )
 
 
-def product_copurchase_rank(spark: SparkSession, lake_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def product_copurchase_rank(
+    spark: SparkSession, lake_dir: str, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """How central each product is among those bought together, as weighted PageRank over shared invoices."""
     sized = materialize(with_company(basket_members(Lake(spark, lake_dir))))
     ranked = neighbour_counts(sized).join(page_rank(sized, iterations, damping), "item")

@@ -38,7 +38,9 @@ def buyer_sketches(lake: Lake) -> DataFrame:
 def approx_distinct_buyers(spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store :func:`buyer_sketches` and estimate from them alone by method and month, by month and in total."""
     sketches = Warehouse(spark, warehouse_dir).publish(
-        "buyer_sketches", "Sketches of customers and products by delivery method and month", buyer_sketches(Lake(spark, lake_dir))
+        "buyer_sketches",
+        "Sketches of customers and products by delivery method and month",
+        buyer_sketches(Lake(spark, lake_dir)),
     )
     grain = F.lit(["method_month", "month", "total"])[F.bit_count(F.grouping_id())]
     return (

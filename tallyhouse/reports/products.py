@@ -78,8 +78,8 @@ def product_tag_revenue(spark: SparkSession, lake_dir: str, warehouse_dir: str |
     ``net_revenue`` counts a sale fully under each of its tags. ``allocated_revenue`` shares it equally among
     them, and so adds up to the revenue of all sales.
     """
-    lake = Lake(spark, lake_dir)
-    bridge = Warehouse(spark, warehouse_dir).publish("bridge_product_tag", "The tags of each product", product_tags(lake))
+    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
+    bridge = warehouse.publish("bridge_product_tag", "The tags of each product", product_tags(lake))
     return (
         lookup(item_sales(lake), bridge, {"stock_item_id": "product_key"})
         .groupBy("tag")

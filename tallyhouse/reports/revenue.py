@@ -31,12 +31,14 @@ def geography_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
     A customer has one address, so counting customers once at the bottom makes them add up at every level.
     """
     lake, places = Lake(spark, lake_dir), ["delivery_country", "delivery_state_province", "delivery_city"]
-    customers = invoice_sales(lake).groupBy("customer_id").agg(F.count("*").alias("invoice_count"), *sums("net_revenue"))
-    level = F.lit(["city", "state", "country", "total"])[F.bit_count(F.grouping_id())]
+    customers = (
+        invoice_sales(lake).groupBy("customer_id").agg(F.count("*").alias("invoice_count"), *sums("net_revenue"))
+    )
+    level = F.lit(["city", "state", "country", "total"])[F.bit_count(F.grouping_id())].alias("geo_level")
     return (
         with_customer_address(customers, lake)
         .rollup(*places)
-        .agg(level.alias("geo_level"), F.count("customer_id").alias("customer_count"), *sums("invoice_count", "net_revenue"))
+        .agg(level, F.count("customer_id").alias("customer_count"), *sums("invoice_count", "net_revenue"))
         .select("geo_level", *places, "customer_count", "invoice_count", "net_revenue")
     )
 
@@ -113,7 +115,7 @@ def quarterly_sales(warehouse: Warehouse) -> DataFrame:
     )
     star = warehouse.read(FACT_SALES)
     for dimension, columns in attributes:
-        star = lookup(star, warehouse.read(dimension).select(dimension.key, *columns), dimension.key)
+        star = lookup(star, warehouse.read(dimension).select(*dimension.keys, *columns), dimension.keys)
     groups = [name for _, columns in attributes for name in columns]
     totals = [F.sum(name).cast(MONEY).alias(name) for name in ("gross_revenue", "net_revenue", "net_profit")]
     return star.groupBy(*groups).agg(F.count("*").alias("line_count"), *totals)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_sale, line_revenue, money_total
 from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_as_of
 from tallyhouse.plans.dimensions import with_address
-from tallyhouse.plans.sales_fact import HEADER_COLUMNS
+from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, list_price_periods
 from tallyhouse.sources.lake import Lake
 
 
@@ -91,3 +91,14 @@ def with_customer(rows: DataFrame, lake: Lake, *columns: str) -> DataFrame:
 def with_customer_address(rows: DataFrame, lake: Lake) -> DataFrame:
     """Add the delivery city, state and country of each row's customer; all null if any link is missing."""
     return lookup(rows, with_address(lake.latest(CUSTOMERS, "delivery_city_id"), lake), "customer_id")
+
+
+def list_priced_lines(lake: Lake) -> DataFrame:
+    """The sales of positive quantity with their ``promotion_key`` and ``list_price``.
+
+    The list price is the latest that had landed by the invoice date; lines without one are left out.
+    """
+    invoices = SalesLookups.read(lake).promote(dated_invoices(lake))
+    lines = dated_lines(lake, F.isnotnull("unit_price") & (F.col("quantity") > 0), invoices)
+    prices = list_price_periods(lake).dropna(subset="list_price")
+    return lookup_as_of(lines, prices, "stock_item_id", "invoice_date", "inner")

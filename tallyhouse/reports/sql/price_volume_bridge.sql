@@ -9,7 +9,8 @@ WITH products AS (
     GROUP BY stock_item_id
 ),
 in_cents AS (
-    SELECT *, (new_units - old_units) * (old_revenue * 100)::HUGEINT AS cents, least(old_units, new_units) > 0 AS in_both
+    SELECT *, (new_units - old_units) * (old_revenue * 100)::HUGEINT AS cents,
+           least(old_units, new_units) > 0 AS in_both
     FROM products
 )
 SELECT * EXCLUDE (cents, in_both),

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, invoice_date - lag(invoice_date) OVER (PARTITION BY customer_id, stock_item_id ORDER BY invoice_date) AS gap
+    SELECT *,
+           invoice_date - lag(invoice_date) OVER (PARTITION BY customer_id, stock_item_id ORDER BY invoice_date) AS gap
     FROM (SELECT DISTINCT customer_id, stock_item_id, invoice_date FROM invoiced_lines WHERE quantity > 0)
     WHERE customer_id IS NOT NULL AND stock_item_id IS NOT NULL AND invoice_date IS NOT NULL
 )

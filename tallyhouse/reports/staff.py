@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total
 from tallyhouse.model.lake_tables import PEOPLE
-from tallyhouse.operators.joins import lookup, lookup_as_of
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import rank_descending
-from tallyhouse.plans.sales_fact import SalesLookups, list_price_periods
-from tallyhouse.reports.sales import dated_invoices, dated_lines, invoice_sales, sums
+from tallyhouse.reports.sales import invoice_sales, list_priced_lines, sums
 from tallyhouse.sources.lake import Lake
 
 
@@ -30,7 +29,8 @@ def sales_person_ranking(spark: SparkSession, lake_dir: str) -> DataFrame:
             *sums("net_revenue", "net_profit"),
         )
     )
-    quarter_before = Window.partitionBy("sales_person_key").orderBy(F.col("year") * 4 + F.col("quarter")).rangeBetween(-1, -1)
+    quarter_number = F.col("year") * 4 + F.col("quarter")
+    quarter_before = Window.partitionBy("sales_person_key").orderBy(quarter_number).rangeBetween(-1, -1)
     ranked = rank_descending(totals, ["year", "quarter"], "net_revenue", "revenue_rank")
     ranked = ranked.withColumn("previous_rank", F.max("revenue_rank").over(quarter_before))
     return lookup(ranked, lake.latest(PEOPLE, "full_name"), {"sales_person_key": "person_id"}).select(
@@ -39,19 +39,11 @@ def sales_person_ranking(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def discount_leakage(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The discounts each sales person gave below list price, split by whether a deal covered the sale.
-
-    The list price is the latest that had landed by the invoice date; lines without one are left out.
-    """
-    lake = Lake(spark, lake_dir)
-    invoices = SalesLookups.read(lake).promote(dated_invoices(lake))
-    lines = dated_lines(lake, F.isnotnull("unit_price") & (F.col("quantity") > 0), invoices)
-    prices = list_price_periods(lake).dropna(subset="list_price")
-
+    """The discounts each sales person gave below list price, split by whether a deal covered the sale."""
     is_discounted, is_covered = F.col("unit_price") < F.col("list_price"), F.isnotnull("promotion_key")
     discount = F.col("quantity") * (F.col("list_price") - F.col("unit_price"))
     return (
-        lookup_as_of(lines, prices, "stock_item_id", "invoice_date", "inner")
+        list_priced_lines(Lake(spark, lake_dir))
         .groupBy(F.col("salesperson_person_id").alias("sales_person_key"))
         .agg(
             F.count("*").alias("line_count"),

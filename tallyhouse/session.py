@@ -1,13 +1,14 @@
 """Session set-up, shared scratch space and concurrent jobs."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,12 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_scratch_lock = threading.Lock()
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables")
 
 
 def build_session(app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,6 +40,7 @@ def single_machine_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
 
 
@@ -44,29 +48,37 @@ def single_machine_settings(cores: int) -> dict[str, str]:
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting for the duration of a block."""
     previous = spark.conf.get(key)
+    if previous == value:
+        # Perhaps because a block in another thread has changed it, which will also restore it.
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        # A block that overlaps another one found the value already changed and leaves the restoring to it.
-        if previous != value:
-            spark.conf.set(key, previous)
+        spark.conf.set(key, previous)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a location; PySpark has no file API of its own."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder that every executor can reach, below this application's checkpoint folder.
+    """Name a new folder inside the one that all executors share.
 
-    A cluster must name that folder in ``spark.checkpoint.dir``. Only a session on a single machine falls back
-    to a temporary folder.
+    A cluster must name the shared folder in ``spark.checkpoint.dir``. Only a session on a single machine
+    falls back to a temporary folder.
     """
     context = spark.sparkContext
-    with _scratch_lock:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get("spark.checkpoint.dir", None)
-            if not shared and not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tallyhouse-"))
-    return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -77,15 +89,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch tables that :func:`materialize` made in it, and nothing else.
+
+    Frames built in the block must not be used after it. Outside any scope, scratch tables stay, as Spark's
+    own checkpoints do.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            files, location = hadoop_path(spark, path)
+            files.delete(location, True)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Run independent Spark jobs side by side, so that small tables do not wait for large ones.
 
     All jobs end before the first failure is raised, which keeps a restart from racing an unfinished write.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in started]

@@ -1,55 +1,64 @@
 """Registering stored tables in Spark's catalog, where SQL users and dashboard tools find them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.model.star import WarehouseTable
-from tallyhouse.operators.schema import Columns, ddl, quoted
-
-
-def qualified_name(database: str, table: str) -> str:
-    return f"{quoted(database)}.{quoted(table)}"
-
-
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location)}")
-
-
-def create_table(
-    spark: SparkSession,
-    name: str,
-    columns: Columns,
-    *,
-    location: str,
-    comment: str,
-    file_format: str = "parquet",
-    options: Mapping[str, str] | None = None,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Declare an external table unless the catalog already has one of that name."""
-    clauses = [f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING {file_format}"]
-    if options:
-        clauses.append(f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})")
-    if partition_by:
-        clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-    spark.sql(" ".join([*clauses, f"LOCATION {_literal(location)} COMMENT {_literal(comment)}"]))
-
-
-def register(spark: SparkSession, database: str, table: WarehouseTable, location: str) -> None:
-    """Point the catalog's entry for a warehouse table at its present files and partitions."""
-    name = qualified_name(database, table.name)
-    if spark.catalog.tableExists(name):
-        # Dropping a managed table would take its files with it; dropping an external one touches none.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table, so it is not this warehouse's.")
+from tallyhouse.operators.schema import ddl, quoted
+
+_OWNER_PROPERTY = "tallyhouse.root"
+
+
+class CatalogDatabase:
+    """The entries of a catalog database for the tables stored below ``root``.
+
+    All entries are external tables, so no change to the catalog touches a file.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, root: str):
+        self.spark = spark
+        self.name = name
+        self.root = root.rstrip("/")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(root)}")
+
+    def qualified(self, table: WarehouseTable) -> str:
+        return f"{quoted(self.name)}.{quoted(table.name)}"
+
+    def require_own(self, table: WarehouseTable) -> None:
+        """Refuse to go on if the table's name is taken by an entry that was not made for this root."""
+        name = self.qualified(table)
+        if self.spark.catalog.tableExists(name):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+            if properties.get(_OWNER_PROPERTY) != self.root:
+                raise ValueError(f"{name} already exists and does not belong to {self.root}.")
+
+    def create(
+        self,
+        table: WarehouseTable,
+        location: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        """Declare the table unless the catalog already has it."""
+        clauses = [f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl(table.columns)}) USING {file_format}"]
+        if options:
+            clauses.append(f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})")
+        if table.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})")
+        clauses.append(f"LOCATION {_literal(location)} COMMENT {_literal(table.comment)}")
+        clauses.append(f"TBLPROPERTIES ({_literal(_OWNER_PROPERTY)} = {_literal(self.root)})")
+        self.spark.sql(" ".join(clauses))
+
+    def register(self, table: WarehouseTable, location: str) -> None:
+        """Point the table's entry at its present Parquet files and partitions."""
+        self.require_own(table)
         if not table.append_only:
-            spark.sql(f"DROP TABLE {name}")
-    create_table(
-        spark, name, table.columns, location=location, comment=table.comment, partition_by=table.partition_by
-    )
-    if table.partition_by:
-        spark.catalog.recoverPartitions(name)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.create(table, location)
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified(table))
+        self.spark.catalog.refreshTable(self.qualified(table))
 
 
 def _literal(text: str) -> str:

@@ -4,12 +4,14 @@ Fields are quoted as in RFC 4180. A null is an empty field and the empty string
 may hold line breaks, one file is read by one task; deliver large tables as many files.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model.star import WarehouseTable
 from tallyhouse.operators.schema import Columns, ddl, validate
-from tallyhouse.sources import catalog
+from tallyhouse.sources.catalog import CatalogDatabase
 
 _DIALECT = {
     "sep": ",",
@@ -62,34 +64,28 @@ class TextTables:
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
         self.root = root
-        self.database = database
-        catalog.create_database(spark, database, root)
+        self.catalog = CatalogDatabase(spark, database, root)
 
     def create(self, table: WarehouseTable) -> None:
         """Declare the table if it is absent. An existing table and its rows are left alone."""
-        catalog.create_table(
-            self.spark,
-            self._name(table),
-            {**table.columns, **dict.fromkeys(_arrays(table), "string")},
-            location=f"{self.root}/{table.name}",
-            comment=table.comment,
-            file_format="csv",
-            options=READ_OPTIONS,
-        )
+        columns = {**table.columns, **dict.fromkeys(_arrays(table), "string")}
+        self.catalog.require_own(table)
+        self.catalog.create(replace(table, columns=columns, partition_by=()), self._path(table), "csv", READ_OPTIONS)
 
     def fill(self, table: WarehouseTable, rows: DataFrame) -> None:
         """Replace the table's rows, creating it first if need be."""
-        text = validate(rows, table.columns, table.name).withColumns({name: F.to_json(name) for name in _arrays(table)})
+        encoded = {name: F.to_json(name) for name in _arrays(table)}
+        text = validate(rows, table.columns, table.name).withColumns(encoded)
         self.create(table)
-        text.write.options(**WRITE_OPTIONS).csv(f"{self.root}/{table.name}", "overwrite")
-        self.spark.catalog.refreshTable(self._name(table))
+        text.write.options(**WRITE_OPTIONS).csv(self._path(table), "overwrite")
+        self.spark.catalog.refreshTable(self.catalog.qualified(table))
 
     def read(self, table: WarehouseTable) -> DataFrame:
         decoded = {name: F.from_json(name, table.columns[name]) for name in _arrays(table)}
-        return self.spark.table(self._name(table)).withColumns(decoded)
+        return self.spark.table(self.catalog.qualified(table)).withColumns(decoded)
 
-    def _name(self, table: WarehouseTable) -> str:
-        return catalog.qualified_name(self.database, table.name)
+    def _path(self, table: WarehouseTable) -> str:
+        return f"{self.root}/{table.name}"
 
 
 def _arrays(table: WarehouseTable) -> list[str]:

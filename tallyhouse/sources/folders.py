@@ -1,19 +1,22 @@
 """Partitioned Parquet folders on any file system that Spark can reach."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.schema import Columns, ddl, empty_frame
-from tallyhouse.session import materialize, temporary_setting
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.schema import Columns, ddl, empty_frame, project
+from tallyhouse.session import hadoop_path, materialize, scratch_scope, temporary_setting
+
+_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder of Parquet files. With declared ``columns`` it reads as empty until it is first written."""
+    """A folder of Parquet files. Its ``columns`` are taken from the files unless they are declared."""
 
     spark: SparkSession
     path: str
@@ -21,70 +24,72 @@ class ParquetFolder:
     columns: Columns | None = None
 
     def exists(self) -> bool:
-        files, path = self._locate()
+        files, path = hadoop_path(self.spark, self.path)
         return files.exists(path)
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        files, path = self._locate()
+        files, path = hadoop_path(self.spark, self.path)
         return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
 
     def mark(self, name: str) -> None:
         """Create an empty file inside. Spark's readers skip it if its name starts with an underscore."""
-        files, path = self._locate(f"/{name}")
+        files, path = hadoop_path(self.spark, f"{self.path}/{name}")
         files.create(path, False).close()
 
     def read(self) -> DataFrame:
         if self.columns is None:
             return self.spark.read.parquet(self.path)
-        if not self.exists():
-            return empty_frame(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.path).select(*self.columns)
+        rows = self.spark.read.schema(ddl(self.columns)).format("parquet").load(self.path)
+        # Spark moves the partition columns to the end.
+        return rows if rows.columns == list(self.columns) else project(rows, self.columns)
+
+    def read_or_empty(self) -> DataFrame:
+        """Like :meth:`read`, but a folder that was never written has its declared columns and no rows."""
+        return self.read() if self.exists() else empty_frame(self.spark, self.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._write(self._balanced(rows), "overwrite", {"partitionOverwriteMode": "static"})
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, once all the new files are complete."""
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def overwrite_partitions(self, rows: DataFrame, *, balance: bool = True) -> None:
+        """Replace the partitions that ``rows`` fall into, once all the new files are complete.
+
+        Rows that all fall into one partition need no ``balance``, which saves a shuffle.
+        """
+        self._write(self._balanced(rows) if balance else rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def append(self, rows: DataFrame) -> None:
         # All jobs stage their files under attempt 0 by default, so a commit would also publish whatever a
         # killed application left there. An attempt number of its own keeps this write apart.
-        self._write(rows, "append", **{"mapreduce.job.application.attempt.id": secrets.randbits(31)})
+        self._write(self._balanced(rows), "append", {"mapreduce.job.application.attempt.id": secrets.randbits(31)})
 
-    def append_new(self, rows: DataFrame, key: str) -> None:
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a stopped or repeated append doubles nothing."""
-        self.append(self.unseen(materialize(rows), key) if self.exists() else rows)
+        with scratch_scope(self.spark):
+            self.append(self.unseen(materialize(rows), keys) if self.exists() else rows)
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet. A key must always fall into the same partition.
 
-        Only the partitions and the key range that ``rows`` touch are searched, so the cost follows the size
-        of the increment and not that of the table.
+        Only the partitions that ``rows`` touch are searched, and only within their range of the first key
+        column, so the cost follows the size of the increment and not that of the table.
         """
-        label = partition_label(self.partition_by)
-        touched, least, greatest = rows.agg(F.collect_set(label), F.min(key), F.max(key)).first()
-        nearby = self.read().where(label.isin(touched) & F.col(key).between(least, greatest))
-        return rows.join(nearby.select(key), key, "left_anti").select(*rows.columns)
+        partition = F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
+        touched, least, greatest = rows.agg(F.collect_set(partition), F.min(keys[0]), F.max(keys[0])).first()
+        nearby = self.read_or_empty().where(partition.isin(touched) & F.col(keys[0]).between(least, greatest))
+        return lookup(rows, nearby.select(*keys), keys, "left_anti")
 
-    def _write(self, rows: DataFrame, mode: str, **options: object) -> None:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one file, and split a large one over many tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, object]) -> None:
+        writer = rows.write.format("parquet").mode(mode).options(**options)
         if not self.partition_by:
-            rows.write.options(**options).parquet(self.path, mode)
+            writer.save(self.path)
             return
-        # Rebalancing gives a small partition one file and splits a large one over many tasks. A small load
-        # over hundreds of partitions spends its time opening files, so it must not be merged into one task.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        with temporary_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
-            balanced.write.options(**options).parquet(self.path, mode, list(self.partition_by))
-
-    def _locate(self, suffix: str = ""):
-        """Hadoop's file system and path objects; PySpark has no file API of its own."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path + suffix)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-
-def partition_label(partition_by: Sequence[str]) -> Column:
-    """One non-null value per partition. A filter on it prunes folders before any file is opened."""
-    return F.concat_ws("/", *(F.col(name).cast("string") for name in partition_by))
+        # A small load over hundreds of partitions spends its time opening files, so it must not be merged
+        # into a single task.
+        with temporary_setting(rows.sparkSession, _LEAST_TASK_SIZE, "16k"):
+            writer.partitionBy(*self.partition_by).save(self.path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import stamp, stamped_day, stamped_since
 from tallyhouse.model.lake_tables import INGESTION_STAMP, LakeTable
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.schema import empty_frame, validate
+from tallyhouse.operators.schema import empty_frame, project, validate
 from tallyhouse.operators.versions import latest_per_key
 from tallyhouse.sources.folders import ParquetFolder
 
@@ -62,7 +62,7 @@ class Lake:
         return LakeTable(name, dict(folder.read().drop(*INGESTION_STAMP).dtypes))
 
     def raw(self, table: LakeTable) -> DataFrame:
-        """All rows in view, with repeats and older versions."""
+        """All rows in view, with repeats and older versions. A missing table is an error, not an empty one."""
         rows = self.folder(table).read()
         if self.first:
             rows = rows.where(stamped_since(INGESTION_STAMP, self.first))
@@ -79,9 +79,9 @@ class Lake:
         """One row per id, from its latest batch in view: the id and ``columns``, or all source columns."""
         wanted = [*table.keys, *columns] if columns else list(table.columns)
         if table.immutable:
-            return self.versions(table).select(*wanted)
-        rows = self.raw(table).select(*dict.fromkeys([*wanted, "batch_day"]))
-        return latest_per_key(rows, table.keys, "batch_day").select(*wanted)
+            return project(self.versions(table), wanted)
+        rows = project(self.raw(table), dict.fromkeys([*wanted, "batch_day"]))
+        return project(latest_per_key(rows, table.keys, "batch_day"), wanted)
 
     def last_batch_day(self, *tables: LakeTable) -> date | None:
         """The latest day in view on which any of the tables received rows."""
@@ -93,7 +93,7 @@ class Lake:
         stamped = validate(rows, table.columns, table.name).withColumns(stamp(INGESTION_STAMP, day))
         batch = self._batch_folder(table, day)
         files_before = set(batch.names())
-        self.folder(table).overwrite_partitions(stamped)
+        self.folder(table).overwrite_partitions(stamped, balance=False)
         # Every write names its files anew, so unchanged names mean that there were no rows to write.
         if set(batch.names()) == files_before:
             self.write_empty_batch(table, day)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.model.star import WarehouseTable
 from tallyhouse.operators.schema import validate
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources import catalog
+from tallyhouse.sources.catalog import CatalogDatabase
 from tallyhouse.sources.folders import ParquetFolder
 
 _SIDES = ("even", "odd")
@@ -37,13 +37,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
-        self.database = database
-        if database:
-            catalog.create_database(spark, database, self.root)
+        self.catalog = CatalogDatabase(spark, database, self.root) if database else None
 
     def read(self, table: WarehouseTable) -> DataFrame:
         """The stored rows; none if the table was never written."""
-        return self.folder(table).read()
+        return self.folder(table).read_or_empty()
 
     def folder(self, table: WarehouseTable) -> ParquetFolder:
         """Where the table's published files are."""
@@ -71,7 +69,7 @@ class Warehouse:
         """
         serial = self._published(table).serial + 1
         side = self._side(table, serial)
-        side.overwrite(validate(rows, table.columns, table.name))
+        side.overwrite(self._admit(table, rows))
         if check:
             check(side.read())
         side.mark(f"_PUBLISHED_{serial}" if progress is None else f"_PUBLISHED_{serial}_{progress}")
@@ -82,7 +80,7 @@ class Warehouse:
         if not table.append_only:
             raise ValueError(f"{table.name} is replaced whole and takes no appends.")
         folder = self.folder(table)
-        folder.append_new(validate(rows, table.columns, table.name), table.key)
+        folder.append_new(self._admit(table, rows), table.keys)
         self._register(table, folder)
 
     def publish(self, name: str, comment: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -105,6 +103,11 @@ class Warehouse:
     def _folder(self, table: WarehouseTable, relative_path: str) -> ParquetFolder:
         return ParquetFolder(self.spark, f"{self.root}/{relative_path}", table.partition_by, table.columns)
 
+    def _admit(self, table: WarehouseTable, rows: DataFrame) -> DataFrame:
+        if self.catalog:
+            self.catalog.require_own(table)
+        return validate(rows, table.columns, table.name)
+
     def _register(self, table: WarehouseTable, folder: ParquetFolder) -> None:
-        if self.database:
-            catalog.register(self.spark, self.database, table, folder.path)
+        if self.catalog:
+            self.catalog.register(table, folder.path)

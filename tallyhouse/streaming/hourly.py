@@ -1,5 +1,7 @@
 """Live hourly totals of entered lines, corrected whenever a late line arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from tallyhouse.operators.merge import add_to_totals
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import drop_repeats
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.inbox import checkpointed
+from tallyhouse.streaming.inbox import start_job
 
 HOURLY_REVENUE = WarehouseTable(
     "hourly_revenue",
@@ -29,36 +31,36 @@ COUNTED_LINES = WarehouseTable(
     "hourly_revenue_lines",
     "The lines that hourly_revenue has counted",
     {"invoice_line_id": "bigint", "ingestion_year": "int", "ingestion_month": "int"},
-    key="invoice_line_id",
+    keys=("invoice_line_id",),
     partition_by=("ingestion_year", "ingestion_month"),
     append_only=True,
 )
 
 
-def count_lines(lines: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+def start_hourly_revenue(
+    lines: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep ``hourly_revenue`` current. The table and the checkpoint belong together; never reset just one."""
+    amounts = lines.select(
+        *COUNTED_LINES.columns,
+        F.window("last_edited_when", "1 hour")["start"].alias("window_start"),
+        F.lit(1).alias("line_count"),
+        F.zeroifnull("quantity").alias("units"),
+        F.zeroifnull("extended_price").alias("gross_revenue"),
+        (F.col("batch_day") > F.col("last_edited_when").cast("date")).cast("int").alias("late_lines"),
+    )
+    return start_job(amounts, partial(_count_lines, warehouse=warehouse), checkpoint, every)
+
+
+def _count_lines(amounts: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     """Add the lines of one micro-batch that were never counted to the totals of their own hours.
 
     The totals are published first, along with the batch id. A replay therefore skips them and only finishes
     noting the lines as counted.
     """
     counted = warehouse.folder(COUNTED_LINES)
-    fresh = materialize(
-        drop_repeats(counted.unseen(lines, COUNTED_LINES.key), INVOICE_LINES).select(
-            *COUNTED_LINES.columns,
-            F.window("last_edited_when", "1 hour")["start"].alias("window_start"),
-            F.lit(1).alias("line_count"),
-            F.zeroifnull("quantity").alias("units"),
-            F.zeroifnull("extended_price").alias("gross_revenue"),
-            (F.col("batch_day") > F.col("last_edited_when").cast("date")).cast("int").alias("late_lines"),
-        )
-    )
+    fresh = materialize(counted.unseen(drop_repeats(amounts, INVOICE_LINES), COUNTED_LINES.keys))
     if warehouse.progress(HOURLY_REVENUE) != batch_id:
         totals = add_to_totals(warehouse.read(HOURLY_REVENUE), fresh.select(*HOURLY_REVENUE.columns), ["window_start"])
         warehouse.replace(HOURLY_REVENUE, totals, progress=batch_id)
     counted.append(fresh.select(*COUNTED_LINES.columns))
-
-
-def start_hourly_revenue(lines: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``hourly_revenue`` current. The table and the checkpoint belong together; never reset just one."""
-    writer = checkpointed(lines, checkpoint, every)
-    return writer.foreachBatch(lambda batch, batch_id: count_lines(batch, batch_id, warehouse)).start()

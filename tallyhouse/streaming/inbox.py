@@ -4,11 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model.lake_tables import LakeTable
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.schema import ddl
+from tallyhouse.session import scratch_scope
 from tallyhouse.sources.lake import with_batch_day
 
 
@@ -20,10 +21,20 @@ def read_inbox(spark: SparkSession, table: LakeTable, folder: str, files_per_bat
     return with_batch_day(reader.parquet(folder))
 
 
-def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that polls ``every`` so often, such as ``"1 minute"``, or else ends when the input is used up."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def start_job(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Call ``handle`` with each micro-batch and its id.
+
+    The job polls ``every`` so often, such as ``"1 minute"``, or else ends when the input is used up.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def start_paired(
@@ -39,4 +50,4 @@ def start_paired(
     def split(batch: DataFrame, _batch_id: int) -> None:
         handle(batch.where("is_line").select(*lines.columns), batch.where("NOT is_line").select(*invoices.columns))
 
-    return checkpointed(both, checkpoint, every).foreachBatch(split).start()
+    return start_job(both, split, checkpoint, every)

@@ -30,7 +30,7 @@ FACT_HEADERS = WarehouseTable(
     "fact_sales_headers",
     "The invoice headers streamed so far",
     {**{name: INVOICES.columns[name] for name in HEADER_COLUMNS}, "header_day": "date", "header_month": "date"},
-    key="invoice_id",
+    keys=("invoice_id",),
     partition_by=("header_month",),
     append_only=True,
 )
@@ -55,28 +55,25 @@ HEADER_ALERTS = WarehouseTable(
     "missing_header_alerts",
     "Invoices whose header had not landed when their lines' grace period ended",
     {"invoice_id": "bigint", "first_line_day": "date", "waiting_lines": "bigint", "waiting_amount": MONEY},
-    key="invoice_id",
+    keys=("invoice_id",),
     append_only=True,
 )
 
 
 def start_sales_fact(
-    lines: DataFrame, invoices: DataFrame, lookups: Lake, warehouse: Warehouse, checkpoint: str, every: str | None = None
+    lines: DataFrame,
+    invoices: DataFrame,
+    lookups: Lake,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each line to the sales fact once, as soon as its invoice has arrived too.
 
     Customers, items and deals are read anew from ``lookups`` for every micro-batch.
     """
-    return start_paired(lines, invoices, partial(append_sales, lookups=lookups, warehouse=warehouse), checkpoint, every)
-
-
-def append_sales(lines: DataFrame, invoices: DataFrame, lookups: Lake, warehouse: Warehouse) -> None:
-    """Handle one micro-batch. The waiting lines are replaced last, so a replay still finds them."""
-    known = SalesLookups.read(lookups)
-    invoice_headers = _store_headers(warehouse, FACT_HEADERS, invoices, lines)
-    matched = materialize(with_header(_open_lines(warehouse, FACT_WAITING, lines), known.promote(invoice_headers), "left"))
-    warehouse.append_new(FACT_SALES, as_fact(known.price(matched.where(F.isnotnull("header_day")))))
-    warehouse.replace(FACT_WAITING, matched.where(F.isnull("header_day")).select(*FACT_WAITING.columns))
+    handle = partial(_append_sales, lookups=lookups, warehouse=warehouse)
+    return start_paired(_as_lines(lines, FACT_WAITING), _as_headers(invoices, FACT_HEADERS), handle, checkpoint, every)
 
 
 def start_header_alerts(
@@ -87,15 +84,8 @@ def start_header_alerts(
     Time is the latest batch day streamed, not the clock, so the two streams must advance together in batch-day
     order. A deadline expires once a later day has been seen, since the rest of its own day may be yet to come.
     """
-    return start_paired(lines, invoices, partial(watch_headers, warehouse=warehouse), checkpoint, every)
-
-
-def watch_headers(lines: DataFrame, invoices: DataFrame, warehouse: Warehouse) -> None:
-    """Handle one micro-batch of :func:`start_header_alerts`."""
-    today = lines.select("batch_day").union(invoices.select("batch_day")).agg(F.max("batch_day")).first()[0]
-    if today:
-        invoice_headers = _store_headers(warehouse, ALERT_HEADERS, invoices, lines)
-        _raise_alerts(warehouse, _open_lines(warehouse, ALERT_WAITING, lines), invoice_headers, today)
+    streams = _as_lines(lines, ALERT_WAITING), _as_headers(invoices, ALERT_HEADERS)
+    return start_paired(*streams, partial(_watch_headers, warehouse=warehouse), checkpoint, every)
 
 
 def close_header_alerts(warehouse: Warehouse) -> None:
@@ -104,6 +94,31 @@ def close_header_alerts(warehouse: Warehouse) -> None:
     _raise_alerts(warehouse, warehouse.read(ALERT_WAITING), no_headers, today=None)
 
 
+def _as_lines(lines: DataFrame, table: WarehouseTable) -> DataFrame:
+    """A line that names no invoice has nothing to wait for."""
+    return lines.dropna(subset="invoice_id").select(*table.columns)
+
+
+def _as_headers(invoices: DataFrame, table: WarehouseTable) -> DataFrame:
+    return headers(invoices).withColumn("header_month", month_start("header_day")).select(*table.columns)
+
+
+def _append_sales(lines: DataFrame, invoices: DataFrame, lookups: Lake, warehouse: Warehouse) -> None:
+    """The waiting lines are replaced last, so a replay still finds them."""
+    known = SalesLookups.read(lookups)
+    invoice_headers = known.promote(_store_headers(warehouse, FACT_HEADERS, invoices, lines))
+    matched = materialize(with_header(_open_lines(warehouse, FACT_WAITING, lines), invoice_headers, "left"))
+    warehouse.append_new(FACT_SALES, as_fact(known.price(matched.where(F.isnotnull("header_day")))))
+    warehouse.replace(FACT_WAITING, matched.where(F.isnull("header_day")).select(*FACT_WAITING.columns))
+
+
+def _watch_headers(lines: DataFrame, invoices: DataFrame, warehouse: Warehouse) -> None:
+    today = lines.select("batch_day").union(invoices.select("header_day")).agg(F.max("batch_day")).first()[0]
+    if today:
+        invoice_headers = _store_headers(warehouse, ALERT_HEADERS, invoices, lines)
+        _raise_alerts(warehouse, _open_lines(warehouse, ALERT_WAITING, lines), invoice_headers, today)
+
+
 def _raise_alerts(warehouse: Warehouse, lines: DataFrame, invoice_headers: DataFrame, today: date | None) -> None:
     deadline = F.date_add("first_line_day", GRACE_DAYS)
     first_days = lines.groupBy("invoice_id").agg(F.min("batch_day").alias("first_line_day"))
@@ -122,14 +137,12 @@ def _raise_alerts(warehouse: Warehouse, lines: DataFrame, invoice_headers: DataF
 
 
 def _open_lines(warehouse: Warehouse, waiting: WarehouseTable, lines: DataFrame) -> DataFrame:
-    """The new lines that name an invoice together with those already waiting, each once."""
-    arrived = lines.dropna(subset="invoice_id").select(*waiting.columns)
-    return drop_repeats(warehouse.read(waiting).unionByName(arrived), INVOICE_LINES)
+    """The new lines together with those already waiting, each once."""
+    return drop_repeats(warehouse.read(waiting).unionByName(lines), INVOICE_LINES)
 
 
 def _store_headers(warehouse: Warehouse, table: WarehouseTable, invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Store the new headers. Returns them along with the earlier ones that the new lines may name."""
-    arrived = headers(drop_repeats(invoices, INVOICES)).withColumn("header_month", month_start("header_day"))
-    warehouse.append_new(table, arrived.select(*table.columns))
+    warehouse.append_new(table, drop_repeats(invoices, INVOICES))
     named = lines.select("invoice_id").union(invoices.select("invoice_id"))
     return warehouse.read(table).where(within_range_of(named, "invoice_id"))

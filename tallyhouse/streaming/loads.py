@@ -13,7 +13,7 @@ from tallyhouse.plans.dimensions import with_address
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake, drop_repeats
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.inbox import checkpointed
+from tallyhouse.streaming.inbox import start_job
 
 _LIVE_COLUMNS = (
     "customer_key",
@@ -30,7 +30,7 @@ LIVE_CUSTOMERS = WarehouseTable(
     "dim_customer_live",
     "Each customer's contacts and delivery address, from the latest batch streamed so far",
     {**{name: DIM_CUSTOMER.columns[name] for name in _LIVE_COLUMNS}, "batch_day": "date"},
-    key="customer_key",
+    keys=("customer_key",),
 )
 
 
@@ -45,9 +45,9 @@ def start_lake_ingest(
         raise ValueError(f"The ids of {table.name} can land again, so they cannot be stored just once.")
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        lake.folder(table).append_new(drop_repeats(batch, table).select(*table.stored_columns), table.id_column)
+        lake.folder(table).append_new(drop_repeats(batch, table).select(*table.stored_columns), table.keys)
 
-    return checkpointed(rows, checkpoint, every).foreachBatch(land).start()
+    return start_job(rows, land, checkpoint, every)
 
 
 def start_customer_upsert(
@@ -60,6 +60,6 @@ def start_customer_upsert(
         dated = located.withColumn("open_date_key", date_key("account_opened_date"))
         incoming = materialize(project(dated, LIVE_CUSTOMERS.columns, {"customer_key": "customer_id"}))
         current = warehouse.read(LIVE_CUSTOMERS)
-        warehouse.replace(LIVE_CUSTOMERS, upsert_newest(current, incoming, [LIVE_CUSTOMERS.key], "batch_day"))
+        warehouse.replace(LIVE_CUSTOMERS, upsert_newest(current, incoming, LIVE_CUSTOMERS.keys, "batch_day"))
 
-    return checkpointed(customers, checkpoint, every).foreachBatch(upsert_batch).start()
+    return start_job(customers, upsert_batch, checkpoint, every)

@@ -1,75 +1,76 @@
 """Price change events from a stream of stock item versions."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyhouse.functions.money import CENT
-from tallyhouse.operators.schema import ddl
-from tallyhouse.streaming.inbox import checkpointed
+from tallyhouse.model.star import WarehouseTable
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.merge import upsert_newest
+from tallyhouse.session import materialize
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.inbox import start_job
+
+PRICE_CHANGES = WarehouseTable(
+    "price_changes",
+    "One event per stock item and batch day on which its list price changed",
+    {
+        "stock_item_id": "bigint",
+        "batch_day": "date",
+        "old_price": "decimal(18,2)",
+        "new_price": "decimal(18,2)",
+        "days_at_old_price": "int",
+        "change_number": "int",
+    },
+    keys=("batch_day", "stock_item_id"),
+    append_only=True,
+)
 
-# Prices travel as cents and dates as day numbers, which pandas holds exactly.
-_EVENT = {
-    "stock_item_id": "bigint",
-    "day": "int",
-    "old_cents": "bigint",
-    "new_cents": "bigint",
-    "days_at_old_price": "int",
-    "change_number": "int",
-}
-_STATE = "cents bigint, since int, changes int"
+CURRENT_PRICES = WarehouseTable(
+    "price_changes_current",
+    "Each item's latest list price, the day it was first seen and the number of changes that led to it",
+    {"stock_item_id": "bigint", "batch_day": "date", "new_price": "decimal(18,2)", "change_number": "int"},
+    keys=("stock_item_id",),
+)
 
 
-def price_changes(items: DataFrame) -> DataFrame:
-    """One event per item and batch day on which its list price differs from the last one it had.
+def start_price_changes(
+    items: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append each change of a list price once to ``price_changes``. Micro-batches must come in batch-day order.
 
-    Micro-batches must arrive in batch-day order. Rows without a price are ignored, and an item's first price
-    is no event. The state is three numbers per item.
+    Rows without a price are ignored, and an item's first price is no event.
     """
+    prices = items.select("stock_item_id", "batch_day", F.col("unit_price").alias("new_price")).dropna()
+    return start_job(prices, lambda batch, _batch_id: _record_changes(batch, warehouse), checkpoint, every)
 
-    # Both functions are nested so that they are shipped by value, and workers need no copy of this package.
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Thin out repeated rows before the shuffle, which sends all rows of an item to one task."""
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    def track(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        prices = sorted({pair for frame in frames for pair in zip(frame["day"].tolist(), frame["cents"].tolist())})
-        first_day, first_cents = prices[0]
-        cents, since, changes = state.get if state.exists else (first_cents, first_day, 0)
-        events = []
-        for day, new_cents in prices:
-            if day > since and new_cents != cents:
-                changes += 1
-                events.append((*key, day, cents, new_cents, day - since, changes))
-                cents, since = new_cents, day
-        state.update((cents, since, changes))
-        if events:
-            yield pd.DataFrame(events, columns=list(_EVENT))
+def _record_changes(arrived: DataFrame, warehouse: Warehouse) -> None:
+    """Continue each item's price history with one micro-batch.
 
-    prices = items.dropna(subset="unit_price").select(
-        "stock_item_id", F.unix_date("batch_day").alias("day"), (F.col("unit_price") * 100).cast("bigint").alias("cents")
-    )
-    events = (
-        prices.mapInArrow(without_copies, prices.schema)
-        .groupBy("stock_item_id")
-        .applyInPandasWithState(track, ddl(_EVENT), _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    return events.select(
-        "stock_item_id",
-        F.date_from_unix_date("day").alias("batch_day"),
-        (F.col("old_cents") * CENT).cast("decimal(18,2)").alias("old_price"),
-        (F.col("new_cents") * CENT).cast("decimal(18,2)").alias("new_price"),
-        "days_at_old_price",
-        "change_number",
+    The current prices are replaced last: a replay before that finds the same events again, and one after it
+    finds none.
+    """
+    current = warehouse.read(CURRENT_PRICES)
+    timeline = (
+        union_all([current.join(arrived.select("stock_item_id").distinct(), "stock_item_id"), arrived])
+        .groupBy(*arrived.columns)
+        .agg(F.max("change_number").alias("counted"))
     )
 
-
-def start_price_changes(items: DataFrame, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Append each of :func:`price_changes` once to the Parquet table at ``output``."""
-    return checkpointed(price_changes(items), checkpoint, every).format("parquet").start(output)
+    item = Window.partitionBy("stock_item_id")
+    in_order, day = item.orderBy("batch_day"), F.col("batch_day")
+    resumes_on = F.coalesce(F.max(F.when(F.isnotnull("counted"), day)).over(item), day)
+    counted_before = F.zeroifnull(F.first("counted").over(in_order))
+    prices = materialize(
+        timeline.withColumn("resumes_on", resumes_on)
+        .where(day >= F.col("resumes_on"))
+        .withColumn("old_price", F.lag("new_price").over(in_order))
+        .where(~F.col("new_price").eqNullSafe(F.col("old_price")))
+        .withColumn("days_at_old_price", F.datediff(day, F.lag(day).over(in_order)))
+        .withColumn("change_number", counted_before + F.row_number().over(in_order) - 1)
+        .select(*PRICE_CHANGES.columns)
+    )
+    warehouse.append_new(PRICE_CHANGES, prices.dropna(subset="old_price"))
+    latest = upsert_newest(current, prices.select(*CURRENT_PRICES.columns), CURRENT_PRICES.keys, "batch_day")
+    warehouse.replace(CURRENT_PRICES, latest)
