@@ -1,11 +1,12 @@
 """Comparing a job's result with what its SQL statement gives in DuckDB."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.crosscheck import statement_for, with_shared_terms
 from tallyhouse.model.lake_tables import LAKE_TABLES
@@ -44,15 +45,27 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must be equal; doubles to nine digits."""
-    actual = result.toArrow()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(in_order(as_tuples(actual)), in_order(as_tuples(expected))):
         if found != wanted:
             assert found == tuple(pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted)
 
 
-def assert_matches_sql(job: Callable, result: DataFrame, lake_dir: str) -> None:
-    assert_same_table(result, run_sql(statement_for(job), lake_dir))
+def assert_matches_sql(spark: SparkSession, job: Callable, lake_dir: str) -> None:
+    assert_same_table(job(spark, lake_dir).toArrow(), run_sql(statement_for(job), lake_dir))
+
+
+def comparisons_in_progress(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """Start the comparisons of a module's selected ``(job, lake)`` cases side by side.
+
+    On small tables a job mostly waits for Spark's scheduler, so this saves most of the time.
+    """
+    tests = [test for test in request.session.items if test.module is request.module and hasattr(test, "callspec")]
+    cases = [(test.callspec.params["job"], test.callspec.params["lake"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(assert_matches_sql, spark, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
