@@ -104,6 +104,7 @@ _OPTIONS = {
     "--cut-off": {**_DAY, "required": True, "help": "first day whose versions are all kept"},
     "--schema-name": {"help": "schema of the source table"},
     "--table-name": {"required": True, "help": "source table, spelled as in the database"},
+    "--for-star": {"action": "store_true", "help": "name table and columns as the lake does, and land them so"},
     "--table": {"required": True, "choices": LAKE_TABLES, "metavar": "TABLE", "help": "one of %(choices)s"},
     "--loading-type": {"choices": ingestion.LOADING_TYPES, "default": "all", "help": "default: all"},
     "--key-column": {"help": "column whose high-water mark bounds the increment"},
@@ -134,6 +135,7 @@ def _command(*options: str) -> Callable[[Command], Command]:
     "--ingestion-date",
     "--schema-name",
     "--table-name",
+    "--for-star",
     "--loading-type",
     "--key-column",
     "--lookback-days",
@@ -143,7 +145,9 @@ def _command(*options: str) -> Callable[[Command], Command]:
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land any one database table, whole or past the lake's high-water mark."""
     feed = ingestion.Feed(args.table_name, args.loading_type, args.key_column, args.lookback_days, args.id_column)
-    ingestion.ingest_table(_database(spark, args, args.schema_name), Lake(spark, args.lake), feed, args.ingestion_date)
+    database = _database(spark, args, args.schema_name)
+    source = OrderDatabase(database) if args.for_star else database
+    ingestion.ingest_table(source, Lake(spark, args.lake), feed, args.ingestion_date)
 
 
 @_command("--lake", "--ingestion-date", "--connections")

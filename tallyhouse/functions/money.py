@@ -60,12 +60,13 @@ def sales_measures(list_price: Column) -> dict[str, Column]:
     profit = F.when(quantity != 0, F.col("line_profit"))
     revenue = line_revenue()
     cost = (revenue - profit).cast(MONEY)
+    unit_profit = F.try_divide(profit.cast("double"), quantity)
     return {
         "net_unit_price": price,
         "regular_unit_price": list_price,
         "discount_unit_price": (list_price - price).cast(MONEY),
-        "unit_cost": F.try_divide(cost.cast("double"), quantity),
-        "unit_profit": F.try_divide(profit.cast("double"), quantity),
+        "unit_cost": price - unit_profit,
+        "unit_profit": unit_profit,
         "gross_revenue": gross,
         "net_revenue": revenue,
         "cost_amount": cost,

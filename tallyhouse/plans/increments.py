@@ -23,7 +23,7 @@ def advance(
     ``merge`` takes the stored rows and the new batches. The last batch day counted is published together with
     its result, so no batch is skipped or counted twice, whatever is replayed.
     """
-    counted = warehouse.progress(table)
+    lake, counted = lake.pinned(), warehouse.progress(table)
     first = date.fromordinal(counted + 1) if counted else None
     if first and lake.last and first > lake.last:
         return

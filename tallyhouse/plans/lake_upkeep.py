@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_total
 from tallyhouse.model.lake_tables import INVOICE_LINES, STOCK_ITEMS, LakeTable
 from tallyhouse.model.star import WarehouseTable
-from tallyhouse.operators.versions import latest_per_key
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.schedules import NEW_YEAR
-from tallyhouse.session import materialize, run_together, scratch_folder
+from tallyhouse.session import materialize, run_together, scratch_folder, scratch_scope
 from tallyhouse.sources.lake import Lake, drop_repeats
 from tallyhouse.sources.warehouse import RowCountMismatch, Warehouse
 
@@ -33,12 +33,12 @@ def copy_table(source: Lake, target: Lake, table: LakeTable) -> None:
 
 
 def compact_table(lake: Lake, archive: Warehouse, table: LakeTable) -> DataFrame:
-    """Rewrite a table's daily batches as monthly partitions without repeats.
+    """Rewrite all of a table's daily batches so far as monthly partitions without repeats.
 
     The new files are published only if every month holds as many rows as its batches have distinct ones.
     Returns each month's ``rows_before``.
     """
-    batches, target = lake.raw(table), compacted(table)
+    batches, target = lake.so_far().raw(table), compacted(table)
     copies = batches.groupBy(*MONTH_COLUMNS, "ingestion_day", *table.keys).count()
     expected = materialize(
         copies.groupBy(*MONTH_COLUMNS).agg(F.sum("count").alias("rows_before"), F.count("*").alias("count"))
@@ -56,17 +56,18 @@ def compact_table(lake: Lake, archive: Warehouse, table: LakeTable) -> DataFrame
 def expire_versions(lake: Lake, table: LakeTable, cut_off: date) -> int:
     """Drop repeated rows, and of those landed before ``cut_off`` all but each id's latest. Returns how many.
 
-    Every snapshot from the eve of the cut-off on reads as before, and does so at each moment of the job, which
-    replaces one batch at a time by what survives of it. Batches that lose nothing are not touched.
+    Every snapshot from the eve of the cut-off on reads as before. Each batch is replaced on its own by what
+    survives of it, so that also holds while only some have been. Batches that lose nothing are not touched.
     """
     stored, day = lake.raw(table), F.col("batch_day")
     # All days before the cut-off are one era, and each later day is an era of its own.
-    eras = stored.withColumn("era", F.when(day >= cut_off, day))
-    survivors = materialize(latest_per_key(eras, [*table.keys, "era"], "batch_day"))
-    before, after = (dict(rows.groupBy(day).count().collect()) for rows in (stored, survivors))
-
-    thinned = [batch for batch, count in after.items() if count < before[batch]]
-    lake.folder(table).overwrite_partitions(survivors.where(day.isin(thinned)).select(*table.stored_columns))
+    eras = stored.groupBy(*table.keys, F.when(day >= cut_off, day).alias("era"))
+    with scratch_scope(lake.spark):
+        kept = materialize(eras.agg(F.max(day).alias("batch_day")).drop("era"))
+        before, after = (dict(rows.groupBy(day).count().collect()) for rows in (stored, kept))
+        thinned = stored.where(day.isin([batch for batch, count in after.items() if count < before[batch]]))
+        survivors = lookup(drop_repeats(thinned, table), kept, kept.columns, "left_semi")
+        lake.folder(table).overwrite_partitions(materialize(survivors.drop("batch_day")))
     emptied = before.keys() - after.keys()
     run_together(lake.spark, [partial(lake.write_empty_batch, table, batch) for batch in emptied])
 

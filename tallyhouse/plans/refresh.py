@@ -18,7 +18,7 @@ from tallyhouse.plans.dimensions import CALENDAR_START, calendar_rows, dimension
 from tallyhouse.plans.ingestion import SALES_FEEDS, ingest_tables
 from tallyhouse.plans.sales_fact import LINES_WITHOUT_INVOICE, backfill_rows, fact_rows, still_without_invoice
 from tallyhouse.plans.schedules import Run
-from tallyhouse.session import run_together
+from tallyhouse.session import materialize, run_together, scratch_scope
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
@@ -41,6 +41,7 @@ def build_table(lake: Lake, table: WarehouseTable, run: Run) -> DataFrame:
 
 def build_tables(lake: Lake, tables: Sequence[WarehouseTable], run: Run) -> list[DataFrame]:
     """:func:`build_table` for several tables, in the order given."""
+    lake = lake.pinned()
     return run_together(lake.spark, [partial(build_table, lake, table, run) for table in tables])
 
 
@@ -52,19 +53,23 @@ def refresh_warehouse(
     Nothing is written unless all tables have their declared columns. Along with the fact, the table
     ``lines_without_invoice`` is brought up to date.
     """
-    writes = []
-    for table, rows in zip(tables, build_tables(lake, tables, run)):
-        if table is FACT_SALES:
-            writes += _fact_writes(run.view(lake), warehouse, rows)
-        else:
-            writes.append(partial(upsert_into, warehouse, table, rows))
-    run_together(lake.spark, writes)
+    lake, writes = lake.pinned(), []
+    with scratch_scope(lake.spark):
+        for table, rows in zip(tables, build_tables(lake, tables, run)):
+            if table is FACT_SALES:
+                writes += _fact_writes(run.view(lake), warehouse, rows)
+            else:
+                writes.append(partial(upsert_into, warehouse, table, rows))
+        run_together(lake.spark, writes)
     log.info("Refreshed %s for %s", ", ".join(table.name for table in tables), run.execution_date)
 
 
 def upsert_into(warehouse: Warehouse, table: WarehouseTable, rows: DataFrame) -> None:
     """Upsert rows into a stored table, which may be absent or empty."""
-    warehouse.replace(table, upsert(warehouse.read(table), rows, table.keys))
+    # Matching reads the rows twice. Once stored, their size is also known, so that a small increment is
+    # broadcast to the table instead of the table being shuffled.
+    incoming = materialize(rows) if warehouse.folder(table).exists() else rows
+    warehouse.replace(table, upsert(warehouse.read(table), incoming, table.keys))
 
 
 def initialise_calendar(warehouse: Warehouse, last: date, first: date = CALENDAR_START) -> None:
@@ -76,8 +81,9 @@ def backfill_sales(
     lake: Lake, warehouse: Warehouse, first_batch: date | None = None, last_batch: date | None = None
 ) -> None:
     """Append what one refresh per batch day would have added to the fact. Lines it holds are left alone."""
-    view = lake.between(first_batch, last_batch)
-    run_together(lake.spark, _fact_writes(view, warehouse, backfill_rows(view)))
+    view = lake.between(first_batch, last_batch).pinned()
+    with scratch_scope(lake.spark):
+        run_together(lake.spark, _fact_writes(view, warehouse, backfill_rows(view)))
 
 
 def run_daily_load(

@@ -89,6 +89,7 @@ def completed_lines(lake: Lake, enrich: Callable[[DataFrame], DataFrame] | None
 
     ``enrich`` adds columns to the headers before they are joined, while there are fewer rows to add them to.
     """
+    lake = lake.pinned()
     invoices = headers(_new_and_awaited(lake, INVOICES, by=INVOICE_LINES))
     lines = with_header(_new_and_awaited(lake, INVOICE_LINES, by=INVOICES), enrich(invoices) if enrich else invoices)
     return lines.where(F.col("load_date") >= lake.first) if lake.first else lines
@@ -122,7 +123,7 @@ def still_without_invoice(lake: Lake, waiting: DataFrame) -> DataFrame:
     """Of the lines in view and those already ``waiting``, the ones whose invoice has not landed."""
     lines = waiting.unionByName(lake.raw(INVOICE_LINES).select(*LINES_WITHOUT_INVOICE.columns))
     invoices = _new_and_awaited(lake, INVOICES, by=INVOICE_LINES).select("invoice_id")
-    return lookup(lines, invoices, "invoice_id", "left_anti").distinct()
+    return lookup(drop_repeats(lines, INVOICE_LINES), invoices, "invoice_id", "left_anti")
 
 
 def _new_and_awaited(lake: Lake, table: LakeTable, by: LakeTable) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import MONEY
-from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES
-from tallyhouse.operators.joins import lookup
+from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES, LakeTable
+from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake, drop_repeats
@@ -18,12 +18,8 @@ def choose_invoices(lake: Lake, one_in: int, seed: int) -> DataFrame:
 
     They are the first in the order of a seeded hash of the id, which no partitioning or row order affects.
     """
-    invoices = lake.latest(INVOICES).select(
-        "invoice_id",
-        month_start("invoice_date").alias("month_start"),
-        F.xxhash64(F.lit(seed), "invoice_id").alias("draw"),
-    )
-    drawn = running_totals(invoices, ["month_start"], ["draw", "invoice_id"], {"invoices": F.lit(1)})
+    invoices = lake.latest(INVOICES).select("invoice_id", month_start("invoice_date").alias("month_start"))
+    drawn = running_totals(_with_draw(invoices, seed), ["month_start"], ["draw", "invoice_id"], {"invoices": F.lit(1)})
     chosen = drawn.where(F.col("invoices_before") * one_in < F.col("invoices_total"))
     return chosen.select("invoice_id", "month_start", F.col("invoices_total").alias("month_invoices"))
 
@@ -34,14 +30,15 @@ def sample_invoices(
     """Store a sample of each month's invoices with all their lines, and list them with their totals."""
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     chosen = materialize(choose_invoices(lake, one_in, seed))
-    invoices, lines = (
-        warehouse.publish(
-            f"sample_{table.name}",
-            f"The {table.name} of one invoice in {one_in}",
-            drop_repeats(lookup(lake.raw(table), chosen, "invoice_id", "left_semi"), table).drop("batch_day"),
-        )
-        for table in (INVOICES, INVOICE_LINES)
-    )
+    # A row's own invoice id tells whether it was drawn early enough, which spares most rows any shuffle.
+    may_be_chosen = within_range_of(_with_draw(chosen, seed), "draw")
+
+    def store(table: LakeTable) -> DataFrame:
+        candidates = drop_repeats(_with_draw(lake.raw(table), seed).where(may_be_chosen), table)
+        rows = lookup(candidates, chosen, "invoice_id", "left_semi").select(*table.stored_columns)
+        return warehouse.publish(f"sample_{table.name}", f"The {table.name} of one invoice in {one_in}", rows)
+
+    invoices, lines = store(INVOICES), store(INVOICE_LINES)
     sums = lines.groupBy("invoice_id").agg(F.count("*").alias("lines"), F.sum("extended_price").alias("amount"))
     return (
         chosen.join(invoices, "invoice_id")
@@ -53,3 +50,7 @@ def sample_invoices(
             F.zeroifnull("amount").cast(MONEY).alias("gross_revenue"),
         )
     )
+
+
+def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
+    return rows.withColumn("draw", F.xxhash64(F.lit(seed), "invoice_id"))

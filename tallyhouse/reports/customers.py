@@ -60,12 +60,9 @@ def cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def purchases(lake: Lake) -> DataFrame:
-    """The ``customer_key``, ``product_key`` and ``invoice_date`` of every line that orders an item.
-
-    Repeated lines are left in, since callers reduce these rows to distinct ones anyway.
-    """
-    invoices = dated_invoices(lake, F.isnotnull("customer_id"))
-    return lookup(lake.raw(INVOICE_LINES).where(is_purchase()), invoices, "invoice_id", "inner").select(
+    """The ``customer_key``, ``product_key`` and ``invoice_date`` of each item ordered on each invoice."""
+    ordered = lake.raw(INVOICE_LINES).where(is_purchase()).select("invoice_id", "stock_item_id").distinct()
+    return lookup(ordered, dated_invoices(lake, F.isnotnull("customer_id")), "invoice_id", "inner").select(
         F.col("customer_id").alias("customer_key"), F.col("stock_item_id").alias("product_key"), "invoice_date"
     )
 

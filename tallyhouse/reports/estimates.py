@@ -21,12 +21,10 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def buyer_sketches(lake: Lake) -> DataFrame:
-    """Mergeable summaries of the ``customers`` and ``products`` on dated lines, by delivery method and month.
-
-    A sketch ignores repeats, so the lines need no deduplication.
-    """
+    """Mergeable summaries of the ``customers`` and ``products`` on dated lines, by delivery method and month."""
+    items = lake.raw(INVOICE_LINES).select("invoice_id", "stock_item_id").distinct()
     return (
-        lookup(lake.raw(INVOICE_LINES), dated_invoices(lake), "invoice_id", "inner")
+        lookup(items, dated_invoices(lake), "invoice_id", "inner")
         .groupBy("delivery_method_id", month_start("invoice_date").alias("month_start"))
         .agg(
             F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
@@ -55,7 +53,10 @@ def approx_distinct_buyers(spark: SparkSession, lake_dir: str, warehouse_dir: st
 
 
 def approx_invoice_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The exact count and range of each month's invoice values, with tax, and their estimated quantiles."""
+    """The exact count and range of each month's invoice values, with tax, and their estimated quantiles.
+
+    Each quantile is one of the month's values. The sketch holds doubles, which keep cents up to 15 digits.
+    """
     lake = Lake(spark, lake_dir)
     values = (
         lake.versions(INVOICE_LINES, F.isnotnull("extended_price"))

@@ -1,6 +1,6 @@
 """The lake: one Parquet table per source table, partitioned by the day on which its rows landed."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from typing import Self
 
@@ -28,6 +28,14 @@ class Lake:
     root: str
     first: date | None = None
     last: date | None = None
+    _listed: dict[str, DataFrame] | None = field(default=None, repr=False, compare=False)
+
+    def pinned(self) -> Self:
+        """A view that lists each table's files only once, as do the views derived from it.
+
+        A job that reads a table in several places then sees the same files in all, and saves the listings.
+        """
+        return self if self._listed is not None else replace(self, _listed={})
 
     def between(self, first: date | None, last: date | None) -> Self:
         """The same lake, seen through other batches."""
@@ -63,12 +71,12 @@ class Lake:
 
     def raw(self, table: LakeTable) -> DataFrame:
         """All rows in view, with repeats and older versions. A missing table is an error, not an empty one."""
-        rows = self.folder(table).read()
+        rows = self._all_batches(table)
         if self.first:
             rows = rows.where(stamped_since(INGESTION_STAMP, self.first))
         if self.last:
             rows = rows.where(~stamped_since(INGESTION_STAMP, self.last + ONE_DAY))
-        return with_batch_day(rows)
+        return rows
 
     def versions(self, table: LakeTable, where: Column | None = None) -> DataFrame:
         """One row per id and batch. ``where`` is applied in the scan."""
@@ -102,6 +110,13 @@ class Lake:
         """Replace a day's batch by one without rows, which a partitioned write cannot express."""
         self._batch_folder(table, day).overwrite(empty_frame(self.spark, table.columns))
 
+    def _all_batches(self, table: LakeTable) -> DataFrame:
+        listed = {} if self._listed is None else self._listed
+        if table.name not in listed:
+            # Should two threads list a table at once, both go on with the first result.
+            listed.setdefault(table.name, with_batch_day(self.folder(table).read()))
+        return listed[table.name]
+
     def _batch_folder(self, table: LakeTable, day: date) -> ParquetFolder:
         parts = (f"{name}={value}" for name, value in zip(INGESTION_STAMP, (day.year, day.month, day.day)))
         return ParquetFolder(self.spark, "/".join([self._path(table.name), *parts]))

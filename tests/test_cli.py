@@ -1,4 +1,5 @@
 import inspect
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -39,6 +40,13 @@ def test_any_table_is_ingested_past_its_mark(spark, run, database, empty_lake):
     assert rows_of(orders, "OrderID", "ingestion_day") == [(0, 1), (1, 1), (2, 2)]
 
 
+def test_one_table_can_be_landed_for_the_star(spark, run, database, empty_lake):
+    countries = spark.sql("SELECT 1 AS CountryID, 'Norland' AS CountryName, 'unused' AS FormalName")
+    store(replace(database, schema="Application"), "Countries", countries)
+    run(f"ingest --lake {empty_lake.root} --table-name countries --for-star --ingestion-date 2024-01-01")
+    assert rows_of(empty_lake.latest(COUNTRIES)) == [(1, "Norland")]
+
+
 def test_the_daily_load_takes_the_order_database_to_a_star_in_the_catalog(spark, run, database, awkward_dir, tmp_path):
     fill_order_database(database, Lake(spark, awkward_dir), date(2024, 6, 30))
     statement = "SELECT count(*), sum(revenue) FROM invoiced_lines WHERE invoice_date <= '2024-07-01'"
