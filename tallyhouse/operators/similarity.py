@@ -9,7 +9,7 @@ what is left of two close texts after cutting out the surviving segment is as cl
 bucket is split again in the same way, on the remainders, until it is small or nothing is left to cut.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cooccurrence import tiled_pairs
@@ -71,7 +71,7 @@ def _candidate_spellings(spellings: DataFrame, max_edits: int, comparisons_per_e
         found.append(_compare(lookup(entries, crowded, "bucket", "left_anti"), max_edits))
         if crowded.isEmpty():
             return union_all(found).distinct()
-        entries = lookup(entries, crowded, "bucket", "left_semi")
+        entries = _without_shared_ends(lookup(entries, crowded, "bucket", "left_semi"))
 
 
 def _split(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -99,6 +99,27 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the beginning and the end that all texts of a bucket have in common, which changes no distance.
+
+    What all texts begin with is what the first and the last in sort order begin with.
+    """
+
+    def shared_length(text: Column) -> Column:
+        same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b))
+        return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+    rest, head, tail = F.col("rest"), F.col("head"), F.col("tail")
+    ends = entries.groupBy("bucket").agg(
+        shared_length(rest).alias("head"),
+        shared_length(F.reverse(rest)).alias("tail"),
+        F.min(F.length(rest) - F.col("surplus")).alias("room"),
+    )
+    ends = ends.withColumn("head", F.least(head, "room")).withColumn("tail", F.least(tail, F.col("room") - head))
+    middle = F.substr(rest, head + 1, F.length(rest) - head - tail)
+    return lookup(entries, ends, "bucket", "inner").withColumn("rest", middle).select(*entries.columns)
+
+
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     shorter = entries.where("NOT is_longer").select("bucket", "spelling", "rest").toDF("bucket", "other", "other_rest")
     is_new = (F.col("surplus") > 0) | (F.col("other") < F.col("spelling"))

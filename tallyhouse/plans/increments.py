@@ -25,7 +25,9 @@ def advance(
     """
     lake, counted = lake.pinned(), warehouse.progress(table)
     first = date.fromordinal(counted + 1) if counted else None
-    if first and lake.last and first > lake.last:
-        return
-    if last := lake.between(first, lake.last).last_batch_day(*inputs):
+    is_past = first and lake.last and first > lake.last
+    if not is_past and (last := lake.between(first, lake.last).last_batch_day(*inputs)):
         warehouse.replace(table, merge(warehouse.read(table), lake.between(first, last)), last.toordinal())
+    else:
+        # The run that counted these batches may have stopped before it told the catalog.
+        warehouse.register(table)

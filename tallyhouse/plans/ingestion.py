@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import stamped_since
 from tallyhouse.model.lake_tables import INGESTION_STAMP, LakeTable
 from tallyhouse.operators.joins import lookup, union_all, within_range_of
+from tallyhouse.operators.schema import empty_frame, label_frame
 from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.delimited import read_records
 from tallyhouse.sources.extracts import AboveId, AfterDay, Increment, Source
@@ -34,7 +35,8 @@ class Feed:
 
     ``all`` copies it whole. ``by_id`` takes the rows whose ``key_column`` is above the lake's largest, and
     ``by_date`` those whose calendar day is after the lake's latest; both skip rows that arrive late. With
-    ``lookback_days``, ``by_date`` reads that many days again and keeps the rows whose ``id_column`` is new.
+    ``lookback_days``, ``by_date`` reads that many days again and keeps the rows whose ``id_column`` is new;
+    that suits only tables whose rows are never edited.
     """
 
     table: str
@@ -119,19 +121,20 @@ def ingest_tables(source: Source, lake: Lake, feeds: Sequence[Feed], ingestion_d
 
 def ingestion_report(lake: Lake, feeds: Sequence[Feed], ingestion_dates: Sequence[date]) -> DataFrame:
     """What the runs of these days stored for each feed: the rows and the range of their first column."""
-    reports = []
-    for feed in feeds:
-        ids = lake.spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(ingestion_dates))).alias("batch_day"))
-        ids = ids.withColumns({"id": F.lit(None).cast("bigint"), "is_row": F.lit(False)})
-        if table := lake.describe(feed.table):
-            stored = lake.raw(table).where(F.col("batch_day").isin(*ingestion_dates))
-            ids = ids.union(stored.select("batch_day", F.col(table.id_column).try_cast("bigint"), F.lit(True)))
-        reports.append(ids.withColumns({"table_name": F.lit(feed.table), "loading_type": F.lit(feed.loading_type)}))
-    return (
-        union_all(reports)
-        .groupBy("table_name", F.col("batch_day").alias("ingestion_date"), "loading_type")
-        .agg(F.count_if("is_row").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+    days = F.lit(list(ingestion_dates))
+    landed = [empty_frame(lake.spark, {"table_name": "string", "ingestion_date": "date", "id": "bigint"})]
+    for table in filter(None, run_together(lake.spark, [partial(lake.describe, feed.table) for feed in feeds])):
+        ids = lake.raw(table).select(F.lit(table.name), "batch_day", F.col(table.id_column).try_cast("bigint"))
+        landed.append(ids.toDF(*landed[0].columns))
+    batches = (
+        union_all(landed)
+        .where(F.array_contains(days, F.col("ingestion_date")))
+        .groupBy("table_name", "ingestion_date")
+        .agg(F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
     )
+    listed = [(feed.table, feed.loading_type) for feed in feeds]
+    runs = label_frame(lake.spark, ["table_name", "loading_type"], listed).withColumn("ingestion_date", F.explode(days))
+    return runs.join(batches, ["table_name", "ingestion_date"], "left").fillna(0, "row_count")
 
 
 def quarantine_of(table: LakeTable) -> LakeTable:

@@ -10,6 +10,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.model.star import DIM_DATE, DIMENSIONS, FACT_SALES, WarehouseTable
 from tallyhouse.operators.merge import upsert
@@ -20,13 +21,20 @@ from tallyhouse.plans.sales_fact import LINES_WITHOUT_INVOICE, backfill_rows, fa
 from tallyhouse.plans.schedules import Run
 from tallyhouse.session import materialize, run_together, scratch_scope
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.lake import ONE_DAY, Lake
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 REFRESHED_TABLES = (*DIMENSIONS, FACT_SALES)
 
+DAILY_LOADS = WarehouseTable(
+    "daily_loads",
+    "The daily loads that ran to their end",
+    {"ingestion_date": "date", "execution_date": "date"},
+    keys=("ingestion_date",),
+)
+
 
 def build_table(lake: Lake, table: WarehouseTable, run: Run) -> DataFrame:
     """The rows that a run has for one table of the star, checked against its declared columns."""
@@ -89,10 +97,19 @@ def backfill_sales(
 def run_daily_load(
     source: Source, lake: Lake, warehouse: Warehouse, ingestion_date: date, execution_date: date
 ) -> None:
-    """The whole day's work: land all tables, extend the calendar and refresh the star from the new batch."""
+    """The whole day's work: land all tables, extend the calendar and refresh the star.
+
+    The refresh starts after the last daily load that finished, so it also takes in the batch of one that
+    landed its tables and then failed.
+    """
     ingest_tables(source, lake, SALES_FEEDS, ingestion_date)
     initialise_calendar(warehouse, execution_date)
-    refresh_warehouse(lake, warehouse, Run(execution_date, ingestion_date, ingestion_date))
+
+    finished = warehouse.read(DAILY_LOADS)
+    previous = finished.where(F.col("ingestion_date") < ingestion_date).agg(F.max("ingestion_date")).first()[0]
+    refresh_warehouse(lake, warehouse, Run(execution_date, previous and previous + ONE_DAY, ingestion_date))
+    entry = lake.spark.range(1).select(F.lit(ingestion_date), F.lit(execution_date)).toDF(*DAILY_LOADS.columns)
+    upsert_into(warehouse, DAILY_LOADS, entry)
 
 
 def _fact_writes(lake: Lake, warehouse: Warehouse, rows: DataFrame) -> list[Callable[[], None]]:

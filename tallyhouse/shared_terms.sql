@@ -129,11 +129,6 @@ seen_code_lists AS (
     QUALIFY batch_day = max(batch_day) OVER (PARTITION BY execution_date, list_name, code_id)
 ),
 
--- The three days on which a source is ingested.
-ingestion_runs (run_number, run_date) AS (
-    VALUES (1, DATE '2023-06-30'), (2, DATE '2023-12-31'), (3, DATE '2024-06-30')
-),
-
 addresses AS (
     SELECT city_id AS delivery_city_id, city_name AS delivery_city,
            state_province_name AS delivery_state_province, country_name AS delivery_country

@@ -4,6 +4,7 @@ Fields are quoted as in RFC 4180. A null is an empty field and the empty string
 may hold line breaks, one file is read by one task; deliver large tables as many files.
 """
 
+import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.model.star import WarehouseTable
 from tallyhouse.operators.schema import Columns, ddl, validate
 from tallyhouse.sources.catalog import CatalogDatabase
+from tallyhouse.sources.folders import list_names
+
+_EXPORTED_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 _DIALECT = {
     "sep": ",",
@@ -73,9 +77,12 @@ class TextTables:
         self.catalog.create(replace(table, columns=columns, partition_by=()), self._path(table), "csv", READ_OPTIONS)
 
     def fill(self, table: WarehouseTable, rows: DataFrame) -> None:
-        """Replace the table's rows, creating it first if need be."""
+        """Replace the table's rows, creating it first if need be. Other files in its place are never replaced."""
         encoded = {name: F.to_json(name) for name in _arrays(table)}
         text = validate(rows, table.columns, table.name).withColumns(encoded)
+        present = list_names(self.spark, self._path(table))
+        if not all(_EXPORTED_FILE.fullmatch(name) for name in present):
+            raise ValueError(f"{self._path(table)} holds something other than an earlier export.")
         self.create(table)
         text.write.options(**WRITE_OPTIONS).csv(self._path(table), "overwrite")
         self.spark.catalog.refreshTable(self.catalog.qualified(table))

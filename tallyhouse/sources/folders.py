@@ -14,6 +14,12 @@ from tallyhouse.session import hadoop_path, materialize, scratch_scope, temporar
 _LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder; none if it does not exist."""
+    files, path = hadoop_path(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """A folder of Parquet files. Its ``columns`` are taken from the files unless they are declared."""
@@ -28,9 +34,7 @@ class ParquetFolder:
         return files.exists(path)
 
     def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        files, path = hadoop_path(self.spark, self.path)
-        return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+        return list_names(self.spark, self.path)
 
     def mark(self, name: str) -> None:
         """Create an empty file inside. Spark's readers skip it if its name starts with an underscore."""

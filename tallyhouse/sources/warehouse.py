@@ -73,15 +73,19 @@ class Warehouse:
         if check:
             check(side.read())
         side.mark(f"_PUBLISHED_{serial}" if progress is None else f"_PUBLISHED_{serial}_{progress}")
-        self._register(table, side)
+        self.register(table)
 
     def append_new(self, table: WarehouseTable, rows: DataFrame) -> None:
         """Append the rows whose key an append-only table does not hold yet."""
         if not table.append_only:
             raise ValueError(f"{table.name} is replaced whole and takes no appends.")
-        folder = self.folder(table)
-        folder.append_new(self._admit(table, rows), table.keys)
-        self._register(table, folder)
+        self.folder(table).append_new(self._admit(table, rows), table.keys)
+        self.register(table)
+
+    def register(self, table: WarehouseTable) -> None:
+        """Bring the catalog, if there is one, in line with what is published. Every write ends with this."""
+        if self.catalog and (folder := self.folder(table)).exists():
+            self.catalog.register(table, folder.path)
 
     def publish(self, name: str, comment: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a derived table that takes its columns from ``rows``, and read it back."""
@@ -107,7 +111,3 @@ class Warehouse:
         if self.catalog:
             self.catalog.require_own(table)
         return validate(rows, table.columns, table.name)
-
-    def _register(self, table: WarehouseTable, folder: ParquetFolder) -> None:
-        if self.catalog:
-            self.catalog.register(table, folder.path)

@@ -5,13 +5,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.model.lake_tables import LAKE_TABLES
 from tallyhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_PROMOTION, FACT_SALES
 from tallyhouse.operators.schema import SchemaMismatch
 from tallyhouse.plans import refresh
-from tallyhouse.plans.refresh import REFRESHED_TABLES, backfill_sales, refresh_warehouse
+from tallyhouse.plans.ingestion import SALES_FEEDS, ingest_tables
+from tallyhouse.plans.refresh import REFRESHED_TABLES, backfill_sales, refresh_warehouse, run_daily_load
 from tallyhouse.plans.sales_fact import LINES_WITHOUT_INVOICE, fact_rows
 from tallyhouse.plans.schedules import YEAR_END_RUNS, Run
 from tallyhouse.session import run_together
+from tallyhouse.sources.extracts import FrameSource
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparing import in_order, rows_of, sql_rows
@@ -119,6 +122,22 @@ def test_a_stopped_refresh_ends_like_an_undisturbed_one(spark, awkward_dir, ware
         assert contents(warehouse) == contents(undisturbed)
 
 
+def test_a_daily_load_catches_up_on_a_batch_that_was_landed_but_not_refreshed(make_lake, empty_lake, warehouse):
+    days = [DAY_1, DAY_2, date(2024, 3, 3)]
+    orders = make_lake(
+        invoices=[landed(day, invoice_id=day.day) for day in days],
+        invoice_lines=[landed(day, invoice_line_id=day.day, invoice_id=day.day) for day in days],
+        customers=[landed(day, customer_id=day.day) for day in days],
+    )
+    sources = [FrameSource(lambda name, day=day: orders.until(day).latest(LAKE_TABLES[name])) for day in days]
+    run_daily_load(sources[0], empty_lake, warehouse, days[0], days[0])
+    ingest_tables(sources[1], empty_lake, SALES_FEEDS, days[1])
+    run_daily_load(sources[2], empty_lake, warehouse, days[2], days[2])
+
+    assert rows_of(warehouse.read(FACT_SALES), "invoice_line_id") == [(1,), (2,), (3,)]
+    assert rows_of(warehouse.read(DIM_CUSTOMER), "customer_key", "execution_day") == [(1, 1), (2, 3), (3, 3)]
+
+
 def test_a_backfill_equals_one_run_per_batch_day_and_doubles_nothing(spark, awkward_dir, warehouse):
     lake = Lake(spark, awkward_dir)
     runs = run_together(spark, [lambda day=day: fact_rows(lake.batch(day)).collect() for day in AWKWARD_DAYS])

@@ -14,6 +14,7 @@ from tallyhouse.plans.refresh import build_tables
 from tallyhouse.plans.schedules import SINGLE_RUN
 from tallyhouse.plans.star_loads import export_text_tables
 from tallyhouse.session import materialize, run_together, scratch_folder, scratch_scope
+from tallyhouse.sources.delimited import TextTables
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparing import in_order, rows_of
@@ -124,6 +125,18 @@ def test_all_seven_text_tables_lose_nothing(spark, awkward_dir, tmp_path):
         assert list(tmp_path.glob(f"{table.name}/*.csv"))
 
 
+def test_a_text_export_replaces_an_earlier_one_but_no_other_files(spark, warehouse):
+    text = TextTables(spark, warehouse.root, "beside_parquet")
+    for count in (5, 2):
+        text.fill(APPENDED, numbers(spark, count))
+    assert text.read(APPENDED).count() == 2
+
+    warehouse.replace(REPLACED, numbers(spark, 3))
+    with pytest.raises(ValueError, match="other than an earlier export"):
+        text.fill(REPLACED, numbers(spark, 1))
+    assert warehouse.read(REPLACED).count() == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     [file] = materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
