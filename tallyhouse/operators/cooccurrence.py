@@ -5,7 +5,7 @@ any size. The item-to-item graph is quadratic in the size of a basket, so it is
 the result, and even there never for the largest baskets.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -13,7 +13,6 @@ from tallyhouse.session import materialize
 
 _TILE_SIDE = 64
 _ITEMS_PER_SLICE = 1024
-_ITERATIONS_PER_PLAN = 4
 
 
 def tiled_pairs(members: DataFrame, tile_side: int = _TILE_SIDE) -> DataFrame:
@@ -105,35 +104,35 @@ def neighbour_counts(sized: DataFrame) -> DataFrame:
     return largest.join(beyond, "item", "left").select("item", count.alias("neighbour_count"))
 
 
-def page_rank(sized: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(sized: DataFrame, iterations: int, damping: float, small_size: int = _ITEMS_PER_SLICE) -> DataFrame:
     """Weighted PageRank of the items of :func:`with_company`, an edge weighing the baskets its ends share.
 
     Returns ``item``, ``total_weight`` (the sum of its edges) and ``score``; the scores add up to 1.
 
-    Scores flow from items to baskets and back, which is linear in the members. That also hands each item its
-    own outflow once per basket, so it gets a private basket with a negative gain that takes this back.
+    Each item pours its outflow into its baskets and takes back what the others poured in, which is linear in
+    the members. Baskets of up to ``small_size`` items stay together and are pooled in place. Larger ones stay
+    spread over the cluster and are pooled by an aggregate.
     """
-    items = materialize(
-        sized.groupBy("item").agg(F.sum(F.col("size") - 1).alias("total_weight"), F.count("*").alias("baskets"))
-    )
+    weight = F.sum(F.col("size") - 1).alias("total_weight")
+    items = materialize(sized.groupBy("item").agg(weight))
     even_share = 1 / max(items.count(), 1)
-    shared = lookup(sized, items, "item", "inner").select("item", "total_weight", "basket", F.lit(False), F.lit(1))
-    private = items.select("item", "total_weight", "item", F.lit(True), -F.col("baskets"))
-    links = materialize(shared.union(private).toDF("item", "total_weight", "basket", "is_private", "gain"))
-
-    scores = items.select("item", F.lit(even_share).alias("score"))
-    for done in range(1, iterations + 1):
-        pooled = (
-            lookup(links, scores, "item", "inner")
-            .groupBy("basket", "is_private")
-            .agg(F.sum(F.col("score") / F.col("total_weight")).alias("pooled"))
-        )
-        inflow = F.sum(F.col("gain") * F.col("pooled"))
-        scores = (
-            lookup(links, pooled, ["basket", "is_private"], "inner")
-            .groupBy("item")
-            .agg(((1 - damping) * even_share + damping * inflow).alias("score"))
-        )
-        if done % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
-    return items.drop("baskets").join(scores, "item")
+    score = ((1 - damping) * even_share + damping * F.sum(F.col("pooled") - F.col("outflow"))).alias("score")
+    pooled = F.sum("outflow")
+
+    is_small = F.col("size") <= small_size
+    large = materialize(sized.where(~is_small))
+    has_large = not large.isEmpty()
+    small = sized.where(is_small).repartition("basket").sortWithinPartitions("basket").persist()
+    try:
+        scores = items.withColumn("score", F.lit(even_share))
+        for _ in range(iterations):
+            outflows = scores.selectExpr("item", "score / total_weight AS outflow")
+            flows = lookup(small, outflows, "item").withColumn("pooled", pooled.over(Window.partitionBy("basket")))
+            if has_large:
+                poured = lookup(large, outflows, "item")
+                pools = poured.groupBy("basket").agg(pooled.alias("pooled"))
+                flows = flows.unionByName(lookup(poured, pools, "basket"))
+            scores = materialize(flows.groupBy("item").agg(weight, score))
+        return scores
+    finally:
+        small.unpersist()

@@ -10,6 +10,12 @@ from tallyhouse.operators.schema import quoted
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
+# A key is salted if a sample suggests that it has ten thousand rows and it is among the most frequent.
+_SAMPLED_SHARE = 0.01
+_LEAST_SAMPLED_ROWS = 100
+_MOST_SALTED_KEYS = 32
+_SALTS = 1024
+
 
 def lookup(
     rows: DataFrame,
@@ -41,6 +47,28 @@ def lookup(
     return joined.drop(*copies, *copies.values())
 
 
+def salted_lookup(
+    rows: DataFrame, parents: DataFrame, on: str, how: str, *, source: DataFrame, spread_by: str
+) -> DataFrame:
+    """:func:`lookup` for parents that are never small enough to broadcast.
+
+    The rows of the hottest keys are spread over the tasks by a hash of ``spread_by``, and only their parents
+    are repeated. Unlike adaptive execution, this goes by rows rather than by compressed bytes and works at any
+    size. The keys are sampled from ``source``, a cheap scan that ``rows`` derive from; the sample decides how
+    the work is divided, never the result.
+    """
+    sampled = source.select(on).sample(_SAMPLED_SHARE, seed=0).groupBy(on).count()
+    frequent = sampled.where(F.col("count") >= _LEAST_SAMPLED_ROWS).orderBy(F.desc("count"))
+    hot = [key for key, _ in frequent.take(_MOST_SALTED_KEYS)]
+    if not hot:
+        return lookup(rows, parents, on, how)
+    is_hot = F.col(on).isin(hot)
+    salt = F.when(is_hot | F.isnull(on), F.pmod(F.hash(spread_by), F.lit(_SALTS))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    salted = lookup(rows.withColumn("_salt", salt), parents.withColumn("_salt", every_salt), [on, "_salt"], how)
+    return salted.drop("_salt")
+
+
 def lookup_as_of(rows: DataFrame, periods: DataFrame, on: JoinKeys, day: str, how: str = "left") -> DataFrame:
     """Add the values that were valid for each row's key on its ``day``.
 

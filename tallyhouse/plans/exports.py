@@ -18,7 +18,7 @@ from tallyhouse.model.lake_tables import (
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import with_address, with_code_names
 from tallyhouse.plans.promotions import with_every_group_deal
-from tallyhouse.plans.sales_fact import completed_lines
+from tallyhouse.plans.sales_fact import completed_lines, headers, with_header
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -94,9 +94,8 @@ def wide_sales_export(spark: SparkSession, lake_dir: str, warehouse_dir: str | N
 def promotion_join_by_group(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each line once per deal of its customer's buying group, whatever the dates; once if there is none."""
     lake = Lake(spark, lake_dir)
-    invoices = lake.latest(INVOICES, "customer_id", "invoice_date")
-    grouped = lookup(invoices, lake.latest(CUSTOMERS, "buying_group_id"), "customer_id")
-    lines = lookup(lake.latest(INVOICE_LINES), grouped, "invoice_id")
+    grouped = lookup(headers(lake.versions(INVOICES)), lake.latest(CUSTOMERS, "buying_group_id"), "customer_id")
+    lines = with_header(lake.raw(INVOICE_LINES), grouped, "left")
     return with_every_group_deal(lines, lake.latest(SPECIAL_DEALS)).select(
         "invoice_line_id",
         "promotion_key",

@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import sales_measures
 from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES, SPECIAL_DEALS, STOCK_ITEMS, LakeTable
 from tallyhouse.model.star import FACT_SALES, WarehouseTable
-from tallyhouse.operators.joins import lookup, lookup_as_of, within_range_of
+from tallyhouse.operators.joins import lookup, lookup_as_of, salted_lookup, within_range_of
 from tallyhouse.operators.schema import Columns, project
 from tallyhouse.operators.versions import validity_periods
 from tallyhouse.plans.promotions import winning_periods, with_promotion, with_promotion_as_known
@@ -78,9 +78,16 @@ def headers(invoices: DataFrame) -> DataFrame:
     return invoices.select(*HEADER_COLUMNS, F.col("batch_day").alias("header_day"))
 
 
-def with_header(lines: DataFrame, invoice_headers: DataFrame, how: str = "inner") -> DataFrame:
-    """Join lines to their :func:`headers` and add ``load_date``."""
-    joined = lookup(lines, invoice_headers, "invoice_id", how)
+def join_on_invoice(
+    lines: DataFrame, invoices: DataFrame, raw_lines: DataFrame, how: str = "inner", spread_by: str = "invoice_line_id"
+) -> DataFrame:
+    """Join rows derived from ``raw_lines`` to one row per invoice, however many of them one invoice has."""
+    return salted_lookup(lines, invoices, "invoice_id", how, source=raw_lines, spread_by=spread_by)
+
+
+def with_header(raw_lines: DataFrame, invoice_headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Each line once, with its :func:`headers` and its ``load_date``."""
+    joined = join_on_invoice(drop_repeats(raw_lines, INVOICE_LINES), invoice_headers, raw_lines, how)
     return joined.withColumn("load_date", F.greatest("batch_day", "header_day"))
 
 
@@ -90,7 +97,7 @@ def completed_lines(lake: Lake, enrich: Callable[[DataFrame], DataFrame] | None
     ``enrich`` adds columns to the headers before they are joined, while there are fewer rows to add them to.
     """
     lake = lake.pinned()
-    invoices = headers(_new_and_awaited(lake, INVOICES, by=INVOICE_LINES))
+    invoices = headers(drop_repeats(_new_and_awaited(lake, INVOICES, by=INVOICE_LINES), INVOICES))
     lines = with_header(_new_and_awaited(lake, INVOICE_LINES, by=INVOICES), enrich(invoices) if enrich else invoices)
     return lines.where(F.col("load_date") >= lake.first) if lake.first else lines
 
@@ -122,14 +129,13 @@ def backfill_rows(lake: Lake) -> DataFrame:
 def still_without_invoice(lake: Lake, waiting: DataFrame) -> DataFrame:
     """Of the lines in view and those already ``waiting``, the ones whose invoice has not landed."""
     lines = waiting.unionByName(lake.raw(INVOICE_LINES).select(*LINES_WITHOUT_INVOICE.columns))
-    invoices = _new_and_awaited(lake, INVOICES, by=INVOICE_LINES).select("invoice_id")
-    return lookup(drop_repeats(lines, INVOICE_LINES), invoices, "invoice_id", "left_anti")
+    invoices = _new_and_awaited(lake, INVOICES, by=INVOICE_LINES).select("invoice_id").distinct()
+    return join_on_invoice(drop_repeats(lines, INVOICE_LINES), invoices, lines, "left_anti")
 
 
 def _new_and_awaited(lake: Lake, table: LakeTable, by: LakeTable) -> DataFrame:
-    """A table's rows in view, and its earlier rows that may share an invoice id with those of ``by``."""
-    rows = lake.raw(table)
-    if lake.first:
-        earlier = lake.before(lake.first).raw(table)
-        rows = rows.unionByName(earlier.where(within_range_of(lake.raw(by), "invoice_id")))
-    return drop_repeats(rows, table)
+    """A table's raw rows in view, and its earlier ones that may share an invoice id with those of ``by``."""
+    if not lake.first:
+        return lake.raw(table)
+    earlier = lake.before(lake.first).raw(table)
+    return lake.raw(table).unionByName(earlier.where(within_range_of(lake.raw(by), "invoice_id")))

@@ -135,7 +135,7 @@ def joined_lines(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every line with what the fact joins to it, also a line whose invoice, customer or item is missing."""
     lake = Lake(spark, lake_dir)
     lookups = SalesLookups.read(lake)
-    lines = lake.latest(INVOICE_LINES, "invoice_id", "stock_item_id", "batch_day")
+    lines = lake.raw(INVOICE_LINES).select("invoice_line_id", "invoice_id", "stock_item_id", "batch_day")
     joined = with_header(lines, lookups.promote(headers(lake.versions(INVOICES))), "left")
     return lookups.price(joined).drop("load_date")
 

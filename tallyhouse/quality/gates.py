@@ -98,7 +98,7 @@ def _judge_lines(lake: Lake) -> DataFrame:
     ):
         known = lake.raw(parent).select(parent.id_column).distinct()
         invoices = lookup(invoices, known, {column: parent.id_column}, found=found)
-    lines = with_header(lake.versions(INVOICE_LINES), invoices, "left")
+    lines = with_header(lake.raw(INVOICE_LINES), invoices, "left")
     lines = lookup(lines, list_prices(lake), "stock_item_id", found="has_product")
 
     # The three flags of the invoice are null without one, so they then add no reason of their own.

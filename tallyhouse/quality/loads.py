@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import line_revenue, money_total, total
 from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES, LAKE_TABLES, LakeTable
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.plans.sales_fact import completed_lines
+from tallyhouse.plans.sales_fact import completed_lines, headers, join_on_invoice
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
 
@@ -102,10 +102,11 @@ def revenue_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     its raw rows and amount.
     """
     lake, month = Lake(spark, lake_dir), ["ingestion_year", "ingestion_month"]
-    lines = lake.raw(INVOICE_LINES).groupBy("invoice_line_id", "invoice_id", "extended_price", *month).count()
-    matched = lookup(lines, lake.latest(INVOICES, "invoice_date"), "invoice_id", found="has_invoice")
+    raw_lines = lake.raw(INVOICE_LINES)
+    lines = raw_lines.groupBy("invoice_line_id", "invoice_id", "extended_price", *month).count()
+    matched = join_on_invoice(lines, headers(lake.versions(INVOICES)), raw_lines, "left")
     outcome = (
-        F.when(~F.col("has_invoice"), "no_invoice").when(F.isnull("invoice_date"), "undated").otherwise("reported")
+        F.when(F.isnull("header_day"), "no_invoice").when(F.isnull("invoice_date"), "undated").otherwise("reported")
     )
     first_copy = F.struct(outcome.alias("outcome"), F.lit(1).cast("bigint").alias("rows"))
     further_copies = F.struct(F.lit("repeat").alias("outcome"), (F.col("count") - 1).alias("rows"))

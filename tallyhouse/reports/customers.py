@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number, numbered_month_start
 from tallyhouse.model.lake_tables import INVOICE_LINES
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import quantile_scores
 from tallyhouse.operators.series import fill_periods
 from tallyhouse.plans.schedules import REPORT_DATE
-from tallyhouse.reports.sales import customer_sales, dated_invoices, invoice_sales, is_purchase, sums
+from tallyhouse.reports.sales import customer_sales, dated_invoices, invoice_sales, invoiced_items, is_purchase, sums
 from tallyhouse.sources.lake import Lake
 
 
@@ -61,8 +60,8 @@ def cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def purchases(lake: Lake) -> DataFrame:
     """The ``customer_key``, ``product_key`` and ``invoice_date`` of each item ordered on each invoice."""
-    ordered = lake.raw(INVOICE_LINES).where(is_purchase()).select("invoice_id", "stock_item_id").distinct()
-    return lookup(ordered, dated_invoices(lake, F.isnotnull("customer_id")), "invoice_id", "inner").select(
+    ordered = lake.raw(INVOICE_LINES).where(is_purchase())
+    return invoiced_items(ordered, dated_invoices(lake, F.isnotnull("customer_id"))).select(
         F.col("customer_id").alias("customer_key"), F.col("stock_item_id").alias("product_key"), "invoice_date"
     )
 

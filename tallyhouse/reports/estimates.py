@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import MONEY
 from tallyhouse.model.lake_tables import INVOICE_LINES
-from tallyhouse.operators.joins import lookup
-from tallyhouse.reports.sales import dated_invoices
+from tallyhouse.reports.sales import dated_invoices, invoiced_items
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -22,9 +21,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def buyer_sketches(lake: Lake) -> DataFrame:
     """Mergeable summaries of the ``customers`` and ``products`` on dated lines, by delivery method and month."""
-    items = lake.raw(INVOICE_LINES).select("invoice_id", "stock_item_id").distinct()
     return (
-        lookup(items, dated_invoices(lake), "invoice_id", "inner")
+        invoiced_items(lake.raw(INVOICE_LINES), dated_invoices(lake))
         .groupBy("delivery_method_id", month_start("invoice_date").alias("month_start"))
         .agg(
             F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),

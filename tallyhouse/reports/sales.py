@@ -15,7 +15,7 @@ from tallyhouse.functions.money import is_sale, line_revenue, money_total
 from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES
 from tallyhouse.operators.joins import lookup, lookup_as_of
 from tallyhouse.plans.dimensions import with_address
-from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, list_price_periods
+from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, join_on_invoice, list_price_periods
 from tallyhouse.sources.lake import Lake
 
 
@@ -38,7 +38,13 @@ def dated_invoices(lake: Lake, where: Column | None = None) -> DataFrame:
 def dated_lines(lake: Lake, where: Column, invoices: DataFrame | None = None) -> DataFrame:
     """The lines that meet ``where``, with ``net_revenue`` and the columns of their dated invoice."""
     lines = lake.versions(INVOICE_LINES, where).withColumn("net_revenue", line_revenue())
-    return lookup(lines, dated_invoices(lake) if invoices is None else invoices, "invoice_id", "inner")
+    return join_on_invoice(lines, dated_invoices(lake) if invoices is None else invoices, lake.raw(INVOICE_LINES))
+
+
+def invoiced_items(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each distinct ``invoice_id`` and ``stock_item_id`` of some raw lines, with the columns of its invoice."""
+    items = lines.select("invoice_id", "stock_item_id").distinct()
+    return join_on_invoice(items, invoices, lines, spread_by="stock_item_id")
 
 
 def sales(lake: Lake, enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES
 from tallyhouse.model.star import FACT_SALES, WarehouseTable
 from tallyhouse.operators.joins import lookup, within_range_of
 from tallyhouse.operators.schema import empty_frame
-from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, as_fact, headers, with_header
+from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, as_fact, headers, join_on_invoice, with_header
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake, drop_repeats
 from tallyhouse.sources.warehouse import Warehouse
@@ -107,7 +107,7 @@ def _append_sales(lines: DataFrame, invoices: DataFrame, lookups: Lake, warehous
     """The waiting lines are replaced last, so a replay still finds them."""
     known = SalesLookups.read(lookups)
     invoice_headers = known.promote(_store_headers(warehouse, FACT_HEADERS, invoices, lines))
-    matched = materialize(with_header(_open_lines(warehouse, FACT_WAITING, lines), invoice_headers, "left"))
+    matched = materialize(with_header(warehouse.read(FACT_WAITING).unionByName(lines), invoice_headers, "left"))
     warehouse.append_new(FACT_SALES, as_fact(known.price(matched.where(F.isnotnull("header_day")))))
     warehouse.replace(FACT_WAITING, matched.where(F.isnull("header_day")).select(*FACT_WAITING.columns))
 
@@ -116,14 +116,14 @@ def _watch_headers(lines: DataFrame, invoices: DataFrame, warehouse: Warehouse)
     today = lines.select("batch_day").union(invoices.select("header_day")).agg(F.max("batch_day")).first()[0]
     if today:
         invoice_headers = _store_headers(warehouse, ALERT_HEADERS, invoices, lines)
-        _raise_alerts(warehouse, _open_lines(warehouse, ALERT_WAITING, lines), invoice_headers, today)
+        _raise_alerts(warehouse, warehouse.read(ALERT_WAITING).unionByName(lines), invoice_headers, today)
 
 
 def _raise_alerts(warehouse: Warehouse, lines: DataFrame, invoice_headers: DataFrame, today: date | None) -> None:
     deadline = F.date_add("first_line_day", GRACE_DAYS)
     first_days = lines.groupBy("invoice_id").agg(F.min("batch_day").alias("first_line_day"))
     unanswered = lookup(first_days, invoice_headers, "invoice_id", "left_anti", where=F.col("header_day") <= deadline)
-    waiting = materialize(lookup(lines, unanswered, "invoice_id", "inner"))
+    waiting = materialize(join_on_invoice(drop_repeats(lines, INVOICE_LINES), unanswered, lines))
 
     has_expired = deadline < today if today else F.lit(True)
     alerts = (
@@ -136,11 +136,6 @@ def _raise_alerts(warehouse: Warehouse, lines: DataFrame, invoice_headers: DataF
     warehouse.replace(ALERT_WAITING, waiting.where(~has_expired).select(*ALERT_WAITING.columns))
 
 
-def _open_lines(warehouse: Warehouse, waiting: WarehouseTable, lines: DataFrame) -> DataFrame:
-    """The new lines together with those already waiting, each once."""
-    return drop_repeats(warehouse.read(waiting).unionByName(lines), INVOICE_LINES)
-
-
 def _store_headers(warehouse: Warehouse, table: WarehouseTable, invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Store the new headers. Returns them along with the earlier ones that the new lines may name."""
     warehouse.append_new(table, drop_repeats(invoices, INVOICES))

@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from tallyhouse.operators.cooccurrence import frequent_pairs, neighbour_counts, tiled_pairs, with_company
+from tallyhouse.operators.cooccurrence import frequent_pairs, neighbour_counts, page_rank, tiled_pairs, with_company
 from tallyhouse.operators.graph import connected_components, follow_to_root
 from tallyhouse.reports.baskets import product_copurchase_rank
 from tests.comparing import rows_of, sql_rows
@@ -81,22 +81,32 @@ def test_neighbours_are_counted_once_across_large_baskets(spark):
     assert rows_of(neighbour_counts(with_company(members_of(spark, baskets)))) == expected
 
 
-@pytest.mark.parametrize("lake", ["small_dir", "awkward_dir"])
-def test_copurchase_rank_equals_page_rank_on_the_listed_edges(spark, request, lake):
-    lake_dir = request.getfixturevalue(lake)
-    statement = """SELECT list(DISTINCT stock_item_id) FROM invoice_lines
-                   WHERE quantity > 0 AND invoice_id IS NOT NULL AND stock_item_id IS NOT NULL GROUP BY invoice_id"""
+def ranked_by_edges(baskets, iterations):
+    """Each item's neighbours, total weight and PageRank, from the listed edges."""
     weights = defaultdict(Counter)
-    for (basket,) in sql_rows(statement, lake_dir):
+    for basket in baskets:
         for item, other in permutations(basket, 2):
             weights[item][other] += 1
     totals = {item: edges.total() for item, edges in weights.items()}
     scores = dict.fromkeys(weights, 1 / len(weights))
-    for _ in range(20):
+    for _ in range(iterations):
         scores = {
             item: 0.15 / len(weights) + 0.85 * sum(scores[other] * n / totals[other] for other, n in edges.items())
             for item, edges in weights.items()
         }
+    return [(n, len(weights[n]), totals[n], pytest.approx(scores[n], rel=1e-10)) for n in sorted(weights)]
+
 
-    expected = [(item, len(weights[item]), totals[item], pytest.approx(scores[item], rel=1e-10)) for item in weights]
-    assert rows_of(product_copurchase_rank(spark, lake_dir)) == sorted(expected)
+def test_page_rank_pools_small_and_large_baskets_alike(spark):
+    baskets = random_baskets(range(-10, 60), [70, 30, 6, 5, 1, *[2, 3] * 20])
+    ranked = page_rank(with_company(members_of(spark, baskets)), iterations=3, damping=0.85, small_size=5)
+    assert rows_of(ranked) == [(item, weight, score) for item, _, weight, score in ranked_by_edges(baskets, 3)]
+
+
+@pytest.mark.parametrize("lake", ["small_dir", "awkward_dir"])
+def test_copurchase_rank_equals_page_rank_on_the_listed_edges(spark, request, lake):
+    lake_dir = request.getfixturevalue(lake)
+    statement = """SELECT list(DISTINCT stock_item_id) FROM invoice_lines
+                   WHERE quantity > 0 AND invoice_id IS NOT NULL AND stock_item_id IS NOT NULL GROUP BY invoice_id"""
+    baskets = [basket for (basket,) in sql_rows(statement, lake_dir)]
+    assert rows_of(product_copurchase_rank(spark, lake_dir)) == ranked_by_edges(baskets, 20)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.plans.history import fact_point_in_time
 from tallyhouse.plans.lake_upkeep import copy_table
 from tallyhouse.plans.sales_fact import completed_lines, fact_rows
@@ -17,6 +17,7 @@ from tallyhouse.quality.profiles import column_profile, custom_fields_profile
 from tallyhouse.reports import baskets, customers, deals, products, revenue, staff
 from tallyhouse.sources.folders import ParquetFolder
 from tallyhouse.sources.lake import Lake
+from tests.comparing import rows_of
 from tests.lakes import landed
 from tests.plans import plan_text
 
@@ -90,6 +91,19 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, confi
     assert "Join(skew=true)" in plan_text(totals)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, configure, how):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -1 WHEN 2 THEN id END AS k"
+    rows = spark.range(0, 80_000, 1, 8).selectExpr("id", key)
+    parents = spark.range(40_000).selectExpr("nullif(id, 0) AS k", "-id AS v")
+    joined = salted_lookup(rows, parents, "k", how, source=rows, spread_by="id")
+
+    assert rows_of(joined) == rows_of(lookup(rows, parents, "k", how))
+    task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(task_sizes) < 0.1 * sum(task_sizes)
+
+
 def test_the_fact_splits_a_hot_invoice_a_hot_customer_and_a_hot_item(make_lake, configure):
     def third_on_zero(number, offset):
         return 0 if (number + offset) % 3 == 0 else number * 7919
@@ -109,7 +123,8 @@ def test_the_fact_splits_a_hot_invoice_a_hot_customer_and_a_hot_item(make_lake,
     fact = fact_rows(lake)
     assert len(fact.collect()) == len(many)
     final_plan = plan_text(fact).partition("== Initial Plan ==")[0]
-    assert final_plan.count("Join(skew=true)") == final_plan.count("Join") == 4
+    salted_joins = set(re.findall(r"greatest\((_salt)#\d+, _salt#\d+\) AS _parent_key", plan_text(fact)))
+    assert (final_plan.count("Join"), final_plan.count("Join(skew=true)"), len(salted_joins)) == (4, 3, 1)
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, configure, tmp_path):
