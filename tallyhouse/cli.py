@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tallyhouse.learning import anomalies, churn, demand, recommendations, segments
-from tallyhouse.model.lake_tables import LAKE_TABLES
+from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES, LAKE_TABLES, STOCK_ITEMS
 from tallyhouse.model.star import STAR_TABLES
 from tallyhouse.plans import exports, history, ingestion, lake_upkeep, late_arrivals, refresh, star_loads
 from tallyhouse.plans.schedules import Run
@@ -23,6 +23,11 @@ from tallyhouse.session import build_session, scratch_scope
 from tallyhouse.sources.database import Database, OrderDatabase
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.hourly import start_hourly_revenue
+from tallyhouse.streaming.inbox import read_inbox
+from tallyhouse.streaming.invoices import start_header_alerts, start_sales_fact
+from tallyhouse.streaming.loads import start_customer_upsert, start_lake_ingest
+from tallyhouse.streaming.prices import start_price_changes
 
 # Jobs whose result is published as one table under the job's name.
 REPORTS = {
@@ -113,6 +118,10 @@ _OPTIONS = {
     "--connections": {"type": int, "default": 8, "help": "parallel reads per table (default: 8)"},
     "--files": {"required": True, "help": "file, folder or pattern of the delivery"},
     "--crlf": {"action": "store_true", "help": "records end in CR LF"},
+    "--job": {"required": True, "choices": ("lines", "invoices", "customers", "sales", "hourly", "prices", "alerts")},
+    "--inbox": {"required": True, "help": "folder with one subfolder of deliveries per lake table"},
+    "--checkpoint": {"required": True, "help": "folder in which this job, and no other, keeps its position"},
+    "--every": {"help": "keep running and poll this often, such as '1 minute' (default: stop when done)"},
     "--report": {"required": True, "choices": REPORTS, "metavar": "NAME", "help": "one of %(choices)s"},
     "--mart": {"required": True, "choices": MARTS, "metavar": "NAME", "help": "one of %(choices)s"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a date or number the job takes"},
@@ -231,6 +240,23 @@ def build_mart(spark: SparkSession, args: Namespace) -> None:
     MARTS[args.mart](spark, args.lake, warehouse_dir=args.warehouse, **_settings(args))
 
 
+@_command("--job", "--inbox", "--checkpoint", "--every", "--lake", "--warehouse", "--database")
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the Parquet files delivered to the inbox."""
+    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
+    start, tables, targets = {
+        "lines": (start_lake_ingest, [INVOICE_LINES], [lake, INVOICE_LINES]),
+        "invoices": (start_lake_ingest, [INVOICES], [lake, INVOICES]),
+        "customers": (start_customer_upsert, [CUSTOMERS], [lake, warehouse]),
+        "sales": (start_sales_fact, [INVOICE_LINES, INVOICES], [lake, warehouse]),
+        "hourly": (start_hourly_revenue, [INVOICE_LINES], [warehouse]),
+        "prices": (start_price_changes, [STOCK_ITEMS], [warehouse]),
+        "alerts": (start_header_alerts, [INVOICE_LINES, INVOICES], [warehouse]),
+    }[args.job]
+    streams = [read_inbox(spark, table, f"{args.inbox}/{table.name}") for table in tables]
+    start(*streams, *targets, args.checkpoint, args.every).awaitTermination()
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--hive", action="store_true", help="keep the catalog in the Hive metastore")

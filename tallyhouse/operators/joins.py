@@ -1,18 +1,23 @@
 """Joins from many rows to their parents that stay balanced when one key holds most of the rows."""
 
+import heapq
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.operators.schema import quoted
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
-# A key is salted if a sample suggests that it has ten thousand rows and it is among the most frequent.
+# Keys are worth salting from ten thousand rows on. Such a key is expected 100 times in the sample; asking for
+# half as many keeps chance from hiding it.
 _SAMPLED_SHARE = 0.01
-_LEAST_SAMPLED_ROWS = 100
+_LEAST_SAMPLED_ROWS = 50
 _MOST_SALTED_KEYS = 32
 _SALTS = 1024
 
@@ -57,7 +62,7 @@ def salted_lookup(
     size. The keys are sampled from ``source``, a cheap scan that ``rows`` derive from; the sample decides how
     the work is divided, never the result.
     """
-    sampled = source.select(on).sample(_SAMPLED_SHARE, seed=0).groupBy(on).count()
+    sampled = source.select(on).sample(fraction=_SAMPLED_SHARE, seed=0).groupBy(on).count()
     frequent = sampled.where(F.col("count") >= _LEAST_SAMPLED_ROWS).orderBy(F.desc("count"))
     hot = [key for key, _ in frequent.take(_MOST_SALTED_KEYS)]
     if not hot:
@@ -84,14 +89,24 @@ def flatten_hierarchy(leaves: DataFrame, *levels: tuple[DataFrame, JoinKeys]) ->
     return reduce(lambda rows, level: lookup(rows, *level, "inner"), levels, leaves)
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A condition that ``column`` lies between its least and greatest value in ``rows``.
+def within_ranges_of(rows: DataFrame, column: str, most_ranges: int = 8) -> Column:
+    """A condition that ``column`` lies in one of a few ranges which together hold all its values in ``rows``.
 
     Applied to the other side of a join, it drops no match. Where values rise with time, as ids do, Parquet
-    statistics then skip nearly all of the history.
+    statistics then skip nearly all of the history. Integers are cut at their widest gaps, so that one stray
+    old id does not pull in everything since.
     """
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    return F.lit(False) if least is None else F.col(column).between(least, greatest)
+    is_integer = isinstance(rows.select(column).schema[0].dataType, IntegralType)
+    number = F.col(column).cast("double")
+    # Values within about one percent of each other share a band, so there are under nine thousand bands.
+    band = F.floor(F.asinh(number) * 100) if is_integer else F.lit("all")
+    bands = rows.where(F.isnotnull(column)).groupBy(band).agg(F.min(column), F.max(column)).collect()
+    spans = sorted((least, greatest) for _, least, greatest in bands)
+    if not spans:
+        return F.lit(False)
+    widest_gaps = heapq.nlargest(most_ranges - 1, range(1, len(spans)), key=lambda n: spans[n][0] - spans[n - 1][1])
+    cuts = pairwise([0, *sorted(widest_gaps), len(spans)])
+    return reduce(or_, (F.col(column).between(spans[start][0], spans[end - 1][1]) for start, end in cuts))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import stamped_since
 from tallyhouse.model.lake_tables import INGESTION_STAMP, LakeTable
-from tallyhouse.operators.joins import lookup, union_all, within_range_of
+from tallyhouse.operators.joins import lookup, union_all, within_ranges_of
 from tallyhouse.operators.schema import empty_frame, label_frame
 from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.delimited import read_records
@@ -96,7 +96,7 @@ def new_rows(source: Source, feed: Feed, stored: DataFrame, ingestion_date: date
     if increment is None or not feed.lookback_days:
         return rows
     rows = materialize(rows)
-    known = earlier.where(within_range_of(rows, feed.id_column)).select(feed.id_column).distinct()
+    known = earlier.where(within_ranges_of(rows, feed.id_column)).select(feed.id_column).distinct()
     return lookup(rows, known, feed.id_column, "left_anti")
 
 

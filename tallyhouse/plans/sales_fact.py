@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.functions.money import sales_measures
 from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES, SPECIAL_DEALS, STOCK_ITEMS, LakeTable
 from tallyhouse.model.star import FACT_SALES, WarehouseTable
-from tallyhouse.operators.joins import lookup, lookup_as_of, salted_lookup, within_range_of
+from tallyhouse.operators.joins import lookup, lookup_as_of, salted_lookup, within_ranges_of
 from tallyhouse.operators.schema import Columns, project
 from tallyhouse.operators.versions import validity_periods
 from tallyhouse.plans.promotions import winning_periods, with_promotion, with_promotion_as_known
@@ -138,4 +138,4 @@ def _new_and_awaited(lake: Lake, table: LakeTable, by: LakeTable) -> DataFrame:
     if not lake.first:
         return lake.raw(table)
     earlier = lake.before(lake.first).raw(table)
-    return lake.raw(table).unionByName(earlier.where(within_range_of(lake.raw(by), "invoice_id")))
+    return lake.raw(table).unionByName(earlier.where(within_ranges_of(lake.raw(by), "invoice_id")))

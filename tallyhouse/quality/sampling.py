@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import MONEY
 from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES, LakeTable
-from tallyhouse.operators.joins import lookup, within_range_of
+from tallyhouse.operators.joins import lookup, within_ranges_of
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake, drop_repeats
@@ -31,7 +31,7 @@ def sample_invoices(
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     chosen = materialize(choose_invoices(lake, one_in, seed))
     # A row's own invoice id tells whether it was drawn early enough, which spares most rows any shuffle.
-    may_be_chosen = within_range_of(_with_draw(chosen, seed), "draw")
+    may_be_chosen = within_ranges_of(_with_draw(chosen, seed), "draw")
 
     def store(table: LakeTable) -> DataFrame:
         candidates = drop_repeats(_with_draw(lake.raw(table), seed).where(may_be_chosen), table)

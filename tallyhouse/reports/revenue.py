@@ -18,11 +18,16 @@ from tallyhouse.sources.warehouse import Warehouse
 def revenue_by_country_year(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Net revenue and profit by delivery country and year. Sales without a known country are one group."""
     lake = Lake(spark, lake_dir)
-    return (
-        with_customer_address(invoice_sales(lake), lake)
-        .groupBy("delivery_country", F.year("invoice_date").alias("year"))
+    customer_years = (
+        invoice_sales(lake)
+        .groupBy("customer_id", F.year("invoice_date").alias("year"))
         .agg(F.count("*").alias("invoice_count"), *sums("line_count", "net_revenue", "net_profit"))
     )
+    return (
+        with_customer_address(customer_years, lake)
+        .groupBy("delivery_country", "year")
+        .agg(*sums("invoice_count", "line_count", "net_revenue", "net_profit"))
+    )
 
 
 def geography_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:

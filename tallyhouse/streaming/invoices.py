@@ -16,7 +16,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import MONEY, money_total
 from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES
 from tallyhouse.model.star import FACT_SALES, WarehouseTable
-from tallyhouse.operators.joins import lookup, within_range_of
+from tallyhouse.operators.joins import lookup, within_ranges_of
 from tallyhouse.operators.schema import empty_frame
 from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, as_fact, headers, join_on_invoice, with_header
 from tallyhouse.session import materialize
@@ -140,4 +140,4 @@ def _store_headers(warehouse: Warehouse, table: WarehouseTable, invoices: DataFr
     """Store the new headers. Returns them along with the earlier ones that the new lines may name."""
     warehouse.append_new(table, drop_repeats(invoices, INVOICES))
     named = lines.select("invoice_id").union(invoices.select("invoice_id"))
-    return warehouse.read(table).where(within_range_of(named, "invoice_id"))
+    return warehouse.read(table).where(within_ranges_of(named, "invoice_id"))

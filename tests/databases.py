@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model.lake_tables import CODE_LISTS, LAKE_TABLES
+from tallyhouse.model.lake_tables import CODE_LISTS, LAKE_TABLES, STOCK_ITEMS
 from tallyhouse.sources.database import CODE_TABLES, ORDER_COLUMNS, ORDER_SCHEMAS, Database
 from tallyhouse.sources.lake import Lake
 
@@ -33,8 +33,9 @@ def fill_order_database(database: Database, lake: Lake, day: date) -> None:
                 rows = codes.select("code_id", "code_name").toDF(f"{name}_id", f"{name}_name")
             else:
                 rows = lake.latest(LAKE_TABLES[table])
-            renamed = rows.toDF(*(_source_name(ORDER_COLUMNS.get(column, column)) for column in rows.columns))
-            store(replace(database, schema=schema), _source_name(table), renamed)
+            if table == STOCK_ITEMS.name:
+                rows = rows.withColumnsRenamed(ORDER_COLUMNS)
+            store(replace(database, schema=schema), _source_name(table), rows.toDF(*map(_source_name, rows.columns)))
 
 
 def _source_name(name: str) -> str:

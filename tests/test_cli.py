@@ -1,4 +1,5 @@
 import inspect
+import shutil
 from dataclasses import replace
 from datetime import date
 
@@ -91,6 +92,32 @@ def test_files_are_ingested_and_versions_expired(spark, run, awkward_dir, empty_
     assert empty_lake.raw(STOCK_ITEMS).count() == Lake(spark, awkward_dir).latest(STOCK_ITEMS).count()
 
 
+@pytest.mark.parametrize(
+    "job, output",
+    [
+        ("invoices", "lake/invoices.parquet"),
+        ("customers", "star/dim_customer_live"),
+        ("sales", "star/fact_sales"),
+        ("hourly", "star/hourly_revenue"),
+        ("prices", "star/price_changes"),
+        ("alerts", "star/missing_header_alerts"),
+    ],
+)
+def test_a_streaming_job_works_through_its_inbox(spark, run, awkward_dir, tmp_path, job, output):
+    for name in ("invoice_lines", "invoices", "customers", "stock_items"):
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path / name)
+    lake = tmp_path / "lake" if job == "invoices" else awkward_dir
+    run(f"stream --job {job} --inbox {tmp_path} --checkpoint {tmp_path}/at --lake {lake} --warehouse {tmp_path}/star")
+    assert not spark.read.parquet(str(tmp_path / output), recursiveFileLookup=True).isEmpty()
+
+
+def test_a_mart_is_stored_in_the_given_warehouse(spark, run, awkward_dir, tmp_path):
+    run(f"build-mart --lake {awkward_dir} --warehouse {tmp_path} --mart sample_invoices --set one_in=1")
+    [(invoices,)] = sql_rows("SELECT count(*) FROM latest_invoices", awkward_dir)
+    assert spark.read.parquet(f"{tmp_path}/sample_invoices/*").count() == invoices
+
+
 def test_only_marts_take_a_warehouse_of_their_own():
     assert all("warehouse_dir" in inspect.signature(job).parameters for job in cli.MARTS.values())
     assert not any("warehouse_dir" in inspect.signature(job).parameters for job in cli.REPORTS.values())

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
-from tallyhouse.operators.joins import flatten_hierarchy, lookup, lookup_as_of
+from tallyhouse.operators.joins import flatten_hierarchy, lookup, lookup_as_of, within_ranges_of
 from tallyhouse.operators.merge import add_to_totals, classify_changes, merge_history, upsert, upsert_newest
 from tallyhouse.operators.schema import empty_frame
 from tallyhouse.operators.versions import latest_per_key, validity_periods
@@ -93,6 +93,17 @@ def test_a_lookup_keeps_its_own_key_and_never_matches_null(spark):
     assert rows_of(joined) == [(None, None, False), (1, None, True), (2, None, False)]
 
 
+def test_key_ranges_hold_every_value_but_skip_the_widest_gaps(spark):
+    values = [-(2**63), -5, 0, 3, 700, 9000, 9001, 9050, 2**63 - 1]
+    wanted = frame(spark, "id", [(value,) for value in (*values, None)])
+    assert rows_of(wanted.where(within_ranges_of(wanted, "id", most_ranges=2))) == [(value,) for value in values]
+    assert spark.range(10_000).where(within_ranges_of(wanted, "id", most_ranges=5)).count() == 4 + 1 + 51
+    assert wanted.where(within_ranges_of(wanted.limit(0), "id")).isEmpty()
+
+    as_text = wanted.selectExpr("string(id) AS id")
+    assert as_text.where(within_ranges_of(as_text, "id")).count() == len(values)
+
+
 def test_a_broken_link_removes_the_leaf_from_a_hierarchy(spark):
     cities = frame(spark, "city state", [(1, 10), (2, 20), (3, 99), (4, None)])
     states, countries = frame(spark, "state country", [(10, 100), (20, None)]), frame(spark, "country", [(100,)])
