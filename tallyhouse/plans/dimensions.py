@@ -39,7 +39,9 @@ from tallyhouse.operators.schema import cast_columns, project
 from tallyhouse.operators.series import date_spine
 from tallyhouse.sources.lake import Lake
 
+# The first day of the date dimension, well before any date that a business record holds.
 CALENDAR_START = date(1750, 1, 1)
+
 PERSON_FLAGS = ("is_system_user", "is_employee", "is_salesperson")
 
 

@@ -12,22 +12,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_key, stamped_day
 from tallyhouse.model.star import (
     DIM_CUSTOMER,
     DIM_DELIVERY_METHOD,
     DIM_PRODUCT,
     DIM_PROMOTION,
     DIM_SALES_PERSON,
-    DIMENSIONS,
-    EXECUTION_STAMP,
     FACT_SALES,
     SALES_COLUMNS,
     STAR_TABLES,
     WarehouseTable,
 )
-from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.refresh import REFRESHED_TABLES, backfill_sales, build_tables, refresh_warehouse
+from tallyhouse.plans.run_reports import partition_summary
 from tallyhouse.plans.schedules import CATCH_UP_RUNS, SINGLE_RUN, YEAR_END_RUNS, Run
 from tallyhouse.session import run_together, scratch_folder
 from tallyhouse.sources.delimited import TextTables
@@ -101,34 +98,6 @@ def warehouse_refresh(
     return partition_summary(warehouse)
 
 
-def partition_summary(warehouse: Warehouse) -> DataFrame:
-    """Rows, key range and, for the fact, revenue of each stored partition. Undated sales are partition 0."""
-    fact = warehouse.read(FACT_SALES).select(
-        F.lit(FACT_SALES.name).alias("table_name"),
-        F.zeroifnull("date_key").alias("partition_key"),
-        F.col("invoice_key").alias("key"),
-        "net_revenue",
-    )
-    dimensions = [
-        warehouse.read(table).select(
-            F.lit(table.name).alias("table_name"),
-            date_key(stamped_day(EXECUTION_STAMP)).alias("partition_key"),
-            F.col(table.keys[0]).alias("key"),
-        )
-        for table in DIMENSIONS
-    ]
-    return (
-        union_all([fact, *dimensions])
-        .groupBy("table_name", "partition_key")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("key").alias("min_key"),
-            F.max("key").alias("max_key"),
-            F.sum("net_revenue").alias("net_revenue"),
-        )
-    )
-
-
 def warehouse_backfill(
     spark: SparkSession,
     lake_dir: str,

@@ -17,10 +17,15 @@ from tallyhouse.sources.folders import list_names
 
 _EXPORTED_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
+# Unicode noncharacters, which are not meant to occur in data, for two options that cannot be switched off.
+_UNUSED_ESCAPE = chr(0xFDD0)
+_UNUSED_TEXT = chr(0xFDD1) * 2
+
 _DIALECT = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": _UNUSED_ESCAPE,
     "encoding": "UTF-8",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -29,9 +34,8 @@ _DIALECT = {
 
 WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# Spark reads both an empty field and the text of nullValue as null. Left at its default, the empty string,
-# that would swallow "" too, so it is set to Unicode noncharacters, which are not meant to occur in data.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": chr(0xFDD0) + chr(0xFDD1)}
+# Spark reads both an empty field and the text of nullValue as null, so the default would swallow "" too.
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": _UNUSED_TEXT}
 
 
 def read_records(spark: SparkSession, path: str, columns: Columns, line_separator: str = "\n") -> DataFrame:

@@ -6,15 +6,8 @@ import pytest
 
 from tallyhouse.model.lake_tables import INVOICES, LAKE_TABLES, LakeTable
 from tallyhouse.operators.schema import SchemaMismatch
-from tallyhouse.plans.ingestion import (
-    SALES_FEEDS,
-    Feed,
-    ingest_csv,
-    ingest_table,
-    ingest_tables,
-    ingestion_report,
-    quarantine_of,
-)
+from tallyhouse.plans.ingestion import SALES_FEEDS, Feed, ingest_csv, ingest_table, ingest_tables, quarantine_of
+from tallyhouse.plans.run_reports import delivered_records, ingestion_report, with_recovered_flag
 from tallyhouse.sources.database import OrderDatabase
 from tallyhouse.sources.delimited import WRITE_OPTIONS
 from tallyhouse.sources.extracts import AboveId, AfterDay, FrameSource
@@ -76,6 +69,8 @@ def test_loading_by_date_catches_late_rows_only_within_the_lookback(spark, empty
     ingest_table(FrameSource(lambda _: edits(spark, 1)), empty_lake, feed, DAY_1)
     ingest_table(FrameSource(lambda _: edits(spark, 4)), empty_lake, feed, DAY_2)
     assert batches(empty_lake) == [(1, DAY_1), *((n, DAY_2) for n in second_batch)]
+    flagged = with_recovered_flag(empty_lake.raw(empty_lake.describe("orders")), feed)
+    assert rows_of(flagged, "id", "is_recovered") == [(n, n in (2, 4)) for n in (1, *second_batch)]
 
 
 def test_a_restart_completes_a_partial_batch_and_a_replay_spares_later_ones(spark, empty_lake):
@@ -177,3 +172,5 @@ def test_faulty_records_are_quarantined_with_their_reason_and_text(empty_lake, t
         (5, "short_record", records[5]),
         (6, "long_record", records[6]),
     ]
+    statuses = dict(delivered_records(empty_lake, table).groupBy("status").count().collect())
+    assert statuses == {"loaded": 2, "bad_value": 2, "short_record": 2, "long_record": 1}

@@ -1,5 +1,6 @@
 import shutil
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -125,6 +126,15 @@ def test_all_seven_text_tables_lose_nothing(spark, awkward_dir, tmp_path):
         assert list(tmp_path.glob(f"{table.name}/*.csv"))
 
 
+def test_any_mix_of_special_characters_survives_as_text(spark, tmp_path):
+    table = WarehouseTable("texts", "A test", {"first": "string", "second": "string"})
+    texts = [None, *("".join(mix) for length in range(4) for mix in product('a,"\\ \r\n\0#', repeat=length))]
+    rows = spark.createDataFrame(zip(texts, reversed(texts)), "first string, second string")
+    text = TextTables(spark, str(tmp_path), "special_characters")
+    text.fill(table, rows)
+    assert rows_of(text.read(table)) == rows_of(rows)
+
+
 def test_a_text_export_replaces_an_earlier_one_but_no_other_files(spark, warehouse):
     text = TextTables(spark, warehouse.root, "beside_parquet")
     for count in (5, 2):
