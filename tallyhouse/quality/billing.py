@@ -56,9 +56,9 @@ def credit_note_matching(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
     purchase_days = (
         dated_lines(lake, is_priced & (F.col("quantity") > 0), invoices)
-        .transform(lookup, credited.select(*pair).distinct(), pair, "left_semi")
         .groupBy(*pair, F.col("invoice_date").alias("purchase_date"))
         .agg(F.sum("quantity").alias("purchase_units"), F.max("unit_price").alias("purchase_price"))
+        .join(credited.select(*pair).distinct(), pair, "left_semi")
     )
     latest = validity_periods(purchase_days, pair, "purchase_date", purchase_days.columns[len(pair) :])
     finding = (
