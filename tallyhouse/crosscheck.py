@@ -4,14 +4,13 @@ A job's statement is the file ``sql/<job name>.sql`` in the job's package. It re
 own names and the definitions in ``shared_terms.sql``.
 """
 
-import inspect
 from collections.abc import Callable
 from importlib.resources import files
 
 
 def statement_for(job: Callable) -> str | None:
     """A job's statement, ready to run; none for sketches, samples and models, whose results SQL cannot state."""
-    source = files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
+    source = files(job.__module__) / "sql" / f"{job.__name__}.sql"
     return with_shared_terms(source.read_text("utf-8")) if source.is_file() else None
 
 
