@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2 << 20
 _ROWS_PER_BATCH = 1024
+_BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "5m"
 
 
 def once_per_worker[Tool](build: Callable[[], Tool]) -> Callable[[], Tool]:
@@ -41,7 +42,14 @@ def chunks[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, most_bytes: int = CHUNK
 def per_chunk(
     values: Column, compute: Callable[[pa.Array], pa.Array | list], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """The column of type ``returns`` that ``compute`` makes of ``values``, given a chunk of them at a time."""
+    """The column of type ``returns`` that ``compute`` makes of ``values``, given a chunk of them at a time.
+
+    Spark's default batches suit short rows. Of whole texts, the JVM and each chained Python worker would hold several
+    copies of 64 MB, so a session that has not chosen a batch size gets a small one. No result depends on it.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SIZE_SETTING, None) is None:
+        settings.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
