@@ -55,8 +55,8 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``input_ids`` and a ``loss_mask`` of equal length.
 
-    A conversation is one row, with ``part`` 0 and ``is_whole`` set. One of over ``part_bytes`` is cut between turns into
-    rows of about that size, which join up in ascending ``part``, so that no task holds all of it.
+    A conversation is one row, with ``part`` 0 and ``is_whole`` set. One of over ``part_bytes`` is cut between turns
+    into rows of about that size, which join up in ascending ``part``, so that no task holds all of it.
 
     Turns are ordered by ``turn``, nulls last, and then by role and text. A repeated row is a turn each time. Null roles
     and texts are empty, the rows with a null ``conv_id`` are one conversation, and no rows give no rows. Other columns

@@ -63,7 +63,9 @@ def test_a_conjunction_is_learnt_from_a_bounded_sample(spark):
     assert fit_rule_ensemble(docs.repartition(3), known, sample_size=200) == model
 
 
-@pytest.mark.parametrize("known", [[], [(4, 1)], [(1, 0), (2, 0), (4, 1), (5, 0), (5, 1), (6, 0), (3, None), (None, 1)]])
+@pytest.mark.parametrize(
+    "known", [[], [(4, 1)], [(1, 0), (2, 0), (4, 1), (5, 0), (5, 1), (6, 0), (3, None), (None, 1)]]
+)
 def test_odd_rows_and_labels_give_a_score_for_every_row(spark, known):
     docs = documents(spark, ODD_ROWS)
     scores = rows_of(score_quality(docs, fit_rule_ensemble(docs, labels(spark, known))), "doc_id", "score")

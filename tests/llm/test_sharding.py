@@ -66,7 +66,8 @@ def test_shards_are_written_to_folders_of_their_own(spark, tmp_path):
 
 def test_the_report_measures_each_text_without_python(spark, medium_dir, capsys):
     placed = shard_placement(spark, medium_dir)
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
+    texts = {row["doc_id"]: row["text"].encode() for row in rows}
     expected = sorted((doc_id, len(text) + 16, zlib.crc32(text), "key") for doc_id, text in texts.items())
     assert rows_of(placed, "doc_id", "size", "text_crc32", "law") == expected
     assert placed.where("grown_shard NOT IN (shard, 40)").isEmpty()

@@ -36,7 +36,9 @@ def test_odd_rows_read_back_in_order(spark, configure, tmp_path, word_vocabulary
     assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored[:-1]), initial=0))
 
 
-def test_documents_that_end_with_a_batch_survive_a_forgetful_cache(spark, configure, monkeypatch, tmp_path, word_vocabulary):
+def test_documents_that_end_with_a_batch_survive_a_forgetful_cache(
+    spark, configure, monkeypatch, tmp_path, word_vocabulary
+):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     monkeypatch.setattr(token_files, "_WORD_CACHE_BYTES", 500)
     rows = [(n, prose(n, 5) if n > 600 else "") for n in range(900)]

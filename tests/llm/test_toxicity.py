@@ -15,7 +15,9 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int")
 
 
-@pytest.mark.parametrize("disguised", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ìdíöt", "ｉｄｉｏｔ", "id\u200biot", "@idiot$$$!"])
+@pytest.mark.parametrize(
+    "disguised", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ìdíöt", "ｉｄｉｏｔ", "id\u200biot", "@idiot$$$!"]
+)
 def test_disguises_fold_away(disguised):
     assert fold(disguised) == ["idiot"]
 
@@ -47,7 +49,7 @@ def test_abuse_is_weighed_against_the_whole_length(spark):
 
 
 def test_stems_are_learnt_but_not_the_other_words_of_a_much_copied_text(spark):
-    rows = [(n, prose(n, 60) + (f" zorg{prose(n, 1)} zorg{prose(-n - 1, 1)}" if n % 5 == 0 else "")) for n in range(300)]
+    rows = [(n, prose(n, 60) + f" zorg{prose(n, 1)} zorg{prose(-n - 1, 1)}" * (n % 5 == 0)) for n in range(300)]
     copies = [(1000 + 5 * n, f"zorgba quartz vortex sphinx jackal waltz nymph {prose(n, 50)}") for n in range(10)]
     known = labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows + copies])
     lexicon = fit_lexicon(documents(spark, rows + copies), known, Lexicon({}))
