@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _MARKER = "s"
+# A key without the marker, which marked text therefore cannot hold.
+_END_KEY = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_values(text: Column | str, *keys: str) -> Column:
     """A struct of the values of some top-level keys. Case matters, and a repeated key gives its last value."""
     marked, plain = (", ".join(f"`{prefix}{key}`: string" for key in keys) for prefix in (_MARKER, ""))
-    return _parse_object(text, f"struct<{marked}>").cast(f"struct<{plain}>")
+    return _parse_object(text, f"struct<{marked}, {_END_KEY}: string>").dropFields(_END_KEY).cast(f"struct<{plain}>")
 
 
 def json_members(text: Column | str) -> Column:
@@ -51,7 +53,11 @@ def json_strings(value: Column) -> Column:
 
 def _parse_object(text: Column | str, object_type: str) -> Column:
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARKER}$1"')
-    # The parser stops at the end of the first value. Making it go on to a second exposes any trailing text.
-    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(",{}]")), f"array<{object_type}>", _STRICT)
-    # Passing the result to a lambda lets it be used twice while the text is parsed once.
-    return F.get(F.transform(F.array(parsed), lambda both: F.when(F.array_size(both) == 2, F.get(both, 0))), 0)
+    # The parser stops at the end of the first value. Making it go on to a closing object exposes any trailing text.
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"{_END_KEY}":1}}]')), f"array<{object_type}>", _STRICT)
+
+    def if_whole(both: Column) -> Column:
+        return F.when(F.get(both, 1)[_END_KEY].isNotNull(), F.get(both, 0))
+
+    # Passing the result to a function lets it be used twice while the text is parsed once.
+    return F.get(F.transform(F.array(parsed), if_whole), 0)

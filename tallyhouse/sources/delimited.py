@@ -5,6 +5,7 @@ may hold line breaks, one file is read by one task; deliver large tables as many
 """
 
 import re
+import secrets
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,14 @@ from tallyhouse.sources.folders import list_names
 
 _EXPORTED_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
-# Unicode noncharacters, which are not meant to occur in data, for two options that cannot be switched off.
-_UNUSED_ESCAPE = chr(0xFDD0)
-_UNUSED_TEXT = chr(0xFDD1) * 2
+# For an option that cannot be switched off. Being random, it occurs in no data.
+_UNUSED_TEXT = secrets.token_hex(16)
 
 _DIALECT = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "charToEscapeQuoteEscaping": _UNUSED_ESCAPE,
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -57,6 +57,8 @@ AWKWARD_JSON = [
     ' {\n "Tags": ["BULK"] } ',
     '{"CountryOfManufacture": "Norland", "Tags": ["cut',
     '{"CountryOfManufacture": "Norland"} and more',
+    '{"CountryOfManufacture":"X"},{}] junk',
+    '{"CountryOfManufacture":"X"},{"end":1}]',
     "{'CountryOfManufacture': 'single'}",
     '[{"Tags": ["in a list"]}]',
     "{}",
