@@ -6,6 +6,7 @@ standard deviations from its customer's other invoices, so it cannot make itself
 few other lines is judged mostly by the habits of all customers.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,10 @@ PRIOR_LINES = 20
 # The least standard deviation assumed for each signal, so that a very regular customer may still vary a little.
 LEAST_SPREAD = {"product": 0.5, "quantity": 0.25, "price": 0.05}
 
-# Lines of one order go together, so more unfamiliar products than this add no further evidence.
-INDEPENDENT_LINES = 9
+# Lines of one order go together, so each further unfamiliar product adds less evidence than the one before.
+LINE_CORRELATION = 0.1
 
+_SCORED_BY_ONE_LINE = ("quantity", "price")
 _INVOICE = ("invoice_id", "customer_id", "invoice_date")
 _MOMENTS = ("count", "sum", "squares")
 
@@ -78,7 +80,7 @@ def score_invoices(lines: DataFrame) -> DataFrame:
         return F.greatest(F.col(f"{name}_max") - mean, mean - F.col(f"{name}_min")) / spread
 
     mean, spread = norm("product")
-    evidence = F.sqrt(F.least("line_count", F.lit(INDEPENDENT_LINES)))
+    evidence = F.sqrt(F.col("line_count") / (1 + (F.col("line_count") - 1) * LINE_CORRELATION))
     scores = {
         "product": (F.col("product_sum") / F.col("line_count") - mean) / spread * evidence,
         "quantity": most_deviant_line("quantity"),
@@ -92,10 +94,29 @@ def score_invoices(lines: DataFrame) -> DataFrame:
     )
 
 
-def unusual_invoices(spark: SparkSession, lake_dir: str, threshold: float = 4.5) -> DataFrame:
+def with_chances(scores: DataFrame) -> DataFrame:
+    """Add ``quantity_chance`` and ``price_chance``: how often an invoice with as many lines scores at least as high.
+
+    The more lines, the likelier that one is extreme. How often a single line reaches each score follows from the
+    invoices' highest ones, as in a survival table read backwards: invoices that peak at a score, divided by the lines
+    of all that do not exceed it. Scores are grouped in steps of two percent, so a few hundred rows are collected.
+    """
+    scores = materialize(scores)
+    for name in _SCORED_BY_ONE_LINE:
+        step = F.floor(50 * F.log1p(f"{name}_score"))
+        peaks = sorted(scores.groupBy(step).agg(F.count("*"), F.sum("line_count")).collect())
+        steps, invoices, lines = np.array(peaks, int).reshape(-1, 3).T
+        rates = np.bincount(steps, invoices / np.cumsum(lines), minlength=1)
+        at_least = F.lit(np.cumsum(rates[::-1], dtype=float)[::-1].tolist())[step.cast("int")]
+        scores = scores.withColumn(f"{name}_chance", -F.expm1(-at_least * F.col("line_count")))
+    return scores
+
+
+def unusual_invoices(spark: SparkSession, lake_dir: str, threshold: float = 4.5, chance: float = 0.02) -> DataFrame:
     """The invoices to review: those with a score of ``threshold`` or more, and in ``reasons`` which ones.
 
-    Only lines that order units of an item count, so credit notes raise no flag.
+    A single deviant line counts only if at most the share ``chance`` of equally long invoices has one like it, so
+    that size alone raises no flag. Only lines that order units of an item count, so credit notes raise no flag.
     """
     lake = Lake(spark, lake_dir)
     ordered = dated_lines(lake, is_purchase(), dated_invoices(lake, F.isnotnull("customer_id")))
@@ -103,8 +124,11 @@ def unusual_invoices(spark: SparkSession, lake_dir: str, threshold: float = 4.5)
     lines = lookup_as_of(ordered, prices, "stock_item_id", "invoice_date").select(
         *_INVOICE, "stock_item_id", "quantity", "unit_price", "list_price", "net_revenue"
     )
-    reasons = F.concat_ws(",", *(F.when(F.col(f"{name}_score") >= threshold, name) for name in LEAST_SPREAD))
-    flagged = score_invoices(line_signals(lines)).withColumn("reasons", reasons).where("reasons != ''")
+    applies = {name: F.col(f"{name}_score") >= threshold for name in LEAST_SPREAD}
+    for name in _SCORED_BY_ONE_LINE:
+        applies[name] &= F.col(f"{name}_chance") <= chance
+    reasons = F.concat_ws(",", *(F.when(condition, name) for name, condition in applies.items()))
+    flagged = with_chances(score_invoices(line_signals(lines))).withColumn("reasons", reasons).where("reasons != ''")
     named = lookup(flagged, lake.latest(CUSTOMERS, "customer_name"), "customer_id")
     return named.withColumnsRenamed({"invoice_id": "invoice_key", "customer_id": "customer_key"})
 

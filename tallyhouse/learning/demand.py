@@ -7,6 +7,7 @@ its exponentially weighted weekly mean, times the season of the market as a whol
 from collections.abc import Mapping
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +24,19 @@ WEEKS_PER_YEAR = 52
 def season_factor(market: Mapping[int, int], origin: int, weeks: int, half_life: int) -> float:
     """How the same weeks a year earlier compared with the market's weighted mean before them.
 
-    It is 1 without that much history, and kept between 0.5 and 2 since it rests on a single year.
+    It is 1 without that much history. Resting on a single year, it is shrunk towards 1 by the share of the difference
+    that ordinary variation from week to week could explain.
     """
     year_ago = origin - WEEKS_PER_YEAR
-    weights = {week: 0.5 ** ((year_ago - week) / half_life) for week in range(min(market, default=0) + 1, year_ago)}
-    weighted_units = sum(weight * market.get(week, 0) for week, weight in weights.items())
-    if len(weights) < weeks or not weighted_units:
+    earlier = np.arange(min(market, default=0) + 1, year_ago)
+    before, weights = np.array([market.get(week, 0) for week in earlier]), 0.5 ** ((year_ago - earlier) / half_life)
+    if len(earlier) < weeks or not before.any():
         return 1.0
-    then = sum(market.get(year_ago + ahead, 0) for ahead in range(weeks)) / weeks
-    return min(max(then * sum(weights.values()) / weighted_units, 0.5), 2.0)
+    then, weights = np.array([market.get(year_ago + ahead, 0) for ahead in range(weeks)]), weights / weights.sum()
+    usual = weights @ before
+    change = then.mean() - usual
+    noise = weights @ (before - usual) ** 2 * (1 / weeks + weights @ weights) + then.var() / weeks
+    return float(1 + change / usual * change**2 / (change**2 + noise)) if change else 1.0
 
 
 def forecast_weeks(weekly: DataFrame, weeks: int) -> DataFrame:
