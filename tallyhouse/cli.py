@@ -104,6 +104,7 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--database": {"help": "catalog database in which to register the tables"},
     "--ingestion-date": {**_DAY, "required": True, "help": "day of the lake batch"},
+    "[--ingestion-date]": {**_DAY, "help": "day of the lake batch (default: today)"},
     "--since": {**_DAY, "help": "also read the batches from this day up to the ingestion date"},
     "--execution-date": {**_DAY, "help": "date of the run (default: today)"},
     "--cut-off": {**_DAY, "required": True, "help": "first day whose versions are all kept"},
@@ -113,7 +114,7 @@ _OPTIONS = {
     "--table": {"required": True, "choices": LAKE_TABLES, "metavar": "TABLE", "help": "one of %(choices)s"},
     "--loading-type": {"choices": ingestion.LOADING_TYPES, "default": "all", "help": "default: all"},
     "--key-column": {"help": "column whose high-water mark bounds the increment"},
-    "--lookback-days": {"type": int, "default": 0, "help": "days to read again when loading by date"},
+    "--lookback-days": {"type": int, "default": 0, "help": "days to read again, to catch late rows (default: 0)"},
     "--id-column": {"help": "column that tells which rows of the look-back have landed already"},
     "--connections": {"type": int, "default": 8, "help": "parallel reads per table (default: 8)"},
     "--files": {"required": True, "help": "file, folder or pattern of the delivery"},
@@ -159,11 +160,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingestion.ingest_table(source, Lake(spark, args.lake), feed, args.ingestion_date)
 
 
-@_command("--lake", "--ingestion-date", "--connections")
+@_command("--lake", "--ingestion-date", "--lookback-days", "--connections")
 def ingest_all(spark: SparkSession, args: Namespace) -> None:
     """Land all tables of the order database that the star needs."""
-    source = OrderDatabase(_database(spark, args))
-    ingestion.ingest_tables(source, Lake(spark, args.lake), ingestion.SALES_FEEDS, args.ingestion_date)
+    source, feeds = OrderDatabase(_database(spark, args)), ingestion.sales_feeds(args.lookback_days)
+    ingestion.ingest_tables(source, Lake(spark, args.lake), feeds, args.ingestion_date)
 
 
 @_command("--lake", "--ingestion-date", "--table", "--files", "--crlf")
@@ -179,17 +180,20 @@ def init_calendar(spark: SparkSession, args: Namespace) -> None:
     refresh.initialise_calendar(_warehouse(spark, args), _execution_date(args))
 
 
-@_command("--lake", "--warehouse", "--database", "--ingestion-date", "--since", "--execution-date")
+@_command("--lake", "--warehouse", "--database", "[--ingestion-date]", "--since", "--execution-date")
 def refresh_star(spark: SparkSession, args: Namespace) -> None:
     """Upsert the five dimensions and append to the sales fact."""
     refresh.refresh_warehouse(Lake(spark, args.lake), _warehouse(spark, args), _run(args))
 
 
-@_command("--lake", "--warehouse", "--database", "--ingestion-date", "--execution-date", "--connections")
+@_command(
+    "--lake", "--warehouse", "--database", "--ingestion-date", "--execution-date", "--lookback-days", "--connections"
+)
 def daily_load(spark: SparkSession, args: Namespace) -> None:
     """Run ingest-all, init-calendar and refresh-star."""
     source, lake = OrderDatabase(_database(spark, args)), Lake(spark, args.lake)
-    refresh.run_daily_load(source, lake, _warehouse(spark, args), args.ingestion_date, _execution_date(args))
+    days = args.ingestion_date, _execution_date(args)
+    refresh.run_daily_load(source, lake, _warehouse(spark, args), *days, args.lookback_days)
 
 
 @_command("--lake", "--warehouse", "--database", "--ingestion-date", "--since")
@@ -214,10 +218,10 @@ def export_text(spark: SparkSession, args: Namespace) -> None:
     star_loads.export_text_tables(Lake(spark, args.lake), run, STAR_TABLES, f"{args.warehouse}/text", args.database)
 
 
-@_command("--lake", "--warehouse", "--database", "--table")
+@_command("--lake", "--table")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Publish a lake table in monthly partitions, without repeated rows."""
-    lake_upkeep.compact_table(Lake(spark, args.lake), _warehouse(spark, args), LAKE_TABLES[args.table])
+    """Rewrite the changed months of a lake table as few files without repeated rows, which all jobs then read."""
+    lake_upkeep.compact_table(Lake(spark, args.lake), LAKE_TABLES[args.table])
 
 
 @_command("--lake", "--table", "--cut-off")
@@ -265,7 +269,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            command.add_argument(option.strip("[]"), **_OPTIONS[option])
     return parser.parse_args(argv)
 
 
@@ -294,7 +298,8 @@ def _execution_date(args: Namespace) -> date:
 
 
 def _run(args: Namespace) -> Run:
-    return Run(_execution_date(args), args.since or args.ingestion_date, args.ingestion_date)
+    last_batch = args.ingestion_date or date.today()
+    return Run(_execution_date(args), args.since or last_batch, last_batch)
 
 
 def _settings(args: Namespace) -> dict[str, int | float | date]:

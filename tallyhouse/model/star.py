@@ -8,8 +8,9 @@ EXECUTION_STAMP = ("execution_year", "execution_month", "execution_day")
 
 @dataclass(frozen=True)
 class WarehouseTable:
-    """A stored table: replaced whole on each write, unless it is ``append_only``.
+    """A stored table: replaced on each write, unless it is ``append_only``.
 
+    A table with ``newest_by`` may store several versions of a key, and is read as the newest of each.
     ``required`` columns should hold no nulls. Loads do not enforce that; the quality reports measure it.
     """
 
@@ -20,6 +21,7 @@ class WarehouseTable:
     partition_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     append_only: bool = False
+    newest_by: str | None = None
 
 
 def _dimension(name: str, comment: str, columns: dict[str, str], required: tuple[str, ...]) -> WarehouseTable:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tallyhouse.operators.schema import quoted
+from tallyhouse.operators.schema import project, quoted
+from tallyhouse.session import materialize
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
@@ -18,8 +19,9 @@ JoinKeys = str | Sequence[str] | Mapping[str, str]
 # half as many keeps chance from hiding it.
 _SAMPLED_SHARE = 0.01
 _LEAST_SAMPLED_ROWS = 50
-_MOST_SALTED_KEYS = 32
-_SALTS = 1024
+# With this many salts for each task, a key is spread evenly over all of them.
+_SALTS_PER_TASK = 16
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
 def lookup(
@@ -53,25 +55,40 @@ def lookup(
 
 
 def salted_lookup(
-    rows: DataFrame, parents: DataFrame, on: str, how: str, *, source: DataFrame, spread_by: str
+    rows: DataFrame,
+    parents: DataFrame,
+    on: str,
+    how: str,
+    *,
+    spread_by: str,
+    source: DataFrame | None = None,
+    once: bool = False,
 ) -> DataFrame:
     """:func:`lookup` for parents that are never small enough to broadcast.
 
-    The rows of the hottest keys are spread over the tasks by a hash of ``spread_by``, and only their parents
-    are repeated. Unlike adaptive execution, this goes by rows rather than by compressed bytes and works at any
-    size. The keys are sampled from ``source``, a cheap scan that ``rows`` derive from; the sample decides how
-    the work is divided, never the result.
+    Every hot key, null included, gets salts in proportion to its rows. Those are spread over the tasks by a hash of
+    ``spread_by``, and only their parents are repeated. Unlike adaptive execution, this goes by rows rather than by
+    compressed bytes and works at any size. The keys are sampled from ``rows``, or from ``source``, a cheaper scan that
+    they derive from; the sample decides how the work is divided, never the result.
+
+    With ``once``, rows that agree in the key and ``spread_by`` count as one. That shares the join's shuffle.
     """
-    sampled = source.select(on).sample(fraction=_SAMPLED_SHARE, seed=0).groupBy(on).count()
-    frequent = sampled.where(F.col("count") >= _LEAST_SAMPLED_ROWS).orderBy(F.desc("count"))
-    hot = [key for key, _ in frequent.take(_MOST_SALTED_KEYS)]
-    if not hot:
-        return lookup(rows, parents, on, how)
-    is_hot = F.col(on).isin(hot)
-    salt = F.when(is_hot | F.isnull(on), F.pmod(F.hash(spread_by), F.lit(_SALTS))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    salted = lookup(rows.withColumn("_salt", salt), parents.withColumn("_salt", every_salt), [on, "_salt"], how)
-    return salted.drop("_salt")
+    keys = [on]
+    if (salts := _salts_of_hot_keys(rows if source is None else source, on)) is not None:
+        keys, count = [on, "_salt"], F.coalesce("_salts", F.lit(1))
+        rows, parents = (
+            side.join(salts, F.col(on).eqNullSafe(F.col("_hot_key")), "left")
+            .withColumn("_salt", salt)
+            .drop(*salts.columns)
+            for side, salt in (
+                (rows, F.pmod(F.xxhash64(spread_by), count)),
+                (parents, F.explode(F.sequence(F.lit(0), count - 1))),
+            )
+        )
+    if once:
+        rows = rows.repartition(*keys).dropDuplicates([*keys, spread_by])
+    joined = rows.join(parents, keys, how)
+    return project(joined, dict.fromkeys([*rows.columns, *joined.columns])).drop("_salt")
 
 
 def lookup_as_of(rows: DataFrame, periods: DataFrame, on: JoinKeys, day: str, how: str = "left") -> DataFrame:
@@ -114,6 +131,18 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def _salts_of_hot_keys(rows: DataFrame, on: str) -> DataFrame | None:
+    """Each ``_hot_key`` with its number of ``_salts``, to be broadcast if they are few; none if no key is hot."""
+    sampled = rows.select(F.col(on).alias("_hot_key")).sample(fraction=_SAMPLED_SHARE, seed=0)
+    enough = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = sampled.groupBy("_hot_key").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
+    hot = frequent.select("_hot_key", F.least("count", F.lit(enough)).alias("_salts"))
+    if not (keys := hot.count()):
+        return None
+    stored = materialize(hot)
+    return F.broadcast(stored) if keys <= _MOST_BROADCAST_KEYS else stored
+
+
 def _key_pairs(on: JoinKeys) -> dict[str, str]:
     if isinstance(on, Mapping):
         return dict(on)

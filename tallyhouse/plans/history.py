@@ -36,9 +36,11 @@ CUSTOMER_HISTORY = WarehouseTable(
 def update_customer_history(lake: Lake, warehouse: Warehouse) -> None:
     """Merge the customer batches that the stored type 2 history has not seen, up to the last one in view."""
 
-    def merge(history: DataFrame, batches: Lake) -> DataFrame:
+    def merge(batches: Lake, progress: object) -> None:
         versions = batches.versions(CUSTOMERS).withColumnRenamed("customer_id", "customer_key")
-        return merge_history(history, versions, ["customer_key"], "batch_day", TRACKED_COLUMNS)
+        history = warehouse.read(CUSTOMER_HISTORY)
+        merged = merge_history(history, versions, ["customer_key"], "batch_day", TRACKED_COLUMNS)
+        warehouse.replace(CUSTOMER_HISTORY, merged, progress)
 
     advance(lake, warehouse, CUSTOMER_HISTORY, [CUSTOMERS], merge)
 

@@ -3,12 +3,14 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.model.lake_tables import LakeTable
 from tallyhouse.model.star import WarehouseTable
-from tallyhouse.sources.lake import Lake
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.operators.joins import union_all
+from tallyhouse.session import scratch_scope
+from tallyhouse.sources.lake import ONE_DAY, Lake
+from tallyhouse.sources.warehouse import RowCountMismatch, Warehouse
 
 
 def advance(
@@ -16,18 +18,33 @@ def advance(
     warehouse: Warehouse,
     table: WarehouseTable,
     inputs: Sequence[LakeTable],
-    merge: Callable[[DataFrame, Lake], DataFrame],
+    merge: Callable[[Lake, object], None],
 ) -> None:
-    """Fold the batches that a table has not counted yet into it, up to the last one in view.
+    """Fold the complete batches in view that a table has not counted yet into it.
 
-    ``merge`` takes the stored rows and the new batches. The last batch day counted is published together with
-    its result, so no batch is skipped or counted twice, whatever is replayed.
+    ``merge`` takes the new batches and a note of progress, which it must publish together with its result. No batch is
+    then skipped or counted twice, whatever is replayed.
+
+    Tables land side by side, so a day is counted only once every input has landed it. Should the last counted day
+    gain rows all the same, ``RowCountMismatch`` is raised instead of passing over them.
     """
-    lake, counted = lake.pinned(), warehouse.progress(table)
-    first = date.fromordinal(counted + 1) if counted else None
-    is_past = first and lake.last and first > lake.last
-    if not is_past and (last := lake.between(first, lake.last).last_batch_day(*inputs)):
-        warehouse.replace(table, merge(warehouse.read(table), lake.between(first, last)), last.toordinal())
+    # Asked before the files are listed, so that the listing holds every batch up to this day.
+    limit = min(filter(None, [lake.last, *map(lake.landed_through, inputs)]), default=None)
+    lake, first = lake.pinned(), None
+    if counted := warehouse.progress(table):
+        day = date.fromisoformat(counted["day"])
+        if _ids_of(lake.batch(day), inputs) > counted["ids"]:
+            raise RowCountMismatch(f"Batch {day} gained rows after {table.name} counted it; build that table anew.")
+        first = day + ONE_DAY
+    is_past = first and limit and first > limit
+    if not is_past and (last := lake.between(first, limit).last_batch_day(*inputs)):
+        with scratch_scope(lake.spark):
+            merge(lake.between(first, last), {"day": last.isoformat(), "ids": _ids_of(lake.batch(last), inputs)})
     else:
         # The run that counted these batches may have stopped before it told the catalog.
         warehouse.register(table)
+
+
+def _ids_of(batch: Lake, tables: Sequence[LakeTable]) -> int:
+    ids = [batch.raw(table).select(F.lit(table.name), table.id_column).toDF("table", "id") for table in tables]
+    return union_all(ids).distinct().count()

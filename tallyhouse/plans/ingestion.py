@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import stamped_since
-from tallyhouse.model.lake_tables import INGESTION_STAMP, LakeTable
-from tallyhouse.operators.joins import lookup, within_ranges_of
+from tallyhouse.model.lake_tables import INGESTION_STAMP, LAKE_TABLES, LakeTable
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize, run_together
 from tallyhouse.sources.delimited import read_records
 from tallyhouse.sources.extracts import AboveId, AfterDay, Increment, Source
@@ -34,8 +34,8 @@ class Feed:
 
     ``all`` copies it whole. ``by_id`` takes the rows whose ``key_column`` is above the lake's largest, and
     ``by_date`` those whose calendar day is after the lake's latest; both skip rows that arrive late. With
-    ``lookback_days``, ``by_date`` reads that many days again and keeps the rows whose ``id_column`` is new;
-    that suits only tables whose rows are never edited.
+    ``lookback_days``, ``by_date`` reads that many days again and keeps the rows that the lake does not hold with
+    the same ``id_column`` and ``key_column``: late rows and late edits.
     """
 
     table: str
@@ -73,6 +73,18 @@ SALES_FEEDS = (
 )
 
 
+def sales_feeds(lookback_days: int = 0) -> Sequence[Feed]:
+    """The strict ``SALES_FEEDS``; or, with a look-back, feeds that load all growing tables by their edit time."""
+    if not lookback_days:
+        return SALES_FEEDS
+    return [
+        Feed(feed.table, "by_date", "last_edited_when", lookback_days, LAKE_TABLES[feed.table].id_column)
+        if feed.key_column
+        else feed
+        for feed in SALES_FEEDS
+    ]
+
+
 def high_water_id(rows: DataFrame, column: str) -> DataFrame:
     """One row with the largest value of ``column``, or null if there is none."""
     return rows.agg(F.max(column).alias("high_water_id"))
@@ -94,9 +106,8 @@ def new_rows(source: Source, feed: Feed, stored: DataFrame, ingestion_date: date
     rows = source.extract(feed.table, increment)
     if increment is None or not feed.lookback_days:
         return rows
-    rows = materialize(rows)
-    known = earlier.where(within_ranges_of(rows, feed.id_column)).select(feed.id_column).distinct()
-    return lookup(rows, known, feed.id_column, "left_anti")
+    version = [feed.id_column, feed.key_column]
+    return lookup(rows, earlier.where(increment.condition()).select(version), version, "left_anti")
 
 
 def ingest_table(source: Source, lake: Lake, feed: Feed, ingestion_date: date) -> None:

@@ -9,36 +9,29 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total
 from tallyhouse.model.lake_tables import INVOICE_LINES, STOCK_ITEMS, LakeTable
-from tallyhouse.model.star import WarehouseTable
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.schedules import NEW_YEAR
 from tallyhouse.session import materialize, run_together, scratch_folder, scratch_scope
-from tallyhouse.sources.lake import Lake, drop_repeats
-from tallyhouse.sources.warehouse import RowCountMismatch, Warehouse
+from tallyhouse.sources.folders import is_in_partitions, partitions_in
+from tallyhouse.sources.lake import MONTH_COLUMNS, Lake, compacted, drop_repeats
+from tallyhouse.sources.warehouse import RowCountMismatch
 
 log = logging.getLogger(__name__)
 
-MONTH_COLUMNS = ("ingestion_year", "ingestion_month")
-
-
-def compacted(table: LakeTable) -> WarehouseTable:
-    """A lake table in monthly partitions. ``ingestion_day`` stays as a column, so a batch can still be read."""
-    comment = f"The distinct rows of {table.name}, by month of ingestion"
-    return WarehouseTable(f"{table.name}_by_month", comment, table.stored_columns, partition_by=MONTH_COLUMNS)
-
 
 def copy_table(source: Lake, target: Lake, table: LakeTable) -> None:
     """Copy the batches in view to another lake as they are, repeats included."""
-    target.folder(table).overwrite_partitions(source.raw(table).drop("batch_day"))
+    target.write_batches(table, source.raw(table))
 
 
-def compact_table(lake: Lake, archive: Warehouse, table: LakeTable) -> DataFrame:
-    """Rewrite all of a table's daily batches so far as monthly partitions without repeats.
+def compact_table(lake: Lake, table: LakeTable) -> DataFrame:
+    """Rewrite the daily batches of the months that are not compacted yet as monthly partitions without repeats.
 
-    The new files are published only if every month holds as many rows as its batches have distinct ones.
-    Returns each month's ``rows_before``.
+    The lake reads the new files from then on, but only if every month holds as many rows as its batches have distinct
+    ones. The daily files stay, so that a batch can still be replayed. Returns each rewritten month's ``rows_before``.
     """
-    batches, target = lake.so_far().raw(table), compacted(table)
+    target, done = compacted(table), lake.compacted_months(table)
+    batches = lake.until(None).raw(table).where(~is_in_partitions(MONTH_COLUMNS, done))
     copies = batches.groupBy(*MONTH_COLUMNS, "ingestion_day", *table.keys).count()
     expected = materialize(
         copies.groupBy(*MONTH_COLUMNS).agg(F.sum("count").alias("rows_before"), F.count("*").alias("count"))
@@ -49,7 +42,8 @@ def compact_table(lake: Lake, archive: Warehouse, table: LakeTable) -> DataFrame
         if differing := wanted ^ set(written.groupBy(*MONTH_COLUMNS).count().collect()):
             raise RowCountMismatch(f"{target.name} was not published; these months differ: {sorted(differing)}")
 
-    archive.replace(target, drop_repeats(batches, table).drop("batch_day"), check=check)
+    if months := partitions_in(expected, MONTH_COLUMNS):
+        lake.archive().replace(target, drop_repeats(batches, table).drop("batch_day"), check=check, partitions=months)
     return expected.drop("count")
 
 
@@ -67,7 +61,7 @@ def expire_versions(lake: Lake, table: LakeTable, cut_off: date) -> int:
         before, after = (dict(rows.groupBy(day).count().collect()) for rows in (stored, kept))
         thinned = stored.where(day.isin([batch for batch, count in after.items() if count < before[batch]]))
         survivors = lookup(drop_repeats(thinned, table), kept, kept.columns, "left_semi")
-        lake.folder(table).overwrite_partitions(materialize(survivors.drop("batch_day")))
+        lake.write_batches(table, materialize(survivors))
     emptied = before.keys() - after.keys()
     run_together(lake.spark, [partial(lake.write_empty_batch, table, batch) for batch in emptied])
 
@@ -76,12 +70,13 @@ def expire_versions(lake: Lake, table: LakeTable, cut_off: date) -> int:
     return dropped
 
 
-def lake_compaction(spark: SparkSession, lake_dir: str, archive_dir: str | None = None) -> DataFrame:
+def lake_compaction(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Compact a working copy of the invoice lines; each month's rows, files and amount, to check it by."""
-    lake, archive = _working_copy(Lake(spark, lake_dir), INVOICE_LINES), Warehouse(spark, archive_dir)
-    before = compact_table(lake, archive, INVOICE_LINES)
+    lake = _working_copy(Lake(spark, lake_dir), INVOICE_LINES)
+    before = compact_table(lake, INVOICE_LINES)
     after = (
-        archive.read(compacted(INVOICE_LINES))
+        lake.archive()
+        .read(compacted(INVOICE_LINES))
         .withColumn("file", F.input_file_name())
         .groupBy(*MONTH_COLUMNS, "ingestion_day", "file")
         .agg(F.count("*").alias("rows"), F.sum("extended_price").alias("amount"))

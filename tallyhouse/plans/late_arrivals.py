@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES
 from tallyhouse.model.star import LINEAGE_COLUMNS, WarehouseTable
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.merge import add_to_totals
-from tallyhouse.operators.schema import project
+from tallyhouse.operators.schema import empty_frame, project
 from tallyhouse.plans.increments import advance
 from tallyhouse.plans.sales_fact import KEY_SOURCES, completed_lines
 from tallyhouse.plans.schedules import MID_YEAR, NEW_YEAR, YEAR_END
+from tallyhouse.session import materialize, scratch_scope
+from tallyhouse.sources.folders import is_in_partitions, partitions_in
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -32,6 +35,7 @@ MONTHLY_SUMMARY = WarehouseTable(
         "net_revenue": MONEY,
         "net_profit": MONEY,
     },
+    partition_by=("month_start",),
 )
 
 INVOICED_CUSTOMERS = WarehouseTable(
@@ -59,20 +63,28 @@ DATED_REVENUE = WarehouseTable(
 
 
 def update_monthly_summary(lake: Lake, warehouse: Warehouse) -> None:
-    """Add the sales completed by new batches to the month of their invoice date, however long ago that is."""
-    advance(lake, warehouse, MONTHLY_SUMMARY, [INVOICE_LINES, INVOICES], _add_sales)
+    """Add the sales completed by new batches to the month of their invoice date, however long ago that is.
+
+    Only the months that gain sales are read and rewritten.
+    """
+    advance(lake, warehouse, MONTHLY_SUMMARY, [INVOICE_LINES, INVOICES], partial(_add_sales, warehouse))
 
 
 def update_invoiced_customers(lake: Lake, warehouse: Warehouse) -> None:
     """Give unknown customers of new invoices a placeholder, and fill in those that have now landed."""
-    advance(lake, warehouse, INVOICED_CUSTOMERS, [INVOICES, CUSTOMERS], _add_customers)
+
+    def merge(batches: Lake, progress: object) -> None:
+        warehouse.replace(INVOICED_CUSTOMERS, _add_customers(warehouse.read(INVOICED_CUSTOMERS), batches), progress)
+
+    advance(lake, warehouse, INVOICED_CUSTOMERS, [INVOICES, CUSTOMERS], merge)
 
 
 def append_dated_revenue(lake: Lake, warehouse: Warehouse) -> None:
     """Append the dated lines completed by the batches in view. Only days that gain a line get a new file."""
     lines = completed_lines(lake).dropna(subset="invoice_date")
     rows = lines.withColumns({"date_key": date_key("invoice_date"), "net_revenue": line_revenue()})
-    warehouse.append_new(DATED_REVENUE, project(rows, DATED_REVENUE.columns, KEY_SOURCES))
+    with scratch_scope(lake.spark):
+        warehouse.append_new(DATED_REVENUE, materialize(project(rows, DATED_REVENUE.columns, KEY_SOURCES)))
 
 
 def monthly_summary_upkeep(
@@ -140,7 +152,7 @@ def restated_days(fact: DataFrame, closed_before: date) -> DataFrame:
     )
 
 
-def _add_sales(summary: DataFrame, batches: Lake) -> DataFrame:
+def _add_sales(warehouse: Warehouse, batches: Lake, progress: object) -> None:
     sales = completed_lines(batches).where(is_sale() & F.isnotnull("invoice_date"))
     amounts = sales.select(
         month_start("invoice_date").alias("month_start"),
@@ -150,7 +162,11 @@ def _add_sales(summary: DataFrame, batches: Lake) -> DataFrame:
         line_revenue().alias("net_revenue"),
         F.zeroifnull("line_profit").alias("net_profit"),
     )
-    return add_to_totals(summary, amounts, ["month_start", "stock_item_id"])
+    keys, by_month = ["month_start", "stock_item_id"], MONTHLY_SUMMARY.partition_by
+    gains = materialize(add_to_totals(empty_frame(batches.spark, MONTHLY_SUMMARY.columns), amounts, keys))
+    months = partitions_in(gains, by_month)
+    stored = warehouse.read(MONTHLY_SUMMARY).where(is_in_partitions(by_month, months))
+    warehouse.replace(MONTHLY_SUMMARY, add_to_totals(stored, gains, keys), progress, partitions=months)
 
 
 def _add_customers(stored: DataFrame, batches: Lake) -> DataFrame:

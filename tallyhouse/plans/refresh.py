@@ -1,7 +1,8 @@
 """Refreshing the star from the lake.
 
-Runs are applied in batch order. Every write is idempotent, so a run that stopped anywhere is finished by
-starting it again, and replaying a finished run changes nothing.
+Every write is idempotent, so a run that stopped anywhere is finished by starting it again. Each dimension remembers
+the last batch day that it reflects and skips older runs, so replaying any finished run changes nothing. To make up
+for a run that was left out, refresh from its first batch through the latest.
 """
 
 import logging
@@ -12,15 +13,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.model.lake_tables import INVOICES, LAKE_TABLES
 from tallyhouse.model.star import DIM_DATE, DIMENSIONS, FACT_SALES, WarehouseTable
-from tallyhouse.operators.merge import upsert
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merge import require_unique, upsert
 from tallyhouse.operators.schema import validate
 from tallyhouse.plans.dimensions import CALENDAR_START, calendar_rows, dimension_rows
-from tallyhouse.plans.ingestion import SALES_FEEDS, ingest_tables
-from tallyhouse.plans.sales_fact import LINES_WITHOUT_INVOICE, backfill_rows, fact_rows, still_without_invoice
+from tallyhouse.plans.ingestion import ingest_tables, sales_feeds
+from tallyhouse.plans.sales_fact import (
+    LINES_WITHOUT_INVOICE,
+    backfill_lines,
+    fact_rows,
+    invoiced,
+    run_lines,
+    still_without_invoice,
+)
 from tallyhouse.plans.schedules import Run
 from tallyhouse.session import materialize, run_together, scratch_scope
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.folders import is_in_partitions, partitions_in
 from tallyhouse.sources.lake import ONE_DAY, Lake
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -61,23 +72,41 @@ def refresh_warehouse(
     Nothing is written unless all tables have their declared columns. Along with the fact, the table
     ``lines_without_invoice`` is brought up to date.
     """
-    lake, writes = lake.pinned(), []
+    lake = lake.pinned()
+    view = run.view(lake)
+
+    def prepare(table: WarehouseTable) -> Callable[[date | None], None]:
+        if table is FACT_SALES:
+            return _prepare_sales(view, warehouse, run_lines(view))
+        return partial(upsert_into, warehouse, table, build_table(lake, table, run))
+
     with scratch_scope(lake.spark):
-        for table, rows in zip(tables, build_tables(lake, tables, run)):
-            if table is FACT_SALES:
-                writes += _fact_writes(run.view(lake), warehouse, rows)
-            else:
-                writes.append(partial(upsert_into, warehouse, table, rows))
-        run_together(lake.spark, writes)
+        preparations = [partial(prepare, table) for table in tables]
+        through, *writes = run_together(lake.spark, [partial(_last_day, view), *preparations])
+        run_together(lake.spark, [partial(write, through) for write in writes])
     log.info("Refreshed %s for %s", ", ".join(table.name for table in tables), run.execution_date)
 
 
-def upsert_into(warehouse: Warehouse, table: WarehouseTable, rows: DataFrame) -> None:
-    """Upsert rows into a stored table, which may be absent or empty."""
-    # Matching reads the rows twice. Once stored, their size is also known, so that a small increment is
-    # broadcast to the table instead of the table being shuffled.
-    incoming = materialize(rows) if warehouse.folder(table).exists() else rows
-    warehouse.replace(table, upsert(warehouse.read(table), incoming, table.keys))
+def upsert_into(warehouse: Warehouse, table: WarehouseTable, rows: DataFrame, through: date | None = None) -> None:
+    """Upsert rows into a stored table, which may be absent or empty. Only partitions that change are rewritten.
+
+    ``through`` is the last batch day that the rows reflect. A table that already reflects a later one is left alone.
+    """
+    progress = through and through.isoformat()
+    if later := _later_day(warehouse, table, through):
+        log.warning("%s is current through %s, so the batches up to %s were skipped", table.name, later, through)
+    elif not warehouse.folders(table):
+        warehouse.replace(table, require_unique(rows, table.keys), progress)
+    # Once stored, the rows' size is known, so that a small increment is broadcast instead of the table being shuffled.
+    elif (incoming := materialize(rows)).isEmpty():
+        warehouse.register(table)
+    else:
+        current, changing = warehouse.read(table), None
+        if table.partition_by:
+            affected = current.join(incoming, list(table.keys), "left_semi").unionByName(incoming)
+            changing = partitions_in(affected, table.partition_by)
+            current = current.where(is_in_partitions(table.partition_by, changing))
+        warehouse.replace(table, upsert(current, incoming, table.keys), progress, partitions=changing)
 
 
 def initialise_calendar(warehouse: Warehouse, last: date, first: date = CALENDAR_START) -> None:
@@ -91,30 +120,62 @@ def backfill_sales(
     """Append what one refresh per batch day would have added to the fact. Lines it holds are left alone."""
     view = lake.between(first_batch, last_batch).pinned()
     with scratch_scope(lake.spark):
-        run_together(lake.spark, _fact_writes(view, warehouse, backfill_rows(view)))
+        _prepare_sales(view, warehouse, backfill_lines(view))(_last_day(view))
 
 
 def run_daily_load(
-    source: Source, lake: Lake, warehouse: Warehouse, ingestion_date: date, execution_date: date
+    source: Source,
+    lake: Lake,
+    warehouse: Warehouse,
+    ingestion_date: date,
+    execution_date: date,
+    lookback_days: int = 0,
 ) -> None:
     """The whole day's work: land all tables, extend the calendar and refresh the star.
 
-    The refresh starts after the last daily load that finished, so it also takes in the batch of one that
-    landed its tables and then failed.
+    With ``lookback_days``, rows that the source shows up to that many days late are landed too. The refresh starts
+    after the last daily load that finished, so it also takes in the batch of one that landed its tables and then
+    failed. Once a later day has been loaded, nothing is done.
     """
-    ingest_tables(source, lake, SALES_FEEDS, ingestion_date)
+    finished = [day for (day,) in warehouse.read(DAILY_LOADS).select("ingestion_date").collect()]
+    if max(finished, default=ingestion_date) > ingestion_date:
+        log.warning("The load of %s was skipped, as that of %s has finished", ingestion_date, max(finished))
+        return
+    ingest_tables(source, lake, sales_feeds(lookback_days), ingestion_date)
     initialise_calendar(warehouse, execution_date)
 
-    finished = warehouse.read(DAILY_LOADS)
-    previous = finished.where(F.col("ingestion_date") < ingestion_date).agg(F.max("ingestion_date")).first()[0]
+    previous = max((day for day in finished if day < ingestion_date), default=None)
     refresh_warehouse(lake, warehouse, Run(execution_date, previous and previous + ONE_DAY, ingestion_date))
     entry = lake.spark.range(1).select(F.lit(ingestion_date), F.lit(execution_date)).toDF(*DAILY_LOADS.columns)
-    upsert_into(warehouse, DAILY_LOADS, entry)
+    warehouse.replace(DAILY_LOADS, upsert(warehouse.read(DAILY_LOADS), entry, DAILY_LOADS.keys))
 
 
-def _fact_writes(lake: Lake, warehouse: Warehouse, rows: DataFrame) -> list[Callable[[], None]]:
-    def report_waiting_lines() -> None:
-        warehouse.replace(LINES_WITHOUT_INVOICE, still_without_invoice(lake, warehouse.read(LINES_WITHOUT_INVOICE)))
+def _prepare_sales(lake: Lake, warehouse: Warehouse, lines: DataFrame) -> Callable[[date | None], None]:
+    """Check the fact's columns. The returned function writes the fact and the waiting lines from one join."""
+    validate(invoiced(lines), FACT_SALES.columns, FACT_SALES.name)
+
+    def write(through: date | None) -> None:
+        stored = materialize(lines)
+        append = partial(warehouse.append_new, FACT_SALES, invoiced(stored))
+        run_together(lake.spark, [append, partial(report_waiting_lines, stored, through)])
+
+    def report_waiting_lines(stored: DataFrame, through: date | None) -> None:
+        waiting = still_without_invoice(warehouse.read(LINES_WITHOUT_INVOICE), stored)
+        if later := _later_day(warehouse, LINES_WITHOUT_INVOICE, through):
+            since = lake.between(through, later).raw(INVOICES).select("invoice_id")
+            waiting, through = lookup(waiting, since, "invoice_id", "left_anti"), later
+        warehouse.replace(LINES_WITHOUT_INVOICE, waiting, through and through.isoformat())
         log.info("%d lines still have no invoice", warehouse.read(LINES_WITHOUT_INVOICE).count())
 
-    return [partial(warehouse.append_new, FACT_SALES, rows), report_waiting_lines]
+    return write
+
+
+def _last_day(view: Lake) -> date | None:
+    """The day on which a view ends; for an open one, the latest batch of any table that the lake has."""
+    return view.last or view.so_far().last_batch_day(*(t for t in LAKE_TABLES.values() if view.folder(t).exists()))
+
+
+def _later_day(warehouse: Warehouse, table: WarehouseTable, day: date | None) -> date | None:
+    """The batch day through which a table is current, if that is after ``day``."""
+    reached = date.fromisoformat(warehouse.progress(table) or date.min.isoformat())
+    return reached if day and reached > day else None

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, stamped_day
-from tallyhouse.functions.money import money_total
+from tallyhouse.functions.money import MONEY, money_total
 from tallyhouse.model.lake_tables import INVOICE_LINES, LakeTable
 from tallyhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, EXECUTION_STAMP, FACT_SALES
 from tallyhouse.operators.joins import lookup, union_all
@@ -97,11 +97,24 @@ def partition_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def invoice_list_revenue(warehouse: Warehouse) -> DataFrame:
+    """Each invoice in the fact with its revenue as charged and at the list prices known when its lines were loaded."""
+    invoices = (
+        warehouse.read(FACT_SALES)
+        .groupBy("invoice_key", "customer_key")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("net_revenue").alias("net_revenue"),
+            F.sum(F.col("quantity") * F.col("regular_unit_price")).cast(MONEY).alias("list_revenue"),
+        )
+    )
+    return lookup(invoices, _stamped_customers(warehouse), "customer_key").drop("customer_key")
+
+
 def stored_invoices(warehouse: Warehouse, execution_date: date) -> DataFrame:
     """Each invoice in the fact, with when its customer was last written and its lines whose product a run wrote."""
     written_on = stamped_day(EXECUTION_STAMP)
     products = warehouse.read(DIM_PRODUCT).where(written_on == execution_date).select("product_key")
-    customers = warehouse.read(DIM_CUSTOMER).select("customer_key", "customer_name", written_on.alias("customer_stamp"))
     invoices = (
         lookup(warehouse.read(FACT_SALES), products, "product_key", found="is_refreshed")
         .groupBy("invoice_key", "customer_key")
@@ -111,6 +124,11 @@ def stored_invoices(warehouse: Warehouse, execution_date: date) -> DataFrame:
             F.count_if("is_refreshed").alias("refreshed_product_lines"),
         )
     )
-    return lookup(invoices, customers, "customer_key").select(
+    return lookup(invoices, _stamped_customers(warehouse), "customer_key").select(
         "invoice_key", "line_count", "net_revenue", "customer_name", "customer_stamp", "refreshed_product_lines"
     )
+
+
+def _stamped_customers(warehouse: Warehouse) -> DataFrame:
+    written_on = stamped_day(EXECUTION_STAMP).alias("customer_stamp")
+    return warehouse.read(DIM_CUSTOMER).select("customer_key", "customer_name", written_on)

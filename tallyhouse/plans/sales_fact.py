@@ -32,6 +32,12 @@ KEY_SOURCES = {
     "sales_person_key": "salesperson_person_id",
 }
 
+_RUN_COLUMNS = (
+    *HEADER_COLUMNS,
+    *("invoice_line_id", "stock_item_id", "quantity", "unit_price", "line_profit", "extended_price"),
+    *("promotion_key", "list_price", "batch_day", "header_day", "load_date"),
+)
+
 LINES_WITHOUT_INVOICE = WarehouseTable(
     "lines_without_invoice",
     "Lines that are not in the sales fact because their invoice has not landed",
@@ -48,10 +54,10 @@ class SalesLookups:
     list_prices: DataFrame
 
     @classmethod
-    def read(cls, lake: Lake) -> Self:
-        return cls(
-            lake.latest(CUSTOMERS, "buying_group_id"), winning_periods(lake.latest(SPECIAL_DEALS)), list_prices(lake)
-        )
+    def read(cls, lake: Lake, named_by: DataFrame | None = None) -> Self:
+        """All customers and items, or only those that some lines and their headers name."""
+        groups = lake.latest(CUSTOMERS, "buying_group_id", named_by=named_by)
+        return cls(groups, winning_periods(lake.latest(SPECIAL_DEALS)), list_prices(lake, named_by))
 
     def promote(self, invoices: DataFrame) -> DataFrame:
         """Add each invoice's ``promotion_key``."""
@@ -62,9 +68,9 @@ class SalesLookups:
         return lookup(lines, self.list_prices, "stock_item_id")
 
 
-def list_prices(lake: Lake) -> DataFrame:
+def list_prices(lake: Lake, named_by: DataFrame | None = None) -> DataFrame:
     """Each item's latest ``list_price``."""
-    return lake.latest(STOCK_ITEMS, "unit_price").withColumnRenamed("unit_price", "list_price")
+    return lake.latest(STOCK_ITEMS, "unit_price", named_by=named_by).withColumnRenamed("unit_price", "list_price")
 
 
 def list_price_periods(lake: Lake) -> DataFrame:
@@ -73,32 +79,44 @@ def list_price_periods(lake: Lake) -> DataFrame:
     return validity_periods(prices, STOCK_ITEMS.keys, "batch_day", ["list_price"])
 
 
+def buying_group_periods(lake: Lake) -> DataFrame:
+    """Each customer's ``buying_group_id`` by the batch days on which it was the latest landed."""
+    return validity_periods(lake.versions(CUSTOMERS), CUSTOMERS.keys, "batch_day", ["buying_group_id"])
+
+
 def headers(invoices: DataFrame) -> DataFrame:
     """What a line takes from its invoice; ``header_day`` is the invoice's batch day."""
     return invoices.select(*HEADER_COLUMNS, F.col("batch_day").alias("header_day"))
 
 
 def join_on_invoice(
-    lines: DataFrame, invoices: DataFrame, raw_lines: DataFrame, how: str = "inner", spread_by: str = "invoice_line_id"
+    raw_lines: DataFrame, invoices: DataFrame, how: str = "inner", identity: str = "invoice_line_id"
 ) -> DataFrame:
-    """Join rows derived from ``raw_lines`` to one row per invoice, however many of them one invoice has."""
-    return salted_lookup(lines, invoices, "invoice_id", how, source=raw_lines, spread_by=spread_by)
+    """Join lines to one row per invoice, in one shuffle and however many of them an invoice has.
+
+    The lines of an invoice that agree in ``identity`` count once.
+    """
+    return salted_lookup(raw_lines, invoices, "invoice_id", how, spread_by=identity, once=True)
 
 
 def with_header(raw_lines: DataFrame, invoice_headers: DataFrame, how: str = "inner") -> DataFrame:
     """Each line once, with its :func:`headers` and its ``load_date``."""
-    joined = join_on_invoice(drop_repeats(raw_lines, INVOICE_LINES), invoice_headers, raw_lines, how)
+    joined = join_on_invoice(raw_lines, invoice_headers, how)
     return joined.withColumn("load_date", F.greatest("batch_day", "header_day"))
 
 
-def completed_lines(lake: Lake, enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def completed_lines(
+    lake: Lake, enrich: Callable[[DataFrame], DataFrame] | None = None, how: str = "inner"
+) -> DataFrame:
     """The lines whose load date is among the batches in view, each once and with its header.
 
-    ``enrich`` adds columns to the headers before they are joined, while there are fewer rows to add them to.
+    ``enrich`` adds columns to the headers before they are joined, while there are fewer rows to add them to. A left
+    join adds the lines in view that have no invoice yet, with a null ``header_day``.
     """
     lake = lake.pinned()
     invoices = headers(drop_repeats(_new_and_awaited(lake, INVOICES, by=INVOICE_LINES), INVOICES))
-    lines = with_header(_new_and_awaited(lake, INVOICE_LINES, by=INVOICES), enrich(invoices) if enrich else invoices)
+    raw_lines = _new_and_awaited(lake, INVOICE_LINES, by=INVOICES)
+    lines = with_header(raw_lines, enrich(invoices) if enrich else invoices, how)
     return lines.where(F.col("load_date") >= lake.first) if lake.first else lines
 
 
@@ -108,29 +126,38 @@ def as_fact(lines: DataFrame, columns: Columns = FACT_SALES.columns) -> DataFram
     return project(measured, columns, KEY_SOURCES)
 
 
-def fact_rows(lake: Lake) -> DataFrame:
-    """The fact rows of a run over the batches in view, with the lookups as they stand at its end."""
+def run_lines(lake: Lake) -> DataFrame:
+    """The lines that a run over the batches in view completes or leaves waiting, with the lookups as at its end."""
     lookups = SalesLookups.read(lake.so_far())
-    return as_fact(lookups.price(completed_lines(lake, lookups.promote)))
+    return lookups.price(completed_lines(lake, lookups.promote, "left")).select(*_RUN_COLUMNS)
 
 
-def backfill_rows(lake: Lake) -> DataFrame:
-    """The fact rows that one run per batch day in view would give, computed in a single pass.
+def backfill_lines(lake: Lake) -> DataFrame:
+    """The :func:`run_lines` of one run per batch day in view, computed in a single pass.
 
     Each line sees customers, items and deals as they had landed by its own load date.
     """
     known = lake.so_far()
-    groups = validity_periods(known.versions(CUSTOMERS), CUSTOMERS.keys, "batch_day", ["buying_group_id"])
-    grouped = lookup_as_of(completed_lines(lake), groups, "customer_id", "load_date")
+    grouped = lookup_as_of(completed_lines(lake, how="left"), buying_group_periods(known), "customer_id", "load_date")
     promoted = with_promotion_as_known(grouped, known.versions(SPECIAL_DEALS), "load_date")
-    return as_fact(lookup_as_of(promoted, list_price_periods(known), "stock_item_id", "load_date"))
+    return lookup_as_of(promoted, list_price_periods(known), "stock_item_id", "load_date").select(*_RUN_COLUMNS)
+
+
+def invoiced(lines: DataFrame) -> DataFrame:
+    """The fact rows of those :func:`run_lines` that have an invoice."""
+    return as_fact(lines.where(F.isnotnull("header_day")))
+
+
+def fact_rows(lake: Lake) -> DataFrame:
+    """The fact rows of a run over the batches in view."""
+    return invoiced(run_lines(lake))
 
 
-def still_without_invoice(lake: Lake, waiting: DataFrame) -> DataFrame:
-    """Of the lines in view and those already ``waiting``, the ones whose invoice has not landed."""
-    lines = waiting.unionByName(lake.raw(INVOICE_LINES).select(*LINES_WITHOUT_INVOICE.columns))
-    invoices = _new_and_awaited(lake, INVOICES, by=INVOICE_LINES).select("invoice_id").distinct()
-    return join_on_invoice(drop_repeats(lines, INVOICE_LINES), invoices, lines, "left_anti")
+def still_without_invoice(waiting: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines without an invoice after a run, from those ``waiting`` before it and its :func:`run_lines`."""
+    has_waited = F.isnull("header_day") | (F.col("header_day") > F.col("batch_day"))
+    unseen = waiting.join(lines.where(has_waited), "invoice_line_id", "left_anti")
+    return unseen.unionByName(lines.where(F.isnull("header_day")).select(*LINES_WITHOUT_INVOICE.columns))
 
 
 def _new_and_awaited(lake: Lake, table: LakeTable, by: LakeTable) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,23 +62,21 @@ def load_deliveries(target: ParquetFolder, deliveries: Mapping[object, DataFrame
 
 
 def load_checked_sales(lake: Lake, warehouse: Warehouse) -> tuple[int, int]:
-    """Store each line in either the checked fact or the quarantine. Returns the number in each."""
+    """Store each line in either the checked fact or the quarantine. Returns the number in each.
+
+    Neither table is published unless the two add up to the lake's lines.
+    """
     judged = materialize(as_fact(_judge_lines(lake), {**CHECKED_SALES.columns, "reasons": "string"}))
     passes = F.col("reasons") == ""
+    passed = judged.where(passes).drop("reasons")
     rejected = judged.where(~passes).select("invoice_line_id", "invoice_key", "gross_revenue", "reasons")
 
-    def store(table: WarehouseTable, rows: DataFrame) -> int:
-        warehouse.replace(table, rows)
-        return warehouse.read(table).count()
-
-    jobs = [
-        lambda: store(CHECKED_SALES, judged.where(passes).drop("reasons")),
-        lambda: store(SALES_QUARANTINE, rejected.toDF(*SALES_QUARANTINE.columns)),
-        lambda: lake.versions(INVOICE_LINES).count(),
-    ]
-    accepted, quarantined, lines = run_together(lake.spark, jobs)
+    counts = [passed.count, rejected.count, lake.versions(INVOICE_LINES).count]
+    accepted, quarantined, lines = run_together(lake.spark, counts)
     if accepted + quarantined != lines:
         raise RowCountMismatch(f"{accepted} accepted and {quarantined} quarantined lines are not the lake's {lines}.")
+    tables = (CHECKED_SALES, passed), (SALES_QUARANTINE, rejected.toDF(*SALES_QUARANTINE.columns))
+    run_together(lake.spark, [partial(warehouse.replace, *table) for table in tables])
     return accepted, quarantined
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import line_revenue, money_total, total
 from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES, LAKE_TABLES, LakeTable
-from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.plans.sales_fact import completed_lines, headers, join_on_invoice
+from tallyhouse.operators.joins import lookup, salted_lookup, union_all
+from tallyhouse.plans.sales_fact import completed_lines, headers
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
 
@@ -104,7 +104,8 @@ def revenue_reconciliation(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake, month = Lake(spark, lake_dir), ["ingestion_year", "ingestion_month"]
     raw_lines = lake.raw(INVOICE_LINES)
     lines = raw_lines.groupBy("invoice_line_id", "invoice_id", "extended_price", *month).count()
-    matched = join_on_invoice(lines, headers(lake.versions(INVOICES)), raw_lines, "left")
+    invoices = headers(lake.versions(INVOICES))
+    matched = salted_lookup(lines, invoices, "invoice_id", "left", spread_by="invoice_line_id", source=raw_lines)
     outcome = (
         F.when(F.isnull("header_day"), "no_invoice").when(F.isnull("invoice_date"), "undated").otherwise("reported")
     )

@@ -37,14 +37,13 @@ def dated_invoices(lake: Lake, where: Column | None = None) -> DataFrame:
 
 def dated_lines(lake: Lake, where: Column, invoices: DataFrame | None = None) -> DataFrame:
     """The lines that meet ``where``, with ``net_revenue`` and the columns of their dated invoice."""
-    lines = lake.versions(INVOICE_LINES, where).withColumn("net_revenue", line_revenue())
-    return join_on_invoice(lines, dated_invoices(lake) if invoices is None else invoices, lake.raw(INVOICE_LINES))
+    invoices = dated_invoices(lake) if invoices is None else invoices
+    return join_on_invoice(lake.raw(INVOICE_LINES).where(where), invoices).withColumn("net_revenue", line_revenue())
 
 
 def invoiced_items(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each distinct ``invoice_id`` and ``stock_item_id`` of some raw lines, with the columns of its invoice."""
-    items = lines.select("invoice_id", "stock_item_id").distinct()
-    return join_on_invoice(items, invoices, lines, spread_by="stock_item_id")
+    return join_on_invoice(lines.select("invoice_id", "stock_item_id"), invoices, identity="stock_item_id")
 
 
 def sales(lake: Lake, enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -99,12 +98,13 @@ def with_customer_address(rows: DataFrame, lake: Lake) -> DataFrame:
     return lookup(rows, with_address(lake.latest(CUSTOMERS, "delivery_city_id"), lake), "customer_id")
 
 
-def list_priced_lines(lake: Lake) -> DataFrame:
+def list_priced_lines(lake: Lake, promoted: DataFrame | None = None) -> DataFrame:
     """The sales of positive quantity with their ``promotion_key`` and ``list_price``.
 
-    The list price is the latest that had landed by the invoice date; lines without one are left out.
+    The list price is the latest that had landed by the invoice date; lines without one are left out. The deal is that
+    of the ``promoted`` invoices, by default from each customer's and deal's latest row.
     """
-    invoices = SalesLookups.read(lake).promote(dated_invoices(lake))
+    invoices = SalesLookups.read(lake).promote(dated_invoices(lake)) if promoted is None else promoted
     lines = dated_lines(lake, F.isnotnull("unit_price") & (F.col("quantity") > 0), invoices)
     prices = list_price_periods(lake).dropna(subset="list_price")
     return lookup_as_of(lines, prices, "stock_item_id", "invoice_date", "inner")

@@ -1,11 +1,12 @@
 """Registering stored tables in Spark's catalog, where SQL users and dashboard tools find them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.model.star import WarehouseTable
 from tallyhouse.operators.schema import ddl, quoted
+from tallyhouse.sources.folders import NULL_PARTITION, ParquetFolder, Partition, partition_named
 
 _OWNER_PROPERTY = "tallyhouse.root"
 
@@ -50,15 +51,62 @@ class CatalogDatabase:
         clauses.append(f"TBLPROPERTIES ({_literal(_OWNER_PROPERTY)} = {_literal(self.root)})")
         self.spark.sql(" ".join(clauses))
 
-    def register(self, table: WarehouseTable, location: str) -> None:
-        """Point the table's entry at its present Parquet files and partitions."""
+    def register(self, table: WarehouseTable, folders: Sequence[ParquetFolder]) -> None:
+        """Point the table's entry at its present Parquet files. Readers find the entry throughout.
+
+        The only exception is a table whose columns have changed, which must be declared anew. Partitions move one
+        by one. A table that is read by ``newest_by`` is a view.
+        """
         self.require_own(table)
-        if not table.append_only:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self.create(table, location)
+        name = self.qualified(table)
+        if table.newest_by:
+            self._create_view(table, folders)
+            return
+        if self.spark.catalog.tableExists(name) and dict(self.spark.table(name).dtypes) != dict(table.columns):
+            self.spark.sql(f"DROP TABLE {name}")
+        self.create(table, folders[-1].path)
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folders[-1].path)}")
         if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(table))
-        self.spark.catalog.refreshTable(self.qualified(table))
+            self._move_partitions(table, {own: path for folder in folders for own, path in folder.partitions().items()})
+        self.spark.catalog.refreshTable(name)
+
+    def add_partitions(self, table: WarehouseTable, folder: ParquetFolder, partitions: Collection[Partition]) -> None:
+        """Tell the entry of an append-only table about some partitions. Only a new entry looks for all of them."""
+        name = self.qualified(table)
+        if not self.spark.catalog.tableExists(name):
+            self.create(table, folder.path)
+            partitions = folder.partitions()
+        if table.partition_by and partitions:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(_spec(table, own) for own in partitions)}")
+        self.spark.catalog.refreshTable(name)
+
+    def _move_partitions(self, table: WarehouseTable, wanted: Mapping[Partition, str]) -> None:
+        alter = f"ALTER TABLE {self.qualified(table)}"
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        known = {partition_named(path, len(table.partition_by)) for (path,) in listed}
+        if new := [f"{_spec(table, own)} LOCATION {_literal(wanted[own])}" for own in wanted.keys() - known]:
+            self.spark.sql(f"{alter} ADD {' '.join(new)}")
+        for own in known & wanted.keys():
+            self.spark.sql(f"{alter} {_spec(table, own)} SET LOCATION {_literal(wanted[own])}")
+        if gone := known - wanted.keys():
+            self.spark.sql(f"{alter} DROP {', '.join(_spec(table, own) for own in gone)}")
+
+    def _create_view(self, table: WarehouseTable, folders: Sequence[ParquetFolder]) -> None:
+        keys, order = ", ".join(map(quoted, table.keys)), quoted(table.newest_by)
+        newest = ", ".join(f"max_by({name}, {order}) AS {name}" for name in map(quoted, table.columns))
+        versions = " UNION ALL ".join(f"SELECT * FROM parquet.{quoted(folder.path)}" for folder in folders)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(table)} {self._description(table)} "
+            f"AS SELECT {newest} FROM ({versions}) GROUP BY {keys}"
+        )
+
+    def _description(self, table: WarehouseTable) -> str:
+        return f"COMMENT {_literal(table.comment)} TBLPROPERTIES ({_literal(_OWNER_PROPERTY)} = {_literal(self.root)})"
+
+
+def _spec(table: WarehouseTable, partition: Partition) -> str:
+    values = ("NULL" if value == NULL_PARTITION else _literal(value) for value in partition)
+    return f"PARTITION ({', '.join(f'{quoted(name)} = {value}' for name, value in zip(table.partition_by, values))})"
 
 
 def _literal(text: str) -> str:

@@ -1,16 +1,23 @@
 """Partitioned Parquet folders on any file system that Spark can reach."""
 
+import re
 import secrets
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.schema import Columns, ddl, empty_frame, project
-from tallyhouse.session import hadoop_path, materialize, scratch_scope, temporary_setting
+from tallyhouse.session import hadoop_path, temporary_setting
 
+# The values of a partition's columns, as the text that names its folders.
+Partition = tuple[str, ...]
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
@@ -20,14 +27,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
 
 
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below a folder that match a glob pattern, fetched from the JVM in one call."""
+    files, glob = hadoop_path(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(glob))
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+
+
+def partition_named(path: str, depth: int) -> Partition:
+    """The partition that the last ``depth`` folders of a path stand for."""
+    return tuple(unquote(part.partition("=")[2]) for part in path.split("/")[-depth:])
+
+
+def partition_of(columns: Sequence[str]) -> Column:
+    """A row's :data:`Partition`, as an array."""
+    return F.array(*(F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in columns))
+
+
+def partitions_in(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
+    """The partitions that some rows fall into."""
+    return {tuple(values) for (values,) in rows.select(partition_of(columns)).distinct().collect()}
+
+
+def is_in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
+    """Whether a row lies in one of some partitions. Spark decides this by folder name."""
+    return F.array_join(partition_of(columns), "/").isin(["/".join(partition) for partition in partitions])
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder of Parquet files. Its ``columns`` are taken from the files unless they are declared."""
+    """A folder of Parquet files, or ``only`` some of its partitions.
+
+    Its ``columns`` are taken from the files unless they are declared.
+    """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
     columns: Columns | None = None
+    only: Collection[Partition] | None = None
 
     def exists(self) -> bool:
         files, path = hadoop_path(self.spark, self.path)
@@ -36,15 +74,42 @@ class ParquetFolder:
     def names(self) -> list[str]:
         return list_names(self.spark, self.path)
 
-    def mark(self, name: str) -> None:
-        """Create an empty file inside. Spark's readers skip it if its name starts with an underscore."""
+    def size(self) -> int:
+        """The bytes of all files."""
+        folders = [self.path] if self.only is None else self.partitions().values()
+        located = (hadoop_path(self.spark, folder) for folder in folders)
+        return sum(files.getContentSummary(path).getLength() for files, path in located)
+
+    def partitions(self) -> dict[Partition, str]:
+        """The path of each partition folder. The files inside them are not listed."""
+        depth, pattern = len(self.partition_by), "/".join(f"{name}=*" for name in self.partition_by)
+        paths = find_paths(self.spark, self.path, pattern) if depth else []
+        found = {partition_named(path, depth): path for path in paths}
+        return found if self.only is None else {own: found[own] for own in self.only if own in found}
+
+    def write_note(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. Spark skips names that start with an underscore."""
+        (files, draft), (_, path) = (hadoop_path(self.spark, f"{self.path}/{name}{end}") for end in (".draft", ""))
+        with closing(files.create(draft, True)) as stream:
+            stream.write(text.encode())
+        if not files.rename(draft, path):
+            raise OSError(f"Could not create {self.path}/{name}.")
+
+    def read_note(self, name: str) -> str:
         files, path = hadoop_path(self.spark, f"{self.path}/{name}")
-        files.create(path, False).close()
+        with closing(files.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def read(self) -> DataFrame:
         if self.columns is None:
             return self.spark.read.parquet(self.path)
-        rows = self.spark.read.schema(ddl(self.columns)).format("parquet").load(self.path)
+        reader = self.spark.read.schema(ddl(self.columns)).format("parquet")
+        if self.only is None or not self.partition_by:
+            rows = reader.load(self.path)
+        elif paths := list(self.partitions().values()):
+            rows = reader.load(paths, basePath=self.path)
+        else:
+            return empty_frame(self.spark, self.columns)
         # Spark moves the partition columns to the end.
         return rows if rows.columns == list(self.columns) else project(rows, self.columns)
 
@@ -68,21 +133,32 @@ class ParquetFolder:
         # killed application left there. An attempt number of its own keeps this write apart.
         self._write(self._balanced(rows), "append", {"mapreduce.job.application.attempt.id": secrets.randbits(31)})
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose key is not stored yet, so that a stopped or repeated append doubles nothing."""
-        with scratch_scope(self.spark):
-            self.append(self.unseen(materialize(rows), keys) if self.exists() else rows)
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> Collection[Partition]:
+        """Append the rows whose key is not stored yet, so that a stopped or repeated append doubles nothing.
+
+        The rows are read twice, so store them first if they are costly. Returns their partitions.
+        """
+        if not self.exists():
+            self.append(rows)
+            return self.partitions().keys()
+        touched, unseen = self._compare(rows, keys)
+        if touched:
+            self.append(unseen)
+        return touched
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored yet. A key must always fall into the same partition.
 
-        Only the partitions that ``rows`` touch are searched, and only within their range of the first key
+        Only the partitions that ``rows`` touch are opened, and searched only within their range of the first key
         column, so the cost follows the size of the increment and not that of the table.
         """
-        partition = F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
-        touched, least, greatest = rows.agg(F.collect_set(partition), F.min(keys[0]), F.max(keys[0])).first()
-        nearby = self.read_or_empty().where(partition.isin(touched) & F.col(keys[0]).between(least, greatest))
-        return lookup(rows, nearby.select(*keys), keys, "left_anti")
+        return self._compare(rows, keys)[1]
+
+    def _compare(self, rows: DataFrame, keys: Sequence[str]) -> tuple[set[Partition], DataFrame]:
+        extent = rows.agg(F.collect_set(partition_of(self.partition_by)), F.min(keys[0]), F.max(keys[0])).first()
+        touched = set(map(tuple, extent[0]))
+        nearby = replace(self, only=touched).read_or_empty().where(F.col(keys[0]).between(*extent[1:]))
+        return touched, lookup(rows, nearby.select(*keys), keys, "left_anti")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Give a small partition one file, and split a large one over many tasks."""

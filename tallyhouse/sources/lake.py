@@ -1,5 +1,6 @@
 """The lake: one Parquet table per source table, partitioned by the day on which its rows landed."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from typing import Self
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import stamp, stamped_day, stamped_since
 from tallyhouse.model.lake_tables import INGESTION_STAMP, LakeTable
+from tallyhouse.model.star import WarehouseTable
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.schema import empty_frame, project, validate
 from tallyhouse.operators.versions import latest_per_key
-from tallyhouse.sources.folders import ParquetFolder
+from tallyhouse.sources.folders import ParquetFolder, Partition, partitions_in
+from tallyhouse.sources.warehouse import Warehouse
 
 ONE_DAY = timedelta(days=1)
+MONTH_COLUMNS = INGESTION_STAMP[:2]
 
 
 @dataclass(frozen=True)
@@ -22,6 +26,9 @@ class Lake:
     """The tables ``<root>/<name>.parquet``, seen through the batches from ``first`` to ``last``.
 
     Both days are included and either may be open. Every read adds ``batch_day``, the day a row landed.
+
+    A month that has been compacted is read from its few large files. Writing to one of its batches puts the month
+    back on its daily files until it is compacted again.
     """
 
     spark: SparkSession
@@ -62,6 +69,17 @@ class Lake:
     def folder(self, table: LakeTable) -> ParquetFolder:
         return ParquetFolder(self.spark, self._path(table.name), INGESTION_STAMP, table.stored_columns)
 
+    def archive(self) -> Warehouse:
+        """Where the :func:`compacted` tables are."""
+        return Warehouse(self.spark, f"{self.root}/compacted")
+
+    def compacted_months(self, table: LakeTable) -> set[Partition]:
+        return {month for folder in self.archive().folders(compacted(table)) for month in folder.partitions()}
+
+    def landed_through(self, table: LakeTable) -> date | None:
+        """The day of a table's latest batch, even an empty one; none for a finished copy without batch folders."""
+        return max((date(*map(int, day)) for day in self.folder(table).partitions()), default=None)
+
     def describe(self, name: str) -> LakeTable | None:
         """A table as its stored files declare it; none if no batch of it was ever completed."""
         folder = ParquetFolder(self.spark, self._path(name))
@@ -83,12 +101,17 @@ class Lake:
         rows = self.raw(table) if where is None else self.raw(table).where(where)
         return drop_repeats(rows, table)
 
-    def latest(self, table: LakeTable, *columns: str) -> DataFrame:
-        """One row per id, from its latest batch in view: the id and ``columns``, or all source columns."""
-        wanted = [*table.keys, *columns] if columns else list(table.columns)
+    def latest(self, table: LakeTable, *columns: str, named_by: DataFrame | None = None) -> DataFrame:
+        """One row per id, from its latest batch in view: the id and ``columns``, or all source columns.
+
+        With ``named_by``, only the ids in those rows are looked at, and no others are shuffled.
+        """
+        wanted, rows = [*table.keys, *columns] if columns else list(table.columns), self.raw(table)
+        if named_by is not None:
+            rows = rows.join(named_by.select(*table.keys).distinct(), table.keys, "left_semi")
         if table.immutable:
-            return project(self.versions(table), wanted)
-        rows = project(self.raw(table), dict.fromkeys([*wanted, "batch_day"]))
+            return project(drop_repeats(rows, table), wanted)
+        rows = project(rows, dict.fromkeys([*wanted, "batch_day"]))
         return project(latest_per_key(rows, table.keys, "batch_day"), wanted)
 
     def last_batch_day(self, *tables: LakeTable) -> date | None:
@@ -101,6 +124,7 @@ class Lake:
         stamped = validate(rows, table.columns, table.name).withColumns(stamp(INGESTION_STAMP, day))
         batch = self._batch_folder(table, day)
         files_before = set(batch.names())
+        self._reopen(table, [(str(day.year), str(day.month))])
         self.folder(table).overwrite_partitions(stamped, balance=False)
         # Every write names its files anew, so unchanged names mean that there were no rows to write.
         if set(batch.names()) == files_before:
@@ -108,13 +132,39 @@ class Lake:
 
     def write_empty_batch(self, table: LakeTable, day: date) -> None:
         """Replace a day's batch by one without rows, which a partitioned write cannot express."""
+        self._reopen(table, [(str(day.year), str(day.month))])
         self._batch_folder(table, day).overwrite(empty_frame(self.spark, table.columns))
 
+    def write_batches(self, table: LakeTable, rows: DataFrame) -> None:
+        """Replace the batches whose ingestion columns the rows carry."""
+        self._reopen_for(table, rows)
+        self.folder(table).overwrite_partitions(project(rows, table.stored_columns))
+
+    def append_new(self, table: LakeTable, rows: DataFrame) -> None:
+        """Add the rows whose id is new to the batches whose ingestion columns they carry."""
+        self._reopen_for(table, rows)
+        self.folder(table).append_new(project(rows, table.stored_columns), table.keys)
+
+    def _reopen_for(self, table: LakeTable, rows: DataFrame) -> None:
+        if self.compacted_months(table):
+            self._reopen(table, partitions_in(rows, MONTH_COLUMNS))
+
+    def _reopen(self, table: LakeTable, months: Collection[Partition]) -> None:
+        if self.compacted_months(table).intersection(months):
+            self.archive().replace(compacted(table), empty_frame(self.spark, table.stored_columns), partitions=months)
+
+    def _stored(self, table: LakeTable) -> DataFrame:
+        daily, monthly = self.folder(table), self.archive().folders(compacted(table))
+        if months := {month for folder in monthly for month in folder.partitions()}:
+            recent = replace(daily, only=[day for day in daily.partitions() if day[:2] not in months])
+            return union_all([folder.read() for folder in (recent, *monthly)])
+        return daily.read()
+
     def _all_batches(self, table: LakeTable) -> DataFrame:
         listed = {} if self._listed is None else self._listed
         if table.name not in listed:
             # Should two threads list a table at once, both go on with the first result.
-            listed.setdefault(table.name, with_batch_day(self.folder(table).read()))
+            listed.setdefault(table.name, with_batch_day(self._stored(table)))
         return listed[table.name]
 
     def _batch_folder(self, table: LakeTable, day: date) -> ParquetFolder:
@@ -125,6 +175,12 @@ class Lake:
         return f"{self.root}/{name}.parquet"
 
 
+def compacted(table: LakeTable) -> WarehouseTable:
+    """A lake table in monthly partitions. ``ingestion_day`` stays as a column, so a batch can still be read."""
+    comment = f"The distinct rows of {table.name}, by month of ingestion"
+    return WarehouseTable(f"{table.name}_by_month", comment, table.stored_columns, partition_by=MONTH_COLUMNS)
+
+
 def with_batch_day(rows: DataFrame) -> DataFrame:
     """Add ``batch_day``, the date that the three ingestion columns spell."""
     return rows.withColumn("batch_day", stamped_day(INGESTION_STAMP))

@@ -1,34 +1,49 @@
 """The warehouse: a folder of Parquet tables, optionally registered in a catalog database.
 
-Plain Parquet cannot be rewritten while it is being read, and an overwrite that stops half-way loses the table.
-A replaceable table therefore has two folders. A write goes to the one not in use and is published by creating
-a marker file with the next serial number in it; until then readers keep the other. One job at a time may write
-a table.
+Plain Parquet cannot be rewritten while it is being read, and an overwrite that stops half-way loses the table. The
+files of a replaceable table therefore lie in numbered folders, its slots. A write goes to a slot that is not in use,
+and is published by a marker file there that lists the slots and partitions which now make up the table. Until then
+readers keep the earlier list. One job at a time may write a table.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.star import WarehouseTable
-from tallyhouse.operators.schema import validate
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.schema import empty_frame, validate
+from tallyhouse.operators.versions import latest_per_key
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.catalog import CatalogDatabase
-from tallyhouse.sources.folders import ParquetFolder
+from tallyhouse.sources.folders import ParquetFolder, Partition, find_paths
 
-_SIDES = ("even", "odd")
-_MARKER = re.compile(r"_PUBLISHED_(\d+)(?:_(\d+))?")
+Check = Callable[[DataFrame], None]
+
+_MARKER = re.compile(r".*/slot-(\d+)/_PUBLISHED_(\d+)")
+# Bounds the space that replaced partitions take up beside live ones.
+_LEAST_LIVE_SHARE = 0.25
 
 
 class RowCountMismatch(RuntimeError):
     """What a job wrote does not add up to what it read."""
 
 
+class _Layer(NamedTuple):
+    """A slot that is in use: some of its partitions, or without a list all of it."""
+
+    slot: int
+    partitions: Sequence[Partition] | None = None
+
+
 class _Publication(NamedTuple):
-    serial: int
-    progress: int | None
+    serial: int = 0
+    progress: object = None
+    layers: Sequence[_Layer] = ()
 
 
 class Warehouse:
@@ -41,51 +56,84 @@ class Warehouse:
 
     def read(self, table: WarehouseTable) -> DataFrame:
         """The stored rows; none if the table was never written."""
-        return self.folder(table).read_or_empty()
+        return self._combined(table, self.folders(table))
+
+    def read_keys(self, table: WarehouseTable, keys: DataFrame) -> DataFrame:
+        """The stored rows with the keys of some rows. Only these are shuffled to find their newest versions."""
+        return self._combined(table, self.folders(table), keys.select(*table.keys).distinct())
 
-    def folder(self, table: WarehouseTable) -> ParquetFolder:
-        """Where the table's published files are."""
+    def folders(self, table: WarehouseTable) -> list[ParquetFolder]:
+        """Where the table's published files are; nowhere if it was never written."""
         if table.append_only:
-            return self._folder(table, table.name)
-        serial = self._published(table).serial
-        return self._side(table, serial) if serial else self._folder(table, f"{table.name}/unpublished")
+            return [self.appended(table)] if self.appended(table).exists() else []
+        return [self._slot(table, *layer) for layer in self._published(table).layers]
 
-    def progress(self, table: WarehouseTable) -> int | None:
-        """The number that the last :meth:`replace` published along with its rows."""
+    def appended(self, table: WarehouseTable) -> ParquetFolder:
+        """The one folder of an append-only table."""
+        if not table.append_only:
+            raise ValueError(f"{table.name} is replaced and takes no appends.")
+        return ParquetFolder(self.spark, f"{self.root}/{table.name}", table.partition_by, table.columns)
+
+    def progress(self, table: WarehouseTable) -> object:
+        """What the last write published along with its rows."""
         return self._published(table).progress
 
     def replace(
         self,
         table: WarehouseTable,
         rows: DataFrame,
-        progress: int | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        progress: object = None,
+        check: Check | None = None,
+        partitions: Collection[Partition] | None = None,
     ) -> None:
         """Publish ``rows`` as the whole table. They may be derived from the table.
 
-        ``progress`` becomes visible together with the rows. A job that adds to totals records there how far
-        it has counted, so that a replay cannot count anything twice. ``check`` gets the written rows first
-        and keeps them from being published by raising an error.
+        With ``partitions``, only these are replaced; they must include all that ``rows`` fall into. Other files stay
+        in place, unless so little of their slot is left that it is given up. ``progress``, any JSON value,
+        becomes visible together with the rows. A job that adds to totals records there how far it has counted, so
+        that a replay cannot count anything twice. ``check`` gets the written rows first and keeps them from being
+        published by raising an error.
         """
-        serial = self._published(table).serial + 1
-        side = self._side(table, serial)
-        side.overwrite(self._admit(table, rows))
+        published, rows, staying = self._published(table), self._admit(table, rows), []
+        for layer in published.layers if partitions is not None else ():
+            rest = _Layer(layer.slot, sorted(self._slot(table, *layer).partitions().keys() - set(partitions)))
+            if self._slot(table, *rest).size() > _LEAST_LIVE_SHARE * self._slot(table, layer.slot).size():
+                staying.append(rest)
+            elif rest.partitions:
+                rows = rows.unionByName(self._slot(table, *rest).read())
+        written = self._write(table, rows, published)
         if check:
-            check(side.read())
-        side.mark(f"_PUBLISHED_{serial}" if progress is None else f"_PUBLISHED_{serial}_{progress}")
-        self.register(table)
+            check(self._slot(table, written.slot, partitions).read())
+        self._announce(table, _Publication(published.serial + 1, progress, [*staying, written]))
+
+    def add_versions(self, table: WarehouseTable, rows: DataFrame) -> None:
+        """Add one row per key to a table that is read by ``newest_by``. A row older than the stored one has no effect.
+
+        The rows are stored apart, and folded into earlier ones only once they add up to half their size. A row is
+        thus rewritten a logarithmic number of times, and a small addition leaves a large table's files alone.
+        """
+        if not table.newest_by:
+            raise ValueError(f"{table.name} does not tell which of two versions is newer.")
+        published = self._published(table)
+        layers = [*published.layers, self._write(table, self._admit(table, rows), published)]
+        sizes = [self._slot(table, *layer).size() for layer in layers]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[n + 1 :])), None)
+        if first is not None:
+            folded = self._combined(table, [self._slot(table, *layer) for layer in layers[first:]])
+            layers[first:] = [self._write(table, folded, published._replace(layers=layers))]
+        self._announce(table, _Publication(published.serial + 1, None, layers))
 
     def append_new(self, table: WarehouseTable, rows: DataFrame) -> None:
-        """Append the rows whose key an append-only table does not hold yet."""
-        if not table.append_only:
-            raise ValueError(f"{table.name} is replaced whole and takes no appends.")
-        self.folder(table).append_new(self._admit(table, rows), table.keys)
-        self.register(table)
+        """Append the rows whose key an append-only table does not hold yet. They are read more than once."""
+        folder = self.appended(table)
+        touched = folder.append_new(self._admit(table, rows), table.keys)
+        if self.catalog:
+            self.catalog.add_partitions(table, folder, touched)
 
     def register(self, table: WarehouseTable) -> None:
         """Bring the catalog, if there is one, in line with what is published. Every write ends with this."""
-        if self.catalog and (folder := self.folder(table)).exists():
-            self.catalog.register(table, folder.path)
+        if self.catalog and (folders := self.folders(table)):
+            self.catalog.register(table, folders)
 
     def publish(self, name: str, comment: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a derived table that takes its columns from ``rows``, and read it back."""
@@ -93,19 +141,40 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
-    def _published(self, table: WarehouseTable) -> _Publication:
-        names = [name for serial in range(len(_SIDES)) for name in self._side(table, serial).names()]
-        markers = [found.groups() for found in map(_MARKER.fullmatch, names) if found]
-        publications = [_Publication(int(serial), progress and int(progress)) for serial, progress in markers]
-        return max(publications, default=_Publication(0, None))
+    def _combined(
+        self, table: WarehouseTable, folders: Sequence[ParquetFolder], keys: DataFrame | None = None
+    ) -> DataFrame:
+        rows = union_all([folder.read() for folder in folders] or [empty_frame(self.spark, table.columns)])
+        if keys is not None:
+            rows = rows.join(keys, list(table.keys), "left_semi")
+        return latest_per_key(rows, table.keys, table.newest_by) if table.newest_by and len(folders) > 1 else rows
+
+    def _write(self, table: WarehouseTable, rows: DataFrame, published: _Publication) -> _Layer:
+        in_use = {layer.slot for layer in published.layers}
+        free = next(slot for slot in count() if slot not in in_use)
+        self._slot(table, free).overwrite(rows)
+        return _Layer(free)
+
+    def _announce(self, table: WarehouseTable, publication: _Publication) -> None:
+        newest = self._slot(table, publication.layers[-1].slot)
+        newest.write_note(f"_PUBLISHED_{publication.serial}", json.dumps(publication._asdict()))
+        self.register(table)
 
-    def _side(self, table: WarehouseTable, serial: int) -> ParquetFolder:
+    def _published(self, table: WarehouseTable) -> _Publication:
+        paths = find_paths(self.spark, f"{self.root}/{table.name}", "slot-*/_PUBLISHED_*")
+        markers = [(int(found[2]), int(found[1])) for found in map(_MARKER.fullmatch, paths) if found]
+        if not markers:
+            return _Publication()
+        serial, slot = max(markers)
+        note = json.loads(self._slot(table, slot).read_note(f"_PUBLISHED_{serial}"))
+        layers = [_Layer(slot, partitions and list(map(tuple, partitions))) for slot, partitions in note["layers"]]
+        return _Publication(serial, note["progress"], layers)
+
+    def _slot(self, table: WarehouseTable, slot: int, only: Collection[Partition] | None = None) -> ParquetFolder:
         if table.append_only:
             raise ValueError(f"{table.name} only takes appends.")
-        return self._folder(table, f"{table.name}/{_SIDES[serial % len(_SIDES)]}")
-
-    def _folder(self, table: WarehouseTable, relative_path: str) -> ParquetFolder:
-        return ParquetFolder(self.spark, f"{self.root}/{relative_path}", table.partition_by, table.columns)
+        path = f"{self.root}/{table.name}/slot-{slot}"
+        return ParquetFolder(self.spark, path, table.partition_by, table.columns, only)
 
     def _admit(self, table: WarehouseTable, rows: DataFrame) -> DataFrame:
         if self.catalog:

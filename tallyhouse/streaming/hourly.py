@@ -10,7 +10,7 @@ from tallyhouse.functions.money import MONEY
 from tallyhouse.model.lake_tables import INVOICE_LINES
 from tallyhouse.model.star import WarehouseTable
 from tallyhouse.operators.merge import add_to_totals
-from tallyhouse.session import materialize
+from tallyhouse.operators.schema import cast_columns
 from tallyhouse.sources.lake import drop_repeats
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.inbox import start_job
@@ -36,11 +36,17 @@ COUNTED_LINES = WarehouseTable(
     append_only=True,
 )
 
+LATEST_LINES = WarehouseTable(
+    "hourly_revenue_latest_lines",
+    "What the latest micro-batch adds to hourly_revenue",
+    {**COUNTED_LINES.columns, **HOURLY_REVENUE.columns},
+)
+
 
 def start_hourly_revenue(
     lines: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``hourly_revenue`` current. The table and the checkpoint belong together; never reset just one."""
+    """Keep ``hourly_revenue`` current. Each line counts once, also if the checkpoint is lost and all is read again."""
     amounts = lines.select(
         *COUNTED_LINES.columns,
         F.window("last_edited_when", "1 hour")["start"].alias("window_start"),
@@ -55,12 +61,20 @@ def start_hourly_revenue(
 def _count_lines(amounts: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     """Add the lines of one micro-batch that were never counted to the totals of their own hours.
 
-    The totals are published first, along with the batch id. A replay therefore skips them and only finishes
-    noting the lines as counted.
+    The totals are published first, along with the ids of the stream and the batch. A replay therefore skips them and
+    only finishes noting the lines as counted. A stream with a new checkpoint has another id, and first finishes that
+    for its predecessor.
     """
-    counted = warehouse.folder(COUNTED_LINES)
-    fresh = materialize(counted.unseen(drop_repeats(amounts, INVOICE_LINES), COUNTED_LINES.keys))
-    if warehouse.progress(HOURLY_REVENUE) != batch_id:
+    stream_id = amounts.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    position, published = {"stream": stream_id, "batch": batch_id}, warehouse.progress(HOURLY_REVENUE)
+    if published and published["stream"] != stream_id and warehouse.progress(LATEST_LINES) == published:
+        warehouse.append_new(COUNTED_LINES, warehouse.read(LATEST_LINES).select(*COUNTED_LINES.columns))
+
+    counted = warehouse.appended(COUNTED_LINES)
+    unseen = counted.unseen(drop_repeats(amounts, INVOICE_LINES), COUNTED_LINES.keys)
+    warehouse.replace(LATEST_LINES, cast_columns(unseen, LATEST_LINES.columns), position)
+    fresh = warehouse.read(LATEST_LINES)
+    if published != position:
         totals = add_to_totals(warehouse.read(HOURLY_REVENUE), fresh.select(*HOURLY_REVENUE.columns), ["window_start"])
-        warehouse.replace(HOURLY_REVENUE, totals, progress=batch_id)
+        warehouse.replace(HOURLY_REVENUE, totals, position)
     counted.append(fresh.select(*COUNTED_LINES.columns))

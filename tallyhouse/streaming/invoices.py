@@ -18,7 +18,7 @@ from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES
 from tallyhouse.model.star import FACT_SALES, WarehouseTable
 from tallyhouse.operators.joins import lookup, within_ranges_of
 from tallyhouse.operators.schema import empty_frame
-from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, as_fact, headers, join_on_invoice, with_header
+from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, headers, invoiced, join_on_invoice, with_header
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake, drop_repeats
 from tallyhouse.sources.warehouse import Warehouse
@@ -70,7 +70,7 @@ def start_sales_fact(
 ) -> StreamingQuery:
     """Append each line to the sales fact once, as soon as its invoice has arrived too.
 
-    Customers, items and deals are read anew from ``lookups`` for every micro-batch.
+    Every micro-batch reads the deals, and the customers and items that it names, anew from ``lookups``.
     """
     handle = partial(_append_sales, lookups=lookups, warehouse=warehouse)
     return start_paired(_as_lines(lines, FACT_WAITING), _as_headers(invoices, FACT_HEADERS), handle, checkpoint, every)
@@ -105,10 +105,10 @@ def _as_headers(invoices: DataFrame, table: WarehouseTable) -> DataFrame:
 
 def _append_sales(lines: DataFrame, invoices: DataFrame, lookups: Lake, warehouse: Warehouse) -> None:
     """The waiting lines are replaced last, so a replay still finds them."""
-    known = SalesLookups.read(lookups)
-    invoice_headers = known.promote(_store_headers(warehouse, FACT_HEADERS, invoices, lines))
+    invoice_headers = _store_headers(warehouse, FACT_HEADERS, invoices, lines)
     matched = materialize(with_header(warehouse.read(FACT_WAITING).unionByName(lines), invoice_headers, "left"))
-    warehouse.append_new(FACT_SALES, as_fact(known.price(matched.where(F.isnotnull("header_day")))))
+    known = SalesLookups.read(lookups, named_by=matched)
+    warehouse.append_new(FACT_SALES, materialize(invoiced(known.price(known.promote(matched)))))
     warehouse.replace(FACT_WAITING, matched.where(F.isnull("header_day")).select(*FACT_WAITING.columns))
 
 
@@ -123,7 +123,7 @@ def _raise_alerts(warehouse: Warehouse, lines: DataFrame, invoice_headers: DataF
     deadline = F.date_add("first_line_day", GRACE_DAYS)
     first_days = lines.groupBy("invoice_id").agg(F.min("batch_day").alias("first_line_day"))
     unanswered = lookup(first_days, invoice_headers, "invoice_id", "left_anti", where=F.col("header_day") <= deadline)
-    waiting = materialize(join_on_invoice(drop_repeats(lines, INVOICE_LINES), unanswered, lines))
+    waiting = materialize(join_on_invoice(lines, unanswered))
 
     has_expired = deadline < today if today else F.lit(True)
     alerts = (
@@ -138,6 +138,6 @@ def _raise_alerts(warehouse: Warehouse, lines: DataFrame, invoice_headers: DataF
 
 def _store_headers(warehouse: Warehouse, table: WarehouseTable, invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Store the new headers. Returns them along with the earlier ones that the new lines may name."""
-    warehouse.append_new(table, drop_repeats(invoices, INVOICES))
+    warehouse.append_new(table, materialize(drop_repeats(invoices, INVOICES)))
     named = lines.select("invoice_id").union(invoices.select("invoice_id"))
     return warehouse.read(table).where(within_ranges_of(named, "invoice_id"))

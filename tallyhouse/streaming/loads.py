@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import date_key
 from tallyhouse.model.lake_tables import CUSTOMERS, LakeTable
 from tallyhouse.model.star import DIM_CUSTOMER, WarehouseTable
-from tallyhouse.operators.merge import upsert_newest
 from tallyhouse.operators.schema import project
 from tallyhouse.operators.versions import latest_per_key
 from tallyhouse.plans.dimensions import with_address
@@ -31,6 +30,7 @@ LIVE_CUSTOMERS = WarehouseTable(
     "Each customer's contacts and delivery address, from the latest batch streamed so far",
     {**{name: DIM_CUSTOMER.columns[name] for name in _LIVE_COLUMNS}, "batch_day": "date"},
     keys=("customer_key",),
+    newest_by="batch_day",
 )
 
 
@@ -45,7 +45,7 @@ def start_lake_ingest(
         raise ValueError(f"The ids of {table.name} can land again, so they cannot be stored just once.")
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        lake.folder(table).append_new(drop_repeats(batch, table).select(*table.stored_columns), table.keys)
+        lake.append_new(table, materialize(drop_repeats(batch, table)))
 
     return start_job(rows, land, checkpoint, every)
 
@@ -58,8 +58,6 @@ def start_customer_upsert(
     def upsert_batch(batch: DataFrame, _batch_id: int) -> None:
         located = with_address(latest_per_key(batch, CUSTOMERS.keys, "batch_day"), lookups)
         dated = located.withColumn("open_date_key", date_key("account_opened_date"))
-        incoming = materialize(project(dated, LIVE_CUSTOMERS.columns, {"customer_key": "customer_id"}))
-        current = warehouse.read(LIVE_CUSTOMERS)
-        warehouse.replace(LIVE_CUSTOMERS, upsert_newest(current, incoming, LIVE_CUSTOMERS.keys, "batch_day"))
+        warehouse.add_versions(LIVE_CUSTOMERS, project(dated, LIVE_CUSTOMERS.columns, {"customer_key": "customer_id"}))
 
     return start_job(customers, upsert_batch, checkpoint, every)

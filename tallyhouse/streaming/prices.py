@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model.star import WarehouseTable
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.merge import upsert_newest
+from tallyhouse.operators.versions import latest_per_key
 from tallyhouse.session import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.inbox import start_job
@@ -31,6 +31,7 @@ CURRENT_PRICES = WarehouseTable(
     "Each item's latest list price, the day it was first seen and the number of changes that led to it",
     {"stock_item_id": "bigint", "batch_day": "date", "new_price": "decimal(18,2)", "change_number": "int"},
     keys=("stock_item_id",),
+    newest_by="batch_day",
 )
 
 
@@ -48,12 +49,12 @@ def start_price_changes(
 def _record_changes(arrived: DataFrame, warehouse: Warehouse) -> None:
     """Continue each item's price history with one micro-batch.
 
-    The current prices are replaced last: a replay before that finds the same events again, and one after it
+    The current prices are updated last: a replay before that finds the same events again, and one after it
     finds none.
     """
-    current = warehouse.read(CURRENT_PRICES)
+    arrived = materialize(arrived.distinct())
     timeline = (
-        union_all([current.join(arrived.select("stock_item_id").distinct(), "stock_item_id"), arrived])
+        union_all([warehouse.read_keys(CURRENT_PRICES, arrived), arrived])
         .groupBy(*arrived.columns)
         .agg(F.max("change_number").alias("counted"))
     )
@@ -72,5 +73,5 @@ def _record_changes(arrived: DataFrame, warehouse: Warehouse) -> None:
         .select(*PRICE_CHANGES.columns)
     )
     warehouse.append_new(PRICE_CHANGES, prices.dropna(subset="old_price"))
-    latest = upsert_newest(current, prices.select(*CURRENT_PRICES.columns), CURRENT_PRICES.keys, "batch_day")
-    warehouse.replace(CURRENT_PRICES, latest)
+    latest = latest_per_key(prices.select(*CURRENT_PRICES.columns), CURRENT_PRICES.keys, "batch_day")
+    warehouse.add_versions(CURRENT_PRICES, latest)

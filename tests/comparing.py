@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +46,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def files_of(frame: DataFrame) -> set[Path]:
+    """The data files that a frame reads."""
+    return set(map(Path, frame.inputFiles()))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must be equal; doubles to nine digits."""
     assert actual.schema.names == expected.schema.names

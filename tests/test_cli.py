@@ -1,16 +1,19 @@
 import inspect
 import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.model.lake_tables import COUNTRIES, STOCK_ITEMS
+from tallyhouse.model.lake_tables import COUNTRIES, LAKE_TABLES, STOCK_ITEMS
+from tallyhouse.model.star import DIM_CUSTOMER, FACT_SALES
 from tallyhouse.plans.lake_upkeep import copy_table
+from tallyhouse.sources.extracts import FrameSource
 from tallyhouse.sources.lake import Lake
 from tests.comparing import rows_of, sql_rows
 from tests.databases import fill_order_database, new_database, store
+from tests.lakes import landed
 
 
 @pytest.fixture
@@ -61,13 +64,41 @@ def test_the_daily_load_takes_the_order_database_to_a_star_in_the_catalog(spark,
         assert rows_of(spark.sql(joined)) == expected
 
 
+def test_a_look_back_takes_late_lines_and_edits_to_the_star(spark, run, make_lake, warehouse, empty_lake, monkeypatch):
+    entered_before = {"last_edited_when": datetime(2024, 2, 28)}
+    orders = make_lake(
+        invoices=[landed("2024-03-01", invoice_id=1)],
+        invoice_lines=[
+            landed("2024-03-01", invoice_line_id=5, invoice_id=1),
+            landed("2024-03-02", invoice_line_id=4, invoice_id=1, **entered_before),
+        ],
+        customers=[
+            landed("2024-03-01", customer_id=1, customer_name="Old"),
+            landed("2024-03-02", customer_id=1, customer_name="New", **entered_before),
+        ],
+    )
+    monkeypatch.setenv("JDBC_URL", "unused")
+    for day in (date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 1)):
+        source = FrameSource(lambda name: orders.until(day).latest(LAKE_TABLES[name]))
+        monkeypatch.setattr(cli, "OrderDatabase", lambda _database: source)
+        places = f"--lake {empty_lake.root} --warehouse {warehouse.root}"
+        run(f"daily-load {places} --ingestion-date {day} --lookback-days 7")
+    assert rows_of(warehouse.read(FACT_SALES), "invoice_line_id") == [(4,), (5,)]
+    assert rows_of(warehouse.read(DIM_CUSTOMER), "customer_name") == [("New",)]
+
+
+def test_a_refresh_takes_todays_batch_by_default(run, make_lake, warehouse):
+    lake = make_lake(customers=[landed("2024-03-01", customer_id=1), landed(date.today(), customer_id=2)])
+    run(f"refresh-star --lake {lake.root} --warehouse {warehouse.root}")
+    assert rows_of(warehouse.read(DIM_CUSTOMER), "customer_key") == [(2,)]
+
+
 @pytest.mark.parametrize(
     "command, table",
     [
         ("refresh-star --since 2023-01-01 --ingestion-date 2023-06-30", "dim_product"),
         ("backfill --ingestion-date 2023-06-30", "fact_sales"),
         ("advance --ingestion-date 2023-06-30", "monthly_product_sales"),
-        ("compact --table people", "people_by_month"),
         ("export-text --execution-date 1800-01-01", "dim_date"),
     ],
 )
@@ -82,12 +113,14 @@ def test_a_report_takes_settings_and_is_published_under_its_name(spark, run, awk
     assert rows_of(spark.table("reports.top_products").select("revenue_rank").distinct()) == [(1,), (2,)]
 
 
-def test_files_are_ingested_and_versions_expired(spark, run, awkward_dir, empty_lake, tmp_path):
+def test_files_are_ingested_and_versions_expired_also_after_compaction(spark, run, awkward_dir, empty_lake, tmp_path):
     (tmp_path / "countries.csv").write_text("country_id,country_name\n1,Norland\n")
     run(f"ingest-csv --lake {empty_lake.root} --table countries --files {tmp_path}/*.csv --ingestion-date 2024-01-01")
     assert rows_of(empty_lake.latest(COUNTRIES)) == [(1, "Norland")]
 
     copy_table(Lake(spark, awkward_dir), empty_lake, STOCK_ITEMS)
+    run(f"compact --lake {empty_lake.root} --table stock_items")
+    assert all("stock_items_by_month" in file for file in empty_lake.raw(STOCK_ITEMS).inputFiles())
     run(f"expire --lake {empty_lake.root} --table stock_items --cut-off 2030-01-01")
     assert empty_lake.raw(STOCK_ITEMS).count() == Lake(spark, awkward_dir).latest(STOCK_ITEMS).count()
 

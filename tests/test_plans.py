@@ -104,6 +104,20 @@ def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, con
     assert max(task_sizes) < 0.1 * sum(task_sizes)
 
 
+def test_hundreds_of_hot_keys_are_all_spread(spark, configure):
+    configure({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 200 * 20_000, 1, 8).selectExpr("id", "id % 200 AS k")
+    joined = salted_lookup(rows, spark.range(200).toDF("k"), "k", "inner", spread_by="id")
+    shares = [count for *_, count in joined.groupBy("k", F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 200 * 20_000 and max(shares) < 15_000 and len(shares) > 200 * 6
+
+
+def test_lines_and_invoices_are_each_shuffled_once_for_their_join(spark, awkward_dir, configure):
+    configure(AS_IF_LARGE)
+    lake = Lake(spark, awkward_dir)
+    assert [plan_text(rows).count(") Exchange\n") for rows in (completed_lines(lake), fact_rows(lake))] == [2, 11]
+
+
 def test_the_fact_splits_a_hot_invoice_a_hot_customer_and_a_hot_item(make_lake, configure):
     def third_on_zero(number, offset):
         return 0 if (number + offset) % 3 == 0 else number * 7919
@@ -123,8 +137,8 @@ def test_the_fact_splits_a_hot_invoice_a_hot_customer_and_a_hot_item(make_lake,
     fact = fact_rows(lake)
     assert len(fact.collect()) == len(many)
     final_plan = plan_text(fact).partition("== Initial Plan ==")[0]
-    salted_joins = set(re.findall(r"greatest\((_salt)#\d+, _salt#\d+\) AS _parent_key", plan_text(fact)))
-    assert (final_plan.count("Join"), final_plan.count("Join(skew=true)"), len(salted_joins)) == (4, 3, 1)
+    salted_joins = set(re.findall(r"Left keys.*, (_salt)#", plan_text(fact)))
+    assert (final_plan.count("SortMergeJoin"), final_plan.count("Join(skew=true)"), len(salted_joins)) == (4, 3, 1)
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, configure, tmp_path):

@@ -6,18 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model.lake_tables import LAKE_TABLES
-from tallyhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_PROMOTION, FACT_SALES
+from tallyhouse.model.star import (
+    DIM_CUSTOMER,
+    DIM_DELIVERY_METHOD,
+    DIM_PRODUCT,
+    DIM_PROMOTION,
+    DIM_SALES_PERSON,
+    FACT_SALES,
+)
 from tallyhouse.operators.schema import SchemaMismatch
 from tallyhouse.plans import refresh
 from tallyhouse.plans.ingestion import SALES_FEEDS, ingest_tables
 from tallyhouse.plans.refresh import REFRESHED_TABLES, backfill_sales, refresh_warehouse, run_daily_load
-from tallyhouse.plans.sales_fact import LINES_WITHOUT_INVOICE, fact_rows
+from tallyhouse.plans.sales_fact import LINES_WITHOUT_INVOICE, fact_rows, invoiced
 from tallyhouse.plans.schedules import YEAR_END_RUNS, Run
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import FrameSource
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
-from tests.comparing import in_order, rows_of, sql_rows
+from tests.comparing import files_of, in_order, rows_of, sql_rows
 from tests.lakes import AWKWARD_DAYS, landed
 
 DAY_1, DAY_2 = date(2024, 3, 1), date(2024, 3, 2)
@@ -44,8 +51,36 @@ def test_an_updated_row_moves_to_the_new_partition_and_leaves_nothing_behind(mak
         refresh_warehouse(lake, warehouse, daily(day), [DIM_CUSTOMER])
     stored = rows_of(warehouse.read(DIM_CUSTOMER), "customer_key", "customer_name", "phone_number", "execution_day")
     assert stored == [(1, "New", None, 2), (2, "Other", None, 2)]
-    folder = Path(warehouse.folder(DIM_CUSTOMER).path)
-    assert {file.parent.name for file in folder.rglob("*.parquet")} == {"execution_day=2"}
+    assert {file.parent.name for file in files_of(warehouse.read(DIM_CUSTOMER))} == {"execution_day=2"}
+
+
+def test_an_increment_leaves_the_files_of_other_partitions_in_place(spark, make_lake, tmp_path):
+    days = [date(2024, 3, day) for day in range(1, 5)]
+    lake = make_lake(customers=[landed(day, customer_id=key) for day, key in zip(days, (1, 2, 2))])
+    warehouse, files = Warehouse(spark, str(tmp_path), "in_place"), []
+    for day in days:
+        refresh_warehouse(lake, warehouse, daily(day), [DIM_CUSTOMER])
+        files.append(files_of(warehouse.read(DIM_CUSTOMER)))
+    first, after_insert, after_update, after_nothing = files
+    assert first == after_insert & after_update and after_nothing == after_update
+    assert rows_of(spark.table("in_place.dim_customer"), "customer_key", "execution_day") == [(1, 1), (2, 3)]
+
+
+@pytest.mark.parametrize("second_run", [daily(DAY_2), Run(DAY_2, first_batch=DAY_2)], ids=["closed", "open"])
+def test_replaying_an_older_run_rolls_nothing_back(make_lake, warehouse, second_run):
+    lake = make_lake(
+        people=[landed(DAY_1, person_id=1, full_name="Old"), landed(DAY_2, person_id=1, full_name="New")],
+        delivery_methods=[landed(DAY_1, delivery_method_id=1)],
+        invoice_lines=[landed(DAY_1, invoice_line_id=n, invoice_id=n) for n in (1, 2)],
+        invoices=[landed(DAY_2, invoice_id=1)],
+    )
+    tables = [DIM_SALES_PERSON, DIM_DELIVERY_METHOD, FACT_SALES]
+    for run in (daily(DAY_1), second_run, daily(DAY_1)):
+        refresh_warehouse(lake, warehouse, run, tables)
+    assert rows_of(warehouse.read(DIM_SALES_PERSON), "full_name", "execution_day") == [("New", 2)]
+    assert rows_of(warehouse.read(DIM_DELIVERY_METHOD), "execution_day") == [(2,)]
+    assert rows_of(warehouse.read(FACT_SALES), "invoice_line_id") == [(1,)]
+    assert rows_of(warehouse.read(LINES_WITHOUT_INVOICE), "invoice_line_id") == [(2,)]
 
 
 def test_a_line_waits_for_its_invoice_and_is_never_restated(make_lake, warehouse):
@@ -86,7 +121,7 @@ def test_the_deal_that_started_last_wins_then_the_highest_id(make_lake):
 
 
 def test_nothing_is_written_if_any_table_has_the_wrong_columns(spark, awkward_dir, warehouse, monkeypatch):
-    monkeypatch.setattr(refresh, "fact_rows", lambda lake: fact_rows(lake).drop("quantity"))
+    monkeypatch.setattr(refresh, "invoiced", lambda lines: invoiced(lines).drop("quantity"))
     with pytest.raises(SchemaMismatch, match="fact_sales"):
         refresh_warehouse(Lake(spark, awkward_dir), warehouse, Run(DAY_1))
     assert not Path(warehouse.root).exists()
@@ -96,11 +131,11 @@ def test_a_stopped_refresh_ends_like_an_undisturbed_one(spark, awkward_dir, ware
     class Stopping(Warehouse):
         """Made-up failures: two dimensions are written but never published, and the fact gets half its lines."""
 
-        def replace(self, table, rows):
+        def replace(self, table, *args, **kwargs):
             def stop(_written):
                 raise InterruptedError
 
-            super().replace(table, rows, check=stop if table in (DIM_PRODUCT, DIM_PROMOTION) else None)
+            super().replace(table, *args, **kwargs, check=stop if table in (DIM_PRODUCT, DIM_PROMOTION) else None)
 
         def append_new(self, table, rows):
             super().append_new(table, rows.where(F.hash("invoice_line_id") > 0))

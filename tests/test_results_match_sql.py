@@ -1,4 +1,4 @@
-"""Every job that has a SQL statement returns exactly its rows, on sample data and on an awkward lake."""
+"""Every lake job that has a SQL statement returns exactly its rows, on sample data and on an awkward lake."""
 
 import importlib
 import inspect
@@ -7,11 +7,16 @@ from pathlib import Path
 
 import pytest
 
-import tallyhouse
+from tallyhouse import learning, plans, quality, reports
 from tallyhouse.crosscheck import statement_for
 from tests.comparing import comparisons_in_progress
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse.")]
+PACKAGES = (learning, plans, quality, reports)
+MODULES = [
+    importlib.import_module(f"{package.__name__}.{found.name}")
+    for package in PACKAGES
+    for found in pkgutil.iter_modules(package.__path__)
+]
 JOBS = [
     function
     for module in MODULES
@@ -32,5 +37,5 @@ def test_result_matches_sql(comparisons, job, lake):
 
 
 def test_no_statement_goes_unused():
-    statements = {path.stem for path in Path(tallyhouse.__file__).parent.glob("*/sql/*.sql")}
+    statements = {path.stem for package in PACKAGES for path in Path(package.__file__).parent.glob("sql/*.sql")}
     assert statements == {job.__name__ for job in JOBS} | {"compacted_months"}

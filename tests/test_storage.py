@@ -14,11 +14,11 @@ from tallyhouse.operators.schema import SchemaMismatch
 from tallyhouse.plans.refresh import build_tables
 from tallyhouse.plans.schedules import SINGLE_RUN
 from tallyhouse.plans.star_loads import export_text_tables
-from tallyhouse.session import materialize, run_together, scratch_folder, scratch_scope
+from tallyhouse.session import materialize, materialize_steps, run_together, scratch_folder, scratch_scope
 from tallyhouse.sources.delimited import TextTables
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
-from tests.comparing import in_order, rows_of
+from tests.comparing import files_of, in_order, rows_of
 
 COLUMNS = {"id": "bigint", "part": "int"}
 REPLACED = WarehouseTable("replaced", "It's a \\ test", COLUMNS, keys=("id",), partition_by=("part",))
@@ -90,7 +90,7 @@ def test_an_append_skips_stored_keys_also_in_the_null_partition(spark, warehouse
 def test_an_append_does_not_publish_the_files_of_a_killed_application(spark, warehouse):
     warehouse.append_new(APPENDED, numbers(spark, 2))
     # Made up for this test: the output of a task that finished before its application was killed.
-    folder = Path(warehouse.folder(APPENDED).path)
+    folder = Path(warehouse.appended(APPENDED).path)
     shutil.copytree(folder / "part=0", folder / "_temporary/0/task_202401010000_0001_m_000000/part=7")
 
     warehouse.append_new(APPENDED, numbers(spark, 3))
@@ -107,6 +107,37 @@ def test_the_catalog_follows_every_write(spark, tmp_path):
     assert spark.catalog.getTable("followed.replaced").description == REPLACED.comment
 
 
+def test_the_catalog_entry_is_moved_and_never_dropped(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "moved")
+    warehouse.replace(REPLACED, numbers(spark, 4, part="nullif(id, 3)"))
+    spark.sql("ALTER TABLE moved.replaced SET TBLPROPERTIES ('steward' = 'sales')")
+    warehouse.replace(REPLACED, numbers(spark, 7, 8), partitions=[("0",), ("1",)])
+    assert rows_of(spark.table("moved.replaced")) == rows_of(warehouse.read(REPLACED)) == [(2, 2), (3, None), (7, 1)]
+    warehouse.replace(REPLACED, numbers(spark, 1))
+    assert rows_of(spark.table("moved.replaced")) == [(0, 0)]
+    assert ("steward", "sales") in rows_of(spark.sql("SHOW TBLPROPERTIES moved.replaced"))
+
+
+def test_a_mostly_replaced_slot_is_given_up(spark, warehouse):
+    warehouse.replace(REPLACED, numbers(spark, 50_000, part="id > 0"))
+    warehouse.replace(REPLACED, numbers(spark, 1, 2), partitions=[("1",)])
+    assert rows_of(warehouse.read(REPLACED)) == [(0, 0), (1, 1)]
+    assert len(warehouse.folders(REPLACED)) == 1
+
+
+def test_new_versions_leave_a_large_table_in_place_and_are_folded_together(spark, tmp_path):
+    table = WarehouseTable("versioned", "A test", COLUMNS, keys=("id",), newest_by="part")
+    warehouse = Warehouse(spark, str(tmp_path), "layered")
+    warehouse.add_versions(table, numbers(spark, 50_000, part=2))
+    files = files_of(warehouse.read(table))
+    for version in (3, 5, 1, 4):
+        warehouse.add_versions(table, numbers(spark, version, 6, part=version))
+    assert files < files_of(warehouse.read(table)) and len(warehouse.folders(table)) <= 3
+    for rows in (warehouse.read(table), spark.table("layered.versioned")):
+        assert rows.count() == 50_000 and rows_of(rows.where("part != 2")) == [(3, 3), (4, 4), (5, 5)]
+    assert rows_of(warehouse.read_keys(table, spark.range(2, 4))) == [(2, 2), (3, 3)]
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "occupied")
     spark.range(9).write.saveAsTable("occupied.replaced")
@@ -129,6 +160,7 @@ def test_all_seven_text_tables_lose_nothing(spark, awkward_dir, tmp_path):
 def test_any_mix_of_special_characters_survives_as_text(spark, tmp_path):
     table = WarehouseTable("texts", "A test", {"first": "string", "second": "string"})
     texts = [None, *("".join(mix) for length in range(4) for mix in product('a,"\\ \r\n\0#', repeat=length))]
+    texts += ["\ufdd1\ufdd1", 'a\ufdd0"b', "\ufdd0\ufdd0,", '"' * 4, 'a""b""""c', '"",""']
     rows = spark.createDataFrame(zip(texts, reversed(texts)), "first string, second string")
     text = TextTables(spark, str(tmp_path), "special_characters")
     text.fill(table, rows)
@@ -163,6 +195,13 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert kept.count() == 3
 
 
+def test_only_the_result_of_several_steps_stays_in_scratch(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert materialize_steps(spark, lambda: materialize(materialize(spark.range(3)))).count() == 3
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES, STOCK_ITEMS
 from tallyhouse.model.star import FACT_SALES
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.hourly import HOURLY_REVENUE, start_hourly_revenue
+from tallyhouse.streaming.hourly import HOURLY_REVENUE, LATEST_LINES, start_hourly_revenue
 from tallyhouse.streaming.inbox import read_inbox
 from tallyhouse.streaming.invoices import (
     FACT_WAITING,
@@ -43,9 +43,9 @@ class Inboxes:
 class StopsAfterPublishing(Warehouse):
     """A made-up failure between a table's publication and the end of its micro-batch."""
 
-    def replace(self, *args, **kwargs):
-        super().replace(*args, **kwargs)
-        raise InterruptedError
+    def register(self, table):
+        if table is not LATEST_LINES:
+            raise InterruptedError
 
 
 @pytest.fixture
@@ -129,6 +129,17 @@ def test_hourly_totals_count_each_line_once_even_when_a_batch_is_replayed(spark,
     ]
 
 
+def test_hourly_totals_survive_a_failure_and_the_loss_of_the_checkpoint(spark, inboxes, warehouse):
+    lines = inboxes.deliver(INVOICE_LINES, [line(1, 1)])
+    with pytest.raises(StreamingQueryException):
+        start_hourly_revenue(lines, StopsAfterPublishing(spark, warehouse.root), inboxes.checkpoint).awaitTermination()
+
+    inboxes.deliver(INVOICE_LINES, [line(1, 2)])
+    both_at_once = read_inbox(spark, INVOICE_LINES, str(inboxes.root / INVOICE_LINES.name))
+    start_hourly_revenue(both_at_once, warehouse, f"{inboxes.checkpoint}-new").awaitTermination()
+    assert rows_of(warehouse.read(HOURLY_REVENUE), "line_count") == [(2,)]
+
+
 def test_lines_and_invoices_meet_in_either_order(spark, inboxes, make_lake, warehouse):
     lookups = make_lake()
 

@@ -7,22 +7,26 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.crosscheck import statement_for
-from tallyhouse.model.lake_tables import INVOICE_LINES, STOCK_ITEMS
+from tallyhouse.model.lake_tables import COUNTRIES, INVOICE_LINES, INVOICES, STOCK_ITEMS
 from tallyhouse.operators.profiling import null_counts
 from tallyhouse.plans import lake_upkeep
 from tallyhouse.plans.history import customer_history
-from tallyhouse.plans.lake_upkeep import compact_table, compacted, copy_table, expire_versions, lake_compaction
+from tallyhouse.plans.lake_upkeep import compact_table, copy_table, expire_versions, lake_compaction
 from tallyhouse.plans.late_arrivals import (
     DATED_REVENUE,
+    MONTHLY_SUMMARY,
     append_dated_revenue,
     inferred_customers,
     monthly_summary_upkeep,
+    update_monthly_summary,
 )
 from tallyhouse.plans.schedules import NEW_YEAR, YEAR_END
+from tallyhouse.quality import gates
 from tallyhouse.quality.gates import CHECKED_SALES, SALES_QUARANTINE, load_checked_sales
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import RowCountMismatch
-from tests.comparing import assert_same_table, rows_of, run_sql, sql_rows
+from tests.comparing import assert_same_table, files_of, rows_of, run_sql, sql_rows
+from tests.lakes import landed
 
 
 def data_files(folder):
@@ -36,7 +40,7 @@ def test_increments_may_be_cut_anywhere_and_replayed(spark, awkward_dir, job):
 
 
 def test_late_lines_touch_only_the_days_that_gain_them(spark, awkward_dir, warehouse):
-    lake, folder = Lake(spark, awkward_dir), warehouse.folder(DATED_REVENUE)
+    lake, folder = Lake(spark, awkward_dir), warehouse.appended(DATED_REVENUE)
     append_dated_revenue(lake.before(date(2024, 6, 30)), warehouse)
     before = data_files(folder)
     append_dated_revenue(lake.batch(date(2024, 6, 30)), warehouse)
@@ -57,17 +61,68 @@ def test_compaction_report_matches_sql(spark, request, lake):
     assert rows_of(report) == [(*month, 1) for month in sorted(sql_rows(statement, lake_dir))]
 
 
-def test_compaction_keeps_every_distinct_row_or_publishes_nothing(spark, awkward_dir, warehouse, monkeypatch):
-    lake = Lake(spark, awkward_dir)
-    expected = rows_of(lake.raw(INVOICE_LINES).drop("batch_day").distinct())
-    for _ in range(2):
-        compact_table(lake, warehouse, INVOICE_LINES)
-        assert rows_of(warehouse.read(compacted(INVOICE_LINES))) == expected
+def test_compaction_keeps_every_distinct_row_or_publishes_nothing(spark, awkward_dir, empty_lake, monkeypatch):
+    copy_table(Lake(spark, awkward_dir), empty_lake, INVOICE_LINES)
+    daily = empty_lake.raw(INVOICE_LINES)
+    with monkeypatch.context() as patch, pytest.raises(RowCountMismatch):
+        patch.setattr(lake_upkeep, "drop_repeats", lambda rows, _table: rows.distinct().where("invoice_line_id != 0"))
+        compact_table(empty_lake, INVOICE_LINES)
+    assert files_of(empty_lake.raw(INVOICE_LINES)) == files_of(daily)
 
-    monkeypatch.setattr(lake_upkeep, "drop_repeats", lambda rows, _table: rows.distinct().where("invoice_line_id != 0"))
-    with pytest.raises(RowCountMismatch):
-        compact_table(lake, warehouse, INVOICE_LINES)
-    assert rows_of(warehouse.read(compacted(INVOICE_LINES))) == expected
+    for _ in range(2):
+        compact_table(empty_lake, INVOICE_LINES)
+        assert rows_of(empty_lake.raw(INVOICE_LINES)) == rows_of(daily.distinct())
+
+
+def test_the_lake_reads_compacted_months_until_one_is_written_to(spark, empty_lake):
+    def land(day, *ids):
+        countries = spark.createDataFrame([(n, None) for n in ids], "country_id bigint, country_name string")
+        empty_lake.write_batch(COUNTRIES, countries, day)
+
+    for day in (date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 3), date(2024, 2, 4)):
+        land(day, day.day, day.day)
+    compact_table(empty_lake, COUNTRIES)
+    january, _february = sorted(files_of(empty_lake.raw(COUNTRIES)))
+
+    land(date(2024, 2, 4), 9)
+    assert rows_of(empty_lake.raw(COUNTRIES), "country_id") == [(1,), (2,), (3,), (3,), (9,)]
+    assert rows_of(compact_table(empty_lake, COUNTRIES)) == [(2024, 2, 3)]
+    assert len(files_of(empty_lake.raw(COUNTRIES)) - {january}) == 1
+    assert rows_of(empty_lake.batch(date(2024, 2, 3)).raw(COUNTRIES), "country_id") == [(3,)]
+
+
+def sales_of_two_days(make_lake, second_invoice=True):
+    """A January sale of 1.00 lands on the first of March, and a February sale of 10.00 on the second."""
+    line = {"stock_item_id": 1, "quantity": 1}
+    return make_lake(
+        invoice_lines=[
+            landed("2024-03-01", invoice_line_id=1, invoice_id=1, unit_price="1", **line),
+            landed("2024-03-02", invoice_line_id=2, invoice_id=2, unit_price="10", **line),
+        ],
+        invoices=[
+            landed("2024-03-01", invoice_id=1, invoice_date="2024-01-31"),
+            *[landed("2024-03-02", invoice_id=2, invoice_date="2024-02-29")] * second_invoice,
+        ],
+    )
+
+
+def test_a_half_landed_day_waits_and_then_touches_only_its_own_month(make_lake, empty_lake, warehouse):
+    source, revenue, files = sales_of_two_days(make_lake), [], []
+    for day in (date(2024, 3, 1), date(2024, 3, 2)):
+        for table in (INVOICE_LINES, INVOICES):
+            empty_lake.write_batch(table, source.batch(day).latest(table), day)
+            if day.day == 2:
+                update_monthly_summary(empty_lake, warehouse)
+                revenue.append(rows_of(warehouse.read(MONTHLY_SUMMARY), "net_revenue"))
+                files.append(files_of(warehouse.read(MONTHLY_SUMMARY)))
+    assert revenue == [[(1,)], [(1,), (10,)]]
+    assert files[0] < files[1]
+
+
+def test_rows_that_join_a_counted_day_are_not_passed_over(make_lake, warehouse):
+    update_monthly_summary(sales_of_two_days(make_lake, second_invoice=False), warehouse)
+    with pytest.raises(RowCountMismatch, match="2024-03-02 gained rows"):
+        update_monthly_summary(sales_of_two_days(make_lake), warehouse)
 
 
 def test_expiry_keeps_all_later_snapshots_and_is_done_after_one_run(spark, awkward_dir, empty_lake):
@@ -89,3 +144,11 @@ def test_every_line_is_either_accepted_complete_or_quarantined(spark, awkward_di
     stored = [rows_of(warehouse.read(table), "invoice_line_id") for table in (CHECKED_SALES, SALES_QUARANTINE)]
     assert sorted(stored[0] + stored[1]) == rows_of(lake.latest(INVOICE_LINES), "invoice_line_id")
     assert null_counts(warehouse.read(CHECKED_SALES), CHECKED_SALES.required).where("null_count > 0").isEmpty()
+
+
+def test_checked_sales_that_do_not_add_up_are_not_published(make_lake, warehouse, monkeypatch):
+    with_header = gates.with_header
+    monkeypatch.setattr(gates, "with_header", lambda *args: with_header(*args).where("invoice_line_id != 2"))
+    with pytest.raises(RowCountMismatch):
+        load_checked_sales(sales_of_two_days(make_lake), warehouse)
+    assert not Path(warehouse.root).exists()
