@@ -1,8 +1,9 @@
-"""Products to offer each customer, learned from what customers with the same favourites bought.
+"""Products to offer each customer, learned from what customers of the same taste bought.
 
-A customer is described by its few most ordered products. For each such favourite the model holds the products
-that its fans bought most. Both lists have a fixed length, so the work is linear in the purchases: no customer
-is compared with all others, and no product with all others.
+Customers and products are clustered together by label propagation for bipartite modularity (Barber, 2007): in turn,
+each joins the group that its purchases tie it to more than chance would. Every purchase takes part, and the number of
+groups follows from the data. A customer is then offered what most of its group bought. Each step is linear in the
+purchases: no customer is compared with all others, and no product with all others.
 """
 
 from datetime import date
@@ -10,39 +11,38 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_lookup
 from tallyhouse.operators.ranking import running_totals, top_per_group
 from tallyhouse.reports.customers import purchases
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, materialize_steps
 from tallyhouse.sources.lake import Lake
 
-FAVOURITES_PER_CUSTOMER = 5
-PRODUCTS_PER_FAVOURITE = 40
+ROUNDS = 3
 
-_PAIR = ["customer_key", "product_key"]
+_CUSTOMER, _PRODUCT = _PAIR = ["customer_key", "product_key"]
 _PAGE_SIZE = 32
 
 
-def recommend(orders: DataFrame, list_length: int) -> DataFrame:
+def recommend(orders: DataFrame, list_length: int, rounds: int = ROUNDS) -> DataFrame:
     """For each customer, ``list_length`` products that others bought and it did not, or all if there are fewer.
 
-    ``orders`` has the number of ``days`` on which each ``customer_key`` ordered each ``product_key``. Learned
-    scores are positive. Where they leave a list short, it is completed in order of popularity, with negative
-    scores.
+    ``orders`` has the number of ``days`` on which each ``customer_key`` ordered each ``product_key``. A product scores
+    the number of its buyers in the customer's group, plus a fraction that grows with its buyers overall. The
+    fraction breaks ties and ranks what nobody in the group bought.
     """
     orders = materialize(orders)
-    by_score = [F.desc("score"), "product_key"]
-    unbought = lookup(_learned_scores(orders), orders, _PAIR, "left_anti")
-    learned = materialize(top_per_group(unbought, ["customer_key"], by_score, list_length, "list_position"))
-
-    complete = learned.where(F.col("list_position") == list_length)
-    short = orders.groupBy("customer_key").count().join(complete, "customer_key", "left_anti")
-    taken = orders.select(*_PAIR).unionByName(learned.select(*_PAIR))
-    fillers = lookup(_popular_products(orders, short, list_length), taken, _PAIR, "left_anti")
-    candidates = learned.drop("list_position").unionByName(fillers)
-    return top_per_group(candidates, ["customer_key"], by_score, list_length, "list_position").select(
-        "customer_key", "list_position", "product_key", "score"
+    buyers = orders.groupBy(_PRODUCT).agg(F.count("*").alias("buyers"))
+    best_sellers = buyers.select(_PRODUCT, F.expr("buyers / (buyers + 1) AS score"), F.lit("all").alias("group"))
+    groups = materialize_steps(orders.sparkSession, lambda: _taste_groups(lookup(orders, buyers, _PRODUCT), rounds))
+    in_group = lookup(orders, groups, _CUSTOMER).groupBy("group", _PRODUCT).count()
+    favoured = lookup(in_group, best_sellers.drop("group"), _PRODUCT).withColumn("score", F.expr("count + score"))
+
+    offers = _leading(favoured, groups, list_length).union(
+        _leading(best_sellers, groups.withColumn("group", F.lit("all")), list_length)
     )
+    unbought = offers.groupBy(*_PAIR).agg(F.max("score").alias("score")).join(orders, _PAIR, "left_anti")
+    listed = top_per_group(unbought, [_CUSTOMER], [F.desc("score"), _PRODUCT], list_length, "list_position")
+    return listed.select(_CUSTOMER, "list_position", _PRODUCT, "score")
 
 
 def product_recommendations(
@@ -53,33 +53,32 @@ def product_recommendations(
     return recommend(history.groupBy(*_PAIR).agg(F.count_distinct("invoice_date").alias("days")), list_length)
 
 
-def _learned_scores(orders: DataFrame) -> DataFrame:
-    """Per customer and product, its share in the purchases of each favourite's fans, summed over favourites."""
-    buyers = orders.groupBy("product_key").agg(F.count("*").alias("buyers"))
-    preference = [F.desc("days"), F.desc("buyers"), "product_key"]
-    known = lookup(orders, buyers, "product_key")
-    ranked = top_per_group(known, ["customer_key"], preference, FAVOURITES_PER_CUSTOMER, "n")
-    fans = materialize(ranked.select("customer_key", F.col("product_key").alias("favourite")))
-
-    bought = lookup(orders, fans, "customer_key", "inner").groupBy("favourite", "product_key").count()
-    leading = top_per_group(bought, ["favourite"], [F.desc("count"), "product_key"], PRODUCTS_PER_FAVOURITE, "n")
-    fan_purchases = lookup(fans, orders.groupBy("customer_key").count(), "customer_key")
-    volumes = fan_purchases.groupBy("favourite").agg(F.sum("count").alias("volume"))
-    # Decimal shares add up alike in any order, so near ties rank the same on every run.
-    share = (F.col("count") / F.col("volume")).cast("decimal(12,11)")
-    shares = leading.join(volumes, "favourite").select("favourite", "product_key", share.alias("share"))
-    return lookup(fans, shares, "favourite", "inner").groupBy(*_PAIR).agg(F.sum("share").cast("double").alias("score"))
-
-
-def _popular_products(orders: DataFrame, customers: DataFrame, list_length: int) -> DataFrame:
-    """For each customer, enough pages of the best-seller list to hold ``list_length`` it has not bought."""
-    buyers = orders.groupBy("product_key").agg(F.count("*").alias("buyers"))
-    ranked = running_totals(buyers, [], [F.desc("buyers"), "product_key"], {"products": F.lit(1)})
-    pages = ranked.select(
-        "product_key",
-        F.floor(F.col("products_before") / _PAGE_SIZE).alias("page"),
-        (-1.0 - F.col("products_before")).alias("score"),
-    )
-    last_page = F.floor((F.col("count") + list_length - 1) / _PAGE_SIZE)
-    wanted = customers.select("customer_key", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
-    return lookup(wanted, pages, "page", "inner").drop("page")
+def _taste_groups(orders: DataFrame, rounds: int) -> DataFrame:
+    """Each customer's ``group`` and number of ``products``. At first, every product is a group of its own."""
+    rarity = F.ln((orders.select(_CUSTOMER).distinct().count() + 1) / F.col("buyers"))
+    # Whole weights add up alike in any order, so near ties fall the same way on every run.
+    links = materialize(orders.select(*_PAIR, F.ceil(1000 * rarity * F.col("days")).alias("weight")))
+    whole = links.agg(F.sum("weight")).first()[0]
+
+    def regroup(side: str, other_groups: DataFrame) -> DataFrame:
+        joined = lookup(links, other_groups, other_groups.columns[0])
+        ties = materialize(joined.groupBy(side, "group").agg(F.sum("weight").alias("weight")))
+        own, theirs = (ties.groupBy(key).agg(F.sum("weight").alias(f"{key}_weight")) for key in (side, "group"))
+        surplus = F.col("weight") - F.col(f"{side}_weight") / whole * F.col("group_weight")
+        weighed = lookup(lookup(ties, theirs, "group"), own, side)
+        return weighed.groupBy(side).agg(F.max(F.struct(surplus, "group"))["group"].alias("group"))
+
+    customers = regroup(_CUSTOMER, links.select(_PRODUCT, F.col(_PRODUCT).alias("group")).distinct())
+    for _ in range(rounds - 1):
+        customers = regroup(_CUSTOMER, regroup(_PRODUCT, customers))
+    return customers.join(links.groupBy(_CUSTOMER).agg(F.count("*").alias("products")), _CUSTOMER)
+
+
+def _leading(scores: DataFrame, customers: DataFrame, list_length: int) -> DataFrame:
+    """For each customer, enough pages of its group's ranking to hold the best ``list_length`` it has not bought."""
+    ranked = running_totals(scores, ["group"], [F.desc("score"), _PRODUCT], {"rows": F.lit(1)})
+    page = F.struct("group", "page").alias("page")
+    pages = ranked.withColumn("page", F.expr(f"rows_before div {_PAGE_SIZE}")).select(page, _PRODUCT, "score")
+    numbers = F.sequence(F.lit(0), F.expr(f"(products + {list_length} - 1) div {_PAGE_SIZE}"))
+    wanted = customers.withColumn("page", F.explode(numbers)).select(_CUSTOMER, page)
+    return salted_lookup(wanted, pages, "page", "inner", spread_by=_CUSTOMER).select(*_PAIR, "score")

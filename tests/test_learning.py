@@ -87,6 +87,14 @@ def test_the_season_comes_from_the_same_weeks_a_year_earlier():
     assert season_factor({week: 100 for week in range(-50, 0)}, 0, weeks=4, half_life=4) == 1
 
 
+def test_a_threefold_season_is_forecast_unless_it_may_be_noise(spark):
+    weekly = [(1, week, 30 if -52 <= week < -48 else 10) for week in range(-80, 0)]
+    found = forecast_weeks(spark.createDataFrame(weekly, "product_key int, week int, units bigint"), weeks=4)
+    assert [row.forecast_units for row in found.collect()] == pytest.approx([30] * 4)
+    erratic = {week: 30 if -52 <= week < -48 else 80 * (week % 8 == 0) for week in range(-85, 0)}
+    assert 1 < season_factor(erratic, 0, weeks=4, half_life=32) < 2.5
+
+
 @pytest.mark.parametrize("lake", ["medium_dir", "large_dir"])
 def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, request, lake):
     lake_dir = request.getfixturevalue(lake)
@@ -118,6 +126,16 @@ def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, request
     assert hits >= 1.5 * baseline_hits
 
 
+def test_even_the_least_ordered_of_many_products_shapes_a_list(spark):
+    """All order the same five staples most. Customers 100 and 101 differ only in a sixth product, ordered once."""
+    staples = [(customer, item, 3) for customer in range(102) for item in range(5)]
+    ranges = [(customer, 10 + 10 * (customer % 2) + item, 1) for customer in range(100) for item in range(4)]
+    orders = [*staples, *ranges, (100, 10, 1), (101, 20, 1)]
+    lists = recommend(spark.createDataFrame(orders, "customer_key int, product_key int, days int"), list_length=3)
+    offered = rows_of(lists.where("customer_key >= 100"), "customer_key", "product_key")
+    assert offered == [(100, 11), (100, 12), (100, 13), (101, 21), (101, 22), (101, 23)]
+
+
 def test_short_lists_are_completed_from_the_best_sellers(spark):
     nearly_all = [(1, item, 1) for item in range(100)]
     orders = spark.createDataFrame([*nearly_all, (2, 500, 1), (3, 7, 1)], "customer_key int, product_key int, days int")
@@ -163,6 +181,19 @@ def test_planted_oddities_are_flagged_and_habits_are_not(spark, make_lake):
     assert rows_of(unusual_invoices(spark, lake.root), "invoice_key", "reasons") == planted
 
 
+def test_large_invoices_are_flagged_no_more_often_than_small_ones(spark, make_lake):
+    """All lines are drawn alike, with now and then a far larger quantity."""
+    chance, day, sizes = random.Random(4), "2024-01-01", [300] * 100 + [3] * 2000
+    owners = [invoice for invoice, size in enumerate(sizes) for _ in range(size)]
+    drawn = ({"stock_item_id": chance.randrange(50), "quantity": int(5 * chance.paretovariate(1.5))} for _ in owners)
+    lake = make_lake(
+        invoices=[landed(day, invoice_id=n, customer_id=n % 20, invoice_date=day) for n in range(len(sizes))],
+        invoice_lines=[landed(day, invoice_line_id=n, invoice_id=owners[n], **line) for n, line in enumerate(drawn)],
+    )
+    flagged = Counter(row.line_count for row in unusual_invoices(spark, lake.root).collect())
+    assert 0 < flagged[3] / 2000 < 0.05 and flagged[300] / 100 <= 0.05
+
+
 def test_few_enough_invoices_are_flagged_to_review_them(spark, medium_dir):
     [(invoices,)] = sql_rows("SELECT count(*) FROM latest_invoices", medium_dir)
     assert 0 < unusual_invoices(spark, medium_dir).count() < 0.05 * invoices
