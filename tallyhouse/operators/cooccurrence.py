@@ -2,13 +2,14 @@
 
 All functions take distinct ``(basket, item)`` rows, which they read several times, and are exact for baskets of
 any size. The item-to-item graph is quadratic in the size of a basket, so it is listed only where its edges are
-the result, and even there never for the largest baskets.
+the result, and even there never for an item's largest baskets.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ranking import running_totals, top_per_group
 from tallyhouse.session import materialize
 
 _TILE_SIDE = 64
@@ -44,26 +45,40 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
 
     ``pair_baskets`` counts those, and ``baskets_a`` and ``baskets_b`` all baskets of either item.
 
-    Items in too few baskets are in no such pair. And since a pair shares more than ``min_baskets - 1``
-    baskets, that many can be set aside without losing it: the largest are, and are credited to the pairs
-    found elsewhere. A catch-all basket that holds every item therefore costs no more than its rows.
+    Items in too few baskets are in no such pair. And with baskets ordered by size, the smallest that a pair shares is
+    not among the ``min_baskets - 1`` largest of either item. So each item sets that many large baskets aside while
+    candidates are listed, and they are credited to the candidates afterwards. A large basket thus costs no more
+    than its rows, unless its items are also in enough others that are larger still.
     """
-    sizes = members.groupBy("basket").count()
-    set_aside = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(min_baskets - 1)]
-    is_set_aside = F.col("basket").isin(set_aside)
-    items = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.collect_list(F.when(is_set_aside, F.col("basket"))).alias("set_aside"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    expanded = lookup(members.where(~is_set_aside), items, "item", "left_semi")
+    sized = lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket")
+    place = F.struct("size", "basket")
+    aside = materialize(top_per_group(sized.where(_is_large()), ["item"], [place.desc()], min_baskets - 1, "n"))
+    own_aside = aside.groupBy("item").agg(F.min(place).alias("cut"), F.collect_list("basket").alias("aside"))
+    counts = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    items = materialize(counts.join(own_aside, "item", "left"))
+
+    expanded = lookup(members.join(aside, ["basket", "item"], "left_anti"), items, "item", "left_semi")
     pairs = tiled_pairs(expanded).groupBy("item_a", "item_b").count()
     for side in "ab":
         described = items.toDF(*(f"{name}_{side}" for name in items.columns))
         pairs = lookup(pairs, described, f"item_{side}", "inner")
-    shared = F.col("count") + F.array_size(F.array_intersect("set_aside_a", "set_aside_b"))
-    counted = pairs.select("item_a", "item_b", shared.alias("pair_baskets"), "baskets_a", "baskets_b")
-    return counted.where(F.col("pair_baskets") >= min_baskets)
+
+    # Every shared basket that is still uncounted was set aside by the item with the lower cut.
+    a_is_lower = F.isnull("cut_b") | (F.col("cut_a") <= F.col("cut_b"))
+    candidates = pairs.withColumns(
+        {
+            "uncounted": F.coalesce(F.when(a_is_lower, F.col("aside_a")).otherwise(F.col("aside_b")), F.array()),
+            "item": F.when(a_is_lower, F.col("item_b")).otherwise(F.col("item_a")),
+        }
+    ).where(F.col("count") + F.array_size("uncounted") >= min_baskets)
+    probes = candidates.withColumn("basket", F.explode_outer("uncounted"))
+    return (
+        lookup(probes, sized.where(_is_large()), ["basket", "item"], found="is_shared")
+        .groupBy("item_a", "item_b", "count", "baskets_a", "baskets_b")
+        .agg((F.col("count") + F.count_if("is_shared")).alias("pair_baskets"))
+        .where(F.col("pair_baskets") >= min_baskets)
+        .select("item_a", "item_b", "pair_baskets", "baskets_a", "baskets_b")
+    )
 
 
 def with_company(members: DataFrame) -> DataFrame:
@@ -75,33 +90,36 @@ def with_company(members: DataFrame) -> DataFrame:
 def neighbour_counts(sized: DataFrame) -> DataFrame:
     """Each ``item`` of :func:`with_company` with the number of other items it shares a basket with.
 
-    An item's largest basket counts by its size alone. Its other baskets are merged as 64-bit masks of item
-    ids, in slices, and add the bits that the largest one lacks.
+    Baskets are merged as 64-bit masks over a gapless numbering of the items. Items that lie in the same large baskets
+    form a class, which merges those once for all its items. Each item then adds what only its small baskets have.
     """
-    slices = F.ceil(F.col("size") / _ITEMS_PER_SLICE)
-    word = F.shiftright("item", 6)
+    large = sized.where(_is_large())
+    # Two independent 64-bit sums name a set of baskets without gathering it anywhere.
+    signature = (F.bit_xor(F.when(_is_large(), F.xxhash64(F.lit(seed), "basket"))).alias(seed) for seed in "ab")
+    classes = materialize(sized.groupBy("item").agg(F.struct(*signature).alias("class")))
+    numbered = running_totals(classes, [], ["class", "item"], {"items": F.lit(1)})
+    items = materialize(numbered.select("item", "class", F.col("items_before").alias("number")))
+
+    slices, word = F.ceil(F.col("size") / _ITEMS_PER_SLICE), F.shiftright("number", 6)
     masks = materialize(
-        sized.groupBy("basket", word.alias("word"), F.pmod(F.xxhash64(word), slices).alias("slice")).agg(
-            F.bit_or(F.expr("shiftleft(1L, CAST(item & 63 AS INT))")).alias("mask")
-        )
-    )
-    largest = sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    largest = materialize(largest.select("item", "largest.*").toDF("item", "largest_size", "largest_basket"))
-
-    others = lookup(sized, largest, "item", "inner", where=F.col("basket") != F.col("largest_basket"))
-    others = others.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    merged = (
-        lookup(others, masks, ["basket", "slice"], "inner")
-        .groupBy("item", "largest_basket", "word")
-        .agg(F.bit_or("mask").alias("seen"))
+        lookup(sized, items, "item")
+        .groupBy("basket", word.alias("word"), F.pmod(F.xxhash64(word), slices).alias("slice"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(number & 63 AS INT))")).alias("mask"))
     )
-    beyond = (
-        lookup(merged, masks.drop("slice"), {"largest_basket": "basket", "word": "word"})
-        .groupBy("item")
-        .agg(F.sum(F.bit_count(F.col("seen").bitwiseAND(F.bitwise_not(F.zeroifnull("mask"))))).alias("beyond"))
-    )
-    count = F.col("largest_size") - 1 + F.zeroifnull("beyond")
-    return largest.join(beyond, "item", "left").select("item", count.alias("neighbour_count"))
+
+    def merged(members: DataFrame, *owner: str) -> DataFrame:
+        sliced = members.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        words = lookup(sliced, masks, ["basket", "slice"], "inner")
+        return words.groupBy(*owner, "word").agg(F.bit_or("mask").alias("mask"))
+
+    delegates = items.groupBy("class").agg(F.min("item").alias("item"))
+    reach = materialize(merged(lookup(large, delegates, "item", "inner"), "class").withColumnRenamed("mask", "reached"))
+    nearby = merged(lookup(sized.where(~_is_large()), items, "item"), "item", "class")
+    added = F.bit_count(F.col("mask").bitwiseAND(F.bitwise_not(F.zeroifnull("reached"))))
+    beyond = lookup(nearby, reach, ["class", "word"]).groupBy("item").agg(F.sum(added).alias("beyond"))
+    within = reach.groupBy("class").agg(F.sum(F.bit_count("reached")).alias("within"))
+    count = F.zeroifnull("within") + F.zeroifnull("beyond") - 1
+    return lookup(items.join(beyond, "item", "left"), within, "class").select("item", count.alias("neighbour_count"))
 
 
 def page_rank(sized: DataFrame, iterations: int, damping: float, small_size: int = _ITEMS_PER_SLICE) -> DataFrame:
@@ -136,3 +154,8 @@ def page_rank(sized: DataFrame, iterations: int, damping: float, small_size: int
         return scores
     finally:
         small.unpersist()
+
+
+def _is_large() -> Column:
+    """Whether a basket's pairs would fill more than one tile."""
+    return F.col("size") > _TILE_SIDE

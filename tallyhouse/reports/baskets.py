@@ -1,12 +1,14 @@
 """Which products are bought together. A basket is the set of items ordered on one invoice id."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model.lake_tables import INVOICE_LINES
 from tallyhouse.operators.cooccurrence import frequent_pairs, neighbour_counts, page_rank, with_company
 from tallyhouse.reports.sales import is_purchase
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, materialize_steps, run_together
 from tallyhouse.sources.lake import Lake
 
 
@@ -38,6 +40,11 @@ def product_copurchase_rank(
     spark: SparkSession, lake_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """How central each product is among those bought together, as weighted PageRank over shared invoices."""
-    sized = materialize(with_company(basket_members(Lake(spark, lake_dir))))
-    ranked = neighbour_counts(sized).join(page_rank(sized, iterations, damping), "item")
-    return ranked.withColumnRenamed("item", "product_key")
+
+    def rank() -> DataFrame:
+        sized = materialize(with_company(basket_members(Lake(spark, lake_dir))))
+        jobs = [partial(neighbour_counts, sized), partial(page_rank, sized, iterations, damping)]
+        neighbours, scores = run_together(spark, jobs)
+        return neighbours.join(scores, "item").withColumnRenamed("item", "product_key")
+
+    return materialize_steps(spark, rank)

@@ -70,6 +70,18 @@ def test_a_catch_all_basket_is_never_expanded(spark):
     assert rows_of(counts) == [(3, 1), (299_999, 299_997), (300_000, 3)]
 
 
+def test_many_large_baskets_without_common_pairs_are_never_expanded(spark):
+    """Every item is in three baskets of 30,000 items or of one; listing the large ones would take billions of pairs."""
+    items = spark.range(150_000).selectExpr("id", "xxhash64(id) AS item")
+    members = items.selectExpr("explode(array(id % 5, 10 + id, -1 - id)) AS basket", "item")
+    assert frequent_pairs(members, 3).isEmpty()
+
+
+def test_items_in_the_same_large_baskets_merge_them_once(spark):
+    members = spark.range(100_000).selectExpr("explode(array(1L, 2L, 3L)) AS basket", "xxhash64(id) AS item")
+    assert rows_of(neighbour_counts(with_company(members)).groupBy("neighbour_count").count()) == [(99_999, 100_000)]
+
+
 def test_neighbours_are_counted_once_across_large_baskets(spark):
     items = [*range(-1500, 1500), 2**40, 2**63 - 1, -(2**63)]
     baskets = [*random_baskets(items, [2500, 2200, 1100, 1, *[2, 6] * 50]), [5000], items[-3:]]
