@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total, percentage_in_cents
 from tallyhouse.model.lake_tables import SPECIAL_DEALS
-from tallyhouse.operators.joins import lookup, lookup_as_of
+from tallyhouse.operators.joins import lookup_as_of
+from tallyhouse.operators.ranking import running_totals
 from tallyhouse.operators.versions import validity_periods
+from tallyhouse.plans.promotions import with_promotion_as_known
+from tallyhouse.plans.sales_fact import buying_group_periods
 from tallyhouse.reports.sales import dated_invoices, dated_lines, list_priced_lines
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
@@ -16,10 +19,14 @@ def deal_price_compliance(spark: SparkSession, lake_dir: str) -> DataFrame:
     """For each deal that won sales, how many lines were charged above or below its price, and by how much.
 
     The fact names a line's deal but never applies its discount. The deal price is the list price less the
-    deal's amount or, if it has none, less its percentage; it is never negative.
+    deal's amount or, if it has none, less its percentage; it is never negative. Buying groups, deals and list prices
+    all count as they had landed by the invoice date, so a later change never faults an earlier sale.
     """
     lake, list_price = Lake(spark, lake_dir), F.col("list_price")
-    terms = lake.latest(SPECIAL_DEALS, "discount_amount", "discount_percentage")
+    deals = lake.versions(SPECIAL_DEALS)
+    grouped = lookup_as_of(dated_invoices(lake), buying_group_periods(lake), "customer_id", "invoice_date")
+    lines = list_priced_lines(lake, with_promotion_as_known(grouped, deals, "invoice_date"))
+    terms = validity_periods(deals, SPECIAL_DEALS.keys, "batch_day", ["discount_amount", "discount_percentage"])
     deal_price = F.coalesce(
         list_price - F.col("discount_amount"),
         percentage_in_cents(list_price, 100 - F.col("discount_percentage")),
@@ -27,7 +34,7 @@ def deal_price_compliance(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
     excess = F.col("quantity") * (F.col("unit_price") - F.greatest(deal_price, F.lit(0)))
     return (
-        lookup(list_priced_lines(lake), terms, {"promotion_key": "special_deal_id"}, "inner")
+        lookup_as_of(lines, terms, {"promotion_key": "special_deal_id"}, "invoice_date", "inner")
         .withColumn("excess", excess)
         .groupBy("promotion_key")
         .agg(
@@ -43,8 +50,9 @@ def deal_price_compliance(spark: SparkSession, lake_dir: str) -> DataFrame:
 def credit_note_matching(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each credit line beside the customer's latest purchase of the item on or before its date.
 
-    ``finding`` is the first that applies of ``no_purchase``, ``more_than_bought`` (on that day), ``above_price``
-    (the highest paid that day) and ``matched``.
+    ``credited_units`` adds up this and all earlier credits against the same purchase day, in order of date and line id.
+    ``finding`` is the first that applies of ``no_purchase``, ``more_than_bought`` (by that sum), ``above_price`` (the
+    highest paid that day) and ``matched``.
     """
     lake, pair = Lake(spark, lake_dir), ["customer_id", "stock_item_id"]
     invoices = dated_invoices(lake, F.isnotnull("customer_id"))
@@ -63,8 +71,12 @@ def credit_note_matching(spark: SparkSession, lake_dir: str) -> DataFrame:
     latest = validity_periods(purchase_days, pair, "purchase_date", purchase_days.columns[len(pair) :])
     finding = (
         F.when(F.isnull("purchase_date"), "no_purchase")
-        .when(F.col("units") > F.col("purchase_units"), "more_than_bought")
+        .when(F.col("credited_units") > F.col("purchase_units"), "more_than_bought")
         .when(F.col("unit_price") > F.col("purchase_price"), "above_price")
         .otherwise("matched")
     )
-    return lookup_as_of(credited, latest, pair, "invoice_date").withColumn("finding", finding)
+    matched = materialize(lookup_as_of(credited, latest, pair, "invoice_date"))
+    in_order, units = ["invoice_date", "invoice_line_id"], F.col("units")
+    summed = running_totals(matched, [*pair, "purchase_date"], in_order, {"units": units})
+    so_far = (F.col("units_before") + units).alias("credited_units")
+    return summed.select(*matched.columns, so_far).withColumn("finding", finding)

@@ -5,8 +5,11 @@ WITH purchase_days AS (
 )
 SELECT invoice_line_id, c.customer_id, c.stock_item_id, invoice_date, -quantity::BIGINT AS units, unit_price,
        purchase_date, purchase_units, purchase_price,
+       sum(-quantity::BIGINT) OVER (
+           PARTITION BY c.customer_id, c.stock_item_id, purchase_date ORDER BY invoice_date, invoice_line_id
+       )::BIGINT AS credited_units,
        CASE WHEN purchase_date IS NULL THEN 'no_purchase'
-            WHEN units > purchase_units THEN 'more_than_bought'
+            WHEN credited_units > purchase_units THEN 'more_than_bought'
             WHEN unit_price > purchase_price THEN 'above_price'
             ELSE 'matched' END AS finding
 FROM sales c

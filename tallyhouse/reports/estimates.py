@@ -1,12 +1,14 @@
 """Distinct counts and quantiles from sketches, whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import MONEY
 from tallyhouse.model.lake_tables import INVOICE_LINES
+from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.sales import dated_invoices, invoiced_items
+from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -53,22 +55,28 @@ def approx_distinct_buyers(spark: SparkSession, lake_dir: str, warehouse_dir: st
 def approx_invoice_quantiles(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The exact count and range of each month's invoice values, with tax, and their estimated quantiles.
 
-    Each quantile is one of the month's values. The sketch holds doubles, which keep cents up to 15 digits.
+    The sketch holds doubles, which lose cents beyond 15 digits, so each estimate is moved to the month's nearest value.
     """
     lake = Lake(spark, lake_dir)
-    values = (
+    values = materialize(
         lake.versions(INVOICE_LINES, F.isnotnull("extended_price"))
         .groupBy("invoice_id")
         .agg(F.sum("extended_price").cast(MONEY).alias("value"))
+        .join(dated_invoices(lake), "invoice_id")
+        .select(month_start("invoice_date").alias("month_start"), "value")
     )
-    months = (
-        values.join(dated_invoices(lake), "invoice_id")
-        .groupBy(month_start("invoice_date").alias("month_start"))
+    sketched = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates")
+
+    def nearest(estimate: Column) -> Column:
+        return F.min_by("value", F.struct(F.abs(F.col("value") - estimate), "value"))
+
+    return (
+        lookup(values, materialize(values.groupBy("month_start").agg(sketched)), "month_start")
+        .groupBy("month_start")
         .agg(
             F.count("*").alias("invoice_count"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            *(nearest(F.col("estimates")[n]).alias(name) for n, name in enumerate(QUANTILES)),
         )
     )
-    return months.withColumns({name: F.col("quantiles")[n] for n, name in enumerate(QUANTILES)}).drop("quantiles")
