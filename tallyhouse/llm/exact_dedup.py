@@ -11,6 +11,7 @@ says where to look:
 """
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -194,26 +195,32 @@ def _compare_by_key(owned: DataFrame) -> DataFrame:
 def _resolve_chain(same_key: Iterable[dict]) -> Iterator[dict]:
     """Sort the rows of one key into links of equal bytes, and choose the row that stays in each.
 
-    A row that stands for a link of an overflow page keeps that link's number, by which its page finds it again.
+    Repeats of a row are counted rather than held, since they all fall on one page. A row that stands for a link of an
+    overflow page keeps that link's number, by which its page finds it again.
     """
     chain: list[bytes] = []
-    members: list[list[dict]] = []
+    members: list[Counter] = []
     for row in same_key:
         content = row.pop("content")
         if content not in chain:
             chain.append(content)
-            members.append([])
-        members[chain.index(content)].append(row)
-    for link, (content, rows) in enumerate(zip(chain, members)):
-        best = min(rows, key=lambda row: (-row["length"], row["doc_id"] is None, row["doc_id"], row["text_hash"]))
+            members.append(Counter())
+        members[chain.index(content)][tuple(row.items())] += 1
+    for link, (content, repeats) in enumerate(zip(chain, members)):
+        best = min(repeats, key=lambda row: _precedence(dict(row)))
         group = {
-            "keep_id": best["doc_id"],
-            "group_size": sum(row["group_size"] for row in rows),
+            "keep_id": dict(best)["doc_id"],
+            "group_size": sum(dict(row)["group_size"] * count for row, count in repeats.items()),
             "text_sha256": hashlib.sha256(content).hexdigest(),
         }
-        for row in rows:
-            goes_on = row is best and row["overflow"]
-            yield {"link": link, **row, **group, "kept": row is best, "content": content if goes_on else None}
+        kept = {"link": link, **dict(best), **group, "kept": True}
+        yield {**kept, "content": content} if kept["overflow"] else kept
+        repeats[best] -= 1
+        yield from ({"link": link, **dict(row), **group, "kept": False} for row in repeats.elements())
+
+
+def _precedence(row: dict) -> tuple:
+    return -row["length"], row["doc_id"] is None, row["doc_id"], row["text_hash"]
 
 
 def _merge_overflow(pages: DataFrame) -> DataFrame:

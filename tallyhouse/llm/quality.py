@@ -100,7 +100,7 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn from the 0/1 column ``quality`` of ``labels``, joined by ``doc_id``.
 
-    The statistics of at most ``sample_size`` labelled documents reach the driver, those of copies once. A greater
+    The statistics of at most ``sample_size`` labelled documents are collected, those of copies once. A greater
     ``penalty`` leaves fewer rules. Unless both labels occur, there are none and the score is a constant.
     """
     sample = labelled_sample(docs, labels, "quality", sample_size).select("label", text_statistics().alias("of"))

@@ -77,7 +77,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def spanning_links(fingerprints: DataFrame, radius: int, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """Pairs of the distinct ``fingerprint`` values that connect whatever links within ``radius`` bits connect.
 
-    A group with ``n`` unshared bits has at most ``2 ** n`` members, so the cutting ends after a few rounds: at most
+    A group with ``n`` unshared bits has at most ``2 ** n`` members, so the cutting ends after a few levels: at most
     five at the default settings, and in the first where no band is crowded.
     """
     if radius < 0 or largest_group < 2**radius:

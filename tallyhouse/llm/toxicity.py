@@ -108,7 +108,7 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn from the 0/1 column ``toxic`` of ``labels``, joined by ``doc_id``. Without labels, ``seed`` stays as it is.
 
-    At most ``sample_size`` labelled documents are read, copies once, and as many candidate terms reach the driver. A
+    At most ``sample_size`` labelled documents are read, copies once, and as many candidate terms are collected. A
     term weighs the smoothed share of toxic texts among those that have it.
     """
     with scratch_scope(docs.sparkSession):
