@@ -17,13 +17,13 @@ from tallyhouse.reports.customers import purchases
 from tallyhouse.session import materialize, materialize_steps
 from tallyhouse.sources.lake import Lake
 
-ROUNDS = 3
+ITERATIONS = 3
 
 _CUSTOMER, _PRODUCT = _PAIR = ["customer_key", "product_key"]
 _PAGE_SIZE = 32
 
 
-def recommend(orders: DataFrame, list_length: int, rounds: int = ROUNDS) -> DataFrame:
+def recommend(orders: DataFrame, list_length: int, iterations: int = ITERATIONS) -> DataFrame:
     """For each customer, ``list_length`` products that others bought and it did not, or all if there are fewer.
 
     ``orders`` has the number of ``days`` on which each ``customer_key`` ordered each ``product_key``. A product scores
@@ -33,7 +33,8 @@ def recommend(orders: DataFrame, list_length: int, rounds: int = ROUNDS) -> Data
     orders = materialize(orders)
     buyers = orders.groupBy(_PRODUCT).agg(F.count("*").alias("buyers"))
     best_sellers = buyers.select(_PRODUCT, F.expr("buyers / (buyers + 1) AS score"), F.lit("all").alias("group"))
-    groups = materialize_steps(orders.sparkSession, lambda: _taste_groups(lookup(orders, buyers, _PRODUCT), rounds))
+    with_buyers = lookup(orders, buyers, _PRODUCT)
+    groups = materialize_steps(orders.sparkSession, lambda: _taste_groups(with_buyers, iterations))
     in_group = lookup(orders, groups, _CUSTOMER).groupBy("group", _PRODUCT).count()
     favoured = lookup(in_group, best_sellers.drop("group"), _PRODUCT).withColumn("score", F.expr("count + score"))
 
@@ -53,7 +54,7 @@ def product_recommendations(
     return recommend(history.groupBy(*_PAIR).agg(F.count_distinct("invoice_date").alias("days")), list_length)
 
 
-def _taste_groups(orders: DataFrame, rounds: int) -> DataFrame:
+def _taste_groups(orders: DataFrame, iterations: int) -> DataFrame:
     """Each customer's ``group`` and number of ``products``. At first, every product is a group of its own."""
     rarity = F.ln((orders.select(_CUSTOMER).distinct().count() + 1) / F.col("buyers"))
     # Whole weights add up alike in any order, so near ties fall the same way on every run.
@@ -69,7 +70,7 @@ def _taste_groups(orders: DataFrame, rounds: int) -> DataFrame:
         return weighed.groupBy(side).agg(F.max(F.struct(surplus, "group"))["group"].alias("group"))
 
     customers = regroup(_CUSTOMER, links.select(_PRODUCT, F.col(_PRODUCT).alias("group")).distinct())
-    for _ in range(rounds - 1):
+    for _ in range(iterations - 1):
         customers = regroup(_CUSTOMER, regroup(_PRODUCT, customers))
     return customers.join(links.groupBy(_CUSTOMER).agg(F.count("*").alias("products")), _CUSTOMER)
 

@@ -76,15 +76,9 @@ def salted_lookup(
     keys = [on]
     if (salts := _salts_of_hot_keys(rows if source is None else source, on)) is not None:
         keys, count = [on, "_salt"], F.coalesce("_salts", F.lit(1))
-        rows, parents = (
-            side.join(salts, F.col(on).eqNullSafe(F.col("_hot_key")), "left")
-            .withColumn("_salt", salt)
-            .drop(*salts.columns)
-            for side, salt in (
-                (rows, F.pmod(F.xxhash64(spread_by), count)),
-                (parents, F.explode(F.sequence(F.lit(0), count - 1))),
-            )
-        )
+        rows, parents = (side.join(salts, F.col(on).eqNullSafe(F.col("_hot_key")), "left") for side in (rows, parents))
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), count)).drop(*salts.columns)
+        parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1))).drop(*salts.columns)
     if once:
         rows = rows.repartition(*keys).dropDuplicates([*keys, spread_by])
     joined = rows.join(parents, keys, how)
@@ -137,10 +131,10 @@ def _salts_of_hot_keys(rows: DataFrame, on: str) -> DataFrame | None:
     enough = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = sampled.groupBy("_hot_key").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
     hot = frequent.select("_hot_key", F.least("count", F.lit(enough)).alias("_salts"))
-    if not (keys := hot.count()):
+    if hot.isEmpty():
         return None
     stored = materialize(hot)
-    return F.broadcast(stored) if keys <= _MOST_BROADCAST_KEYS else stored
+    return F.broadcast(stored) if stored.count() <= _MOST_BROADCAST_KEYS else stored
 
 
 def _key_pairs(on: JoinKeys) -> dict[str, str]:

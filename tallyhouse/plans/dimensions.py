@@ -133,6 +133,15 @@ _BUILDERS: dict[str, Callable[[Lake], DataFrame]] = {
     DIM_PRODUCT.name: _products,
 }
 
+# The lake table that has a row for each row of a dimension.
+SOURCES = {
+    DIM_CUSTOMER.name: CUSTOMERS,
+    DIM_DELIVERY_METHOD.name: DELIVERY_METHODS,
+    DIM_SALES_PERSON.name: PEOPLE,
+    DIM_PROMOTION.name: SPECIAL_DEALS,
+    DIM_PRODUCT.name: STOCK_ITEMS,
+}
+
 
 def dimension_rows(lake: Lake, table: WarehouseTable, execution_date: date) -> DataFrame:
     """The rows that a run over the batches in view upserts into a dimension, stamped with its date.

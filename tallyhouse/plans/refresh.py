@@ -13,12 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.model.lake_tables import INVOICES, LAKE_TABLES
+from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES
 from tallyhouse.model.star import DIM_DATE, DIMENSIONS, FACT_SALES, WarehouseTable
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import require_unique, upsert
 from tallyhouse.operators.schema import validate
-from tallyhouse.plans.dimensions import CALENDAR_START, calendar_rows, dimension_rows
+from tallyhouse.plans.dimensions import CALENDAR_START, SOURCES, calendar_rows, dimension_rows
 from tallyhouse.plans.ingestion import ingest_tables, sales_feeds
 from tallyhouse.plans.sales_fact import (
     LINES_WITHOUT_INVOICE,
@@ -82,8 +82,8 @@ def refresh_warehouse(
 
     with scratch_scope(lake.spark):
         preparations = [partial(prepare, table) for table in tables]
-        through, *writes = run_together(lake.spark, [partial(_last_day, view), *preparations])
-        run_together(lake.spark, [partial(write, through) for write in writes])
+        days, *writes = run_together(lake.spark, [partial(_last_days, view, warehouse, tables), *preparations])
+        run_together(lake.spark, map(partial, writes, days))
     log.info("Refreshed %s for %s", ", ".join(table.name for table in tables), run.execution_date)
 
 
@@ -120,7 +120,7 @@ def backfill_sales(
     """Append what one refresh per batch day would have added to the fact. Lines it holds are left alone."""
     view = lake.between(first_batch, last_batch).pinned()
     with scratch_scope(lake.spark):
-        _prepare_sales(view, warehouse, backfill_lines(view))(_last_day(view))
+        _prepare_sales(view, warehouse, backfill_lines(view))(*_last_days(view, warehouse, [FACT_SALES]))
 
 
 def run_daily_load(
@@ -170,9 +170,14 @@ def _prepare_sales(lake: Lake, warehouse: Warehouse, lines: DataFrame) -> Callab
     return write
 
 
-def _last_day(view: Lake) -> date | None:
-    """The day on which a view ends; for an open one, the latest batch of any table that the lake has."""
-    return view.last or view.so_far().last_batch_day(*(t for t in LAKE_TABLES.values() if view.folder(t).exists()))
+def _last_days(view: Lake, warehouse: Warehouse, tables: Sequence[WarehouseTable]) -> list[date | None]:
+    """The batch day up to which a view brings each table. An open view ends on the latest batch, and is never older."""
+    if view.last or not tables:
+        return [view.last] * len(tables)
+    sources = [SOURCES[table.name] for table in tables if table in DIMENSIONS]
+    landed = view.last_batch_day(*sources, *([INVOICE_LINES, INVOICES] if len(sources) < len(tables) else []))
+    tracked = (LINES_WITHOUT_INVOICE if table is FACT_SALES else table for table in tables)
+    return [_later_day(warehouse, table, landed or date.min) or landed for table in tracked]
 
 
 def _later_day(warehouse: Warehouse, table: WarehouseTable, day: date | None) -> date | None:

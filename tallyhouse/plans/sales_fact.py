@@ -155,8 +155,8 @@ def fact_rows(lake: Lake) -> DataFrame:
 
 def still_without_invoice(waiting: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines without an invoice after a run, from those ``waiting`` before it and its :func:`run_lines`."""
-    has_waited = F.isnull("header_day") | (F.col("header_day") > F.col("batch_day"))
-    unseen = waiting.join(lines.where(has_waited), "invoice_line_id", "left_anti")
+    # Narrowing the lines to the few that waited lets both joins broadcast.
+    unseen = waiting.join(lines.join(waiting, "invoice_line_id", "left_semi"), "invoice_line_id", "left_anti")
     return unseen.unionByName(lines.where(F.isnull("header_day")).select(*LINES_WITHOUT_INVOICE.columns))
 
 

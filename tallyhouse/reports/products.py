@@ -37,7 +37,7 @@ def top_products(spark: SparkSession, lake_dir: str, limit: int = 10) -> DataFra
         .agg(F.sum("quantity").alias("units"), *sums("net_revenue"))
     )
     best = top_per_group(totals, market, [F.desc("net_revenue"), "stock_item_id"], limit, "revenue_rank")
-    return lookup(best, lake.latest(STOCK_ITEMS, "stock_item_name"), "stock_item_id").select(
+    return best.join(lake.latest(STOCK_ITEMS, "stock_item_name"), "stock_item_id", "left").select(
         *market,
         "revenue_rank",
         F.col("stock_item_id").alias("product_key"),
@@ -104,11 +104,11 @@ def supplier_margin(spark: SparkSession, lake_dir: str) -> DataFrame:
         )
     )
     suppliers = (
-        lookup(items, lake.latest(STOCK_ITEMS, "supplier_id"), "stock_item_id")
+        items.join(lake.latest(STOCK_ITEMS, "supplier_id"), "stock_item_id", "left")
         .groupBy("supplier_id", "year")
         .agg(F.count("stock_item_id").alias("product_count"), *sums("net_revenue", "net_profit", "loss_lines"))
     )
-    return lookup(suppliers, lake.latest(SUPPLIERS, "supplier_name"), "supplier_id").select(
+    return suppliers.join(lake.latest(SUPPLIERS, "supplier_name"), "supplier_id", "left").select(
         "supplier_id",
         "year",
         "supplier_name",

@@ -105,6 +105,13 @@ def test_a_line_waits_for_its_invoice_and_is_never_restated(make_lake, warehouse
         assert rows_of(warehouse.read(LINES_WITHOUT_INVOICE), "invoice_line_id") == [(30,)]
 
 
+def test_a_line_stops_waiting_when_the_rest_of_its_day_has_landed(make_lake, warehouse):
+    lines = [landed(DAY_1, invoice_line_id=1, invoice_id=1)]
+    for invoices, counts in (([], [0, 1]), ([landed(DAY_1, invoice_id=1)], [1, 0])):
+        refresh_warehouse(make_lake(invoice_lines=lines, invoices=invoices), warehouse, daily(DAY_1), [FACT_SALES])
+        assert [warehouse.read(table).count() for table in (FACT_SALES, LINES_WITHOUT_INVOICE)] == counts
+
+
 def test_the_deal_that_started_last_wins_then_the_highest_id(make_lake):
     periods = {9: (2, 8), 1: (4, 6), 2: (4, 5), 3: (7, 3)}
     lake = make_lake(
