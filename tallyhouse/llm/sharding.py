@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
 _LOW_BITS = 2**32 - 1
-# A key jumps about ln(shards) times, 22 at most on average. More than this has a chance below 1e-50.
+# A key jumps about ln(shards) times, 22 at most on average. More than this, a chance below 1e-50, is an error.
 _MOST_JUMPS = 128
 _SLICES_PER_TASK = 8
 
@@ -45,8 +45,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", tie_break:
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:
-    """Write the rows of :func:`assign_shards` to a new Parquet table with a folder for each shard."""
-    assign_shards(rows, shards, key).write.partitionBy("shard").parquet(folder)
+    """Write the rows of :func:`assign_shards` to a new Parquet table with a folder per shard, files in slot order."""
+    assign_shards(rows, shards, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def shard_of(key: Column | str, shards: int) -> Column:
@@ -68,9 +68,12 @@ def jump_hash(seed: Column, shards: int) -> Column:
     def jump(now: Column, _: Column) -> Column:
         return F.when(target(now) < shards, state(now["high"], now["low"], target(now))).otherwise(now)
 
+    def settled(end: Column) -> Column:
+        return F.when(target(end) >= shards, end["shard"].cast("int")).otherwise(F.raise_error("Too many jumps."))
+
     start = state(F.shiftrightunsigned(seed, 32), seed.bitwiseAND(_LOW_BITS), F.lit(0).cast("long"))
     jumps = F.array_repeat(F.lit(0), min(shards - 1, _MOST_JUMPS))
-    return F.aggregate(jumps, start, jump, lambda end: end["shard"].cast("int"))
+    return F.aggregate(jumps, start, jump, settled)
 
 
 def _next_random(high: Column, low: Column) -> tuple[Column, Column]:
