@@ -80,18 +80,20 @@ def _searches(items: DataFrame, shingle_words: int, threshold: float, block_byte
     """For each block of items, the column that lists those in a row's text."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold is a share of an item's shingles, above 0 and at most 1.")
-    items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    sized = running_totals(
-        items.withColumn("size", F.octet_length("text") + _ITEM_BYTES),
-        [],
-        ["size", "item_id", F.sha2("text", 256)],
-        {"bytes": F.col("size")},
-    )
-    blocks = materialize(sized.selectExpr("item_id", "text", f"bytes_before div {block_bytes} AS block"))
-    for block in sorted(blocks.agg(F.collect_set("block")).first()[0]):
-        table = blocks.where(F.col("block") == block).toArrow()
-        index = ContainmentIndex(table["item_id"].to_pylist(), table["text"], shingle_words, threshold)
-        yield _search_with(index)
+    for block in _blocks(items, block_bytes):
+        table = block.toArrow()
+        yield _search_with(ContainmentIndex(table["item_id"].to_pylist(), table["text"], shingle_words, threshold))
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items in order of size, cut after every ``block_bytes``."""
+    distinct = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    size = F.octet_length(whole_text()) + _ITEM_BYTES
+    if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
+        return [distinct]
+    summed = running_totals(distinct, [], [size, "item_id", F.sha2("text", 256)], {"bytes": size})
+    numbered = materialize(summed.selectExpr("item_id", "text", f"bytes_before div {block_bytes} AS block"))
+    return [numbered.where(F.col("block") == block) for block in numbered.agg(F.collect_set("block")).first()[0]]
 
 
 def _search_with(index: "ContainmentIndex") -> Column:
