@@ -3,6 +3,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.model.lake_tables import INVOICES, LAKE_TABLES, LakeTable
 from tallyhouse.operators.schema import SchemaMismatch
@@ -119,6 +120,14 @@ def test_a_database_table_arrives_unchanged_on_any_number_of_connections(spark,
     assert rows_of(extracted) == rows_of(invoices)
 
 
+def test_outlying_ids_do_not_unbalance_the_connections(spark):
+    database = replace(new_database(spark), connections=4)
+    ids = [None, -(2**63), 2**40, 2**63 - 1, *range(400)]
+    store(database, "orders", spark.createDataFrame([(n,) for n in ids], "id bigint"))
+    sizes = rows_of(database.extract("orders").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == len(ids) and (98,) <= min(sizes) and max(sizes) <= (104,)
+
+
 @pytest.mark.parametrize(
     "increment, pushed, expected",
     [
