@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.schedules import NEW_YEAR
 from tallyhouse.session import materialize, run_together, scratch_folder, scratch_scope
 from tallyhouse.sources.folders import is_in_partitions, partitions_in
-from tallyhouse.sources.lake import MONTH_COLUMNS, Lake, compacted, drop_repeats
+from tallyhouse.sources.lake import MONTH_COLUMNS, Lake, compacted, drop_repeats, month_of, with_batch_day
 from tallyhouse.sources.warehouse import RowCountMismatch
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def expire_versions(lake: Lake, table: LakeTable, cut_off: date) -> int:
     Every snapshot from the eve of the cut-off on reads as before. Each batch is replaced on its own by what
     survives of it, so that also holds while only some have been. Batches that lose nothing are not touched.
     """
-    stored, day = lake.raw(table), F.col("batch_day")
+    stored, day = with_batch_day(lake.folder(table).read()), F.col("batch_day")
     # All days before the cut-off are one era, and each later day is an era of its own.
     eras = stored.groupBy(*table.keys, F.when(day >= cut_off, day).alias("era"))
     with scratch_scope(lake.spark):
@@ -63,6 +63,7 @@ def expire_versions(lake: Lake, table: LakeTable, cut_off: date) -> int:
         survivors = lookup(drop_repeats(thinned, table), kept, kept.columns, "left_semi")
         lake.write_batches(table, materialize(survivors))
     emptied = before.keys() - after.keys()
+    lake.reopen(table, set(map(month_of, emptied)))
     run_together(lake.spark, [partial(lake.write_empty_batch, table, batch) for batch in emptied])
 
     dropped = sum(before.values()) - sum(after.values())

@@ -124,7 +124,7 @@ class Lake:
         stamped = validate(rows, table.columns, table.name).withColumns(stamp(INGESTION_STAMP, day))
         batch = self._batch_folder(table, day)
         files_before = set(batch.names())
-        self._reopen(table, [(str(day.year), str(day.month))])
+        self.reopen(table, [month_of(day)])
         self.folder(table).overwrite_partitions(stamped, balance=False)
         # Every write names its files anew, so unchanged names mean that there were no rows to write.
         if set(batch.names()) == files_before:
@@ -132,7 +132,7 @@ class Lake:
 
     def write_empty_batch(self, table: LakeTable, day: date) -> None:
         """Replace a day's batch by one without rows, which a partitioned write cannot express."""
-        self._reopen(table, [(str(day.year), str(day.month))])
+        self.reopen(table, [month_of(day)])
         self._batch_folder(table, day).overwrite(empty_frame(self.spark, table.columns))
 
     def write_batches(self, table: LakeTable, rows: DataFrame) -> None:
@@ -145,14 +145,15 @@ class Lake:
         self._reopen_for(table, rows)
         self.folder(table).append_new(project(rows, table.stored_columns), table.keys)
 
-    def _reopen_for(self, table: LakeTable, rows: DataFrame) -> None:
-        if self.compacted_months(table):
-            self._reopen(table, partitions_in(rows, MONTH_COLUMNS))
-
-    def _reopen(self, table: LakeTable, months: Collection[Partition]) -> None:
+    def reopen(self, table: LakeTable, months: Collection[Partition]) -> None:
+        """Read some months from their daily files again. Every write starts with this."""
         if self.compacted_months(table).intersection(months):
             self.archive().replace(compacted(table), empty_frame(self.spark, table.stored_columns), partitions=months)
 
+    def _reopen_for(self, table: LakeTable, rows: DataFrame) -> None:
+        if self.compacted_months(table):
+            self.reopen(table, partitions_in(rows, MONTH_COLUMNS))
+
     def _stored(self, table: LakeTable) -> DataFrame:
         daily, monthly = self.folder(table), self.archive().folders(compacted(table))
         if months := {month for folder in monthly for month in folder.partitions()}:
@@ -181,6 +182,10 @@ def compacted(table: LakeTable) -> WarehouseTable:
     return WarehouseTable(f"{table.name}_by_month", comment, table.stored_columns, partition_by=MONTH_COLUMNS)
 
 
+def month_of(day: date) -> Partition:
+    return str(day.year), str(day.month)
+
+
 def with_batch_day(rows: DataFrame) -> DataFrame:
     """Add ``batch_day``, the date that the three ingestion columns spell."""
     return rows.withColumn("batch_day", stamped_day(INGESTION_STAMP))
