@@ -64,6 +64,18 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("decoded_text", per_chunk(ids, lambda lists: codec().decode(lists), "string"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """:func:`encode_documents` and then :func:`decode_documents`, in one Python worker per task instead of two."""
+    codec = _shared_codec(tokenizer_file)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = codec().encode(texts)
+        return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["ids", "text"])
+
+    both = per_chunk(whole_text(), there_and_back, "ids array<int>, text string", BLOCK_BYTES)
+    return docs.withColumns({"token_ids": both["ids"], "decoded_text": both["text"]})
+
+
 def _shared_codec(tokenizer_file: str) -> Callable[[], "ByteBpe"]:
     codec = ByteBpe.from_file(tokenizer_file)
     return once_per_worker(lambda: codec)

@@ -56,6 +56,7 @@ def per_chunk(
         for batch in batches:
             for chunk in chunks(batch, chunk_bytes):
                 yield pa.array(compute(chunk), arrow_type)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_chunks, returns)(values)
 

@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.bpe import ByteBpe, decode_documents, encode_documents
+from tallyhouse.llm.bpe import ByteBpe, decode_documents, encode_and_decode, encode_documents
 from tallyhouse.llm.reports import bpe_round_trip
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, documents
+from tests.plans import plan_text
 
 FRAGMENTS = ["'", "s", "re", "ll", "'t", " ", "  ", "\n", "\u00a0", "\x1c", "aaa", "é", "1", "!", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
@@ -55,6 +56,13 @@ def test_odd_rows_make_the_round_trip(spark, byte_vocabulary, library, rows):
     assert found == Counter((doc_id, tuple(library.encode(text or "").ids), text or "") for doc_id, text in rows)
 
 
+def test_both_directions_in_one_worker_give_the_same(spark, byte_vocabulary):
+    docs = documents(spark, ODD_ROWS)
+    fused = encode_and_decode(docs, byte_vocabulary)
+    assert plan_text(fused).count(") ArrowEvalPython") == 1
+    assert fused.collect() == decode_documents(encode_documents(docs, byte_vocabulary), byte_vocabulary).collect()
+
+
 def test_a_null_list_decodes_to_an_empty_text(spark, byte_vocabulary):
     encoded = spark.sql("SELECT CAST(NULL AS ARRAY<INT>) AS token_ids")
     assert decode_documents(encoded, byte_vocabulary).first().decoded_text == ""
