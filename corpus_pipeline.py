@@ -38,8 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``; ``round_trips`` confirms that they decode to it."""
-    vocabulary = tokenizer_file(BYTE_VOCABULARY)
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, tokenizer_file(BYTE_VOCABULARY))
     checks = {"n_tokens": F.array_size("token_ids").cast("long"), "round_trips": F.col("decoded_text") == whole_text()}
     return decoded.withColumns(checks).drop("text", "decoded_text")
 
