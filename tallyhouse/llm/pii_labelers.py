@@ -83,13 +83,14 @@ class Kind:
     cues: frozenset[str]
     strict_form: str | None = None
     gazetteer: frozenset[str] = frozenset()
+    prefixes: tuple[str, ...] = ()
     checksum: Callable[[str], bool] | None = None
 
 
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
 _TITLE = r"(?:Mrs|Mr|Ms|Dr|Prof|Mme|Sra|Sr)\."
 
-# Gazetteers and cues are in English, German, French and Spanish.
+# Gazetteers and cues are in English, German, French and Spanish. Prefixes are those of well-known access keys.
 KINDS = (
     Kind(
         "secret",
@@ -97,6 +98,7 @@ KINDS = (
         r"|\b([A-Z0-9]{20,}|[A-Za-z_-]{0,64}[0-9][A-Za-z0-9_-]{15,})",
         _words("apikey bearer clave contraseña key passe passwd password passwort pwd secret token"),
         strict_form=r"AKIA[A-Z0-9]{16}|gh[pousr]_\w{36,}|xox[abprs]-[\w-]{10,}|sk[-_][\w-]{20,}",
+        prefixes=("AKIA", "gho_", "ghp_", "ghs_", "sk-", "sk_live_", "xoxb-", "xoxp-"),
     ),
     Kind(
         "mailbox",
@@ -197,11 +199,16 @@ def _is_filler(candidate: Candidate) -> bool:
     return len(set(words)) < len(words) or len(set(filter(str.isalnum, candidate.value))) < 2
 
 
+def _is_listed(candidate: Candidate) -> bool:
+    kind = candidate.kind
+    return candidate.value.startswith(kind.prefixes) or not kind.gazetteer.isdisjoint(candidate.words)
+
+
 LABELERS = (
     Labeler("strict form", True, lambda c: c.kind.strict_form and re.fullmatch(c.kind.strict_form, c.value)),
     Labeler("checksum", True, lambda c: c.kind.checksum and c.kind.checksum(c.value)),
     Labeler("filler", False, _is_filler),
-    Labeler("personal gazetteer", True, lambda c: c.kind.gazetteer.intersection(c.words)),
+    Labeler("personal gazetteer", True, _is_listed),
     Labeler("public gazetteer", False, lambda c: _PUBLIC_WORDS.intersection(c.words)),
     Labeler("personal context", True, lambda c: c.kind.cues.intersection(c.context)),
     Labeler("impersonal context", False, lambda c: _IMPERSONAL_CUES.intersection(c.context)),
