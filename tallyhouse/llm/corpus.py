@@ -37,12 +37,12 @@ def keep_rows(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     Of rows that agree in both, one stays: the first by the JSON form of its other columns. The join and this
     choice share one shuffle.
     """
-    row = F.struct("*")
-    identified = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()), row)
-    others = F.to_json(F.col("row").dropFields("text"))
-    once = top_per_group(identified.toDF("identity", "row"), ["identity"], [others], 1, "copy")
-    wanted = keepers.select(F.struct("doc_id", "text_hash").alias("identity"))
-    return once.join(wanted, "identity", "left_semi").select("row.*")
+    identity = ["has_id", "id", "text_hash"]
+    doc_id = F.isnotnull("doc_id"), F.zeroifnull(F.col("doc_id").cast("long"))
+    identified = docs.select(*doc_id, text_hash(), F.struct("*")).toDF(*identity, "row")
+    once = top_per_group(identified, identity, [F.to_json(F.col("row").dropFields("text"))], 1, "copy")
+    # A semi join would be pushed below the window, which would then shuffle the texts again.
+    return once.join(keepers.select(*doc_id, "text_hash").toDF(*identity).distinct(), identity).select("row.*")
 
 
 def is_held_out() -> Column:

@@ -6,10 +6,13 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from tallyhouse.llm.corpus import keep_rows, read_table, text_hash
 from tallyhouse.llm.exact_dedup import Directory, HashIndex, drop_exact_copies, group_exact_copies
 from tallyhouse.llm.reports import exact_copy_groups
+from tallyhouse.session import materialize
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, assert_columns_untouched, assert_report_matches_sql, documents, prose
+from tests.plans import plan_text
 
 COPIES = [(10, "a b c"), (11, "a  b\nc"), (12, "ab \t c"), (13, "a\u00a0b c"), (14, "A b c"), (None, "a   bc")]
 HOT_GROUP = [(1000 + n, "the same" + " " * (n % 7) + "text") for n in range(600)]
@@ -62,6 +65,12 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert_columns_untouched(kept, docs)
 
 
+def test_keeping_rows_shuffles_either_side_once(spark, configure, small_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = read_table(spark, small_dir, "documents")
+    assert plan_text(keep_rows(docs, materialize(docs.select("doc_id", text_hash())))).count(") Exchange\n") == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert group_exact_copies(documents(spark, [])).isEmpty()
 
