@@ -211,7 +211,10 @@ class _WordEncoder(_TextEncoder):
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        ids, offsets = flat_values(self._look_up(coded.dictionary).take(coded.indices))
+        known = self._look_up(coded.dictionary)
+        # Every look-up hashes and copies the cache, and Arrow would hold on to that memory.
+        pa.default_memory_pool().release_unused()
+        ids, offsets = flat_values(known.take(coded.indices))
         return as_lists(ids, offsets[words.offsets.to_numpy()])
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
