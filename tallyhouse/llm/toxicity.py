@@ -5,14 +5,16 @@ finds all terms and all exception phrases; a term inside an exception does not c
 by the text's length, and a logistic curve turns that density into a score.
 
 The built-in lexicon is small and English. :func:`fit_lexicon` reweighs it from labels and adds the words and stems
-of whatever languages the labelled documents have.
+of whatever languages the labelled documents have, with the harmless words that share those stems as exceptions.
 """
 
 import heapq
 import re
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -63,7 +65,7 @@ _SUBSTITUTE_RUN = re.compile(r"[0-9@$!]+")
 # Added to every length, so that one word in a short phrase does not count as a whole page of abuse would.
 _EXTRA_WORDS = 20
 _STEM_LENGTHS = range(4, 9)
-_LEAST_TOXIC_TEXTS = 3
+_LEAST_TEXTS = 3
 _PRIOR_TEXTS = 2
 _WORTH_ONCE_COVERED = 0.25
 
@@ -108,13 +110,13 @@ def fit_lexicon(
 ) -> Lexicon:
     """Learn from the 0/1 column ``toxic`` of ``labels``, joined by ``doc_id``. Without labels, ``seed`` stays as it is.
 
-    At most ``sample_size`` labelled documents are read, copies once, and as many candidate terms are collected. A
-    term weighs the smoothed share of toxic texts among those that have it.
+    At most ``sample_size`` labelled documents are read, copies once, and as many candidate terms and harmless words
+    are collected. A term weighs the smoothed share of toxic texts among those that have it. Clean texts in which it is
+    thinner than in a typical toxic one count only in part, as a stray hit hardly moves their score.
     """
     with scratch_scope(docs.sparkSession):
         sample = materialize(labelled_sample(docs, labels, "toxic", sample_size).distinct())
-        seed_weights = {_folded_term(term): weight for term, weight in seed.weights.items()}
-        lexicon = replace(seed, weights=_choose_terms(_count_terms(sample, seed_weights, sample_size), seed_weights))
+        lexicon = _with_learnt_terms(seed, sample, sample_size)
         measured = sample.select("label", F.log1p(lexicon.density()).alias("level"), F.xxhash64("text").alias("order"))
         table = measured.orderBy("order", "label").limit(sample_size).toArrow()
     ones = np.ones(len(table))
@@ -178,23 +180,52 @@ class _Matcher:
         return 100 * total / (len(words) + _EXTRA_WORDS)
 
 
-def _count_terms(sample: DataFrame, seeds: Iterable[str], most_terms: int) -> list[Row]:
-    """The seeds and the mostly toxic terms: each ``term``, its ``toxic`` texts by hash, and how many ``clean`` ones."""
+def _with_learnt_terms(seed: Lexicon, sample: DataFrame, most_terms: int) -> Lexicon:
+    """Count the words of a labelled sample, then the stems of those that are not plainly harmless."""
+    seed_weights = {_folded_term(term): weight for term, weight in seed.weights.items()}
+    words = materialize(_count_terms(sample, list, seed_weights))
+    cleanest = words.where("surplus < 0 AND NOT is_seed").orderBy("surplus", "term").select("term")
+    harmless = {row.term for row in cleanest.take(most_terms)}
+    stems = _count_terms(sample, partial(_stems_of, harmless=harmless), seed_weights)
+    candidates = words.union(stems).where("is_seed OR surplus > 0")
+    strongest = candidates.orderBy(F.desc("is_seed"), F.desc("surplus"), "term").take(most_terms)
+    weights = _choose_terms(strongest, seed_weights)
+    excused = sorted(word for word in harmless if any(_covers(term, word) for term in weights))
+    return replace(seed, weights=weights, exceptions=(*seed.exceptions, *excused))
 
-    def terms_of(text: str) -> list[str]:
-        words = set(fold(text))
-        return [*words, *{f"{word[:length]}*" for length in _STEM_LENGTHS for word in words if len(word) >= length}]
 
-    term = F.explode(per_value(F.col("text"), terms_of, "array<string>")).alias("term")
-    toxic = sample.where("label = 1").select(F.xxhash64("text").alias("hash"), "text").select("hash", term)
-    toxic = toxic.groupBy("term").agg(F.collect_list("hash").alias("toxic"))
-    clean = sample.where("label = 0").select(term).groupBy("term").agg(F.count("*").alias("clean"))
-    counted = toxic.join(clean, "term", "full").select(
-        "term", F.coalesce("toxic", F.array()).alias("toxic"), F.zeroifnull("clean").alias("clean")
+def _stems_of(words: list[str], harmless: Container[str]) -> list[str]:
+    """Harmless words are left out: should a stem of theirs prove toxic, they become exceptions to it."""
+    suspects = [word for word in words if word not in harmless]
+    return [f"{word[:length]}*" for length in _STEM_LENGTHS for word in suspects if len(word) >= length]
+
+
+def _count_terms(sample: DataFrame, terms_of: Callable[[list[str]], list[str]], seeds: Iterable[str]) -> DataFrame:
+    """The seeds and the terms that lean to one side: their ``toxic`` texts by hash, and the count of ``clean`` ones.
+
+    That count is at most the number of texts which the clean hits would fill as densely as the median toxic text.
+    """
+
+    def rates_in(text: str) -> tuple[list[str], list[int]]:
+        """Hits per million words. Whole numbers add up alike in any order."""
+        words = fold(text)
+        hits, per_hit = Counter(terms_of(words)), max(10**6 // (len(words) + _EXTRA_WORDS), 1)
+        return list(hits), [count * per_hit for count in hits.values()]
+
+    found = per_value(F.col("text"), rates_in, "term array<string>, rate array<long>").alias("found")
+    texts = sample.select("label", F.xxhash64("text").alias("hash"), found)
+    terms = texts.select("label", "hash", F.inline(F.arrays_zip("found.term", "found.rate")))
+    toxic = terms.where("label = 1").groupBy("term").agg(F.collect_list("hash"), F.median("rate"))
+    clean = terms.where("label = 0").groupBy("term").agg(F.count("*"), F.sum("rate"))
+    both = toxic.toDF("term", "toxic", "typical_rate").join(clean.toDF("term", "texts", "total_rate"), "term", "full")
+    counted = both.select(
+        "term",
+        F.col("term").isin(*seeds).alias("is_seed"),
+        F.sort_array(F.coalesce("toxic", F.array())).alias("toxic"),
+        F.zeroifnull(F.least("texts", F.col("total_rate") / F.col("typical_rate"))).alias("clean"),
     )
-    is_seed, surplus = F.col("term").isin(*seeds), F.array_size("toxic") - F.col("clean")
-    wanted = counted.where(is_seed | (surplus >= _LEAST_TOXIC_TEXTS))
-    return wanted.orderBy(is_seed.desc(), surplus.desc(), "term").take(most_terms)
+    leaning = counted.withColumn("surplus", F.array_size("toxic") - F.col("clean"))
+    return leaning.where(F.col("is_seed") | (F.abs("surplus") >= _LEAST_TEXTS))
 
 
 def _choose_terms(counts: list[Row], seed_weights: Mapping[str, float]) -> dict[str, float]:
@@ -216,7 +247,7 @@ def _choose_terms(counts: list[Row], seed_weights: Mapping[str, float]) -> dict[
     for term in seed_weights.keys() & by_term.keys():
         accept(by_term.pop(term))
     queue = sorted(map(priority, by_term.values()))
-    while queue and queue[0][0] <= -_LEAST_TOXIC_TEXTS:
+    while queue and queue[0][0] <= -_LEAST_TEXTS:
         queued = heapq.heappop(queue)
         row = by_term[queued[-1]]
         if (current := priority(row)) != queued:

@@ -58,6 +58,25 @@ def test_stems_are_learnt_but_not_the_other_words_of_a_much_copied_text(spark):
     assert rows_of(drop_toxic(unseen, lexicon), "doc_id") == [(2,)]
 
 
+def test_stray_hits_in_long_clean_texts_do_not_hide_a_stem(spark):
+    toxic = [(n, f"{prose(n, 40)} zorg{prose(n, 1)} zorg{prose(-n - 1, 1)}") for n in range(20)]
+    clean = [(n, f"{prose(n, 1500)} zorg{prose(n, 1)}") for n in range(100, 200)]
+    known = labels(spark, [(n, int(n < 100)) for n, _ in toxic + clean])
+    lexicon = fit_lexicon(documents(spark, toxic + clean), known, Lexicon({}))
+    assert lexicon.weights.keys() == {"zorg*"}
+    assert rows_of(drop_toxic(documents(spark, toxic + clean), lexicon), "doc_id", "text") == clean
+
+
+def test_a_harmless_word_with_a_toxic_stem_becomes_an_exception(spark):
+    toxic = [(n, f"{prose(n, 40)} zorg{prose(n, 1)} zorg{prose(-n - 1, 1)}") for n in range(60)]
+    clean = [(n, prose(n, 40) + " zorgonzola zorgonzola" * (n % 20 == 0)) for n in range(100, 300)]
+    known = labels(spark, [(n, int(n < 100)) for n, _ in toxic + clean])
+    lexicon = fit_lexicon(documents(spark, toxic + clean), known, Lexicon({}, exceptions=()))
+    assert (list(lexicon.weights), list(lexicon.exceptions)) == (["zorg*"], fold("zorgonzola"))
+    unseen = documents(spark, [(1, "Zorgonzola, more zorgonzola!"), (2, "Zorgon, you zorgon!")])
+    assert rows_of(drop_toxic(unseen, lexicon), "doc_id") == [(1,)]
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0), (2, 1), (4, 0), (5, 0), (5, 1), (6, None), (None, 1)]])
 def test_odd_rows_and_labels_give_a_score_for_every_row(spark, known):
     docs = documents(spark, ODD_ROWS)
@@ -73,8 +92,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_held_out_documents_are_judged_rightly(spark, large_dir):
     clean_kept, toxic_caught = held_out_outcomes(spark, toxicity_scores(spark, large_dir), large_dir, "toxic")
-    # About a tenth of the sample's toxic documents are junk in which no abuse is left.
-    assert clean_kept > 0.99 and toxic_caught > 0.8
+    # Some of the sample's toxic documents are junk in which no abuse is left.
+    assert clean_kept > 0.99 and toxic_caught > 0.9
 
 
 @pytest.mark.parametrize("report", [toxicity_scores, quality_scores])
