@@ -6,7 +6,7 @@ kind of span, expectation-maximisation (Dawid and Skene, 1979) estimates from th
 each is. Its verdicts are the soft labels of a logistic span classifier, which makes the final decisions.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -130,6 +130,33 @@ def find_personal_data(docs: DataFrame, classifiers: Mapping[str, SpanClassifier
     Null and empty texts have no spans. Rows are independent, so null ids, repeated rows and empty tables pass as they
     are, and nothing is shuffled.
     """
+    find = _span_finder(classifiers, threshold)
+    return docs.withColumn("spans", per_chunk(whole_text(), find, "array<struct<kind: string, start: int, end: int>>"))
+
+
+def redact_personal_data(
+    docs: DataFrame, classifiers: Mapping[str, SpanClassifier], threshold: float = 0.5
+) -> DataFrame:
+    """Replace the spans of :func:`find_personal_data` in each ``text`` by their kind, as in ``Write to [EMAIL].``
+
+    Overlapping spans become one placeholder, named after the first. A null text becomes an empty one. All rows and
+    all other columns stay as they are, and nothing is shuffled.
+    """
+    find = _span_finder(classifiers, threshold)
+    redacted = per_chunk(whole_text(), lambda texts: list(map(_redacted, texts.to_pylist(), find(texts))), "string")
+    return docs.withColumn("text", redacted)
+
+
+def _redacted(text: str, spans: list[Span]) -> str:
+    pieces, done = [], 0
+    for kind, start, end in spans:
+        if start >= done:
+            pieces += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
+def _span_finder(classifiers: Mapping[str, SpanClassifier], threshold: float) -> Callable[[pa.Array], list[list[Span]]]:
     chances = {kind: classifier.chances(np.arange(1 << _EVIDENCE_BITS)) for kind, classifier in classifiers.items()}
 
     def spans_in(text: str, proposed: list[tuple[Span, int]]) -> list[Span]:
@@ -145,7 +172,7 @@ def find_personal_data(docs: DataFrame, classifiers: Mapping[str, SpanClassifier
     def find(texts: pa.Array) -> list[list[Span]]:
         return [spans_in(text, proposed) for text, proposed in _proposals(texts)]
 
-    return docs.withColumn("spans", per_chunk(whole_text(), find, "array<struct<kind: string, start: int, end: int>>"))
+    return find
 
 
 def _proposals(texts: pa.Array) -> Iterator[tuple[str, list[tuple[Span, int]]]]:
