@@ -70,8 +70,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
     vocabulary = tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
-    encoded = bpe.encode_documents(read_table(spark, sf_dir, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.encode_and_decode(read_table(spark, sf_dir, "documents"), vocabulary).select(
         "doc_id",
         F.array_size("token_ids").cast("long").alias("n_tokens"),
         per_chunk(F.col("token_ids"), _id_digests, "string").alias("ids_sha256"),
