@@ -11,8 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, salted_lookup
+from tallyhouse.model.lake_tables import INVOICE_LINES
+from tallyhouse.operators.joins import salted_lookup, sized_lookup
 from tallyhouse.operators.ranking import running_totals, top_per_group
+from tallyhouse.operators.sizing import deal
 from tallyhouse.reports.customers import purchases
 from tallyhouse.session import materialize, materialize_steps
 from tallyhouse.sources.lake import Lake
@@ -33,14 +35,18 @@ def recommend(orders: DataFrame, list_length: int, iterations: int = ITERATIONS)
     orders = materialize(orders)
     buyers = orders.groupBy(_PRODUCT).agg(F.count("*").alias("buyers"))
     best_sellers = buyers.select(_PRODUCT, F.expr("buyers / (buyers + 1) AS score"), F.lit("all").alias("group"))
-    with_buyers = lookup(orders, buyers, _PRODUCT)
+    with_buyers = sized_lookup(orders, buyers, _PRODUCT, spread_by=_CUSTOMER)
     groups = materialize_steps(orders.sparkSession, lambda: _taste_groups(with_buyers, iterations))
-    in_group = lookup(orders, groups, _CUSTOMER).groupBy("group", _PRODUCT).count()
-    favoured = lookup(in_group, best_sellers.drop("group"), _PRODUCT).withColumn("score", F.expr("count + score"))
+    grouped, order_count = sized_lookup(orders, groups, _CUSTOMER, spread_by=_PRODUCT), orders.count()
+    in_group = materialize(deal(grouped, ["group", _PRODUCT], order_count).groupBy("group", _PRODUCT).count())
+    scored = sized_lookup(in_group, best_sellers.drop("group"), _PRODUCT, spread_by="group")
+    favoured = scored.withColumn("score", F.expr("count + score"))
 
     offers = _leading(favoured, groups, list_length).union(
         _leading(best_sellers, groups.withColumn("group", F.lit("all")), list_length)
     )
+    # Each of the two rankings gives a customer as many offers as it has orders, a list more and the rest of a page.
+    offers = deal(offers, _PAIR, 2 * (order_count + groups.count() * (list_length + _PAGE_SIZE)))
     unbought = offers.groupBy(*_PAIR).agg(F.max("score").alias("score")).join(orders, _PAIR, "left_anti")
     listed = top_per_group(unbought, [_CUSTOMER], [F.desc("score"), _PRODUCT], list_length, "list_position")
     return listed.select(_CUSTOMER, "list_position", _PRODUCT, "score")
@@ -50,7 +56,8 @@ def product_recommendations(
     spark: SparkSession, lake_dir: str, cut_off: date = date(2024, 4, 1), list_length: int = 10
 ) -> DataFrame:
     """Recommend new products to every customer, from the purchases dated before ``cut_off`` alone."""
-    history = purchases(Lake(spark, lake_dir)).where(F.col("invoice_date") < cut_off)
+    lake = Lake(spark, lake_dir)
+    history = deal(purchases(lake).where(F.col("invoice_date") < cut_off), _PAIR, lake.raw(INVOICE_LINES).count())
     return recommend(history.groupBy(*_PAIR).agg(F.count_distinct("invoice_date").alias("days")), list_length)
 
 
@@ -59,14 +66,15 @@ def _taste_groups(orders: DataFrame, iterations: int) -> DataFrame:
     rarity = F.ln((orders.select(_CUSTOMER).distinct().count() + 1) / F.col("buyers"))
     # Whole weights add up alike in any order, so near ties fall the same way on every run.
     links = materialize(orders.select(*_PAIR, F.ceil(1000 * rarity * F.col("days")).alias("weight")))
-    whole = links.agg(F.sum("weight")).first()[0]
+    whole, link_count = links.agg(F.sum("weight"), F.count("*")).first()
 
     def regroup(side: str, other_groups: DataFrame) -> DataFrame:
-        joined = lookup(links, other_groups, other_groups.columns[0])
-        ties = materialize(joined.groupBy(side, "group").agg(F.sum("weight").alias("weight")))
+        joined, tie = sized_lookup(links, other_groups, other_groups.columns[0], spread_by=side), [side, "group"]
+        ties = materialize(deal(joined, tie, link_count).groupBy(*tie).agg(F.sum("weight").alias("weight")))
         own, theirs = (ties.groupBy(key).agg(F.sum("weight").alias(f"{key}_weight")) for key in (side, "group"))
         surplus = F.col("weight") - F.col(f"{side}_weight") / whole * F.col("group_weight")
-        weighed = lookup(lookup(ties, theirs, "group"), own, side)
+        with_theirs = sized_lookup(ties, theirs, "group", spread_by=side)
+        weighed = sized_lookup(with_theirs, own, side, spread_by="group", source=ties)
         return weighed.groupBy(side).agg(F.max(F.struct(surplus, "group"))["group"].alias("group"))
 
     customers = regroup(_CUSTOMER, links.select(_PRODUCT, F.col(_PRODUCT).alias("group")).distinct())
