@@ -21,8 +21,10 @@ from tallyhouse.operators.schema import validate
 from tallyhouse.plans.dimensions import CALENDAR_START, SOURCES, calendar_rows, dimension_rows
 from tallyhouse.plans.ingestion import ingest_tables, sales_feeds
 from tallyhouse.plans.sales_fact import (
+    FACT_FROM_INPUTS,
     LINES_WITHOUT_INVOICE,
     backfill_lines,
+    fact_inputs,
     fact_rows,
     invoiced,
     run_lines,
@@ -156,7 +158,7 @@ def _prepare_sales(lake: Lake, warehouse: Warehouse, lines: DataFrame) -> Callab
 
     def write(through: date | None) -> None:
         stored = materialize(lines)
-        append = partial(warehouse.append_new, FACT_SALES, invoiced(stored))
+        append = partial(warehouse.append_new, FACT_FROM_INPUTS, fact_inputs(stored))
         run_together(lake.spark, [append, partial(report_waiting_lines, stored, through)])
 
     def report_waiting_lines(stored: DataFrame, through: date | None) -> None:

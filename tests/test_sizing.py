@@ -105,3 +105,10 @@ def test_recommendations_take_tasks_by_their_purchases(spark, written, monkeypat
     assert has_extra_tasks(plan_text(lists), "customer_key", "product_key")
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10**6)
     assert rows_of(lists) == rows_of(recommendations.recommend(orders, list_length=3, iterations=1))
+
+
+def test_a_source_table_is_read_without_shuffling_rows_that_have_no_copy(spark, lake_dir):
+    lake = Lake(spark, lake_dir)
+    lines = lake.latest(INVOICE_LINES)
+    assert {"invoice_line_id", "count"} in shuffled(plan_text(lines))
+    assert rows_of(lines) == rows_of(lake.raw(INVOICE_LINES).distinct(), *INVOICE_LINES.columns)
