@@ -15,10 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import MONEY, money_total
 from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES
-from tallyhouse.model.star import FACT_SALES, WarehouseTable
-from tallyhouse.operators.joins import lookup, within_ranges_of
+from tallyhouse.model.star import WarehouseTable
+from tallyhouse.operators.joins import lookup, union_all, within_ranges_of
 from tallyhouse.operators.schema import empty_frame
-from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, headers, invoiced, join_on_invoice, with_header
+from tallyhouse.plans.sales_fact import (
+    FACT_FROM_INPUTS,
+    HEADER_COLUMNS,
+    SalesLookups,
+    fact_inputs,
+    headers,
+    join_on_invoice,
+    with_header,
+)
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake, drop_repeats
 from tallyhouse.sources.warehouse import Warehouse
@@ -106,9 +114,14 @@ def _as_headers(invoices: DataFrame, table: WarehouseTable) -> DataFrame:
 def _append_sales(lines: DataFrame, invoices: DataFrame, lookups: Lake, warehouse: Warehouse) -> None:
     """The waiting lines are replaced last, so a replay still finds them."""
     invoice_headers = _store_headers(warehouse, FACT_HEADERS, invoices, lines)
-    matched = materialize(with_header(warehouse.read(FACT_WAITING).unionByName(lines), invoice_headers, "left"))
-    known = SalesLookups.read(lookups, named_by=matched)
-    warehouse.append_new(FACT_SALES, materialize(invoiced(known.price(known.promote(matched)))))
+    pending = warehouse.read(FACT_WAITING).unionByName(lines)
+    named = union_all([pending.select("stock_item_id"), invoice_headers.select("customer_id")])
+    known = SalesLookups.read(lookups, named_by=named)
+    priced = known.price(with_header(pending, known.promote(invoice_headers, invoice_headers), "left"), pending)
+    # What the fact does not read is stored only for the lines that go on waiting.
+    unread = FACT_WAITING.columns.keys() - fact_inputs(priced).columns
+    matched = materialize(priced.withColumns({name: F.when(F.isnull("header_day"), F.col(name)) for name in unread}))
+    warehouse.append_new(FACT_FROM_INPUTS, fact_inputs(matched))
     warehouse.replace(FACT_WAITING, matched.where(F.isnull("header_day")).select(*FACT_WAITING.columns))
 
 

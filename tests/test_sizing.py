@@ -112,3 +112,19 @@ def test_a_source_table_is_read_without_shuffling_rows_that_have_no_copy(spark,
     lines = lake.latest(INVOICE_LINES)
     assert {"invoice_line_id", "count"} in shuffled(plan_text(lines))
     assert rows_of(lines) == rows_of(lake.raw(INVOICE_LINES).distinct(), *INVOICE_LINES.columns)
+
+
+def streamed(lake, table, folder):
+    lake.raw(table).drop("batch_day").write.parquet(str(folder / table.name))
+    return read_inbox(lake.spark, table, str(folder / table.name))
+
+
+def test_the_streamed_fact_stores_its_measures_once_and_never_shuffles_them(
+    spark, lake_dir, warehouse, tmp_path, written
+):
+    lake = Lake(spark, lake_dir)
+    streams = [streamed(lake, table, tmp_path) for table in (INVOICE_LINES, INVOICES)]
+    start_sales_fact(*streams, lake, warehouse, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sum("gross_profit" in plan for plan in written) == 1
+    assert not any("gross_profit" in columns for columns in shuffled(written))
+    assert rows_of(warehouse.read(FACT_SALES)) == rows_of(sales_fact.fact_rows(lake))
