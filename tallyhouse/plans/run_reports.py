@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import date_key, stamped_day
 from tallyhouse.functions.money import MONEY, money_total
 from tallyhouse.model.lake_tables import INVOICE_LINES, LakeTable
 from tallyhouse.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, EXECUTION_STAMP, FACT_SALES
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup, sized_lookup, union_all
 from tallyhouse.operators.schema import empty_frame, label_frame
 from tallyhouse.plans.ingestion import Feed, quarantine_of
 from tallyhouse.session import materialize, run_together
@@ -115,8 +115,9 @@ def stored_invoices(warehouse: Warehouse, execution_date: date) -> DataFrame:
     """Each invoice in the fact, with when its customer was last written and its lines whose product a run wrote."""
     written_on = stamped_day(EXECUTION_STAMP)
     products = warehouse.read(DIM_PRODUCT).where(written_on == execution_date).select("product_key")
+    refreshed = products.withColumn("is_refreshed", F.lit(True))
     invoices = (
-        lookup(warehouse.read(FACT_SALES), products, "product_key", found="is_refreshed")
+        sized_lookup(warehouse.read(FACT_SALES), refreshed, "product_key", spread_by="invoice_line_id")
         .groupBy("invoice_key", "customer_key")
         .agg(
             F.count("*").alias("line_count"),

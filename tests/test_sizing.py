@@ -128,3 +128,16 @@ def test_the_streamed_fact_stores_its_measures_once_and_never_shuffles_them(
     assert sum("gross_profit" in plan for plan in written) == 1
     assert not any("gross_profit" in columns for columns in shuffled(written))
     assert rows_of(warehouse.read(FACT_SALES)) == rows_of(sales_fact.fact_rows(lake))
+
+
+def test_a_restarted_append_joins_whole_rows_only_in_partly_stored_partitions(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id", "nullif(id % 4, 0) AS part")
+    folder = ParquetFolder(spark, str(tmp_path / "table"), ["part"], dict(rows.dtypes))
+    stored = rows.where("part = 1 OR (part IS NULL OR part = 2) AND id < 700")
+    folder.append(stored)
+    unseen = folder.unseen(rows, ["id"])
+    assert not any("part=1" in file for file in unseen.inputFiles())
+    assert rows_of(unseen) == rows_of(rows.exceptAll(stored))
+    for _ in ("restart", "replay"):
+        folder.append_new(rows, ["id"])
+        assert rows_of(folder.read()) == rows_of(rows)
