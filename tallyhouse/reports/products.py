@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, divide_to_cents, is_sale, money_total, ratio_to_positive, total
 from tallyhouse.functions.text import normal_text
-from tallyhouse.model.lake_tables import STOCK_ITEMS, SUPPLIERS
+from tallyhouse.model.lake_tables import INVOICE_LINES, STOCK_ITEMS, SUPPLIERS
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import running_totals, top_per_group
+from tallyhouse.operators.sizing import deal
 from tallyhouse.plans.dimensions import with_json_attributes
 from tallyhouse.reports.sales import (
     dated_invoices,
@@ -33,6 +34,7 @@ def top_products(spark: SparkSession, lake_dir: str, limit: int = 10) -> DataFra
         sales(lake, lambda invoices: with_customer_address(invoices, lake))
         .dropna(subset="stock_item_id")
         .withColumns({"year": F.year("invoice_date"), "quarter": F.quarter("invoice_date")})
+        .transform(deal, [*market, "stock_item_id"], lake.raw(INVOICE_LINES).count())
         .groupBy(*market, "stock_item_id")
         .agg(F.sum("quantity").alias("units"), *sums("net_revenue"))
     )

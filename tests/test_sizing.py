@@ -141,3 +141,9 @@ def test_a_restarted_append_joins_whole_rows_only_in_partly_stored_partitions(sp
     for _ in ("restart", "replay"):
         folder.append_new(rows, ["id"])
         assert rows_of(folder.read()) == rows_of(rows)
+
+
+def test_top_products_are_summed_in_tasks_sized_by_the_lines(spark, lake_dir):
+    plan = plan_text(products.top_products(spark, lake_dir))
+    assert has_extra_tasks(plan, "delivery_country", "year", "quarter", "stock_item_id")
+    assert_matches_sql(spark, products.top_products, lake_dir)
