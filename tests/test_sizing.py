@@ -147,3 +147,11 @@ def test_top_products_are_summed_in_tasks_sized_by_the_lines(spark, lake_dir):
     plan = plan_text(products.top_products(spark, lake_dir))
     assert has_extra_tasks(plan, "delivery_country", "year", "quarter", "stock_item_id")
     assert_matches_sql(spark, products.top_products, lake_dir)
+
+
+def test_page_rank_does_not_shuffle_the_baskets_in_its_iterations(spark, written):
+    members = spark.range(600).selectExpr("id div 3 AS basket", "id % 50 AS item", "3L AS size")
+    scores = cooccurrence.page_rank(members, iterations=2, damping=0.85)
+    outline = written[-1].partition("\n\n")[0]
+    assert re.search(r"Window .*\n(.*Project .*\n)?.*ShuffledHashJoin .*\n(.*Filter .*\n)?.*InMemoryTableScan", outline)
+    assert rows_of(scores) == [(item, 24, pytest.approx(1 / 50)) for item in range(50)]
