@@ -155,3 +155,7 @@ def test_page_rank_does_not_shuffle_the_baskets_in_its_iterations(spark, written
     outline = written[-1].partition("\n\n")[0]
     assert re.search(r"Window .*\n(.*Project .*\n)?.*ShuffledHashJoin .*\n(.*Filter .*\n)?.*InMemoryTableScan", outline)
     assert rows_of(scores) == [(item, 24, pytest.approx(1 / 50)) for item in range(50)]
+
+
+def test_revenue_maturity_takes_tasks_by_its_lines(spark, lake_dir, written):
+    assert_lines_move_once_in_sized_tasks(spark, loads.revenue_maturity, lake_dir, written)
