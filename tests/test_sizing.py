@@ -159,3 +159,7 @@ def test_page_rank_does_not_shuffle_the_baskets_in_its_iterations(spark, written
 
 def test_revenue_maturity_takes_tasks_by_its_lines(spark, lake_dir, written):
     assert_lines_move_once_in_sized_tasks(spark, loads.revenue_maturity, lake_dir, written)
+
+
+def test_the_price_volume_bridge_takes_tasks_by_its_lines(spark, lake_dir, written):
+    assert_lines_move_once_in_sized_tasks(spark, products.price_volume_bridge, lake_dir, written)
