@@ -163,3 +163,7 @@ def test_revenue_maturity_takes_tasks_by_its_lines(spark, lake_dir, written):
 
 def test_the_price_volume_bridge_takes_tasks_by_its_lines(spark, lake_dir, written):
     assert_lines_move_once_in_sized_tasks(spark, products.price_volume_bridge, lake_dir, written)
+
+
+def test_the_star_join_takes_tasks_by_its_lines(spark, lake_dir, written):
+    assert_lines_move_once_in_sized_tasks(spark, steps.joined_lines, lake_dir, written)
