@@ -167,3 +167,11 @@ def test_the_price_volume_bridge_takes_tasks_by_its_lines(spark, lake_dir, writt
 
 def test_the_star_join_takes_tasks_by_its_lines(spark, lake_dir, written):
     assert_lines_move_once_in_sized_tasks(spark, steps.joined_lines, lake_dir, written)
+
+
+def test_an_append_derives_columns_after_its_shuffle_and_compresses_them(spark, tmp_path, written):
+    folder = ParquetFolder(spark, str(tmp_path), ["part"], {"id": "bigint", "twice": "bigint", "part": "bigint"})
+    folder.append(spark.range(9).selectExpr("id", "id % 2 AS part"), lambda rows: rows.withColumn("twice", rows.id * 2))
+    assert shuffled(written) == [{"id", "part"}]
+    assert {file.suffixes[-2] for file in tmp_path.glob("*/*.parquet")} == {".zstd"}
+    assert rows_of(folder.read()) == [(n, 2 * n, n % 2) for n in range(9)]
