@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.model.lake_tables import INVOICE_LINES
+from tallyhouse.operators.sizing import deal
 from tallyhouse.reports.sales import dated_lines, is_purchase
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
@@ -75,10 +76,12 @@ def demand_forecast(
     spark: SparkSession, lake_dir: str, first_week: date = date(2024, 6, 3), weeks: int = 4
 ) -> DataFrame:
     """Each product's forecast units for the weeks from ``first_week`` on, beside the units actually ordered."""
-    week = F.floor(F.datediff("invoice_date", F.lit(first_week)) / 7)
+    lake, week = Lake(spark, lake_dir), F.floor(F.datediff("invoice_date", F.lit(first_week)) / 7)
     weekly = (
-        dated_lines(Lake(spark, lake_dir), is_purchase())
-        .groupBy(F.col("stock_item_id").alias("product_key"), week.alias("week"))
+        dated_lines(lake, is_purchase())
+        .select(F.col("stock_item_id").alias("product_key"), week.alias("week"), "quantity")
+        .transform(deal, ["product_key", "week"], lake.raw(INVOICE_LINES).count())
+        .groupBy("product_key", "week")
         .agg(F.sum("quantity").alias("units"))
     )
     week_start = F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start")

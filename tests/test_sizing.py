@@ -175,3 +175,10 @@ def test_an_append_derives_columns_after_its_shuffle_and_compresses_them(spark,
     assert shuffled(written) == [{"id", "part"}]
     assert {file.suffixes[-2] for file in tmp_path.glob("*/*.parquet")} == {".zstd"}
     assert rows_of(folder.read()) == [(n, 2 * n, n % 2) for n in range(9)]
+
+
+def test_weekly_demand_is_summed_in_tasks_sized_by_the_lines(spark, lake_dir, written, monkeypatch):
+    forecast = demand.demand_forecast(spark, lake_dir).toArrow()
+    assert has_extra_tasks(written, "product_key", "week")
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10**6)
+    assert_same_table(forecast, demand.demand_forecast(spark, lake_dir).toArrow())
