@@ -182,3 +182,7 @@ def test_weekly_demand_is_summed_in_tasks_sized_by_the_lines(spark, lake_dir, wr
     assert has_extra_tasks(written, "product_key", "week")
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10**6)
     assert_same_table(forecast, demand.demand_forecast(spark, lake_dir).toArrow())
+
+
+def test_abc_classes_take_tasks_by_their_lines(spark, lake_dir, written):
+    assert_lines_move_once_in_sized_tasks(spark, products.product_abc_classes, lake_dir, written)
