@@ -186,3 +186,7 @@ def test_weekly_demand_is_summed_in_tasks_sized_by_the_lines(spark, lake_dir, wr
 
 def test_abc_classes_take_tasks_by_their_lines(spark, lake_dir, written):
     assert_lines_move_once_in_sized_tasks(spark, products.product_abc_classes, lake_dir, written)
+
+
+def test_tag_revenue_takes_tasks_by_its_lines(spark, lake_dir, written):
+    assert_lines_move_once_in_sized_tasks(spark, products.product_tag_revenue, lake_dir, written)
