@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import lookup_as_of, union_all
 from tallyhouse.operators.merge import classify_changes, merge_history
 from tallyhouse.operators.versions import change_log, latest_per_key, snapshot_diff, validity_periods
 from tallyhouse.plans.increments import advance
-from tallyhouse.plans.sales_fact import completed_lines
+from tallyhouse.plans.sales_fact import completed_lines, with_item_as_of
 from tallyhouse.plans.schedules import FIRST_FULL_LOAD, NEW_YEAR, SECOND_FULL_LOAD, YEAR_END
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
@@ -125,7 +125,7 @@ def fact_point_in_time(spark: SparkSession, lake_dir: str) -> DataFrame:
         return lookup_as_of(invoices.dropna(subset="invoice_date"), customers, "customer_id", "invoice_date")
 
     lines = completed_lines(lake, with_customer)
-    priced = lookup_as_of(lines, items.withColumnRenamed("unit_price", "list_price"), "stock_item_id", "invoice_date")
+    priced = with_item_as_of(lines, lake, items.withColumnRenamed("unit_price", "list_price"))
     return priced.select(
         "invoice_line_id",
         "invoice_date",

@@ -190,3 +190,7 @@ def test_abc_classes_take_tasks_by_their_lines(spark, lake_dir, written):
 
 def test_tag_revenue_takes_tasks_by_its_lines(spark, lake_dir, written):
     assert_lines_move_once_in_sized_tasks(spark, products.product_tag_revenue, lake_dir, written)
+
+
+def test_the_point_in_time_join_takes_tasks_by_its_lines(spark, lake_dir, written):
+    assert_lines_move_once_in_sized_tasks(spark, history.fact_point_in_time, lake_dir, written)
