@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_sale, line_revenue, money_total
 from tallyhouse.model.lake_tables import CUSTOMERS, INVOICE_LINES, INVOICES
-from tallyhouse.operators.joins import lookup, lookup_as_of
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.dimensions import with_address
-from tallyhouse.plans.sales_fact import HEADER_COLUMNS, SalesLookups, join_on_invoice, list_price_periods
+from tallyhouse.plans.sales_fact import (
+    HEADER_COLUMNS,
+    SalesLookups,
+    join_on_invoice,
+    list_price_periods,
+    with_item_as_of,
+)
 from tallyhouse.sources.lake import Lake
 
 
@@ -107,4 +113,4 @@ def list_priced_lines(lake: Lake, promoted: DataFrame | None = None) -> DataFram
     invoices = SalesLookups.read(lake).promote(dated_invoices(lake)) if promoted is None else promoted
     lines = dated_lines(lake, F.isnotnull("unit_price") & (F.col("quantity") > 0), invoices)
     prices = list_price_periods(lake).dropna(subset="list_price")
-    return lookup_as_of(lines, prices, "stock_item_id", "invoice_date", "inner")
+    return with_item_as_of(lines, lake, prices, "inner")

@@ -194,3 +194,7 @@ def test_tag_revenue_takes_tasks_by_its_lines(spark, lake_dir, written):
 
 def test_the_point_in_time_join_takes_tasks_by_its_lines(spark, lake_dir, written):
     assert_lines_move_once_in_sized_tasks(spark, history.fact_point_in_time, lake_dir, written)
+
+
+def test_deal_compliance_takes_tasks_by_its_lines(spark, lake_dir, written):
+    assert_lines_move_once_in_sized_tasks(spark, billing.deal_price_compliance, lake_dir, written)
