@@ -7,10 +7,10 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.model.lake_tables import CUSTOMERS, LakeTable
 from tallyhouse.model.star import DIM_CUSTOMER, WarehouseTable
 from tallyhouse.operators.schema import project
-from tallyhouse.operators.versions import latest_per_key
+from tallyhouse.operators.versions import drop_copies, latest_per_key
 from tallyhouse.plans.dimensions import with_address
 from tallyhouse.session import materialize
-from tallyhouse.sources.lake import Lake, drop_repeats
+from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.inbox import start_job
 
@@ -45,7 +45,7 @@ def start_lake_ingest(
         raise ValueError(f"The ids of {table.name} can land again, so they cannot be stored just once.")
 
     def land(batch: DataFrame, _batch_id: int) -> None:
-        lake.append_new(table, materialize(drop_repeats(batch, table)))
+        lake.append_new(table, materialize(drop_copies(batch, table.keys)))
 
     return start_job(rows, land, checkpoint, every)
 

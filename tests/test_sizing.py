@@ -198,3 +198,11 @@ def test_the_point_in_time_join_takes_tasks_by_its_lines(spark, lake_dir, writte
 
 def test_deal_compliance_takes_tasks_by_its_lines(spark, lake_dir, written):
     assert_lines_move_once_in_sized_tasks(spark, billing.deal_price_compliance, lake_dir, written)
+
+
+def test_a_stream_finds_its_copies_by_their_ids_alone(spark, lake_dir, empty_lake, tmp_path, written):
+    lake = Lake(spark, lake_dir)
+    lines = streamed(lake, INVOICE_LINES, tmp_path)
+    start_lake_ingest(lines, empty_lake, INVOICE_LINES, str(tmp_path / "checkpoint")).awaitTermination()
+    assert {"invoice_line_id", "count"} in shuffled(written)
+    assert rows_of(empty_lake.raw(INVOICE_LINES)) == rows_of(lake.raw(INVOICE_LINES).distinct())
