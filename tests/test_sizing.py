@@ -206,3 +206,9 @@ def test_a_stream_finds_its_copies_by_their_ids_alone(spark, lake_dir, empty_lak
     start_lake_ingest(lines, empty_lake, INVOICE_LINES, str(tmp_path / "checkpoint")).awaitTermination()
     assert {"invoice_line_id", "count"} in shuffled(written)
     assert rows_of(empty_lake.raw(INVOICE_LINES)) == rows_of(lake.raw(INVOICE_LINES).distinct())
+
+
+def test_a_batch_is_landed_without_holding_all_its_rows(spark, lake_dir, written):
+    assert_matches_sql(spark, steps.lines_as_one_batch, lake_dir)
+    assert {"invoice_line_id", "count"} in shuffled(written)
+    assert "".join(written).count(" AS ingestion_day#") == 1
