@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_total, total
 from tallyhouse.model.lake_tables import CUSTOMERS, STOCK_ITEMS
-from tallyhouse.operators.joins import lookup, lookup_as_of
+from tallyhouse.operators.joins import lookup, sized_lookup
+from tallyhouse.operators.sizing import deal
 from tallyhouse.plans.history import edit_periods
+from tallyhouse.plans.sales_fact import with_item_as_of
 from tallyhouse.reports.sales import dated_invoices, dated_lines, is_purchase
 from tallyhouse.session import materialize
 from tallyhouse.sources.lake import Lake
@@ -35,13 +37,15 @@ _MOMENTS = ("count", "sum", "squares")
 def line_signals(lines: DataFrame) -> DataFrame:
     """Add ``product_signal``, ``quantity_signal`` and ``price_signal`` to lines that have a ``list_price``."""
     lines = materialize(lines)
+    line_count, pair = lines.count(), ["customer_id", "stock_item_id"]
     items = lines.groupBy("stock_item_id").agg(
-        (F.count("*") / max(lines.count(), 1)).alias("item_share"), F.avg(F.ln("quantity")).alias("usual_log_quantity")
+        (F.count("*") / max(line_count, 1)).alias("item_share"), F.avg(F.ln("quantity")).alias("usual_log_quantity")
     )
     other_orders = F.count_distinct("invoice_id") - 1
-    habits = lines.groupBy("customer_id", "stock_item_id").agg(other_orders.alias("other_orders"))
+    habits = deal(lines, pair, line_count).groupBy(*pair).agg(other_orders.alias("other_orders"))
     price, list_price = F.col("unit_price").cast("double"), F.col("list_price").cast("double")
-    return lookup(lookup(lines, items, "stock_item_id"), habits, ["customer_id", "stock_item_id"]).withColumns(
+    with_item = sized_lookup(lines, items, "stock_item_id", spread_by="invoice_id")
+    return sized_lookup(with_item, habits, pair, spread_by="invoice_id", source=lines).withColumns(
         {
             "product_signal": -F.ln(F.col("other_orders") + PRIOR_LINES * F.col("item_share")),
             "quantity_signal": F.ln("quantity") - F.col("usual_log_quantity"),
@@ -121,7 +125,7 @@ def unusual_invoices(spark: SparkSession, lake_dir: str, threshold: float = 4.5,
     lake = Lake(spark, lake_dir)
     ordered = dated_lines(lake, is_purchase(), dated_invoices(lake, F.isnotnull("customer_id")))
     prices = edit_periods(lake, STOCK_ITEMS, "unit_price").withColumnRenamed("unit_price", "list_price")
-    lines = lookup_as_of(ordered, prices, "stock_item_id", "invoice_date").select(
+    lines = with_item_as_of(ordered, lake, prices).select(
         *_INVOICE, "stock_item_id", "quantity", "unit_price", "list_price", "net_revenue"
     )
     applies = {name: F.col(f"{name}_score") >= threshold for name in LEAST_SPREAD}

@@ -212,3 +212,12 @@ def test_a_batch_is_landed_without_holding_all_its_rows(spark, lake_dir, written
     assert_matches_sql(spark, steps.lines_as_one_batch, lake_dir)
     assert {"invoice_line_id", "count"} in shuffled(written)
     assert "".join(written).count(" AS ingestion_day#") == 1
+
+
+def test_buying_habits_are_counted_in_tasks_sized_by_the_lines(spark, written, monkeypatch):
+    keys = "id div 3 AS invoice_id", "nullif(id div 30, 0) AS customer_id", "id % 7 AS stock_item_id"
+    lines = spark.range(3000).selectExpr(*keys, "1 + id % 5 AS quantity", "id % 4 AS unit_price", "3 AS list_price")
+    signals = anomalies.line_signals(lines).toArrow()
+    assert has_extra_tasks(written, "customer_id", "stock_item_id")
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10**6)
+    assert_same_table(signals, anomalies.line_signals(lines).toArrow())
