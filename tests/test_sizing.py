@@ -221,3 +221,7 @@ def test_buying_habits_are_counted_in_tasks_sized_by_the_lines(spark, written, m
     assert has_extra_tasks(written, "customer_id", "stock_item_id")
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10**6)
     assert_same_table(signals, anomalies.line_signals(lines).toArrow())
+
+
+def test_discount_leakage_takes_tasks_by_its_lines(spark, lake_dir, written):
+    assert_lines_move_once_in_sized_tasks(spark, staff.discount_leakage, lake_dir, written)
