@@ -225,3 +225,8 @@ def test_buying_habits_are_counted_in_tasks_sized_by_the_lines(spark, written, m
 
 def test_discount_leakage_takes_tasks_by_its_lines(spark, lake_dir, written):
     assert_lines_move_once_in_sized_tasks(spark, staff.discount_leakage, lake_dir, written)
+
+
+def test_the_fact_is_loaded_without_shuffling_its_measures(spark, lake_dir, written):
+    assert_matches_sql(spark, star_loads.fact_sales, lake_dir)
+    assert not any("gross_profit" in columns for columns in shuffled(written))
