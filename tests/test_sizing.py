@@ -81,7 +81,7 @@ def shuffled(plans):
 def assert_lines_move_once_in_sized_tasks(spark, job, lake_dir, written):
     plans = [plan_text(job(spark, lake_dir)), *written]
     assert has_extra_tasks(plans, "invoice_id")
-    assert sum({"invoice_id", "stock_item_id"} <= columns for columns in shuffled(plans)) == 1
+    assert sum(bool({"invoice_line_id", "quantity"} & columns) for columns in shuffled(plans)) == 1
     assert_matches_sql(spark, job, lake_dir)
 
 
