@@ -7,6 +7,7 @@ from tallyhouse.functions.money import money_total, percentage_in_cents
 from tallyhouse.model.lake_tables import SPECIAL_DEALS
 from tallyhouse.operators.joins import lookup_as_of
 from tallyhouse.operators.ranking import running_totals
+from tallyhouse.operators.sizing import may_broadcast
 from tallyhouse.operators.versions import validity_periods
 from tallyhouse.plans.promotions import with_promotion_as_known
 from tallyhouse.plans.sales_fact import buying_group_periods
@@ -26,7 +27,11 @@ def deal_price_compliance(spark: SparkSession, lake_dir: str) -> DataFrame:
     deals = lake.versions(SPECIAL_DEALS)
     grouped = lookup_as_of(dated_invoices(lake), buying_group_periods(lake), "customer_id", "invoice_date")
     lines = list_priced_lines(lake, with_promotion_as_known(grouped, deals, "invoice_date"))
-    terms = validity_periods(deals, SPECIAL_DEALS.keys, "batch_day", ["discount_amount", "discount_percentage"])
+    discounts = ["discount_amount", "discount_percentage"]
+    terms = materialize(validity_periods(deals, SPECIAL_DEALS.keys, "batch_day", discounts))
+    # Shuffling the lines by a few deals would gather them in a few tasks.
+    if may_broadcast(spark, terms.count(), len(terms.columns)):
+        terms = F.broadcast(terms)
     deal_price = F.coalesce(
         list_price - F.col("discount_amount"),
         percentage_in_cents(list_price, 100 - F.col("discount_percentage")),
