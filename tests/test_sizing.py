@@ -230,3 +230,25 @@ def test_discount_leakage_takes_tasks_by_its_lines(spark, lake_dir, written):
 def test_the_fact_is_loaded_without_shuffling_its_measures(spark, lake_dir, written):
     assert_matches_sql(spark, star_loads.fact_sales, lake_dir)
     assert not any("gross_profit" in columns for columns in shuffled(written))
+
+
+def assert_invoices_move_only_into_the_join(spark, job, lake_dir, written):
+    """The invoices are shuffled once, into the join's tasks, and neither they nor their lines fill a hash table."""
+    plans = [plan_text(job(spark, lake_dir)), *written]
+    assert sum("invoice_id" in columns and "invoice_line_id" not in columns for columns in shuffled(plans)) == 1
+    assert not re.search(r"hashpartitioning\(invoice_id#\w+, 4\)|\nKeys \[\d+\]: \[invoice_id#", "".join(plans))
+
+
+@pytest.mark.parametrize("rows_per_task", [5000, 10**6])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_copies_on_both_sides_of_a_salted_join_count_once(spark, monkeypatch, rows_per_task, how):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows_per_task)
+    rows = spark.range(18_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
+    parents = spark.range(900).selectExpr("nullif(id, 0) AS k", "-id AS v")
+    joined = joins.salted_lookup(rows.union(rows), parents.union(parents), "k", how, spread_by="id", once=True)
+    assert "_salt" in plan_text(joined)
+    assert rows_of(joined) == rows_of(joins.lookup(rows, parents, "k", how))
+
+
+def test_revenue_maturity_holds_invoices_only_in_the_tasks_of_its_join(spark, lake_dir, written):
+    assert_invoices_move_only_into_the_join(spark, loads.revenue_maturity, lake_dir, written)
