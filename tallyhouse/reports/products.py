@@ -13,10 +13,10 @@ from tallyhouse.operators.ranking import running_totals, top_per_group
 from tallyhouse.operators.sizing import deal
 from tallyhouse.plans.dimensions import with_json_attributes
 from tallyhouse.reports.sales import (
-    dated_invoices,
     dated_lines,
     is_purchase,
     item_sales,
+    raw_dated_invoices,
     sales,
     sums,
     with_customer_address,
@@ -137,7 +137,7 @@ def price_volume_bridge(
     lake = Lake(spark, lake_dir)
     in_old, in_new = F.col("invoice_date").between(*old), F.col("invoice_date").between(*new)
     products = (
-        dated_lines(lake, is_purchase() & F.isnotnull("unit_price"), dated_invoices(lake, in_old | in_new))
+        dated_lines(lake, is_purchase() & F.isnotnull("unit_price"), raw_dated_invoices(lake, in_old | in_new))
         .groupBy(F.col("stock_item_id").alias("product_key"))
         .agg(
             total(F.when(in_old, F.col("quantity"))).alias("old_units"),

@@ -22,7 +22,7 @@ from tallyhouse.plans.sales_fact import (
     list_price_periods,
     with_item_as_of,
 )
-from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.lake import Lake, drop_repeats
 
 
 def sums(*names: str) -> list[Column]:
@@ -35,10 +35,15 @@ def is_purchase() -> Column:
     return F.isnotnull("stock_item_id") & (F.col("quantity") > 0)
 
 
+def raw_dated_invoices(lake: Lake, where: Column | None = None) -> DataFrame:
+    """:func:`dated_invoices` with their copies, which a join to lines drops without a shuffle of their own."""
+    is_dated = F.isnotnull("invoice_date")
+    return lake.raw(INVOICES).where(is_dated if where is None else is_dated & where).select(*HEADER_COLUMNS)
+
+
 def dated_invoices(lake: Lake, where: Column | None = None) -> DataFrame:
     """The headers of the invoices that have a date and meet ``where``."""
-    is_dated = F.isnotnull("invoice_date")
-    return lake.versions(INVOICES, is_dated if where is None else is_dated & where).select(*HEADER_COLUMNS)
+    return drop_repeats(raw_dated_invoices(lake, where), INVOICES)
 
 
 def dated_lines(lake: Lake, where: Column, invoices: DataFrame | None = None) -> DataFrame:

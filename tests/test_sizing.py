@@ -252,3 +252,7 @@ def test_copies_on_both_sides_of_a_salted_join_count_once(spark, monkeypatch, ro
 
 def test_revenue_maturity_holds_invoices_only_in_the_tasks_of_its_join(spark, lake_dir, written):
     assert_invoices_move_only_into_the_join(spark, loads.revenue_maturity, lake_dir, written)
+
+
+def test_the_price_volume_bridge_holds_invoices_only_in_the_tasks_of_its_join(spark, lake_dir, written):
+    assert_invoices_move_only_into_the_join(spark, products.price_volume_bridge, lake_dir, written)
