@@ -48,7 +48,7 @@ def dated_invoices(lake: Lake, where: Column | None = None) -> DataFrame:
 
 def dated_lines(lake: Lake, where: Column, invoices: DataFrame | None = None) -> DataFrame:
     """The lines that meet ``where``, with ``net_revenue`` and the columns of their dated invoice."""
-    invoices = dated_invoices(lake) if invoices is None else invoices
+    invoices = raw_dated_invoices(lake) if invoices is None else invoices
     return join_on_invoice(lake.raw(INVOICE_LINES).where(where), invoices).withColumn("net_revenue", line_revenue())
 
 
@@ -58,8 +58,8 @@ def invoiced_items(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def sales(lake: Lake, enrich: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """One row per sale. ``enrich`` adds columns to the invoices before their lines are joined."""
-    return dated_lines(lake, is_sale(), enrich(dated_invoices(lake)) if enrich else None)
+    """One row per sale. ``enrich`` adds columns to the raw invoices before their lines are joined."""
+    return dated_lines(lake, is_sale(), enrich(raw_dated_invoices(lake)) if enrich else None)
 
 
 def invoice_sales(lake: Lake) -> DataFrame:

@@ -256,3 +256,7 @@ def test_revenue_maturity_holds_invoices_only_in_the_tasks_of_its_join(spark, la
 
 def test_the_price_volume_bridge_holds_invoices_only_in_the_tasks_of_its_join(spark, lake_dir, written):
     assert_invoices_move_only_into_the_join(spark, products.price_volume_bridge, lake_dir, written)
+
+
+def test_abc_classes_hold_invoices_only_in_the_tasks_of_their_join(spark, lake_dir, written):
+    assert_invoices_move_only_into_the_join(spark, products.product_abc_classes, lake_dir, written)
