@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import MONEY, divide_to_cents, is_sale, money_total, ratio_to_positive, total
 from tallyhouse.functions.text import normal_text
 from tallyhouse.model.lake_tables import INVOICE_LINES, STOCK_ITEMS, SUPPLIERS
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import running_totals, top_per_group
 from tallyhouse.operators.sizing import deal
 from tallyhouse.plans.dimensions import with_json_attributes
@@ -82,8 +81,10 @@ def product_tag_revenue(spark: SparkSession, lake_dir: str, warehouse_dir: str |
     """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     bridge = warehouse.publish("bridge_product_tag", "The tags of each product", product_tags(lake))
+    link_count = bridge.count()
     return (
-        lookup(item_sales(lake), bridge, {"stock_item_id": "product_key"})
+        deal(item_sales(lake), ["stock_item_id"], link_count)
+        .join(deal(bridge, ["product_key"], link_count), F.col("stock_item_id") == F.col("product_key"), "left")
         .groupBy("tag")
         .agg(
             F.count("stock_item_id").alias("product_count"),

@@ -260,3 +260,18 @@ def test_the_price_volume_bridge_holds_invoices_only_in_the_tasks_of_its_join(sp
 
 def test_abc_classes_hold_invoices_only_in_the_tasks_of_their_join(spark, lake_dir, written):
     assert_invoices_move_only_into_the_join(spark, products.product_abc_classes, lake_dir, written)
+
+
+def test_tag_revenue_joins_its_bridge_in_tasks_sized_by_the_tags(spark, make_lake):
+    day, items = "2024-03-01", range(1000)
+    lake = make_lake(
+        invoice_lines=[
+            landed(day, invoice_line_id=n, invoice_id=n, stock_item_id=n, quantity=1, unit_price="3.00")
+            for n in range(2000)
+        ],
+        invoices=[landed(day, invoice_id=n % 2000, invoice_date=day) for n in range(2100)],
+        stock_items=[landed(day, stock_item_id=n, custom_fields='{"Tags": ["a", "b"]}') for n in items],
+    )
+    revenue = products.product_tag_revenue(spark, lake.root)
+    assert has_extra_tasks(plan_text(revenue), "product_key")
+    assert set(rows_of(revenue)) == {("a", 1000, 3000, 1500), ("b", 1000, 3000, 1500), (None, 1000, 3000, 3000)}
