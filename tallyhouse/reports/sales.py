@@ -115,7 +115,9 @@ def list_priced_lines(lake: Lake, promoted: DataFrame | None = None) -> DataFram
     The list price is the latest that had landed by the invoice date; lines without one are left out. The deal is that
     of the ``promoted`` invoices, by default from each customer's and deal's latest row.
     """
-    invoices = SalesLookups.read(lake).promote(dated_invoices(lake)) if promoted is None else promoted
-    lines = dated_lines(lake, F.isnotnull("unit_price") & (F.col("quantity") > 0), invoices)
+    if promoted is None:
+        invoices = raw_dated_invoices(lake)
+        promoted = SalesLookups.read(lake).promote(invoices, source=invoices)
+    lines = dated_lines(lake, F.isnotnull("unit_price") & (F.col("quantity") > 0), promoted)
     prices = list_price_periods(lake).dropna(subset="list_price")
     return with_item_as_of(lines, lake, prices, "inner")

@@ -275,3 +275,8 @@ def test_tag_revenue_joins_its_bridge_in_tasks_sized_by_the_tags(spark, make_lak
     revenue = products.product_tag_revenue(spark, lake.root)
     assert has_extra_tasks(plan_text(revenue), "product_key")
     assert set(rows_of(revenue)) == {("a", 1000, 3000, 1500), ("b", 1000, 3000, 1500), (None, 1000, 3000, 3000)}
+
+
+def test_discount_leakage_holds_invoices_only_in_the_tasks_of_its_join(spark, lake_dir, written, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    assert_invoices_move_only_into_the_join(spark, staff.discount_leakage, lake_dir, written)
