@@ -280,3 +280,10 @@ def test_tag_revenue_joins_its_bridge_in_tasks_sized_by_the_tags(spark, make_lak
 def test_discount_leakage_holds_invoices_only_in_the_tasks_of_its_join(spark, lake_dir, written, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
     assert_invoices_move_only_into_the_join(spark, staff.discount_leakage, lake_dir, written)
+
+
+def test_the_fact_joins_many_prices_before_its_lines_have_their_headers(spark, lake_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "MOST_BROADCAST_VALUES", 0)
+    plan = plan_text(sales_fact.fact_rows(Lake(spark, lake_dir)))
+    assert not any({"invoice_line_id", "customer_id"} <= columns for columns in shuffled(plan))
+    assert_matches_sql(spark, star_loads.fact_sales, lake_dir)
