@@ -33,12 +33,14 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return project(counted.where(F.assert_true(F.col("_rows") == 1, complaint).isNull()), rows.columns)
 
 
-def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str], *, broadcast_keys: bool = False) -> DataFrame:
     """Replace the whole current row of each incoming key, nulls included, and keep all other rows.
 
-    Duplicate incoming keys fail the job; :func:`upsert_newest` picks among them instead.
+    Duplicate incoming keys fail the job; :func:`upsert_newest` picks among them instead. With ``broadcast_keys``,
+    every executor gets the incoming keys and the current rows are not shuffled.
     """
-    untouched = current.join(incoming, list(keys), "left_anti")
+    replaced = incoming.select(*keys)
+    untouched = current.join(F.broadcast(replaced) if broadcast_keys else replaced, list(keys), "left_anti")
     return project(untouched.unionByName(require_unique(incoming, keys)), current.columns)
 
 

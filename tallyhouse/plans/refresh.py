@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES
-from tallyhouse.model.star import DIM_DATE, DIMENSIONS, FACT_SALES, WarehouseTable
+from tallyhouse.model.star import DIM_DATE, DIMENSIONS, EXECUTION_STAMP, FACT_SALES, WarehouseTable
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import require_unique, upsert
 from tallyhouse.operators.schema import validate
+from tallyhouse.operators.sizing import may_broadcast
 from tallyhouse.plans.dimensions import CALENDAR_START, SOURCES, calendar_rows, dimension_rows
 from tallyhouse.plans.ingestion import ingest_tables, sales_feeds
 from tallyhouse.plans.sales_fact import (
@@ -95,20 +96,24 @@ def upsert_into(warehouse: Warehouse, table: WarehouseTable, rows: DataFrame, th
     ``through`` is the last batch day that the rows reflect. A table that already reflects a later one is left alone.
     """
     progress = through and through.isoformat()
+    # The rows of a run share their stamp, so they need no shuffle to gather them in its partition.
+    is_scattered = table.partition_by != EXECUTION_STAMP
     if later := _later_day(warehouse, table, through):
         log.warning("%s is current through %s, so the batches up to %s were skipped", table.name, later, through)
     elif not warehouse.folders(table):
-        warehouse.replace(table, require_unique(rows, table.keys), progress)
+        warehouse.replace(table, require_unique(rows, table.keys), progress, balance=is_scattered)
     # Once stored, the rows' size is known, so that a small increment is broadcast instead of the table being shuffled.
     elif (incoming := materialize(rows)).isEmpty():
         warehouse.register(table)
     else:
         current, changing = warehouse.read(table), None
+        keys, is_few = incoming.select(*table.keys), may_broadcast(warehouse.spark, incoming.count(), len(table.keys))
         if table.partition_by:
-            affected = current.join(incoming, list(table.keys), "left_semi").unionByName(incoming)
-            changing = partitions_in(affected, table.partition_by)
+            affected = current.join(F.broadcast(keys) if is_few else keys, list(table.keys), "left_semi")
+            changing = partitions_in(affected.unionByName(incoming), table.partition_by)
             current = current.where(is_in_partitions(table.partition_by, changing))
-        warehouse.replace(table, upsert(current, incoming, table.keys), progress, partitions=changing)
+        merged = upsert(current, incoming, table.keys, broadcast_keys=is_few)
+        warehouse.replace(table, merged, progress, partitions=changing, balance=is_scattered or not is_few)
 
 
 def initialise_calendar(warehouse: Warehouse, last: date, first: date = CALENDAR_START) -> None:

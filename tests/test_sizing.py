@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import stamp
 from tallyhouse.learning import anomalies, demand, recommendations
 from tallyhouse.model.lake_tables import INVOICE_LINES, INVOICES
-from tallyhouse.model.star import FACT_SALES
+from tallyhouse.model.star import EXECUTION_STAMP, FACT_SALES, WarehouseTable
 from tallyhouse.operators import cooccurrence, joins, sizing
-from tallyhouse.plans import history, sales_fact, star_loads, steps
+from tallyhouse.plans import history, refresh, sales_fact, star_loads, steps
 from tallyhouse.quality import billing, loads
 from tallyhouse.reports import products, staff
 from tallyhouse.sources.folders import ParquetFolder
@@ -287,3 +288,20 @@ def test_the_fact_joins_many_prices_before_its_lines_have_their_headers(spark, l
     plan = plan_text(sales_fact.fact_rows(Lake(spark, lake_dir)))
     assert not any({"invoice_line_id", "customer_id"} <= columns for columns in shuffled(plan))
     assert_matches_sql(spark, star_loads.fact_sales, lake_dir)
+
+
+@pytest.mark.parametrize(("most_broadcast", "wide_shuffles"), [(10_000, 2), (0, 4)])
+def test_an_upsert_shuffles_stored_rows_only_if_its_keys_are_many(
+    spark, warehouse, written, monkeypatch, most_broadcast, wide_shuffles
+):
+    def batch(first, day):
+        rows = spark.range(first, first + 100).selectExpr("abs(id) AS key", f"id * {day} AS value")
+        return rows.withColumns(stamp(EXECUTION_STAMP, date(2024, 1, day)))
+
+    monkeypatch.setattr(sizing, "MOST_BROADCAST_VALUES", most_broadcast)
+    old, new = batch(0, day=1), batch(50, day=2)
+    table = WarehouseTable("things", "Things", dict(old.dtypes), keys=("key",), partition_by=EXECUTION_STAMP)
+    for rows in (old, new):
+        refresh.upsert_into(warehouse, table, rows)
+    assert sum(bool({"value", "first"} & columns) for columns in shuffled(written)) == wide_shuffles
+    assert rows_of(warehouse.read(table)) == rows_of(old.where("key < 50").union(new))
